@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 
 from wardhouse.definitions import RAW_TABLES
 
-# Within a day, versions may be numbered in any order, so SQL cannot say what these hold.
-SURROGATE_KEYS = ("dim_patient_key", "dim_payer_key")
-
 
 def run_sql(folder: str, query: str, **filters: str) -> pa.Table:
     """Run ``query`` on the raw tables in ``folder``; ``filters`` narrow the tables they name."""
@@ -28,17 +25,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    """Both frames hold the same rows equally often, surrogate keys included."""
+    """Both frames hold the same rows equally often."""
     assert sorted(actual.columns) == sorted(expected.columns)
     assert Counter(rows_of(actual)) == Counter(rows_of(expected, *actual.columns))
 
 
 def assert_matches(frame: DataFrame, expected: pa.Table) -> None:
-    """The frame has the table's columns, types and rows, up to surrogate keys and float noise."""
+    """The frame has the table's columns, types and rows, up to floating-point noise."""
     actual = frame.toArrow()
     assert _columns(actual) == _columns(expected)
-    compared = [name for name in actual.column_names if name not in SURROGATE_KEYS]
-    got, wanted = (_sorted_rows(table.select(compared)) for table in (actual, expected))
+    got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for one, other in zip(got, wanted):
         assert all(map(_equal, one, other)), f"{one} instead of {other}"

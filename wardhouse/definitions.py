@@ -23,6 +23,11 @@ def _files() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
+def defined_names() -> list[str]:
+    """The tables and reports that have a definition."""
+    return sorted(_files())
+
+
 def definition(name: str) -> str:
     """The SQL of one table or report, as a statement that needs only the raw tables."""
     return self_contained(_files()[name])

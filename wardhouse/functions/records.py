@@ -40,7 +40,8 @@ def raw_fields(record: ColumnOrName, delimiter: str = ",", quote: str = '"') ->
 def unquote(field: Column, quote: str = '"') -> Column:
     """The text that one of ``raw_fields`` stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
+    undoubled = F.replace(inner, F.lit(quote * 2), F.lit(quote))
+    return F.when(field.startswith(quote), undoubled).otherwise(field)
 
 
 def split_record(record: ColumnOrName, delimiter: str = ",", quote: str = '"') -> Column:
@@ -54,8 +55,9 @@ def parse_date(text: ColumnOrName) -> Column:
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """A real ``yyyy-MM-dd HH:mm:ss``, else null. A ``T`` may replace the space; ``Z`` is ignored."""
-    return F.when(is_exactly(text, TIME_PATTERN), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    """A real ``yyyy-MM-dd HH:mm:ss``, else null. ``T`` may replace the space; ``Z`` is ignored."""
+    moment = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    return F.when(is_exactly(text, TIME_PATTERN), moment)
 
 
 def parse_amount(text: ColumnOrName) -> Column:

@@ -138,5 +138,5 @@ def match_patients(patients: DataFrame, min_probability: float = 0.5) -> DataFra
 
 
 def probable_patient_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Score pairs of ids that are probably one person despite typing errors, new names and moves."""
+    """Score pairs of ids that are probably one person, despite typos, new names and moves."""
     return match_patients(read_raw(spark, folder, PATIENTS))

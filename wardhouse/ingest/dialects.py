@@ -4,8 +4,8 @@ All records of a file vote, so a few broken ones do not mislead, and nothing res
 """
 
 import re
-from collections.abc import Callable, Sequence
-from itertools import product
+from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ TIMESTAMP_FORMATS = (
 )
 
 _SYNTAXES = tuple(product(DELIMITERS, QUOTES))
+_IS_HEADER = "has_header AND raw_text = first_line"
 _STARTS_LIKE_A_DATE = r"\A[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2}"
 _NUMBER_OR_MOMENT = r"-?[0-9][-0-9.,/: TZ]*"
 
@@ -38,24 +39,24 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
     values. ``readable_count`` of the ``record_count`` records have the usual ``field_count``;
     repeats of the header are not records.
     """
-    syntaxes = scratch_table(_best_syntaxes(lines).join(first_lines(lines), FILE))
-    return (
-        syntaxes.withColumns(_header_columns())
-        .join(_count_records(lines, syntaxes), FILE)
-        .join(_best_formats(lines, syntaxes), FILE, "left")
-        .select(
-            *FILE,
-            _of_syntax(lambda delimiter, quote: F.lit(delimiter)).alias("delimiter"),
-            _of_syntax(lambda delimiter, quote: F.lit(quote)).alias("quote_char"),
-            "quoting",
-            "has_header",
-            "field_count",
-            "column_names",
-            "date_format",
-            "timestamp_format",
-            F.expr("lines - if(has_header, first_line_copies, 0) AS record_count"),
-            F.expr("fitting_lines - if(has_header, first_line_copies, 0) AS readable_count"),
-        )
+    settings = _settings(lines)
+    counts = (
+        lines.join(settings, FILE)
+        .groupBy(*FILE)
+        .agg(F.count("*").alias("lines"), F.count_if(F.expr(_IS_HEADER)).alias("header_lines"))
+    )
+    return settings.join(counts, FILE).selectExpr(
+        *FILE,
+        "delimiter",
+        "quote_char",
+        "quoting",
+        "has_header",
+        "field_count",
+        "column_names",
+        "date_format",
+        "timestamp_format",
+        "lines - header_lines AS record_count",
+        "fitting_lines - header_lines AS readable_count",
     )
 
 
@@ -65,22 +66,18 @@ def read_detected(lines: DataFrame) -> DataFrame:
     Names are in lower case, dates and times are rewritten in ISO form, and empty fields are null,
     so records of differently written files compare equal. An unreadable record has no map.
     """
-    syntax = F.array_position(F.lit(list(map("".join, _SYNTAXES))), F.concat("delimiter", "quote_char"))
-    settings = scratch_table(
-        detect_dialects(lines).join(first_lines(lines), FILE).withColumn("syntax", syntax - 1)
-    )
 
     def standard(text: Column) -> Column:
-        day = _parse(text, F.col("date_format")).cast("date")
-        moment = _parse(text, F.col("timestamp_format"))
-        iso = F.when(text.rlike(_STARTS_LIKE_A_DATE), F.coalesce(day.cast("string"), moment.cast("string")))
+        day = _parse(text, F.col("date_format")).cast("date").cast("string")
+        moment = _parse(text, F.col("timestamp_format")).cast("string")
+        iso = F.when(text.rlike(_STARTS_LIKE_A_DATE), F.coalesce(day, moment))
         return F.coalesce(iso, F.when(text != "", text))
 
     names = F.transform("column_names", lambda name: F.lower(name))
     fields = F.map_from_arrays(names, F.transform("texts", standard))
     return (
-        lines.join(settings, FILE)
-        .where("NOT (has_header AND raw_text = first_line)")
+        lines.join(_settings(lines), FILE)
+        .where(f"NOT ({_IS_HEADER})")
         .withColumn("texts", _split("raw_text"))
         .withColumn("fields", F.when(F.array_size("texts") == F.col("field_count"), fields))
         .select(*FILE, "line_no", "fields")
@@ -98,68 +95,75 @@ def csv_auto_read(spark: SparkSession, folder: str) -> DataFrame:
     return records.selectExpr(*FILE, "line_no", "explode_outer(fields) AS (column_name, value)")
 
 
-def _of_syntax(expression: Callable[[str, str], Column]) -> Column:
-    """``expression`` for the delimiter and quote that the row's ``syntax`` number stands for."""
-    syntax = F.col("syntax")
-    return F.coalesce(
-        *(F.when(syntax == number, expression(*marks)) for number, marks in enumerate(_SYNTAXES))
-    )
+def _settings(lines: DataFrame) -> DataFrame:
+    syntaxes = scratch_table(_best_syntaxes(lines).join(first_lines(lines), FILE))
+    return scratch_table(_with_header(syntaxes).join(_best_formats(lines, syntaxes), FILE, "left"))
 
 
 def _split(record: str) -> Column:
-    return _of_syntax(lambda delimiter, quote: split_record(record, delimiter, quote))
+    """A record's fields, by the delimiter and quote that its ``syntax`` number stands for."""
+    readings = (
+        F.when(F.col("syntax") == number, split_record(record, delimiter, quote))
+        for number, (delimiter, quote) in enumerate(_SYNTAXES)
+    )
+    return F.coalesce(*readings)
 
 
 def _best_syntaxes(lines: DataFrame) -> DataFrame:
     """Per file, the delimiter and quote under which most lines have one number of fields."""
 
     def reading(number: int, delimiter: str, quote: str) -> Column:
-        fields = raw_fields("raw_text", delimiter, quote).alias("fields")
-        return F.struct(F.lit(number).alias("syntax"), F.lit(quote).alias("quote"), fields)
+        return F.struct(
+            F.lit(number).alias("syntax"),
+            F.lit(delimiter).alias("delimiter"),
+            F.lit(quote).alias("quote_char"),
+            raw_fields("raw_text", delimiter, quote).alias("fields"),
+        )
 
     readings = F.array(*(reading(number, *marks) for number, marks in enumerate(_SYNTAXES)))
+    candidate = ["syntax", "delimiter", "quote_char", "field_count"]
+    quoting = "CASE WHEN quoted > 0 THEN if(quoted = filled, 'all', 'minimal') ELSE 'none' END"
     votes = (
         lines.select(*FILE, F.inline(readings))
-        .groupBy(*FILE, "syntax", "quote", F.zeroifnull(F.array_size("fields")).alias("field_count"))
+        .withColumn("field_count", F.zeroifnull(F.array_size("fields")))
+        .groupBy(*FILE, *candidate)
         .agg(
             F.count("fields").alias("fitting_lines"),
-            F.expr("sum(array_size(filter(fields, f -> startswith(f, quote)))) AS quoted"),
+            F.expr("sum(array_size(filter(fields, f -> startswith(f, quote_char)))) AS quoted"),
             F.expr("sum(array_size(array_remove(fields, ''))) AS filled"),
         )
-        # An unusual quote that never encloses anything would win merely by overlooking broken quotes.
-        .where((F.col("quote") == QUOTES[0]) | (F.col("quoted") > 0))
+        # An unusual quote that encloses nothing would win merely by overlooking broken quotes.
+        .where((F.col("quote_char") == QUOTES[0]) | (F.col("quoted") > 0))
+        .withColumn("quoting", F.expr(quoting))
     )
-    quoting = "CASE WHEN quoted > 0 THEN if(quoted = filled, 'all', 'minimal') ELSE 'none' END"
     best = F.max_by(
-        F.expr(f"struct(syntax, field_count, fitting_lines, {quoting} AS quoting)"),
+        F.struct(*candidate, "quoting", "fitting_lines"),
         F.expr("struct(field_count > 1, fitting_lines, quoted, field_count, -syntax)"),
     )
     return votes.groupBy(*FILE).agg(best.alias("best")).select(*FILE, "best.*")
 
 
-def _header_columns() -> dict[str, Column]:
-    """``has_header`` and ``column_names``: a header is distinct names that do not look like data."""
-    titles = _split("first_line")
-    distinct_titles = F.array_size(F.array_distinct(F.transform(titles, lambda t: F.lower(t))))
+def _with_header(syntaxes: DataFrame) -> DataFrame:
+    """A first line is a header if it is distinct names, none of which looks like data."""
+    names = F.array_distinct(F.transform("titles", lambda title: F.lower(title)))
     has_header = (
-        F.array_size(titles).eqNullSafe(F.col("field_count"))
-        & (distinct_titles == F.col("field_count"))
-        & F.forall(titles, lambda title: ~is_exactly(title, _NUMBER_OR_MOMENT))
+        F.array_size("titles").eqNullSafe(F.col("field_count"))
+        & (F.array_size(names) == F.col("field_count"))
+        & F.forall("titles", lambda title: ~is_exactly(title, _NUMBER_OR_MOMENT))
     )
-    numbered = F.expr("transform(array_repeat('column_', field_count), (name, i) -> name || (i + 1))")
-    return {"has_header": has_header, "column_names": F.when(has_header, titles).otherwise(numbered)}
-
-
-def _count_records(lines: DataFrame, syntaxes: DataFrame) -> DataFrame:
+    numbered = "transform(array_repeat('column_', field_count), (name, at) -> name || (at + 1))"
     return (
-        lines.join(syntaxes, FILE)
-        .groupBy(*FILE)
-        .agg(F.expr("count(*) AS lines"), F.expr("count_if(raw_text = first_line) AS first_line_copies"))
+        syntaxes.withColumn("titles", _split("first_line"))
+        .withColumn("has_header", has_header)
+        .withColumn("column_names", F.expr(f"if(has_header, titles, {numbered})"))
     )
 
 
 def _parse(text: Column, pattern: Column) -> Column:
-    """The zone-free moment that ``text`` spells in ``pattern``, else null."""
+    """The zone-free moment that ``text`` spells in ``pattern``, else null.
+
+    Spark's lenient parser yields instants, so the text is read as UTC and turned back.
+    """
     instant = F.try_to_timestamp(F.concat(text, F.lit(" +00")), F.concat(pattern, F.lit(" X")))
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
@@ -169,14 +173,13 @@ def _best_formats(lines: DataFrame, syntaxes: DataFrame) -> DataFrame:
     """Per file, the date format and the timestamp format that most of its values fit."""
     value = F.col("value")
 
+    def score(rank: int, pattern: str) -> Column:
+        shape = re.sub("[yMdHmsS]", "[0-9]", re.escape(pattern.replace("'", "")))
+        fits = F.count(F.when(is_exactly(value, shape), _parse(value, F.lit(pattern))))
+        return F.when(fits > 0, F.struct(fits, F.lit(-rank), F.lit(pattern).alias("pattern")))
+
     def most_fitting(patterns: Sequence[str]) -> Column:
-        scores = []
-        for rank, pattern in enumerate(patterns):
-            shape = re.sub("[yMdHmsS]", "[0-9]", re.escape(pattern.replace("'", "")))
-            fits = F.count(F.when(is_exactly(value, shape), _parse(value, F.lit(pattern))))
-            score = F.struct(fits.alias("fits"), F.lit(-rank).alias("rank"), F.lit(pattern).alias("pattern"))
-            scores.append(F.when(fits > 0, score))
-        return F.greatest(*scores)["pattern"]
+        return F.greatest(*starmap(score, enumerate(patterns)))["pattern"]
 
     return (
         lines.join(syntaxes, FILE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.records import split_record
 from wardhouse.hospital import LONG, TEXT, schema_of
 from wardhouse.operators.frames import stack
+from wardhouse.operators.ordered import in_order
 from wardhouse.session import with_defaults
 
 ENCOUNTER_LINES = "encounter_lines"
@@ -28,6 +29,22 @@ def read_lines(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
     )
 
 
+def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files in ``path`` as records, with the file's path as ``source_table``.
+
+    Large files are split among tasks, so a field must not hold a line break.
+    """
+    texts = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS source_table",
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS raw_text",
+    )
+    numbered = in_order(texts, FILE, ["block", "position"]).with_run_number("line_no", F.lit(True))
+    return numbered.rows.select(*LINES_SCHEMA.names, "source_table")
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each file's ``first_line_no`` and ``first_line``."""
     return lines.groupBy(*FILE).agg(

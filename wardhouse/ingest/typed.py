@@ -18,8 +18,9 @@ from wardhouse.sources.tables import SnapshotTable
 
 ENCOUNTER_COLUMNS = without(ENCOUNTERS.raw_schema, "received_at")
 PATIENT_COLUMNS = without(PATIENTS.raw_schema, "export_date")
-REQUIRED_OF_PATIENTS = ("id", "first_name", "last_name")
+PATIENT_REQUIRED = ("id", "first_name", "last_name")
 
+_LINE = ("file_id", "line_no")
 _PARSERS = {DATE: parse_date, TIME: parse_time, MONEY: parse_amount}
 
 
@@ -61,11 +62,11 @@ def ingest_encounters(lines: DataFrame, target: str) -> DataFrame:
     )
     valid, set_aside = _store(
         target,
-        encounters=parsed.where("status = 'ok'").select("file_id", "line_no", *ENCOUNTER_COLUMNS.names),
-        quarantine=parsed.where("status != 'ok'").select("file_id", "line_no", "status", "raw_text"),
+        encounters=parsed.where("status = 'ok'").select(*_LINE, *ENCOUNTER_COLUMNS.names),
+        quarantine=parsed.where("status != 'ok'").select(*_LINE, "status", "raw_text"),
     )
     stored = stack([valid.withColumn("status", F.lit("ok")), set_aside])
-    return stored.select("file_id", "line_no", "status", *ENCOUNTER_COLUMNS.names)
+    return stored.select(*_LINE, "status", *ENCOUNTER_COLUMNS.names)
 
 
 def conform_patients(lines: DataFrame, target: str, *, strict: bool = False) -> DataFrame:
@@ -82,7 +83,7 @@ def conform_patients(lines: DataFrame, target: str, *, strict: bool = False) ->
 
     dates = _typed_values(PATIENT_COLUMNS)
     in_fields = F.array(
-        *(F.when(F.isnull(name), violation(name, "missing", name)) for name in REQUIRED_OF_PATIENTS),
+        *(F.when(F.isnull(name), violation(name, "missing", name)) for name in PATIENT_REQUIRED),
         *(
             F.when(_is_invalid(name, value), violation(name, "bad_date", name))
             for name, value in dates.items()
@@ -94,7 +95,7 @@ def conform_patients(lines: DataFrame, target: str, *, strict: bool = False) ->
         .withColumns({"violations": in_record.otherwise(F.array_compact(in_fields)), **dates})
         .drop("raw_text", "is_malformed")
     )
-    violations = checked.select("file_id", "line_no", F.inline("violations"))
+    violations = checked.select(*_LINE, F.inline("violations"))
     if strict:
         require_no_faults(violations, "problem", "the patient files do not fit the dimension")
     patients = checked.where("size(violations) = 0").drop("violations")

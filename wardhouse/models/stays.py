@@ -43,7 +43,8 @@ def length_of_stay_model(
     """Predict at admission how many hours each inpatient stay will last, for bed planning."""
     model_path = model_path or f"{scratch_folder(spark, 'model')}/length_of_stay"
     layers = open_layers(spark, folder)
-    stays = with_patient(inpatient_stays(layers.facts(FACT_ENCOUNTER)), layers.dimension(DIM_PATIENT))
+    stays = inpatient_stays(layers.facts(FACT_ENCOUNTER))
+    stays = with_patient(stays, layers.dimension(DIM_PATIENT))
     inputs = ["start_time", "age_years", *LENGTH_OF_STAY.categories]
     hours = hours_between("start_time", "stop_time").alias("stay_hours")
     stays = checkpoint(stays.select("encounter_id", "date", hours, *inputs))

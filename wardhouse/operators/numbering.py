@@ -1,32 +1,27 @@
 """Gap-free surrogate keys without sorting all rows in one task."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fixed rather than taken from the cluster's size, so that any cluster gives the same numbers.
-KEY_BUCKETS = 4096
+from wardhouse.scratch import checkpoint
 
 
-def number_rows(
-    rows: DataFrame, number: str, *, period: str, identity: str, after: int = 0
-) -> DataFrame:
-    """Add the column ``number``, counting on from ``after``, with later periods numbered higher.
+def number_rows(rows: DataFrame, number: str, order: Sequence[str], after: int = 0) -> DataFrame:
+    """Add the column ``number``: each row's rank in ``order``, counted on from ``after``.
 
-    ``identity`` must be unique within a period. Rows are ranked inside hash buckets, and each
-    bucket starts where the ones before it end. A row's number depends on the data alone, so a
-    retried task repeats it, and numbering period by period gives the same as all at once.
-    ``rows`` is read twice.
+    The rows are sorted across many partitions and counted within each; every partition then starts
+    where those before it end. Only one count per partition is collected. If ``order`` has no ties,
+    the numbers depend on the data alone, and the checkpoint keeps them through a lost executor.
     """
-    bucket = F.pmod(F.xxhash64(identity), F.lit(KEY_BUCKETS))
-    bucketed = rows.withColumn("_bucket", bucket)
-
-    # This window sees one count per period and bucket, however many rows there are.
-    so_far = Window.orderBy(period, "_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    sizes = bucketed.groupBy(period, "_bucket").count()
-    offset = F.sum("count").over(so_far) - F.col("count") + after
-    offsets = sizes.select(period, "_bucket", offset.alias("_offset"))
+    positions = {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(positions))
+    partitions = placed.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect()
 
-    rank = F.row_number().over(Window.partitionBy(period, "_bucket").orderBy(identity))
-    return bucketed.join(offsets, [period, "_bucket"]).select(
-        (F.col("_offset") + rank).alias(number), *rows.columns
-    )
+    shifts = [0] * (max((row[0] for row in partitions), default=0) + 1)
+    for partition, first_position, count in sorted(partitions):
+        shifts[partition] = after + 1 - first_position
+        after += count
+    shift = f"array({', '.join(map(str, shifts))})[_partition]"
+    return placed.selectExpr(f"_position + {shift} AS {number}", *rows.columns)

@@ -119,7 +119,8 @@ def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     comes from a row that sorts ahead of its group, so no join on the few, large groups is needed.
     """
     is_value = F.col(value).isNotNull()
-    counts = rows.where(is_value).groupingSets([[*group, value], list(group)], *group, value).count()
+    per_value_and_overall = [[*group, value], list(group)]
+    counts = rows.where(is_value).groupingSets(per_value_and_overall, *group, value).count()
     placed = in_order(counts, group, [value]).with_preceding(
         group_size=sum_of(F.when(~is_value, F.col("count"))),
         below=sum_of(F.when(is_value, F.col("count"))),

@@ -110,14 +110,17 @@ def close_superseded(dimension: DataFrame, opened: DataFrame, spec: Versioned) -
     return _ending(versions, F.coalesce("end_date", "_superseded")).select(*dimension.columns)
 
 
-def add_versions(
-    dimension: DataFrame, opened: DataFrame, spec: Versioned, last_key: int
-) -> DataFrame:
-    """The dimension after ``opened`` joins it, with surrogate keys that follow ``last_key``."""
-    keyed = number_rows(
-        opened, spec.surrogate_key, period="start_date", identity=spec.natural_key, after=last_key
-    )
-    return close_superseded(dimension, opened, spec).unionByName(keyed)
+def with_keys(opened: DataFrame, spec: Versioned, last_key: int) -> DataFrame:
+    """Give new versions the surrogate keys after ``last_key``, by start date and natural key.
+
+    Numbering day by day thus gives the same keys as numbering many days at once.
+    """
+    return number_rows(opened, spec.surrogate_key, ["start_date", spec.natural_key], last_key)
+
+
+def add_versions(dimension: DataFrame, opened: DataFrame, spec: Versioned) -> DataFrame:
+    """The dimension after the keyed versions ``opened`` join it."""
+    return close_superseded(dimension, opened, spec).unionByName(opened)
 
 
 def rewind(dimension: DataFrame, day: date) -> DataFrame:

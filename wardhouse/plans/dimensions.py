@@ -17,9 +17,9 @@ from wardhouse.operators.versioning import (
     high_water_mark,
     versions_from_history,
     versions_from_snapshot,
+    with_keys,
 )
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.scratch import checkpoint
 from wardhouse.session import side_by_side
 
 
@@ -102,12 +102,11 @@ def merge_snapshots(
             require_no_faults(screening.faults(), "reject_reason", complaint)
         find_versions = versions_from_snapshot if one_day else versions_from_history
         changes = find_versions(screening.accepted(), "load_date", dimension, state.versions)
-        rejected = screening.rejected()
         opened, _ = side_by_side(
             warehouse.spark,
-            lambda: checkpoint(changes),
-            lambda: warehouse.quarantine_table(dimension).replace(rejected, days),
+            lambda: with_keys(changes, dimension, state.last_key),
+            lambda: warehouse.quarantine_table(dimension).replace(screening.rejected(), days),
         )
     if state.high_water is None or not opened.isEmpty():
-        merged = add_versions(state.versions, opened, dimension, state.last_key)
+        merged = add_versions(state.versions, opened, dimension)
         warehouse.dimension_table(dimension).replace(merged)

@@ -59,10 +59,10 @@ RENAMED = {
 }
 
 
-def _derived(entity: Entity) -> dict[str, Column]:
+def _derived(entity: Entity, name_separator: str) -> dict[str, Column]:
     if entity is PATIENTS:
         return {
-            "patient_fullname": full_name("first_name", "last_name"),
+            "patient_fullname": full_name("first_name", "last_name", name_separator),
             "marital_status": decode("marital", MARITAL_STATUS_LABELS),
             "gender": decode("gender", GENDER_LABELS),
         }
@@ -71,11 +71,18 @@ def _derived(entity: Entity) -> dict[str, Column]:
     return {}
 
 
-def clean(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The silver columns of bronze rows. A column that is listed nowhere above is copied."""
-    columns = {name: clean_text(raw) for name, raw in CLEANED[entity].items()}
+def clean(
+    bronze: DataFrame, entity: Entity, *, remove_all: bool = False, name_separator: str = ""
+) -> DataFrame:
+    """The silver columns of bronze rows. A column that is listed nowhere above is copied.
+
+    The options are those of ``clean_text`` and ``full_name``. Loads keep to the defaults, since a
+    change would give stored patients other ids and names.
+    """
+    cleaned = CLEANED[entity].items()
+    columns = {name: clean_text(raw, remove_all=remove_all) for name, raw in cleaned}
     columns |= {name: F.col(raw) for name, raw in RENAMED[entity].items()}
-    columns |= _derived(entity)
+    columns |= _derived(entity, name_separator)
     return bronze.withColumns(columns).selectExpr(*entity.silver_schema.names)
 
 

@@ -1,4 +1,4 @@
--- Each day's distinct patient rows, with their attributes as one text and any reason to reject them.
+-- Each day's distinct patient rows, their attributes as one text, and any reason to reject them.
 SELECT
     *,
     array_to_string([coalesce(value, '') FOR value IN [

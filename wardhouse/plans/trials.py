@@ -34,6 +34,7 @@ from wardhouse.plans.reloads import rewind_dimension, withdraw_patient_export
 from wardhouse.plans.repairs import rebuild_dimensions, recover_late_patients
 from wardhouse.plans.runs import STEPS, backfill, load_days, load_table, upstream_of
 from wardhouse.plans.warehouse import Warehouse
+from wardhouse.quality.integrity import audit
 from wardhouse.scratch import scratch_folder
 from wardhouse.sources.raw import ParquetSource, Source, read_raw
 
@@ -195,3 +196,8 @@ def export_withdrawal(spark: SparkSession, folder: str, day: str = "2022-01-06")
 def late_patient_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined encounters that are recovered because their patient was registered later."""
     return recover_late_patients(trial_warehouse(spark, folder, FACT_ENCOUNTER.table))
+
+
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored gold tables keep their keys, lookups and totals after a full load."""
+    return audit(trial_warehouse(spark, folder, DAILY_TABLE))

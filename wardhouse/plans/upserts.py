@@ -45,10 +45,11 @@ class CurrentEncounters:
 
 def winners(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning row of each id among raw encounters and the rows ``stored`` for them."""
-    messages = batch.where("id IS NOT NULL").selectExpr(*_COLUMNS, "received_at AS first_received_at")
+    messages = batch.selectExpr(*_COLUMNS, "received_at AS first_received_at")
     precedence = F.struct("received_at", *without(ENCOUNTERS.raw_schema, "id", "received_at").names)
     return (
-        messages.unionByName(stored)
+        messages.where("id IS NOT NULL")
+        .unionByName(stored)
         .groupBy("id")
         .agg(F.max(precedence).alias("row"), F.min("first_received_at").alias("first_received_at"))
         .select("id", "row.*", "first_received_at")

@@ -53,12 +53,9 @@ def patient_change_set(spark: SparkSession, folder: str) -> DataFrame:
     return (
         offered.join(before, "patient_id", "full")
         .withColumn("action", F.expr(action))
-        .selectExpr(
-            "patient_id",
-            "action",
-            "prior_start_date",
-            f"if(action = 'changed', array_compact(array({differing})), array()) AS changed_columns",
-        )
+        .withColumn("differing", F.expr(f"array_compact(array({differing}))"))
+        .withColumn("changed_columns", F.expr("if(action = 'changed', differing, array())"))
+        .select("patient_id", "action", "prior_start_date", "changed_columns")
     )
 
 
@@ -75,10 +72,10 @@ def _successive_rows(layers: Layers) -> DataFrame:
 
 def patient_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """An audit trail of every changed field, including null against empty, which hashing hides."""
-    fields = ", ".join(
+    fields = [
         f"'{name}', string(old.{name}), string(new.{name})" for name in DIM_PATIENT.attributes
-    )
-    by_field = f"stack({len(DIM_PATIENT.attributes)}, {fields}) AS (attribute, old_value, new_value)"
+    ]
+    by_field = f"stack({len(fields)}, {', '.join(fields)}) AS (attribute, old_value, new_value)"
     return (
         _successive_rows(open_layers(spark, folder))
         .where("old != new")

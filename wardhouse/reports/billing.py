@@ -116,12 +116,13 @@ def billing_windows(spark: SparkSession, folder: str) -> DataFrame:
             if(datediff(day, element_at(opened, -1)) < {BILLING_WINDOW_DAYS},
                opened, array_append(opened, day)))
     """
+    days_in_window = "filter(days, day -> day.date BETWEEN window_start AND window_end)"
     window = ["patient_id", "window_no", "window_start", "window_end"]
     return (
         patient_days.selectExpr("*", f"posexplode({openings}) AS (place, window_start)")
         .withColumn("window_no", F.col("place") + 1)
         .withColumn("window_end", F.date_add("window_start", BILLING_WINDOW_DAYS - 1))
-        .selectExpr(*window, "inline(filter(days, d -> d.date BETWEEN window_start AND window_end))")
+        .selectExpr(*window, f"inline({days_in_window})")
         .groupBy(*window)
         .agg(
             F.sum("encounters").alias("encounter_count"),

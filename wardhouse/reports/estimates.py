@@ -83,10 +83,10 @@ def approx_claim_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     claims = read_raw(spark, folder, ENCOUNTERS).where(
         "encounterclass IS NOT NULL AND stop_ts IS NOT NULL AND total_claim_cost IS NOT NULL"
     )
-    cents = (F.col("total_claim_cost") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint((F.col("total_claim_cost") * 100).cast("bigint"), KLL_SIZE)
     sketches = claims.groupBy(
         F.upper("encounterclass").alias("encounter_class"), month_start("stop_ts").alias("month")
-    ).agg(F.count("*").alias("claim_count"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"))
+    ).agg(F.count("*").alias("claim_count"), sketch.alias("sketch"))
 
     def percentile(percent: int) -> Column:
         return F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)) * F.expr("0.01")

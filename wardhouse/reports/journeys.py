@@ -75,8 +75,8 @@ def transfer_chains(spark: SparkSession, folder: str) -> DataFrame:
     An encounter is a transfer from the patient's acute encounter that stopped last in the two
     hours up to its start.
     """
-    facts = open_layers(spark, folder).facts(FACT_ENCOUNTER)
-    acute = facts.where(F.col("encounter_class").isin(*ACUTE_CLASSES)).where("start_time < stop_time")
+    timed = open_layers(spark, folder).facts(FACT_ENCOUNTER).where("start_time < stop_time")
+    acute = timed.where(F.col("encounter_class").isin(*ACUTE_CLASSES))
     claim = or_zero("claim_amount").alias("claim")
     acute = checkpoint(acute.select("encounter_id", "patient_id", "start_time", "stop_time", claim))
     transfers = as_of_join(

@@ -37,9 +37,11 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("procedures"), F.sum("base_cost_amount").alias("procedure_cost"))
     )
     versions = F.count("*").over(Window.partitionBy("patient_id"))
-    patients = layers.dimension(DIM_PATIENT).withColumn("version_count", versions).where("is_active")
     return (
-        patients.join(encounters, "patient_id", "left")
+        layers.dimension(DIM_PATIENT)
+        .withColumn("version_count", versions)
+        .where("is_active")
+        .join(encounters, "patient_id", "left")
         .join(procedures, "patient_id", "left")
         .select(
             "patient_id",

@@ -26,10 +26,11 @@ def _volume() -> list[Column]:
 def payer_coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per payer and month: claimed, covered and left to patients, and encounters not covered."""
     layers = open_layers(spark, folder)
+    uncovered = F.count_if(F.col("coverage_amount") == 0).alias("uncovered_count")
     months = (
         layers.facts(FACT_ENCOUNTER)
         .groupBy("payer_id", month_start("date").alias("month"))
-        .agg(*_volume(), F.expr("count_if(coverage_amount = 0) AS uncovered_count"), *totals(*AMOUNTS))
+        .agg(*_volume(), uncovered, *totals(*AMOUNTS))
     )
     names = active_versions(layers.dimension(DIM_PAYER)).select("payer_id", "payer_name")
     return months.join(names, "payer_id", "left").selectExpr(

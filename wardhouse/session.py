@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fit the partitions of a cached batch to its size, like those of any other shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A few rows can still mean many day folders; let all cores share in writing them.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Listing a quarter's day folders directly takes less time than starting a job for it.

@@ -183,8 +183,8 @@ class KeyedTable:
         changes = stack(frame.withColumn("_set", F.lit(place)) for place, frame in enumerate(sets))
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
         if len(sets) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_set"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_set")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
         return stack([untouched, changes.where("NOT _deleted")]).selectExpr(*self.schema.names)
 
 

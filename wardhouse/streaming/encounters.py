@@ -11,7 +11,7 @@ from wardhouse.operators.versioning import look_up_version
 from wardhouse.plans.upserts import CurrentEncounters, winners
 from wardhouse.scratch import checkpoint
 from wardhouse.sources.tables import KeyedTable
-from wardhouse.streaming.feeds import Feed, for_each_batch
+from wardhouse.streaming.feeds import Feed, for_each_batch, without_nearby_copies
 
 OPEN_SCHEMA = schema_of(
     id=TEXT, patient=TEXT, start_ts=TIME, notice_count=LONG, last_received_at=TIME
@@ -70,6 +70,7 @@ def track_hourly_arrivals(feed: Feed, target: str) -> DataFrame:
         .dropna(subset=["id", "organization", "start_ts"])
         .withColumn("hour_start", hour_start("start_ts"))
         .selectExpr(*key, "id", f"explode({counts_as}) AS as_emergency")
+        .transform(without_nearby_copies)
         .dropDuplicates()
         .groupBy(*key)
         .agg(

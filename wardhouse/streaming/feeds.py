@@ -1,8 +1,9 @@
 """Reading landing folders as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -32,6 +33,21 @@ class Feed:
         return reader.parquet(self.folder)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such first step of its own, and would send all copies of
+    a row to one task even if a source stuck in a loop has made them a third of the feed.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, mode: str = "append"
 ) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.hashing import exact_digest
 from wardhouse.functions.temporal import seconds_between
 from wardhouse.hospital import PROCEDURES, without
-from wardhouse.streaming.feeds import Feed, append_to_table
+from wardhouse.streaming.feeds import Feed, append_to_table, without_nearby_copies
 
 # The most pieces into which one encounter is cut for the join with its procedures.
 JOIN_CELLS = 64
@@ -18,8 +18,12 @@ def deduplicate_procedures(feed: Feed, target: str) -> DataFrame:
     The stream remembers a 32-byte digest of each procedure, not the row with its descriptions.
     """
     columns = without(PROCEDURES.raw_schema, "received_at").names
-    procedures = feed.read().select(*columns, exact_digest(columns).alias("digest"))
-    return append_to_table(procedures.dropDuplicates(["digest"]).drop("digest"), target)
+    procedures = (
+        without_nearby_copies(feed.read().select(*columns))
+        .withColumn("digest", exact_digest(columns))
+        .dropDuplicates(["digest"])
+    )
+    return append_to_table(procedures.drop("digest"), target)
 
 
 def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFrame:
@@ -39,6 +43,7 @@ def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFra
         encounters.read()
         .where("id IS NOT NULL AND start_ts <= stop_ts")
         .selectExpr("id", "start_ts AS encounter_start", "stop_ts AS encounter_stop")
+        .transform(without_nearby_copies)
         .dropDuplicates()
         .selectExpr("*", f"explode({cells_of_stay}) AS cell")
     )
@@ -47,6 +52,7 @@ def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFra
         procedures.read()
         .selectExpr("encounter AS id", "code", "start_ts AS procedure_start")
         .dropna()
+        .transform(without_nearby_copies)
         .dropDuplicates()
         .selectExpr("*", f"explode(array(string(date(procedure_start)), string({bucket}))) AS cell")
     )
