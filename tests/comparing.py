@@ -1,7 +1,9 @@
 """Comparing DataFrames with each other and with the SQL definitions."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +26,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or ["*"]).collect()), key=_order)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """Both frames hold the same rows equally often."""
     assert sorted(actual.columns) == sorted(expected.columns)

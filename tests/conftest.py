@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, the sample tables, and a small hospital full of odd rows."""
 
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -8,8 +9,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_hospital import write_odd_hospital
+from tests.small_clinic import DAYS, clinic_source
+from wardhouse.plans.runs import STEPS, backfill, load_days
+from wardhouse.plans.trials import days_feeding, scratch_warehouse
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import build_session
+from wardhouse.sources.raw import ParquetSource
+
+# Tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             # A zone with daylight saving time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -54,6 +62,27 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_hospital(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def odd_warehouse(spark: SparkSession, odd_tables: str) -> str:
+    """The folder of a warehouse that holds all days of the odd tables."""
+    loaded, source = scratch_warehouse(spark), ParquetSource(spark, odd_tables)
+    load_days(loaded, source, days_feeding(source, STEPS))
+    return loaded.location.path
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def loaded_clinic(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Warehouse:
+    """The small clinic, loaded in one job. Tests that change it take ``clinic`` instead."""
+    loaded = Warehouse(spark, str(tmp_path_factory.mktemp("clinic")))
+    backfill(loaded, clinic_source(spark), DAYS[0], DAYS[-1])
+    return loaded
+
+
+@pytest.fixture
+def clinic(spark: SparkSession, loaded_clinic: Warehouse, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, shutil.copytree(loaded_clinic.location.path, tmp_path / "clinic"))

@@ -116,7 +116,7 @@ def _encounters(random: Random) -> list[dict]:
 def _procedures(random: Random, encounters: list[dict]) -> list[dict]:
     rows = []
     for parent in random.choices(encounters[:250], k=700) + [{"id": "e-0-x"}] * 200:
-        inherited = {key: parent[key] for key in ("start_ts", "stop_ts", "patient") if key in parent}
+        inherited = {key: parent[key] for key in parent.keys() & {"start_ts", "stop_ts", "patient"}}
         row = {
             "encounter": random.choice([parent["id"]] * 30 + ["?"]),
             "patient": _some_patient(random),

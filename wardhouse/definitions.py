@@ -16,6 +16,9 @@ _DISALLOWED = r"""'[^A-Za-z0-9 \t\r\n\f,.''";:!?()_&%$#@]'"""
 
 _TABLE_USE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
+# ``{{name}}`` repeats a definition in place, where a raw table's name may stand for other rows.
+_INLINE_USE = re.compile(r"\{\{(\w+)\}\}")
+
 
 @cache
 def _files() -> dict[str, str]:
@@ -47,4 +50,5 @@ def self_contained(query: str) -> str:
     if used:
         preamble = ",\n".join(f"{table} AS (\n{text})" for table, text in used.items())
         query = f"WITH {preamble}\nSELECT * FROM (\n{query})"
+    query = _INLINE_USE.sub(lambda use: f"({definition(use[1])})", query)
     return query.replace("$disallowed", _DISALLOWED)

@@ -1,6 +1,6 @@
 """Short stand-ins for a whole row, to compare or remember rows without carrying them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.md5(F.concat_ws(HASH_SEPARATOR, *map(text_or_empty, columns)))
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A fast 64-bit hash, to tell the rows of one key apart: two collide once in 10^19 times.
+
+    Spark's hash passes over nulls, so where they are is hashed as well.
+    """
+    values = ", ".join(f"`{column}` IS NULL, `{column}`" for column in columns)
+    return F.expr(f"xxhash64({values})")
+
+
 def exact_digest(columns: Iterable[str]) -> Column:
     """32 bytes of SHA-256 that see every difference, even null against empty or a microsecond."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns), _MICROSECOND_TIMES), 256))

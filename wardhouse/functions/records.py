@@ -46,7 +46,9 @@ def unquote(field: Column, quote: str = '"') -> Column:
 
 def split_record(record: ColumnOrName, delimiter: str = ",", quote: str = '"') -> Column:
     """The texts of a record's fields; null if the record is malformed."""
-    return F.transform(raw_fields(record, delimiter, quote), lambda field: unquote(field, quote))
+    unquoted = F.transform(raw_fields(record, delimiter, quote), lambda raw: unquote(raw, quote))
+    plain = F.split(record, re.escape(delimiter))
+    return F.when(as_column(record).contains(quote), unquoted).otherwise(plain)
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """Cleaning, capitalising and decoding text."""
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from wardhouse.functions import ColumnOrName, as_column
 
 # The characters that cleaning keeps: ASCII letters, digits, white space and common punctuation.
-ALLOWED_CHARACTERS = r"""A-Za-z0-9 \t\r\n\f,.'";:!?()_&%$#@"""
+# Java matches a class that is spelled out with one lookup, and one made of ranges far slower.
+ALLOWED_CHARACTERS = ascii_letters + digits + r""" \t\r\n\f,.'";:!?()_&%$#@"""
 
 # The labels of the registry's codes, and the label of any other code.
 MARITAL_STATUS_LABELS = {"M": "MARRIED", "S": "SINGLE", "D": "DIVORCE"}
 GENDER_LABELS = {"F": "FEMALE", "M": "MALE"}
 UNKNOWN_LABEL = "(unknown)"
 
+_PLAIN_WORD = rf"\A[{ascii_letters}]*\z"
 _WORD_OR_GAP = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]+"
 
 
@@ -38,13 +40,21 @@ def capitalise_words(text: ColumnOrName) -> Column:
         initial = F.translate(F.substring(piece, 1, 1), ascii_lowercase, ascii_uppercase)
         return F.overlay(piece, initial, 1)
 
+    text = as_column(text)
     pieces = F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_GAP), 0)
-    return F.array_join(F.transform(pieces, capitalise), "")
+    piece_by_piece = F.array_join(F.transform(pieces, capitalise), "")
+    # Most names are one plain word, which needs no splitting.
+    one_word = F.overlay(F.lower(text), F.upper(F.substring(text, 1, 1)), 1)
+    return F.when(text.rlike(_PLAIN_WORD), one_word).otherwise(piece_by_piece)
 
 
 def full_name(first: ColumnOrName, last: ColumnOrName, separator: str = "") -> Column:
-    """Both names capitalised and joined; null if either is."""
-    return F.concat(capitalise_words(first), F.lit(separator), capitalise_words(last))
+    """Both names capitalised and joined; null if either is.
+
+    Null is decided up front, so that a filter on it need not build the name.
+    """
+    joined = F.concat_ws(separator, capitalise_words(first), capitalise_words(last))
+    return F.when(F.isnotnull(first) & F.isnotnull(last), joined)
 
 
 def decode(code: ColumnOrName, labels: Mapping[str, str], other: str = UNKNOWN_LABEL) -> Column:

@@ -3,7 +3,7 @@
 A load replaces two tables under its ``target``: one named for the entity, and ``quarantine``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,14 +24,20 @@ _LINE = ("file_id", "line_no")
 _PARSERS = {DATE: parse_date, TIME: parse_time, MONEY: parse_amount}
 
 
-def _typed_values(schema: StructType) -> dict[str, Column]:
-    """The value of each column that is not text; null where its text is null or invalid."""
-    typed = (field for field in schema if field.dataType in _PARSERS)
-    return {field.name: _PARSERS[field.dataType](field.name) for field in typed}
+def _typed_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType in _PARSERS]
 
 
-def _is_invalid(name: str, value: Column) -> Column:
-    return F.isnotnull(name) & value.isNull()
+def _typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Records with the columns of ``schema``; a parsed one keeps its text as ``<name>_text``."""
+    typed = _typed_columns(schema)
+    texts = {f"{name}_text": F.col(name) for name in typed}
+    values = {name: _PARSERS[schema[name].dataType](name) for name in typed}
+    return named_records(lines, schema.names).withColumns(texts | values)
+
+
+def _is_invalid(name: str) -> str:
+    return f"({name} IS NULL AND {name}_text IS NOT NULL)"
 
 
 def _store(target: str, **tables: DataFrame) -> list[DataFrame]:
@@ -52,13 +58,13 @@ def ingest_encounters(lines: DataFrame, target: str) -> DataFrame:
     Returns every record with its ``status``: ``ok`` and its values, ``malformed``, or
     ``bad_value`` if a time or an amount is invalid.
     """
-    values = _typed_values(ENCOUNTER_COLUMNS)
-    invalid = F.greatest(*(_is_invalid(name, value) for name, value in values.items()))
+    invalid = F.expr(" OR ".join(map(_is_invalid, _typed_columns(ENCOUNTER_COLUMNS))))
     status = F.when(F.col("is_malformed"), "malformed").when(invalid, "bad_value").otherwise("ok")
     parsed = checkpoint(
-        named_records(lines, ENCOUNTER_COLUMNS.names)
-        .withColumns({"status": status, **values})
+        _typed_records(lines, ENCOUNTER_COLUMNS)
+        .withColumn("status", status)
         .withColumn("raw_text", F.expr("if(status = 'ok', NULL, raw_text)"))
+        .select(*_LINE, "status", "raw_text", *ENCOUNTER_COLUMNS.names)
     )
     valid, set_aside = _store(
         target,
@@ -76,24 +82,19 @@ def conform_patients(lines: DataFrame, target: str, *, strict: bool = False) ->
     With ``strict``, any violation fails the load before anything is written.
     """
 
-    def violation(column: str, problem: str, raw_value: str) -> Column:
-        return F.expr(
-            f"struct('{column}' AS column_name, '{problem}' AS problem, {raw_value} AS raw_value)"
-        )
-
-    dates = _typed_values(PATIENT_COLUMNS)
-    in_fields = F.array(
-        *(F.when(F.isnull(name), violation(name, "missing", name)) for name in PATIENT_REQUIRED),
-        *(
-            F.when(_is_invalid(name, value), violation(name, "bad_date", name))
-            for name, value in dates.items()
-        ),
-    )
-    in_record = F.when(F.col("is_malformed"), F.array(violation("*", "malformed", "raw_text")))
+    def violation(condition: str, column: str, problem: str, raw_value: str) -> str:
+        found = f"'{column}' AS column_name, '{problem}' AS problem, {raw_value} AS raw_value"
+        return f"if({condition}, struct({found}), NULL)"
+
+    tests = [violation("is_malformed", "*", "malformed", "raw_text")]
+    for name in PATIENT_REQUIRED:
+        tests.append(violation(f"NOT is_malformed AND {name} IS NULL", name, "missing", name))
+    for name in _typed_columns(PATIENT_COLUMNS):
+        tests.append(violation(_is_invalid(name), name, "bad_date", f"{name}_text"))
     checked = checkpoint(
-        named_records(lines, PATIENT_COLUMNS.names)
-        .withColumns({"violations": in_record.otherwise(F.array_compact(in_fields)), **dates})
-        .drop("raw_text", "is_malformed")
+        _typed_records(lines, PATIENT_COLUMNS)
+        .withColumn("violations", F.expr(f"array_compact(array({', '.join(tests)}))"))
+        .select(*_LINE, "violations", *PATIENT_COLUMNS.names)
     )
     violations = checked.select(*_LINE, F.inline("violations"))
     if strict:

@@ -42,7 +42,7 @@ def length_of_stay_model(
 ) -> DataFrame:
     """Predict at admission how many hours each inpatient stay will last, for bed planning."""
     model_path = model_path or f"{scratch_folder(spark, 'model')}/length_of_stay"
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PATIENT])
     stays = inpatient_stays(layers.facts(FACT_ENCOUNTER))
     stays = with_patient(stays, layers.dimension(DIM_PATIENT))
     inputs = ["start_time", "age_years", *LENGTH_OF_STAY.categories]
@@ -75,7 +75,7 @@ def readmission_risk_model(
 ) -> DataFrame:
     """Score at discharge the risk that an inpatient is admitted again within thirty days."""
     model_path = model_path or f"{scratch_folder(spark, 'model')}/readmission"
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PATIENT])
     encounters = layers.facts(FACT_ENCOUNTER).select(
         "encounter_id",
         "patient_id",

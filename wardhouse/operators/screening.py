@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardhouse.functions.hashing import fingerprint
 from wardhouse.operators.frames import broadcast_if_small, stack
 
 MISSING_VALUE = "missing_value"
@@ -29,7 +30,7 @@ class Screening:
 
     def accepted(self) -> DataFrame:
         """One row per accepted key, with the number of its ``copies``."""
-        return self.verdicts.where("_verdict IS NULL").select(*self.key, "_row.*", "copies")
+        return self.verdicts.where("_verdict IS NULL").drop("_verdict")
 
     def rejected(self) -> DataFrame:
         """Each distinct rejected row, with its ``reject_reason`` and number of ``copies``."""
@@ -82,20 +83,21 @@ def screen(rows: DataFrame, key: Sequence[str], checks: Mapping[str, Column]) ->
     """Count equal rows once, reject those failing a check, then those still sharing a key.
 
     ``checks`` maps a reason to the condition that rejects a row; the first to apply is reported.
-    A key's rows agree exactly if the least equals the greatest. Both are found by partial
-    aggregation, so a key shared by much of the batch shrinks before it is shuffled.
+    A key's rows agree if their least and greatest fingerprint do. Both are found by partial
+    aggregation, so a key shared by much of the batch shrinks before it is shuffled, and columns
+    that the caller does not go on to use are not shuffled at all.
     """
     reasons = [F.when(failed, reason) for reason, failed in checks.items()]
     checked = rows.withColumn("reject_reason", F.coalesce(*reasons, F.lit(None).cast("string")))
-    row = F.struct(*(column for column in rows.columns if column not in key))
+    values = [column for column in rows.columns if column not in key]
     verdicts = (
         checked.where("reject_reason IS NULL")
-        .select(*key, row.alias("_row"))
+        .withColumn("_fingerprint", fingerprint(rows.columns))
         .groupBy(*key)
         .agg(
-            F.min("_row").alias("_row"),
+            *(F.expr(f"max(`{column}`) AS `{column}`") for column in values),
             F.count("*").alias("copies"),
-            F.when(F.min("_row") != F.max("_row"), CONFLICT).alias("_verdict"),
+            F.when(F.min("_fingerprint") != F.max("_fingerprint"), CONFLICT).alias("_verdict"),
         )
     )
     return Screening(tuple(key), checked, verdicts)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardhouse.days import Days, among, describe
 from wardhouse.errors import ReplayRefused
@@ -35,8 +34,7 @@ def screen_events(
     """Look up the dimensions of due events, and accept each key once, on its first clean day."""
     checks = {MISSING_VALUE: any_null(fact.entity.required)}
     for dimension in fact.dimensions:
-        start = F.col("start_date").alias(dimension.version_start)
-        events = look_up_version(events, "date", versions[dimension], dimension, start)
+        events = look_up_version(events, "date", versions[dimension], dimension)
         checks[unknown_reason(dimension)] = any_null([dimension.surrogate_key])
     if one_day:
         return screen(events, fact.key, checks)

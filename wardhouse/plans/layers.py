@@ -2,19 +2,19 @@
 
 import threading
 from collections import defaultdict
+from collections.abc import Callable, Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import Dimension, Entity, Fact
-from wardhouse.operators.screening import Screening
 from wardhouse.operators.versioning import versions_from_history
 from wardhouse.plans.dimensions import screen_snapshots
 from wardhouse.plans.facts import due_events, screen_events
 from wardhouse.plans.silver import silver_of
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.scratch import checkpoint
+from wardhouse.scratch import scratch_table
 from wardhouse.session import for_each
 from wardhouse.sources.raw import ParquetSource, Source
 
@@ -22,8 +22,6 @@ from wardhouse.sources.raw import ParquetSource, Source
 class Layers(Protocol):
     """The silver and gold tables of all days. ``Warehouse`` and ``DerivedLayers`` provide them."""
 
-    spark: SparkSession
-
     def silver(self, entity: Entity) -> DataFrame:
         """An entity's cleaned rows."""
 
@@ -31,53 +29,71 @@ class Layers(Protocol):
         """A dimension's versions."""
 
     def facts(self, fact: Fact) -> DataFrame:
-        """Facts, with the natural id and start date of each version they point to."""
+        """Facts, with the natural ids of their dimensions."""
 
 
 class DerivedLayers:
     """What a warehouse loaded from ``source`` would hold, computed without storing one.
 
-    Surrogate keys are unique, but mean nothing outside this object.
+    Facts carry the surrogate keys of the dimensions in ``with_keys``; those keys are unique, but
+    mean nothing outside this object. Of any other dimension, facts only need to know the day on
+    which each id got its first version, which is much less work than its history.
     """
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, with_keys: Collection[Dimension] = ()):
         self.spark = spark
         self.source = source
-        self._dimensions: dict[Dimension, DataFrame] = {}
-        self._building: dict[Dimension, threading.Lock] = defaultdict(threading.Lock)
+        self.with_keys = with_keys
+        self._written: dict[tuple, DataFrame] = {}
+        self._writing: dict[Dimension, threading.Lock] = defaultdict(threading.Lock)
 
     def silver(self, entity: Entity) -> DataFrame:
         """An entity's cleaned rows."""
         return silver_of(self.source.read(entity), entity)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        """A dimension's versions, checkpointed on first use so that its keys stay put."""
-        with self._building[dimension]:
-            if dimension not in self._dimensions:
-                snapshots = accepted_snapshots(self, dimension)
-                versions = versions_from_history(snapshots, "load_date", dimension)
-                key = F.monotonically_increasing_id().alias(dimension.surrogate_key)
-                self._dimensions[dimension] = checkpoint(versions.select(key, "*"))
-            return self._dimensions[dimension]
+        """A dimension's versions."""
+        return self._versions(dimension, versions_from_history)
 
     def facts(self, fact: Fact) -> DataFrame:
-        """Facts, with the natural id and start date of each version they point to."""
-        return event_screening(self, fact).accepted().drop("copies").withColumns(fact.measures())
+        """Facts, with the natural ids of their dimensions."""
+        keyless = [dimension for dimension in fact.dimensions if dimension not in self.with_keys]
+
+        def versions_of(dimension: Dimension) -> DataFrame:
+            find = _one_version_each if dimension in keyless else versions_from_history
+            return self._versions(dimension, find)
+
+        versions = dict(zip(fact.dimensions, for_each(self.spark, versions_of, fact.dimensions)))
+        accepted = screen_events(due_events(self.silver(fact.entity)), fact, versions).accepted()
+        unreal_keys = (dimension.surrogate_key for dimension in keyless)
+        return accepted.withColumns(fact.measures()).drop("copies", *unreal_keys)
+
+    def _versions(self, dimension: Dimension, find: Callable[..., DataFrame]) -> DataFrame:
+        """Write the versions out on first use, so that their keys and their size are settled."""
+        with self._writing[dimension]:
+            if (dimension, find) not in self._written:
+                versions = find(accepted_snapshots(self, dimension), "load_date", dimension)
+                key = F.monotonically_increasing_id().alias(dimension.surrogate_key)
+                self._written[dimension, find] = scratch_table(versions.select(key, "*"))
+            return self._written[dimension, find]
+
 
+def _one_version_each(snapshots: DataFrame, day: str, dimension: Dimension) -> DataFrame:
+    first_days = snapshots.groupBy(dimension.natural_key).agg(F.min(day).alias("start_date"))
+    return first_days.selectExpr("*", "cast(NULL AS date) AS end_date")
 
-def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """The warehouse in ``folder``, or else the layers derived from its raw Parquet tables."""
+
+def open_layers(spark: SparkSession, folder: str, with_keys: Collection[Dimension] = ()) -> Layers:
+    """The warehouse in ``folder``, or else the layers derived from its raw Parquet tables.
+
+    ``with_keys`` names the dimensions that the caller will join to the facts.
+    """
     warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.exists() else DerivedLayers(spark, ParquetSource(spark, folder))
+    if warehouse.exists():
+        return warehouse
+    return DerivedLayers(spark, ParquetSource(spark, folder), with_keys)
 
 
 def accepted_snapshots(layers: Layers, dimension: Dimension) -> DataFrame:
     """The silver rows that a dimension accepts: at most one per natural key and day."""
     return screen_snapshots(layers.silver(dimension.entity), dimension).accepted()
-
-
-def event_screening(layers: Layers, fact: Fact) -> Screening:
-    """What loading all days makes of each due event: a fact or a rejected row."""
-    versions = for_each(layers.spark, layers.dimension, fact.dimensions)
-    events = due_events(layers.silver(fact.entity))
-    return screen_events(events, fact, dict(zip(fact.dimensions, versions)))

@@ -72,7 +72,7 @@ def uncounted_procedures(spark: SparkSession, folder: str) -> DataFrame:
 
 def implausible_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each fact and rule of plausibility that it breaks, such as care after death."""
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PATIENT])
     patients = active_versions(layers.dimension(DIM_PATIENT))
     deaths = patients.select("patient_id", "death_date").where("death_date IS NOT NULL")
 

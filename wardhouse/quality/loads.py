@@ -21,8 +21,8 @@ from wardhouse.operators.screening import Screening
 from wardhouse.operators.versioning import look_up_version
 from wardhouse.plans.contents import dimension_guard_states
 from wardhouse.plans.dimensions import screen_snapshots
-from wardhouse.plans.facts import IS_DUE, due_events
-from wardhouse.plans.layers import event_screening, open_layers
+from wardhouse.plans.facts import IS_DUE, due_events, screen_events
+from wardhouse.plans.layers import open_layers
 from wardhouse.scratch import checkpoint
 from wardhouse.session import for_each
 
@@ -159,7 +159,8 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
             screened = tally(screen_snapshots(silver, gold), "load_date")
             others = layers.dimension(gold).selectExpr("start_date AS load_date", "1 AS stored")
         else:
-            screened = tally(event_screening(layers, gold), "date")
+            versions = {dimension: layers.dimension(dimension) for dimension in gold.dimensions}
+            screened = tally(screen_events(due_events(silver), gold, versions), "date")
             screened = screened.withColumn("stored", F.col("accepted"))
             others = silver.where(f"NOT ({IS_DUE})").selectExpr("load_date", "1 AS not_due")
         return stack([screened, others]).withColumn("table_name", F.lit(gold.table))

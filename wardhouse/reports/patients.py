@@ -11,7 +11,7 @@ from wardhouse.plans.layers import open_layers
 
 def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per patient, with lifetime use, cost and main payer over all versions."""
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PATIENT])
     amounts = totals("claim_amount", "patient_pay_amount")
     encounters = (
         layers.facts(FACT_ENCOUNTER)

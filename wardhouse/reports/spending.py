@@ -25,7 +25,7 @@ def _volume() -> list[Column]:
 
 def payer_coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per payer and month: claimed, covered and left to patients, and encounters not covered."""
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PAYER])
     uncovered = F.count_if(F.col("coverage_amount") == 0).alias("uncovered_count")
     months = (
         layers.facts(FACT_ENCOUNTER)
@@ -57,7 +57,7 @@ def cost_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Use and cost by ten-year age band, gender and race, as recorded on each encounter's day."""
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PATIENT])
     age = F.col("age_years")
     band = F.when(age >= 0, F.least(age - age % 10, F.lit(OLDEST_AGE_BAND)))
     mean_claim = F.try_divide(F.sum("claim_amount").cast("double"), F.count("claim_amount"))
@@ -74,7 +74,7 @@ def spend_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
 
 def county_spend_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
     """Claims per county, both by where patients lived at the time and by where they live now."""
-    layers = open_layers(spark, folder)
+    layers = open_layers(spark, folder, [DIM_PATIENT])
     per_version = (
         layers.facts(FACT_ENCOUNTER)
         .groupBy("dim_patient_key")

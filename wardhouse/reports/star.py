@@ -45,7 +45,7 @@ def wide_encounters(layers: Layers) -> DataFrame:
 
 def encounter_star_view(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the wide table by date in ``target``, or in a scratch folder, and read it back."""
-    wide = wide_encounters(open_layers(spark, folder))
+    wide = wide_encounters(open_layers(spark, folder, [DIM_PATIENT, DIM_PAYER]))
     table = DatedTable(spark, target or scratch_folder(spark, "star"), wide.schema, "date")
     table.replace(wide, days=None)
     return table.read()

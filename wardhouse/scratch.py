@@ -51,8 +51,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch Parquet table and read them back.
 
-    Loops use this instead of ``checkpoint``: a written table has a measured size, whereas a
-    checkpoint inherits an estimate that every join multiplies.
+    Unlike a checkpoint, which inherits an estimate that every join multiplies, a written table has
+    a measured size. Use it in loops, and where Spark should choose a join by that size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")

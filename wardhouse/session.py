@@ -12,8 +12,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 RUNTIME_DEFAULTS = {
-    # Split a hot join key even when the next step could have reused the join's partitioning.
+    # Split a hot join key early, even when the next step could reuse the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Fit the partitions of a cached batch to its size, like those of any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A few rows can still mean many day folders; let all cores share in writing them.

@@ -11,7 +11,7 @@ from wardhouse.operators.versioning import look_up_version
 from wardhouse.plans.upserts import CurrentEncounters, winners
 from wardhouse.scratch import checkpoint
 from wardhouse.sources.tables import KeyedTable
-from wardhouse.streaming.feeds import Feed, for_each_batch, without_nearby_copies
+from wardhouse.streaming.feeds import Feed, for_each_batch, for_each_update, without_nearby_copies
 
 OPEN_SCHEMA = schema_of(
     id=TEXT, patient=TEXT, start_ts=TIME, notice_count=LONG, last_received_at=TIME
@@ -56,7 +56,7 @@ def track_open_encounters(feed: Feed, target: str) -> DataFrame:
         ever_open = changed.where("stops < notice_count")
         table.apply(ever_open, batch_id, delete=F.col("stops") > 0)
 
-    for_each_batch(states, update, f"{target}/_progress", mode="update")
+    for_each_update(states, update, f"{target}/_progress")
     return table.read()
 
 
@@ -78,7 +78,7 @@ def track_hourly_arrivals(feed: Feed, target: str) -> DataFrame:
             F.count_if("as_emergency").alias("emergency_count"),
         )
     )
-    for_each_batch(counts, table.apply, f"{target}/_progress", mode="update")
+    for_each_update(counts, table.apply, f"{target}/_progress")
     return table.read()
 
 

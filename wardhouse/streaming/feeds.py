@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardhouse.hospital import Entity
+from wardhouse.scratch import checkpoint
 from wardhouse.session import with_defaults
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -48,11 +51,22 @@ def without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, mode: str = "append"
-) -> None:
+def for_each_batch(rows: DataFrame, handle: BatchHandler, progress: str) -> None:
     """Pass each new batch and its id to ``handle``, which may see the last batch a second time."""
-    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(handle), progress)
+    _catch_up(rows.writeStream.foreachBatch(handle), progress)
+
+
+def for_each_update(groups: DataFrame, handle: BatchHandler, progress: str) -> None:
+    """Like ``for_each_batch``, with the groups of a running aggregate that each batch changed.
+
+    Spark saves the aggregate's state while a batch is computed, so that happens exactly once,
+    whether ``handle`` reads the batch twice or skips it as a repeat.
+    """
+
+    def compute_and_handle(changed: DataFrame, batch_id: int) -> None:
+        handle(checkpoint(changed), batch_id)
+
+    _catch_up(groups.writeStream.outputMode("update").foreachBatch(compute_and_handle), progress)
 
 
 def append_to_table(rows: DataFrame, target: str) -> DataFrame:
