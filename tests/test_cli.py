@@ -30,3 +30,13 @@ def test_a_refused_load_fails_with_a_message(clinic, capsys):
 def test_a_run_needs_a_source(warehouse, capsys):
     assert main(["run", warehouse.location.path, "2022-01-01"]) == 1
     assert "run needs --source" in capsys.readouterr().err
+
+
+def test_gold_tables_can_be_queried_with_sql(loaded_clinic, capsys):
+    query = """
+        SELECT city, sum(claim_amount)
+        FROM gold_fact_encounter JOIN gold_dim_patient USING (dim_patient_key)
+        GROUP BY ALL
+    """
+    assert main(["sql", loaded_clinic.location.path, query]) == 0
+    assert "|Brook|900.00|" in capsys.readouterr().out.replace(" ", "")

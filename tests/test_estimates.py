@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import rows_of, run_sql
 from tests.rows import encounter, procedure, write_tables
+from wardhouse.definitions import definition
 from wardhouse.reports import estimates
 
 
@@ -34,38 +35,17 @@ def assert_close_counts(estimated, truth: dict) -> None:
 
 
 def test_distinct_patients_per_period(spark, folder):
-    query = """
-        SELECT payer, grain, date_trunc(grain, stop_ts)::DATE, count(DISTINCT patient)
-        FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM encounters)
-        WHERE payer IS NOT NULL AND patient IS NOT NULL AND stop_ts IS NOT NULL
-        GROUP BY ALL
-    """
+    query = definition("exact_distinct_patients")
     assert_close_counts(estimates.approx_distinct_patients(spark, folder), exact(folder, query))
 
 
 def test_distinct_patients_in_the_trailing_month(spark, folder):
-    query = """
-        WITH taken AS (
-            FROM procedures WHERE code IS NOT NULL AND patient IS NOT NULL AND stop_ts IS NOT NULL
-        )
-        SELECT code, day, count(DISTINCT patient)
-        FROM (SELECT *, stop_ts::DATE + unnest(range(30))::INT AS day FROM taken)
-        WHERE day <= (SELECT max(stop_ts)::DATE FROM taken)
-        GROUP BY ALL
-    """
+    query = definition("exact_rolling_patients")
     assert_close_counts(estimates.approx_rolling_patients(spark, folder), exact(folder, query))
 
 
 def test_percentiles_are_real_claims_near_their_rank(spark, folder):
-    query = """
-        SELECT
-            upper(encounterclass),
-            date_trunc('month', stop_ts)::DATE,
-            list(total_claim_cost ORDER BY total_claim_cost)
-        FROM encounters
-        WHERE encounterclass IS NOT NULL AND stop_ts IS NOT NULL AND total_claim_cost IS NOT NULL
-        GROUP BY ALL
-    """
+    query = definition("sorted_claims")
     truth, rows = exact(folder, query), rows_of(estimates.approx_claim_percentiles(spark, folder))
     assert {row[:3] for row in rows} == {(*key, len(claims)) for key, claims in truth.items()}
     for name, month, count, *percentiles in rows:
@@ -77,12 +57,6 @@ def test_percentiles_are_real_claims_near_their_rank(spark, folder):
 
 
 def test_heavy_keys_are_those_with_a_hundredth_of_the_rows(spark, folder):
-    query = """
-        SELECT name, value, count(*) AS uses, sum(uses) OVER (PARTITION BY name)::BIGINT AS total
-        FROM (SELECT patient, encounter, code FROM procedures)
-        UNPIVOT (value FOR name IN (patient, encounter, code))
-        GROUP BY name, value
-        QUALIFY uses * 100 >= total
-    """
+    query = definition("exact_heavy_keys")
     found = rows_of(estimates.approx_heavy_keys(spark, folder))
     assert {tuple(key): total for *key, total in found} == exact(folder, query)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, run_sql
 from tests.rows import csv_file, jan
-from wardhouse.definitions import self_contained
+from wardhouse.definitions import definition
 from wardhouse.errors import ValidationFailed
 from wardhouse.ingest.dialects import csv_auto_read, detect_dialects, read_detected
 from wardhouse.ingest.lines import LINES_SCHEMA, lines_of_files
@@ -51,6 +51,12 @@ def test_each_files_dialect_is_detected(spark):
     ]
 
 
+def test_a_stray_value_does_not_give_a_file_a_format(spark):
+    records = ["id,seen", "a,2022-01-01 10:00:00", "b,2022-01-02", "c,2022-01-03 10:00:00"]
+    detected = detect_dialects(lines_of(spark, records))
+    assert rows_of(detected, "date_format", "timestamp_format") == [(None, "yyyy-MM-dd HH:mm:ss")]
+
+
 def test_files_in_different_dialects_give_the_same_records(spark):
     records = read_detected(lines_of(spark, *DIALECTS)).orderBy("file_id", "line_no").collect()
     values = [("O'Neil", "1980-02-01", "2022-03-13 02:30:00"), ("Quill, Ada", "1975-12-31", None)]
@@ -61,13 +67,7 @@ def test_files_in_different_dialects_give_the_same_records(spark):
 
 def test_the_sample_files_are_read_without_settings_as_they_are_with_them(spark, samples):
     folder = str(samples / "sf0.01")
-    query = """
-        SELECT source_table, file_id, line_no, name, coalesce(as_time::VARCHAR, text)
-        FROM csv_fields
-        JOIN csv_records USING (source_table, file_id, line_no)
-        WHERE fields != header
-    """
-    expected = run_sql(folder, self_contained(query)).to_pylist()
+    expected = run_sql(folder, definition("csv_standard_fields")).to_pylist()
     fields = rows_of(csv_auto_read(spark, folder).where("column_name IS NOT NULL"))
     assert set(fields) == {tuple(row.values()) for row in expected}
 

@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparing import run_sql
+from tests.comparing import rows_of, run_sql
+from tests.rows import encounter, jan, patient, write_tables
+from tests.small_clinic import CLINIC
 from wardhouse.definitions import definition
 from wardhouse.hospital import FACTS
 from wardhouse.models.claims import claim_amount_model
@@ -130,6 +132,27 @@ def test_no_reason_is_suggested_when_nothing_was_learned(spark, odd_warehouse):
     assert len(suggestions) > 0 and suggestions.predicted_reason_code.isna().all()
 
 
+def test_a_class_without_history_gets_no_forecast(spark, tmp_path):
+    visits = [encounter("a", 3), encounter("b", 11), encounter("c", 11, encounterclass="new")]
+    folder = write_tables(tmp_path, **CLINIC | {"encounters": visits})
+    assert rows_of(daily_volume_forecast(spark, folder, "2022-01-10", days=2)) == [
+        ("AMBULATORY", jan(10), 0, 1.0),
+        ("AMBULATORY", jan(11), 1, 0.0),
+    ]
+
+
 def test_a_single_patient_is_one_segment(spark, loaded_clinic):
     (only,) = patient_segments(spark, loaded_clinic.location.path).collect()
     assert (only.patient_id, only.encounter_count, only.segment) == ("p1", 3, 0)
+
+
+def test_five_distinct_patients_among_many_equal_ones_fill_five_segments(spark, tmp_path):
+    claims = [1] * 200 + [1000, 1001, 1002, 900_000]
+    folder = write_tables(
+        tmp_path,
+        patients=[patient(f"p{n}", 1) for n in range(len(claims))],
+        payers=CLINIC["payers"],
+        encounters=[encounter(f"e{n}", 1, cost, patient=f"p{n}") for n, cost in enumerate(claims)],
+    )
+    found = rows_of(patient_segments(spark, folder).select("claim_amount", "segment").distinct())
+    assert found == list(zip(claims[-5:], range(5)))

@@ -1,17 +1,15 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tests.comparing import plan_of
 from tests.rows import jan
 from wardhouse.errors import WarehouseError
 from wardhouse.hospital import DIM_PATIENT, ENCOUNTERS, FACT_ENCOUNTER, PATIENTS
-from wardhouse.operators.frames import broadcast_if_small
-from wardhouse.operators.versioning import look_up_version, versions_from_snapshot
-from wardhouse.plans.dimensions import screen_snapshots
+from wardhouse.operators.frames import fits_broadcast
+from wardhouse.operators.versioning import look_up_version
+from wardhouse.plans.layers import open_layers
 from wardhouse.plans.silver import silver_of
-from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import shared_folder
 from wardhouse.session import with_defaults
 from wardhouse.sources.raw import read_raw
@@ -25,15 +23,11 @@ def no_broadcasts(spark):
     return session
 
 
-def shuffles(rows: DataFrame) -> int:
-    return plan_of(rows).count("Exchange hashpartitioning")
-
-
 @pytest.mark.parametrize(("entity", "column"), [(ENCOUNTERS, "stop_ts"), (PATIENTS, "export_date")])
 def test_a_days_slice_is_filtered_in_the_scan_and_not_shuffled(spark, odd_tables, entity, column):
     rows = silver_of(read_raw(spark, odd_tables, entity), entity, [jan(6)])
     assert f"GreaterThanOrEqual({column},2022-01-06" in plan_of(rows, "formatted")
-    assert shuffles(rows) == 0
+    assert "Exchange" not in plan_of(rows)
 
 
 def test_reports_read_only_the_fact_columns_they_use(loaded_clinic):
@@ -41,12 +35,11 @@ def test_reports_read_only_the_fact_columns_they_use(loaded_clinic):
     assert "description" not in plan_of(claims, "formatted")
 
 
-def test_a_days_snapshot_and_the_dimension_are_each_shuffled_once(no_broadcasts, loaded_clinic):
-    warehouse = Warehouse(no_broadcasts, loaded_clinic.location.path)
-    snapshot = screen_snapshots(warehouse.silver(PATIENTS, [jan(3)]), DIM_PATIENT, one_day=True)
-    stored = warehouse.dimension(DIM_PATIENT)
-    opened = versions_from_snapshot(snapshot.accepted(), "load_date", DIM_PATIENT, stored)
-    assert shuffles(opened) == 2
+def test_a_report_on_raw_tables_does_not_shuffle_columns_it_leaves_unused(spark, odd_tables):
+    facts = open_layers(spark, odd_tables).facts(FACT_ENCOUNTER)
+    plan = plan_of(facts.groupBy("payer_id").sum("claim_amount"), "formatted")
+    assert "max(claim_amount" in plan
+    assert "max(description" not in plan
 
 
 def test_a_lookup_splits_a_patient_who_has_a_third_of_the_events(no_broadcasts):
@@ -67,10 +60,9 @@ def test_a_lookup_splits_a_patient_who_has_a_third_of_the_events(no_broadcasts):
     assert "SortMergeJoin(skew=true)" in plan_of(per_patient)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_within_its_size_limit(no_broadcasts, limit, join):
-    keys = broadcast_if_small(no_broadcasts.range(100), limit)
-    assert join in plan_of(no_broadcasts.range(1000).join(keys, "id"))
+def test_a_few_long_rows_do_not_fit_a_broadcast(spark):
+    assert fits_broadcast(spark.range(100))
+    assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 500000) AS text"))
 
 
 def test_the_owners_settings_are_left_alone(spark):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.rows import jan
 from wardhouse.hospital import DATE, TEXT, schema_of
 from wardhouse.operators.constraints import enforce_primary_key, primary_key_violations
@@ -24,25 +24,26 @@ def screening(spark):
     ]
     batch = spark.createDataFrame(rows, "key string, day int, x string, y string")
     stored = spark.createDataFrame([("stored",)], "key string")
-    checked = screen(batch, ["key", "day"], {"missing_value": any_null(["key"])})
-    return checked.earliest_only("day").not_among(stored)
+    checked = screen(batch, ["key"], {"missing_value": any_null(["key"])})
+    return checked.on_earliest("day").not_among(stored)
 
 
 def test_each_key_is_accepted_once_on_its_first_day_without_a_conflict(screening):
-    assert rows_of(screening.accepted()) == [
-        ("copied", 1, "a", None, 3),
-        ("shifted", 2, "b", None, 1),
-    ]
+    assert rows_of(screening.accepted()) == [("copied", 1, "a", None), ("shifted", 2, "b", None)]
 
 
-def test_every_other_distinct_row_is_rejected_with_a_reason(screening):
-    assert rows_of(screening.rejected()) == [
-        (None, 1, "a", None, "missing_value", 2),
-        ("shifted", 1, None, "a", "conflict", 1),
-        ("shifted", 1, "a", None, "conflict", 1),
-        ("shifted", 3, "c", None, "already_loaded", 1),
-        ("stored", 1, "a", None, "already_loaded", 1),
-    ]
+@pytest.mark.parametrize("limit", [1_000_000, 10], ids=["broadcast", "too_large_to_broadcast"])
+def test_every_other_distinct_row_is_rejected_with_a_reason(screening, monkeypatch, limit):
+    monkeypatch.setattr("wardhouse.operators.frames.BROADCAST_LIMIT_BYTES", limit)
+    with screening.split() as split:
+        assert_same_rows(split.accepted, screening.accepted())
+        assert rows_of(split.rejected) == [
+            (None, 1, "a", None, "missing_value", 2),
+            ("shifted", 1, None, "a", "conflict", 1),
+            ("shifted", 1, "a", None, "conflict", 1),
+            ("shifted", 3, "c", None, "already_loaded", 1),
+            ("stored", 1, "a", None, "already_loaded", 1),
+        ]
 
 
 def test_conforming_binds_by_name_and_keeps_leading_zeros(spark):

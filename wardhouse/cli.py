@@ -6,8 +6,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from wardhouse.catalog import JOBS
-from wardhouse.days import business_day, day_range
+from wardhouse.days import business_day, day_range, describe
 from wardhouse.errors import ValidationFailed, WarehouseError
 from wardhouse.hospital import DIMENSIONS, FACTS
 from wardhouse.plans import reloads, repairs, runs
@@ -30,6 +32,7 @@ _ARGUMENTS = {
     "table": {"choices": runs.STEPS},
     "dimension": {"choices": _DIMENSIONS},
     "name": {"choices": JOBS, "metavar": "name", "help": "one of: %(choices)s"},
+    "query": {"help": "a Spark SQL statement"},
     "--source": {"help": "the folder of raw files"},
     "--format": {"choices": _SOURCES, "default": "csv", "help": "of the raw files (default: csv)"},
     "--strict": {"action": "store_true", "help": "fail on any rejected or repeated row"},
@@ -46,6 +49,13 @@ def _source(warehouse: Warehouse, args: Namespace) -> Source:
     return _SOURCES[args.format](warehouse.spark, args.source)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def run(warehouse: Warehouse, args: Namespace) -> None:
     """Load one day into all tables, or resume that day's run."""
     runs.run_day(warehouse, _source(warehouse, args), args.day, strict=args.strict)
@@ -119,10 +129,13 @@ def recover(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def status(warehouse: Warehouse, args: Namespace) -> None:
-    """Show each table's rows and money for a range of days."""
+    """Show each table's rows and money for a range of days, and any stale days."""
     days = day_range(args.first, args.last)
     totals = table_totals(warehouse, days).orderBy("day", "table_name")
     totals.show(len(days) * len(runs.STEPS), truncate=False)
+    for table in runs.STEPS:
+        if stale := warehouse.journal(table).stale():
+            print(f"{table} awaits a refresh of {describe(stale)}")
 
 
 def check(warehouse: Warehouse, args: Namespace) -> None:
@@ -136,11 +149,13 @@ def check(warehouse: Warehouse, args: Namespace) -> None:
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report, check, model or trial load on a warehouse or on raw Parquet tables."""
-    result = JOBS[args.name](warehouse.spark, args.folder)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(JOBS[args.name](warehouse.spark, args.folder), args)
+
+
+def sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a SQL query on the gold tables."""
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(args.query), args)
 
 
 _COMMANDS: dict[Callable[[Warehouse, Namespace], None], tuple[str, ...]] = {
@@ -159,6 +174,7 @@ _COMMANDS: dict[Callable[[Warehouse, Namespace], None], tuple[str, ...]] = {
     status: ("first", "last"),
     check: (),
     report: ("name", "--output"),
+    sql: ("query", "--output"),
 }
 
 

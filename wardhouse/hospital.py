@@ -327,3 +327,8 @@ CLEAN_AMOUNT = {ENCOUNTERS: "claim_amount", PROCEDURES: "base_cost_amount"}
 INPATIENT = "INPATIENT"
 EMERGENCY = "EMERGENCY"
 ACUTE_CLASSES = ("URGENTCARE", EMERGENCY, INPATIENT)
+
+
+def facts_using(dimension: Dimension) -> list[Fact]:
+    """The facts that point to versions of ``dimension``."""
+    return [fact for fact in FACTS if dimension in fact.dimensions]

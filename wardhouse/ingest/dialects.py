@@ -4,7 +4,6 @@ All records of a file vote, so a few broken ones do not mislead, and nothing res
 """
 
 import re
-from collections.abc import Sequence
 from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,24 +169,37 @@ def _parse(text: Column, pattern: Column) -> Column:
 
 
 def _best_formats(lines: DataFrame, syntaxes: DataFrame) -> DataFrame:
-    """Per file, the date format and the timestamp format that most of its values fit."""
-    value = F.col("value")
+    """Per file, the date format and the timestamp format that most of its values fit.
 
-    def score(rank: int, pattern: str) -> Column:
+    Each column votes for the one format that suits it best, so a stray date among a column's
+    timestamps does not give the file a date format.
+    """
+    formats = (*DATE_FORMATS, *TIMESTAMP_FORMATS)
+
+    def if_it_fits(rank: int, pattern: str) -> Column:
         shape = re.sub("[yMdHmsS]", "[0-9]", re.escape(pattern.replace("'", "")))
-        fits = F.count(F.when(is_exactly(value, shape), _parse(value, F.lit(pattern))))
-        return F.when(fits > 0, F.struct(fits, F.lit(-rank), F.lit(pattern).alias("pattern")))
+        parsed = F.when(is_exactly("value", shape), _parse(F.col("value"), F.lit(pattern)))
+        return F.when(parsed.isNotNull(), rank)
 
-    def most_fitting(patterns: Sequence[str]) -> Column:
-        return F.greatest(*starmap(score, enumerate(patterns)))["pattern"]
+    def winner(candidates: str) -> Column:
+        rank = F.expr(f"max_by(rank, if({candidates}, struct(votes, -rank), NULL))")
+        return F.get(F.lit(list(formats)), rank)
 
     return (
         lines.join(syntaxes, FILE)
-        .select(*FILE, F.explode(_split("raw_text")).alias("value"))
-        .where(value.rlike(_STARTS_LIKE_A_DATE))
+        .select(*FILE, F.posexplode(_split("raw_text")).alias("place", "value"))
+        .where(F.col("value").rlike(_STARTS_LIKE_A_DATE))
+        .withColumn("rank", F.explode(F.array(*starmap(if_it_fits, enumerate(formats)))))
+        .where("rank IS NOT NULL")
+        .groupBy(*FILE, "place", "rank")
+        .count()
+        .groupBy(*FILE, "place")
+        .agg(F.expr("max_by(rank, struct(count, -rank)) AS rank"), F.max("count").alias("votes"))
+        .groupBy(*FILE, "rank")
+        .agg(F.sum("votes").alias("votes"))
         .groupBy(*FILE)
         .agg(
-            most_fitting(DATE_FORMATS).alias("date_format"),
-            most_fitting(TIMESTAMP_FORMATS).alias("timestamp_format"),
+            winner(f"rank < {len(DATE_FORMATS)}").alias("date_format"),
+            winner(f"rank >= {len(DATE_FORMATS)}").alias("timestamp_format"),
         )
     )

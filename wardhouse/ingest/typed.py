@@ -98,7 +98,7 @@ def conform_patients(lines: DataFrame, target: str, *, strict: bool = False) ->
     )
     violations = checked.select(*_LINE, F.inline("violations"))
     if strict:
-        require_no_faults(violations, "problem", "the patient files do not fit the dimension")
+        require_no_faults(violations.select("problem"), "the files do not fit the dimension")
     patients = checked.where("size(violations) = 0").drop("violations")
     return _store(target, quarantine=violations, patients=patients)[0]
 

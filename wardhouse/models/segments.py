@@ -13,7 +13,7 @@ from wardhouse.scratch import checkpoint
 
 MEASURES = ("encounter_count", "emergency_count", "inpatient_count", "claim_amount")
 
-_SEEDS = range(10)
+_ATTEMPTS = 10
 
 
 def patient_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
@@ -52,9 +52,10 @@ def patient_segments(spark: SparkSession, folder: str, segments: int = 5) -> Dat
 
 
 def _cluster(points: DataFrame, count: int) -> KMeansModel:
-    """Fit k-means, starting afresh in the rare case that a cluster ends up with no points."""
-    for seed in _SEEDS:
-        model = KMeans(k=count, seed=seed, maxIter=60, tol=0.01).fit(points)
+    """Fit k-means, and again from a more thorough start if a cluster ends up empty."""
+    for attempt in range(_ATTEMPTS):
+        k_means = KMeans(k=count, seed=attempt, initSteps=2 + attempt, maxIter=60, tol=0.01)
+        model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             break
     return model

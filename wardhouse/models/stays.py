@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.days import business_day
-from wardhouse.functions.temporal import hours_between
+from wardhouse.functions.temporal import age_in_years, hours_between
 from wardhouse.hospital import DIM_PATIENT, EMERGENCY, FACT_ENCOUNTER, INPATIENT
 from wardhouse.models.linear import AmountModel, RiskModel
 from wardhouse.operators.ordered import in_order, least_of, sum_of
@@ -45,7 +45,8 @@ def length_of_stay_model(
     layers = open_layers(spark, folder, [DIM_PATIENT])
     stays = inpatient_stays(layers.facts(FACT_ENCOUNTER))
     stays = with_patient(stays, layers.dimension(DIM_PATIENT))
-    inputs = ["start_time", "age_years", *LENGTH_OF_STAY.categories]
+    age_at_admission = age_in_years("birth_date", F.to_date("start_time")).alias("age_years")
+    inputs = ["start_time", age_at_admission, *LENGTH_OF_STAY.categories]
     hours = hours_between("start_time", "stop_time").alias("stay_hours")
     stays = checkpoint(stays.select("encounter_id", "date", hours, *inputs))
 

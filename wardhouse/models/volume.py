@@ -21,7 +21,8 @@ def daily_volume_forecast(
     """Forecast each class's finished encounters from ``first_day`` on, beside the true counts.
 
     A forecast is the class's mean for that weekday, scaled by how its recent days compare with
-    their own weekday means. Only days before ``first_day`` enter it.
+    their own weekday means. Only days before ``first_day`` enter it, and a class without any
+    facts by then gets no forecast.
     """
     start = business_day(first_day)
     end = start + timedelta(days=days - 1)
@@ -51,6 +52,6 @@ def daily_volume_forecast(
     return (
         series.withColumn("usual", usual)
         .withColumn("forecast_count", F.zeroifnull(level * F.col("usual")))
-        .where(~is_history)
+        .where(~is_history & F.isnotnull("usual"))
         .select("encounter_class", "day", "actual_count", "forecast_count")
     )

@@ -33,8 +33,8 @@ def require_none(violations: DataFrame, complaint: str) -> None:
         raise ValidationFailed(f"{complaint} ({count} found)")
 
 
-def require_no_faults(faults: DataFrame, kind: str, complaint: str) -> None:
-    """Like ``require_none``, with a number for each of the few labels in the column ``kind``."""
-    if counts := sorted(faults.groupBy(kind).count().collect()):
+def require_no_faults(faults: DataFrame, complaint: str) -> None:
+    """Like ``require_none``, with a number for each of the few labels in the only column."""
+    if counts := sorted(faults.groupBy(*faults.columns).count().collect()):
         listing = ", ".join(f"{count} {label}" for label, count in counts)
         raise ValidationFailed(f"{complaint} ({listing})")

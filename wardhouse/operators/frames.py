@@ -1,6 +1,7 @@
 """Shaping DataFrames: declared types, stacking, and one row per calendar day."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions import ColumnOrName, as_column
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -58,16 +59,24 @@ def labels(spark: SparkSession, column: str, values: Iterable[str | date]) -> Da
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure ``rows``, and mark them for broadcast only if they take at most ``limit`` bytes.
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` take at most ``BROADCAST_LIMIT_BYTES``.
 
     Adaptive execution would find out too, but only after shuffling the large side of the join.
     Measuring computes ``rows``, so they should be cached or cheap.
     """
     values = ", ".join(f"cast(`{column}` AS string)" for column in rows.columns)
     row_bytes = f"octet_length(concat_ws('', {values})) + {_BYTES_PER_FIELD * len(rows.columns)}"
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= limit else rows
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
 
 def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:

@@ -1,14 +1,20 @@
-"""Splitting a batch into the rows a keyed table can take and the rows it must reject."""
+"""Splitting a batch into the rows a keyed table can take and the rows it must reject.
+
+In order: equal rows count once; rows that fail a check are rejected; rows that still share a key
+are all rejected as a conflict; and a key that is taken is rejected as already loaded. Every step
+starts with a partial aggregate, so a key that holds much of the batch shrinks before it moves.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hashing import fingerprint
-from wardhouse.operators.frames import broadcast_if_small, stack
+from wardhouse.operators.frames import cached, fits_broadcast
+from wardhouse.scratch import checkpoint
 
 MISSING_VALUE = "missing_value"
 CONFLICT = "conflict"
@@ -17,61 +23,94 @@ REPEATED = "repeated"
 
 
 @dataclass(frozen=True)
-class Screening:
-    """The outcome of ``screen``.
-
-    ``checked`` is the batch, with the first row check that each row fails as ``reject_reason``.
-    ``verdicts`` has one row per key among the rows that pass those checks.
-    """
+class Split:
+    """A batch's distinct ``rows``, each with its number of ``copies`` and any ``reject_reason``."""
 
-    key: tuple[str, ...]
-    checked: DataFrame
-    verdicts: DataFrame
+    rows: DataFrame
 
+    @property
     def accepted(self) -> DataFrame:
-        """One row per accepted key, with the number of its ``copies``."""
-        return self.verdicts.where("_verdict IS NULL").drop("_verdict")
+        """The rows to store, one per key."""
+        return self.rows.where("reject_reason IS NULL").drop("reject_reason", "copies")
 
+    @property
     def rejected(self) -> DataFrame:
-        """Each distinct rejected row, with its ``reject_reason`` and number of ``copies``."""
-        refused = self.verdicts.where("_verdict IS NOT NULL").select(*self.key, "_verdict")
-        return (
-            self.checked.join(broadcast_if_small(refused), list(self.key), "left")
-            .withColumn("reject_reason", F.coalesce("reject_reason", "_verdict"))
-            .where("reject_reason IS NOT NULL")
-            .groupBy(*self.checked.columns)
-            .agg(F.count("*").alias("copies"))
-        )
+        """The rows to quarantine."""
+        return self.rows.where("reject_reason IS NOT NULL")
 
+    @property
     def faults(self) -> DataFrame:
-        """The ``reject_reason`` of every distinct row that is rejected or merely repeated."""
-        repeated = self.accepted().where("copies > 1").withColumn("reject_reason", F.lit(REPEATED))
-        return stack(rows.select("reject_reason") for rows in (self.rejected(), repeated))
+        """What a strict load objects to: a ``fault`` for each rejected or merely repeated row."""
+        faulty = self.rows.where("reject_reason IS NOT NULL OR copies > 1")
+        return faulty.select(F.coalesce("reject_reason", F.lit(REPEATED)).alias("fault"))
 
-    def earliest_only(self, day: str) -> "Screening":
-        """Accept the rest of the key once only: on the first ``day`` that has no conflict."""
-        same_key = Window.partitionBy(*(column for column in self.key if column != day))
-        first_day = F.min(F.expr(f"if(_verdict IS NULL, {day}, NULL)")).over(same_key)
-        return self._already_loaded(self.verdicts, F.col(day) > first_day)
+
+@dataclass(frozen=True)
+class Screening:
+    """A batch and the rules for its keys, as set up by ``screen``."""
+
+    checked: DataFrame
+    key: tuple[str, ...]
+    day: str | None = None
+    stored_keys: DataFrame | None = None
+
+    def on_earliest(self, day: str) -> "Screening":
+        """Judge each ``day`` apart, and accept a key only on its first day without a conflict."""
+        return replace(self, day=day)
 
     def not_among(self, stored_keys: DataFrame) -> "Screening":
-        """Reject the keys that a table already holds; ``stored_keys`` lists each once."""
-        marked = stored_keys.withColumn("_stored", F.lit(True))
-        verdicts = self.verdicts.join(marked, stored_keys.columns, "left")
-        return self._already_loaded(verdicts, F.col("_stored"))
+        """Also reject the keys that a table already holds; ``stored_keys`` lists each once."""
+        return replace(self, stored_keys=stored_keys)
+
+    def accepted(self) -> DataFrame:
+        """The accepted rows alone, found lazily and in one pass.
 
-    def _already_loaded(self, verdicts: DataFrame, condition: Column) -> "Screening":
-        verdict = F.coalesce("_verdict", F.when(condition, ALREADY_LOADED))
-        return replace(self, verdicts=verdicts.withColumn("_verdict", verdict).drop("_stored"))
+        A key's rows agree if their least and greatest fingerprint do, so columns that the caller
+        does not go on to use are never shuffled.
+        """
+        columns = [column for column in self.checked.columns if column != "reject_reason"]
+        values = [F.expr(f"max({name}) AS {name}") for name in columns if name not in self._group]
+        rows = self.checked.withColumn("_fingerprint", fingerprint(columns))
+        verdicts = self._verdicts(rows, "min(_fingerprint) != max(_fingerprint)", *values)
+        return verdicts.where("_verdict IS NULL").selectExpr(*columns)
 
     @contextmanager
-    def cached(self) -> Iterator["Screening"]:
-        """Compute the verdicts only once inside a block that uses both sides of the split."""
-        self.verdicts.persist()
-        try:
-            yield self
-        finally:
-            self.verdicts.unpersist()
+    def split(self) -> Iterator[Split]:
+        """The fate of every row, from one scan of the batch, cached for the length of the block.
+
+        Only keys are shuffled to find the refused ones, and those are usually few enough to be
+        broadcast back to the rows.
+        """
+        with ExitStack() as caches:
+            variants = self.checked.groupBy(*self.checked.columns).agg(F.count("*").alias("copies"))
+            variants = caches.enter_context(cached(variants))
+            verdicts = self._verdicts(variants, "count(*) > 1")
+            refused = checkpoint(verdicts.where("_verdict IS NOT NULL"))
+            if fits_broadcast(refused):
+                judged = variants.join(F.broadcast(refused), self._group, "left")
+            else:
+                judged = caches.enter_context(cached(variants.join(refused, self._group, "left")))
+            reason = F.coalesce("reject_reason", "_verdict")
+            yield Split(judged.withColumn("reject_reason", reason).drop("_verdict"))
+
+    @property
+    def _group(self) -> list[str]:
+        return [*self.key, self.day] if self.day else list(self.key)
+
+    def _verdicts(self, rows: DataFrame, disagree: str, *values: Column) -> DataFrame:
+        """One row per key and day among the rows that pass the checks, with any ``_verdict``."""
+        verdict = F.when(F.expr(disagree), CONFLICT).alias("_verdict")
+        verdicts = rows.where("reject_reason IS NULL").groupBy(*self._group).agg(verdict, *values)
+        is_taken = F.lit(False)
+        if self.stored_keys is not None:
+            stored = self.stored_keys.withColumn("_stored", F.lit(True))
+            verdicts = verdicts.join(stored, list(self.key), "left")
+            is_taken = F.col("_stored")
+        if self.day:
+            clean_day = F.expr(f"if(_verdict IS NULL, {self.day}, NULL)")
+            is_taken |= F.col(self.day) > F.min(clean_day).over(Window.partitionBy(*self.key))
+        verdict = F.coalesce("_verdict", F.when(is_taken, ALREADY_LOADED))
+        return verdicts.withColumn("_verdict", verdict).drop("_stored")
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -80,24 +119,10 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def screen(rows: DataFrame, key: Sequence[str], checks: Mapping[str, Column]) -> Screening:
-    """Count equal rows once, reject those failing a check, then those still sharing a key.
+    """Screen ``rows`` for a table with the given ``key``.
 
     ``checks`` maps a reason to the condition that rejects a row; the first to apply is reported.
-    A key's rows agree if their least and greatest fingerprint do. Both are found by partial
-    aggregation, so a key shared by much of the batch shrinks before it is shuffled, and columns
-    that the caller does not go on to use are not shuffled at all.
     """
     reasons = [F.when(failed, reason) for reason, failed in checks.items()]
-    checked = rows.withColumn("reject_reason", F.coalesce(*reasons, F.lit(None).cast("string")))
-    values = [column for column in rows.columns if column not in key]
-    verdicts = (
-        checked.where("reject_reason IS NULL")
-        .withColumn("_fingerprint", fingerprint(rows.columns))
-        .groupBy(*key)
-        .agg(
-            *(F.expr(f"max(`{column}`) AS `{column}`") for column in values),
-            F.count("*").alias("copies"),
-            F.when(F.min("_fingerprint") != F.max("_fingerprint"), CONFLICT).alias("_verdict"),
-        )
-    )
-    return Screening(tuple(key), checked, verdicts)
+    reason = F.coalesce(*reasons, F.lit(None).cast("string"))
+    return Screening(rows.withColumn("reject_reason", reason), tuple(key))

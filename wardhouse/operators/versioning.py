@@ -69,15 +69,7 @@ def versions_from_snapshot(
     signature = spec.signature().alias("_signature")
     current = active_versions(dimension).select(spec.natural_key, signature)
     candidates = snapshot.select(*spec.tracked, F.col(day).alias("start_date"), signature)
-    changed = candidates.alias("new").join(
-        current.alias("old"),
-        # Only the natural key is a join key, so a snapshot grouped by it is not shuffled again.
-        F.expr(
-            f"new.{spec.natural_key} = old.{spec.natural_key}"
-            " AND new._signature BETWEEN old._signature AND old._signature"
-        ),
-        "left_anti",
-    )
+    changed = candidates.join(current, [spec.natural_key, "_signature"], "left_anti")
     return _ending(changed.drop("_signature"), F.lit(None).cast("date"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.days import Days, describe
 from wardhouse.errors import ReplayRefused
-from wardhouse.hospital import Dimension
+from wardhouse.hospital import Dimension, facts_using
 from wardhouse.operators.constraints import require_no_faults
 from wardhouse.operators.frames import conform
 from wardhouse.operators.screening import MISSING_VALUE, Screening, any_null, screen
@@ -46,12 +46,10 @@ def dimension_state(warehouse: Warehouse, dimension: Dimension) -> DimensionStat
     return DimensionState(versions, high_water, last_key or 0)
 
 
-def screen_snapshots(
-    snapshots: DataFrame, dimension: Dimension, *, one_day: bool = False
-) -> Screening:
+def screen_snapshots(snapshots: DataFrame, dimension: Dimension) -> Screening:
     """Accept, on each day, the ids that have exactly one distinct row with all required values."""
-    key = [dimension.natural_key] if one_day else [dimension.natural_key, "load_date"]
-    return screen(snapshots, key, {MISSING_VALUE: any_null(dimension.entity.required)})
+    checks = {MISSING_VALUE: any_null(dimension.entity.required)}
+    return screen(snapshots, [dimension.natural_key, "load_date"], checks)
 
 
 def load_dimension(
@@ -94,19 +92,20 @@ def merge_snapshots(
 
     The quarantine is written first, so a day that the dimension holds is complete in both.
     """
-    one_day = len(days) == 1
     snapshots = conform(snapshots, dimension.entity.silver_schema)
-    with screen_snapshots(snapshots, dimension, one_day=one_day).cached() as screening:
+    find_versions = versions_from_snapshot if len(days) == 1 else versions_from_history
+    with screen_snapshots(snapshots, dimension).split() as split:
         if strict:
-            complaint = f"{dimension.table} cannot take {describe(days)}"
-            require_no_faults(screening.faults(), "reject_reason", complaint)
-        find_versions = versions_from_snapshot if one_day else versions_from_history
-        changes = find_versions(screening.accepted(), "load_date", dimension, state.versions)
+            require_no_faults(split.faults, f"{dimension.table} cannot take {describe(days)}")
+        changes = find_versions(split.accepted, "load_date", dimension, state.versions)
         opened, _ = side_by_side(
             warehouse.spark,
             lambda: with_keys(changes, dimension, state.last_key),
-            lambda: warehouse.quarantine_table(dimension).replace(screening.rejected(), days),
+            lambda: warehouse.quarantine_table(dimension).replace(split.rejected, days),
         )
     if state.high_water is None or not opened.isEmpty():
+        # Facts are normally loaded after their dimensions, and then this marks nothing.
+        first_day = min(days, default=date.min)
+        warehouse.outdate_facts(facts_using(dimension), lambda day: day >= first_day)
         merged = add_versions(state.versions, opened, dimension)
         warehouse.dimension_table(dimension).replace(merged)

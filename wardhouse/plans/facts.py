@@ -29,16 +29,14 @@ def due_events(silver: DataFrame) -> DataFrame:
 
 
 def screen_events(
-    events: DataFrame, fact: Fact, versions: Mapping[Dimension, DataFrame], *, one_day: bool = False
+    events: DataFrame, fact: Fact, versions: Mapping[Dimension, DataFrame]
 ) -> Screening:
     """Look up the dimensions of due events, and accept each key once, on its first clean day."""
     checks = {MISSING_VALUE: any_null(fact.entity.required)}
     for dimension in fact.dimensions:
         events = look_up_version(events, "date", versions[dimension], dimension)
         checks[unknown_reason(dimension)] = any_null([dimension.surrogate_key])
-    if one_day:
-        return screen(events, fact.key, checks)
-    return screen(events, [*fact.key, "date"], checks).earliest_only("date")
+    return screen(events, fact.key, checks).on_earliest("date")
 
 
 def as_facts(accepted: DataFrame, fact: Fact) -> DataFrame:
@@ -67,18 +65,16 @@ def load_facts(
 
     silver = conform(warehouse.silver(fact.entity, days), fact.entity.silver_schema)
     versions = {dimension: warehouse.dimension(dimension) for dimension in fact.dimensions}
-    screening = screen_events(due_events(silver), fact, versions, one_day=len(days) == 1)
+    screening = screen_events(due_events(silver), fact, versions)
     if set(table.days()).difference(days):
         other_days = table.read().where(~among("date", days))
         screening = screening.not_among(other_days.select(*fact.key))
 
-    with screening.cached():
+    with screening.split() as split:
         if strict:
-            complaint = f"{fact.table} cannot take {describe(days)}"
-            require_no_faults(screening.faults(), "reject_reason", complaint)
-        rejected = screening.rejected().selectExpr(*quarantine.schema.names)
+            require_no_faults(split.faults, f"{fact.table} cannot take {describe(days)}")
         side_by_side(
             warehouse.spark,
-            lambda: quarantine.replace(rejected, days),
-            lambda: table.replace(as_facts(screening.accepted(), fact), days),
+            lambda: quarantine.replace(split.rejected.selectExpr(*quarantine.schema.names), days),
+            lambda: table.replace(as_facts(split.accepted, fact), days),
         )

@@ -66,7 +66,7 @@ class DerivedLayers:
         versions = dict(zip(fact.dimensions, for_each(self.spark, versions_of, fact.dimensions)))
         accepted = screen_events(due_events(self.silver(fact.entity)), fact, versions).accepted()
         unreal_keys = (dimension.surrogate_key for dimension in keyless)
-        return accepted.withColumns(fact.measures()).drop("copies", *unreal_keys)
+        return accepted.withColumns(fact.measures()).drop(*unreal_keys)
 
     def _versions(self, dimension: Dimension, find: Callable[..., DataFrame]) -> DataFrame:
         """Write the versions out on first use, so that their keys and their size are settled."""

@@ -18,15 +18,15 @@ from wardhouse.hospital import (
     FACT_PROCEDURE,
     FACTS,
     Dimension,
-    Entity,
     Fact,
+    facts_using,
 )
 from wardhouse.operators.constraints import require_none
 from wardhouse.operators.frames import distinct_days, stack
 from wardhouse.operators.versioning import dangling_keys, rewind
 from wardhouse.plans.dimensions import dimension_state
 from wardhouse.plans.facts import due_events
-from wardhouse.plans.runs import Loaded, downstream_of, refresh
+from wardhouse.plans.runs import Loaded, refresh
 from wardhouse.plans.silver import silver_of
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import checkpoint
@@ -45,13 +45,11 @@ def affected_dates(warehouse: Warehouse, fact: Fact, changed: DataFrame) -> list
     return distinct_days(stack([changed.select("date"), sharing_a_key.select("date")]), "date")
 
 
-def _mark_stale(warehouse: Warehouse, tables: list[str], days: Days) -> None:
-    for table in reversed(tables):
-        warehouse.journal(table).outdate(lambda day: day in days)
-
-
-def _landing_tables(entity: Entity) -> list[str]:
-    return [entity.bronze_table, entity.silver_table]
+def _outdate_events(warehouse: Warehouse, fact: Fact, slices: Days, dates: Days) -> None:
+    """Mark the ``dates`` of a fact stale, and the day ``slices`` of its bronze and silver."""
+    warehouse.outdate_facts([fact], lambda day: day in dates)
+    for table in (fact.entity.silver_table, fact.entity.bronze_table):
+        warehouse.journal(table).outdate(lambda day: day in slices)
 
 
 def reload_events(warehouse: Warehouse, source: Source, days: Days) -> Loaded:
@@ -64,8 +62,7 @@ def reload_events(warehouse: Warehouse, source: Source, days: Days) -> Loaded:
         old = warehouse.silver(fact.entity, days)
         new = silver_of(source.read(fact.entity, days), fact.entity, days)
         dates = affected_dates(warehouse, fact, due_events(stack([old, new])))
-        _mark_stale(warehouse, downstream_of(fact.table), {*dates, *days})
-        _mark_stale(warehouse, _landing_tables(fact.entity), days)
+        _outdate_events(warehouse, fact, days, {*dates, *days})
 
     with warehouse.writing():
         for_each(warehouse.spark, mark, FACTS)
@@ -84,8 +81,7 @@ def reload_late_days(warehouse: Warehouse, source: Source, since: datetime | Non
             raw = raw.where(f"received_at >= TIMESTAMP_NTZ '{since}'")
         late = checkpoint(silver_of(raw, fact.entity).select(*fact.key, "stop_time", "load_date"))
         dates = affected_dates(warehouse, fact, due_events(late))
-        _mark_stale(warehouse, downstream_of(fact.table), dates)
-        _mark_stale(warehouse, _landing_tables(fact.entity), distinct_days(late, "load_date"))
+        _outdate_events(warehouse, fact, distinct_days(late, "load_date"), dates)
 
     with warehouse.writing():
         for_each(warehouse.spark, mark, FACTS)
@@ -131,8 +127,8 @@ def rewind_dimension(warehouse: Warehouse, dimension: Dimension, day: str | date
 
 def roll_back(warehouse: Warehouse, dimension: Dimension, day: date) -> None:
     """``rewind_dimension`` as a part of a larger job, which holds the writer's lease."""
-    for name in reversed(downstream_of(dimension.table)):
-        warehouse.journal(name).outdate(lambda loaded: loaded >= day)
+    warehouse.outdate_facts(facts_using(dimension), lambda loaded: loaded >= day)
+    warehouse.journal(dimension.table).outdate(lambda loaded: loaded >= day)
     state = dimension_state(warehouse, dimension)
     if state.refuses(day):
         warehouse.dimension_table(dimension).replace(rewind(state.versions, day))
@@ -151,8 +147,7 @@ def withdraw_export(warehouse: Warehouse, dimension: Dimension, day: str | date)
         loaded = refresh(warehouse)
         keys = stack(
             warehouse.fact_table(fact).read().select(dimension.surrogate_key, "date")
-            for fact in FACTS
-            if dimension in fact.dimensions
+            for fact in facts_using(dimension)
         )
         dangling = dangling_keys(keys, "date", warehouse.dimension(dimension), dimension)
         require_none(dangling, f"facts point to no valid version in {dimension.table}")

@@ -12,10 +12,10 @@ from wardhouse.operators.screening import any_null, screen
 from wardhouse.operators.versioning import broken_timelines, chain_versions, look_up_version
 from wardhouse.plans.dimensions import DimensionState, merge_snapshots
 from wardhouse.plans.facts import as_facts, unknown_reason
-from wardhouse.plans.runs import downstream_of, refresh
+from wardhouse.plans.runs import refresh
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import checkpoint
-from wardhouse.session import for_each
+from wardhouse.session import for_each, side_by_side
 from wardhouse.sources.progress import FINISHED
 
 
@@ -33,9 +33,6 @@ def rebuild_dimensions(warehouse: Warehouse, dimensions: Sequence[Dimension] = D
         warehouse.journal(dimension.table).mark(days, FINISHED)
 
     with warehouse.writing():
-        for dimension in dimensions:
-            for table in downstream_of(dimension.table)[1:]:
-                warehouse.journal(table).outdate(lambda day: True)
         for_each(warehouse.spark, rebuild, dimensions)
 
 
@@ -80,17 +77,21 @@ def recover_late_patients(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.fact_table(FACT_ENCOUNTER)
     quarantine = warehouse.quarantine_table(FACT_ENCOUNTER)
     with warehouse.writing():
+        # A recovery that was cut off has left its dates stale; this puts them back as they were.
+        refresh(warehouse)
         recovered = checkpoint(_recoverable_encounters(warehouse))
         if dates := distinct_days(recovered, "date"):
-            for table in downstream_of(FACT_ENCOUNTER.table)[1:]:
-                warehouse.journal(table).outdate(lambda day: day in dates)
-
-            others = facts.read(dates).join(recovered, "encounter_id", "left_anti")
-            facts.replace(others.unionByName(as_facts(recovered, FACT_ENCOUNTER)), dates)
-
+            warehouse.outdate_facts([FACT_ENCOUNTER], lambda day: day in dates)
             identity = ["encounter_id", "date", "patient_id", "payer_id", "encounter_class"]
-            quarantine.replace(quarantine.read(dates).join(recovered, identity, "left_anti"), dates)
-        refresh(warehouse)
+            more_facts = facts.read(dates).unionByName(as_facts(recovered, FACT_ENCOUNTER))
+            still_rejected = quarantine.read(dates).join(recovered, identity, "left_anti")
+            side_by_side(
+                warehouse.spark,
+                lambda: facts.replace(more_facts, dates),
+                lambda: quarantine.replace(still_rejected, dates),
+            )
+            warehouse.journal(FACT_ENCOUNTER.table).mark(dates, FINISHED)
+            refresh(warehouse)
     return recovered.select(
         "encounter_id",
         "date",
@@ -123,15 +124,5 @@ def _recoverable_encounters(warehouse: Warehouse) -> DataFrame:
     linked = look_up_version(early, "date", warehouse.dimension(DIM_PAYER), DIM_PAYER)
     checks = {unknown_reason(DIM_PAYER): any_null(["dim_payer_key"])}
     sole_candidates = screen(linked, FACT_ENCOUNTER.key, checks).accepted()
-
-    # A stored fact with the same date and versions can only be this very row, left by a recovery
-    # that was cut off before it reached the quarantine.
-    placement = F.struct("date", "dim_patient_key", "dim_payer_key")
     stored = warehouse.fact_table(FACT_ENCOUNTER).read()
-    return (
-        sole_candidates.join(
-            stored.select("encounter_id", placement.alias("_stored")), "encounter_id", "left"
-        )
-        .where(F.col("_stored").isNull() | (F.col("_stored") == placement))
-        .drop("_stored")
-    )
+    return sole_candidates.join(stored, "encounter_id", "left_anti")

@@ -109,15 +109,6 @@ def upstream_of(tables: Iterable[str]) -> list[str]:
     return [table for table in STEPS if table in found]
 
 
-def downstream_of(table: str) -> list[str]:
-    """``table`` and all that is built from it, in loading order."""
-    found = [table]
-    for step in STEPS.values():
-        if any(needed in found for needed in step.needs):
-            found.append(step.table)
-    return found
-
-
 def run_day(
     warehouse: Warehouse, source: Source, run_time: str | date, *, strict: bool = False
 ) -> Loaded:

@@ -1,4 +1,4 @@
-"""Silver: the bronze rows, cleaned and renamed. No row is added or removed, and none shuffled."""
+"""Silver: the bronze rows, cleaned and renamed. No row is added or removed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,5 +93,7 @@ def silver_of(raw: DataFrame, entity: Entity, days: Days | None = None) -> DataF
 
 def load_silver(warehouse: Warehouse, entity: Entity, days: Days) -> None:
     """Replace the silver folders of ``days`` with the cleaned rows of their bronze folders."""
-    rows = clean(warehouse.bronze(entity, days), entity)
-    warehouse.silver_table(entity).replace(rows, days, grouped_by_day=True)
+    bronze = warehouse.bronze(entity, days)
+    if len(days) > 1 and not warehouse.stores(entity.bronze_table):
+        bronze = bronze.hint("rebalance", "load_date")
+    warehouse.silver_table(entity).replace(clean(bronze, entity), days, grouped_by_day=True)

@@ -1,13 +1,13 @@
 """The tables of one warehouse folder."""
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardhouse.days import Days
 from wardhouse.hospital import (
@@ -15,6 +15,7 @@ from wardhouse.hospital import (
     DAILY_TABLE,
     DATE,
     DIMENSIONS,
+    FACTS,
     LONG,
     TEXT,
     Dimension,
@@ -65,7 +66,7 @@ class Warehouse:
 
     def fact_table(self, fact: Fact) -> DatedTable:
         """The events that finished on each day."""
-        return self._dated(fact.table, fact.schema, "date")
+        return self._dated(fact.table, fact.schema, "date", *fact.key)
 
     def daily_table(self) -> DatedTable:
         """The totals of each day, patient version and payer version."""
@@ -75,7 +76,7 @@ class Warehouse:
         """The silver rows that a gold table rejected on each day, with the reason."""
         day = "date" if isinstance(gold, Fact) else "load_date"
         schema = schema_of(
-            *schema_of(**{day: DATE}),
+            StructField(day, DATE),
             *without(gold.entity.silver_schema, "load_date"),
             copies=LONG,
             reject_reason=TEXT,
@@ -86,6 +87,11 @@ class Warehouse:
         """Which days of a table are finished or stale."""
         return LoadJournal(self.location / "_journal" / table)
 
+    def outdate_facts(self, facts: Iterable[Fact], affected: Callable[[date], bool]) -> None:
+        """Mark the affected days of ``facts``, and of the aggregate built on them, as stale."""
+        for table in (DAILY_TABLE, *(fact.table for fact in facts)):
+            self.journal(table).outdate(affected)
+
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Keep other runs out for the length of the block. A thread may nest such blocks."""
@@ -126,6 +132,14 @@ class Warehouse:
         totals = self._with_natural_ids(self.daily_table().read(days), DIMENSIONS)
         return totals.drop(*(dimension.version_start for dimension in DIMENSIONS))
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query the gold tables, as they are now, under their names."""
+        for dimension in DIMENSIONS:
+            self.dimension(dimension).createOrReplaceTempView(dimension.table)
+        for fact in FACTS:
+            self.fact_table(fact).read().createOrReplaceTempView(fact.table)
+        self.daily_table().read().createOrReplaceTempView(DAILY_TABLE)
+
     def _with_natural_ids(self, rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
         stored = rows.columns
         for dimension in dimensions:
@@ -143,5 +157,5 @@ class Warehouse:
             *stored[after_keys:],
         )
 
-    def _dated(self, name: str, schema: StructType, day_column: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.location.path}/{name}", schema, day_column)
+    def _dated(self, name: str, schema: StructType, day_column: str, *sort_by: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.location.path}/{name}", schema, day_column, sort_by)

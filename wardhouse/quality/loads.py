@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.functions.hashing import fingerprint
 from wardhouse.functions.temporal import day_text
 from wardhouse.hospital import (
     DIMENSIONS,
@@ -15,6 +16,7 @@ from wardhouse.hospital import (
     Dimension,
     Entity,
     Fact,
+    facts_using,
 )
 from wardhouse.operators.frames import calendar_of, stack
 from wardhouse.operators.screening import Screening
@@ -65,26 +67,27 @@ def unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     layers = open_layers(spark, folder)
 
-    def repeats(entity: Entity, natural_id: str, qualifier: Column) -> DataFrame:
+    def keys(entity: Entity, natural_id: str, qualifier: Column) -> DataFrame:
         rows = layers.silver(entity) if entity.is_snapshot else layers.silver(entity).where(IS_DUE)
-        variants = rows.groupBy(*rows.columns).count()
-        return variants.select(
+        return rows.select(
             F.lit(entity.silver_table).alias("table_name"),
             F.col(natural_id).alias("natural_id"),
             qualifier.alias("qualifier"),
             "load_date",
-            "count",
+            fingerprint(rows.columns).alias("variant"),
         )
 
-    variants = [
-        repeats(PATIENTS, "patient_id", day_text("load_date")),
-        repeats(PAYERS, "payer_id", day_text("load_date")),
-        repeats(ENCOUNTERS, "encounter_id", F.lit("")),
-        repeats(PROCEDURES, "encounter_id", F.col("code")),
+    tables = [
+        keys(PATIENTS, "patient_id", day_text("load_date")),
+        keys(PAYERS, "payer_id", day_text("load_date")),
+        keys(ENCOUNTERS, "encounter_id", F.lit("")),
+        keys(PROCEDURES, "encounter_id", F.col("code")),
     ]
     return (
-        stack(variants)
-        .dropna(subset=["natural_id", "qualifier"])
+        stack(tables)
+        .groupBy("table_name", "natural_id", "qualifier", "load_date", "variant")
+        .count()
+        .where("natural_id IS NOT NULL AND qualifier IS NOT NULL")
         .groupBy("table_name", "natural_id", "qualifier")
         .agg(
             F.sum("count").alias("row_count"),
@@ -109,8 +112,7 @@ def orphan_event_check(spark: SparkSession, folder: str) -> DataFrame:
             due_events(layers.silver(fact.entity)).select(
                 F.lit(fact.entity.silver_table).alias("table_name"), key, "date"
             )
-            for fact in FACTS
-            if dimension in fact.dimensions
+            for fact in facts_using(dimension)
         )
         uses_per_day = uses.groupBy("table_name", key, "date").count()
         return (
@@ -141,12 +143,9 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     layers = open_layers(spark, folder)
 
     def tally(screening: Screening, day: str) -> DataFrame:
-        with screening.cached():
-            accepted = screening.accepted().select(day, "copies")
-            rejected = screening.rejected().select(day, "copies", "reject_reason")
-            per_day = stack([accepted, rejected]).groupBy(F.col(day).alias("load_date"))
+        with screening.split() as split:
             return checkpoint(
-                per_day.agg(
+                split.rows.groupBy(F.col(day).alias("load_date")).agg(
                     F.expr("sum(copies - 1) AS copied"),
                     F.expr("count(reject_reason) AS rejected"),
                     F.expr("count_if(reject_reason IS NULL) AS accepted"),

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import DIM_PATIENT, PATIENTS
-from wardhouse.operators.frames import broadcast_if_small
 from wardhouse.operators.versioning import active_versions, rewind
 from wardhouse.plans.dimensions import screen_snapshots
 from wardhouse.plans.layers import Layers, accepted_snapshots, open_layers
-from wardhouse.scratch import checkpoint
 
 # An export is suspect if an attribute changes for this many patients and this many times its
 # usual share of them.
@@ -34,7 +32,7 @@ def patient_change_set(spark: SparkSession, folder: str) -> DataFrame:
     before = active_versions(rewind(layers.dimension(DIM_PATIENT), newest)).select(
         "patient_id", F.col("start_date").alias("prior_start_date"), state.alias("old")
     )
-    accepted = screen_snapshots(export, DIM_PATIENT, one_day=True).accepted()
+    accepted = screen_snapshots(export, DIM_PATIENT).accepted()
     listed = export.where("patient_id IS NOT NULL").groupBy("patient_id").count()
     offered = listed.join(accepted.select("patient_id", state.alias("new")), "patient_id", "left")
 
@@ -127,7 +125,8 @@ def patients_missing_from_export(spark: SparkSession, folder: str) -> DataFrame:
     in_order = Window.partitionBy("patient_id").orderBy("load_date")
     missed = F.col("exports_left") - F.lead("exports_left", default=0).over(in_order) - 1
     return (
-        listed.join(broadcast_if_small(checkpoint(exports)), "load_date")
+        # There is at most one export for each day of the calendar.
+        listed.join(F.broadcast(exports), "load_date")
         .select(
             "patient_id",
             F.col("next_export").alias("missing_from"),

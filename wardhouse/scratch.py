@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.errors import WarehouseError
+from wardhouse.session import is_local
 from wardhouse.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise WarehouseError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="wardhouse-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)

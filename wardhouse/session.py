@@ -52,9 +52,18 @@ def build_session(
     return with_defaults(spark)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Apply those of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
-    for setting, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_local(spark):
+        # A stream keeps a state store per shuffle partition; 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import time
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -60,9 +61,15 @@ class Location:
         """Write this marker anew, which updates its time even on an object store."""
         self._file_system.create(self._hadoop_path, True).close()
 
-    def modified_at(self) -> float:
-        """When the file was last written, in seconds since the epoch."""
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+    def is_older_than(self, seconds: float) -> bool:
+        """Whether there is a file here that has not been written for that long."""
+        try:
+            status = self._file_system.getFileStatus(self._hadoop_path)
+        except Py4JJavaError:
+            if not self.exists():
+                return False
+            raise
+        return time.time() - status.getModificationTime() / 1000 > seconds
 
     def make_temporary_folder(self) -> None:
         """Make a folder that must be new, and have it removed when the application ends."""

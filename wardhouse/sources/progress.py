@@ -1,7 +1,6 @@
 """What runs leave in storage for each other: which days are finished, and who is writing."""
 
 import threading
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -62,8 +61,8 @@ def writer_lease(folder: Location, seconds: float = LEASE_SECONDS) -> Iterator[N
     was killed expires after ``seconds`` and is passed over, so nobody has to delete it by hand.
     """
     earlier = folder.names()
-    lease = folder / f"{len(earlier):08}"
-    held = bool(earlier) and time.time() - (folder / earlier[-1]).modified_at() < seconds
+    lease = folder / f"{max(map(int, earlier), default=-1) + 1:08}"
+    held = bool(earlier) and not (folder / earlier[-1]).is_older_than(seconds)
     if held or not lease.create_marker():
         raise WarehouseBusy(
             f"another run holds the lease in {folder.path}; "

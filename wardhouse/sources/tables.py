@@ -18,13 +18,24 @@ from wardhouse.sources.filesystem import Location
 
 
 class DatedTable:
-    """A table with one folder per day, ``<day_column>=yyyy-MM-dd``, written in whole days."""
+    """A table with one folder per day, ``<day_column>=yyyy-MM-dd``, written in whole days.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day_column: str):
+    Files are sorted by ``sort_by``, so that Parquet's statistics serve as an index on it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        day_column: str,
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.day_column = day_column
+        self.sort_by = sort_by
 
     def days(self, wanted: Days | None = None) -> list[date]:
         """The days, of all or of those ``wanted``, that have a folder. It may hold no rows."""
@@ -60,6 +71,8 @@ class DatedTable:
         rows = conform(rows, self.schema, keep_others=True)
         if (days is None or len(days) > 1) and not grouped_by_day:
             rows = rows.hint("rebalance", self.day_column)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.day_column, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.day_column).parquet(self.location.path)
         self.clear([day for day, files in old_files.items() if self._folder(day).names() == files])

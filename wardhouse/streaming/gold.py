@@ -4,12 +4,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from wardhouse.hospital import FACTS, Dimension
+from wardhouse.hospital import DAILY_TABLE, FACTS, Dimension
 from wardhouse.operators.frames import distinct_days
 from wardhouse.plans.dimensions import load_dimension
 from wardhouse.plans.facts import due_events
 from wardhouse.plans.reloads import affected_dates, roll_back
-from wardhouse.plans.runs import Loaded, downstream_of, refresh
+from wardhouse.plans.runs import Loaded, refresh
 from wardhouse.plans.silver import silver_of
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import for_each
@@ -44,7 +44,7 @@ def follow_events(warehouse: Warehouse, feeds: Iterable[Feed]) -> Loaded:
 
     Each batch is stored under its id and marks the dates it affects as stale. Those dates are then
     loaded again from all rows that have ever landed for them, so the result is that of everything
-    having arrived together. The dimensions must already cover the events' days.
+    having arrived together.
     """
 
     def land(feed: Feed) -> None:
@@ -53,7 +53,7 @@ def follow_events(warehouse: Warehouse, feeds: Iterable[Feed]) -> Loaded:
         def store(batch: DataFrame, batch_id: int) -> None:
             dates = affected_dates(warehouse, fact, due_events(batch))
             warehouse.streamed_table(feed.entity).add(batch, batch_id)
-            for table in downstream_of(fact.table):
+            for table in (DAILY_TABLE, fact.table):
                 warehouse.journal(table).mark(dates, STALE)
 
         for_each_batch(silver_of(feed.read(), feed.entity), store, _progress(warehouse, feed))

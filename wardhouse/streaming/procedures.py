@@ -30,31 +30,27 @@ def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFra
     """Pair procedures with the encounter they started in, giving the wait since admission.
 
     Either side may arrive first. Spark cannot split a hot key of a stream join, so the key is
-    refined by a cell: the day, for an encounter of up to ``JOIN_CELLS`` days, and otherwise one of
-    as many hash buckets. A procedure is offered in its day and in its bucket, and since an
-    encounter uses only one kind of cell, each pair meets once.
-    """
-    cells_of_stay = f"""
-        if(datediff(date(encounter_stop), date(encounter_start)) < {JOIN_CELLS},
-           cast(sequence(date(encounter_start), date(encounter_stop)) AS array<string>),
-           cast(sequence(0, {JOIN_CELLS - 1}) AS array<string>))
+    refined by a cell: the day on a wheel of ``JOIN_CELLS`` days. A procedure lies in one cell and
+    an encounter in each that it touches, so every pair meets exactly once.
     """
+    first_day, last_day = "unix_date(date(encounter_start))", "unix_date(date(encounter_stop))"
+    one_turn_at_most = f"sequence({first_day}, least({last_day}, {first_day} + {JOIN_CELLS - 1}))"
     stays = (
         encounters.read()
         .where("id IS NOT NULL AND start_ts <= stop_ts")
         .selectExpr("id", "start_ts AS encounter_start", "stop_ts AS encounter_stop")
         .transform(without_nearby_copies)
         .dropDuplicates()
-        .selectExpr("*", f"explode({cells_of_stay}) AS cell")
+        .withColumn("cell", F.explode(F.expr(one_turn_at_most)))
+        .withColumn("cell", F.pmod("cell", JOIN_CELLS))
     )
-    bucket = f"pmod(xxhash64(code, procedure_start), {JOIN_CELLS})"
     starts = (
         procedures.read()
         .selectExpr("encounter AS id", "code", "start_ts AS procedure_start")
         .dropna()
         .transform(without_nearby_copies)
         .dropDuplicates()
-        .selectExpr("*", f"explode(array(string(date(procedure_start)), string({bucket}))) AS cell")
+        .withColumn("cell", F.pmod(F.unix_date(F.to_date("procedure_start")), JOIN_CELLS))
     )
     pairs = (
         stays.join(starts, ["id", "cell"])
