@@ -16,8 +16,12 @@ from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import build_session
 from wardhouse.sources.raw import ParquetSource
 
-# Tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tests run thousands of tiny jobs. Those never repay the optimising compiler, and Hadoop starts a
+# process for every local file they write.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +34,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # A zone with daylight saving time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -6,6 +6,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import at, encounter, frame, jan, patient, payer, procedure
 from wardhouse.hospital import DIMENSIONS, ENTITIES, FACTS
 from wardhouse.plans.warehouse import Warehouse
+from wardhouse.session import for_each
 from wardhouse.sources.raw import FrameSource
 
 DAYS = [jan(1), jan(2), jan(3)]
@@ -52,13 +53,16 @@ def gold_tables(warehouse: Warehouse) -> list[DataFrame]:
     ]
 
 
+def all_tables(warehouse: Warehouse) -> list[DataFrame]:
+    lower = (read(entity) for read in (warehouse.bronze, warehouse.silver) for entity in ENTITIES)
+    return [*lower, *gold_tables(warehouse)]
+
+
 def assert_same_gold(actual: Warehouse, expected: Warehouse) -> None:
-    for one, other in zip(gold_tables(actual), gold_tables(expected)):
-        assert_same_rows(one, other)
+    pairs = zip(gold_tables(actual), gold_tables(expected))
+    for_each(actual.spark, lambda pair: assert_same_rows(*pair), pairs)
 
 
 def assert_same_warehouse(actual: Warehouse, expected: Warehouse) -> None:
-    assert_same_gold(actual, expected)
-    for entity in ENTITIES:
-        assert_same_rows(actual.bronze(entity), expected.bronze(entity))
-        assert_same_rows(actual.silver(entity), expected.silver(entity))
+    pairs = zip(all_tables(actual), all_tables(expected))
+    for_each(actual.spark, lambda pair: assert_same_rows(*pair), pairs)

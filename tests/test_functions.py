@@ -11,8 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Column, SparkSession
 
-from tests.rows import at, jan
+from tests.comparing import rows_of
+from tests.rows import at, frame, jan, patient
 from wardhouse.functions import hashing, money, records, temporal, text
+from wardhouse.hospital import PATIENTS
+from wardhouse.plans.bronze import day_slices
+from wardhouse.plans.silver import clean
 
 TEXTS = st.lists(st.text("abZ09 _-'\",\t\n\x0b\\éÉø😀𝐀", max_size=12), min_size=50, max_size=80)
 
@@ -149,3 +153,9 @@ def test_broken_quoting_gives_no_fields(spark):
     # Deliberately malformed records, made up for this test.
     broken = ['a,"b', 'a,b"c', '"a"b,c', ' "a",b', '"' + "x" * 200_000]
     assert values(spark, records.split_record("r"), "r string", *broken) == [None] * 5
+
+
+def test_silver_can_remove_every_bad_character_and_space_the_names(spark):
+    bronze = day_slices(frame(spark, PATIENTS, [patient("a-b-c", 1)]), PATIENTS)
+    silver = clean(bronze, PATIENTS, remove_all=True, name_separator=" ")
+    assert rows_of(silver, "patient_id", "patient_fullname") == [("abc", "Ada Quill")]

@@ -6,7 +6,7 @@ from tests.comparing import plan_of
 from tests.rows import jan
 from wardhouse.errors import WarehouseError
 from wardhouse.hospital import DIM_PATIENT, ENCOUNTERS, FACT_ENCOUNTER, PATIENTS
-from wardhouse.operators.frames import fits_broadcast
+from wardhouse.operators.joins import fits_broadcast, join_summary
 from wardhouse.operators.versioning import look_up_version
 from wardhouse.plans.layers import open_layers
 from wardhouse.plans.silver import silver_of
@@ -16,10 +16,12 @@ from wardhouse.sources.raw import read_raw
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """A session that plans joins as it would for tables too large to broadcast."""
+def at_scale(spark):
+    """A session that plans joins as it would for very large tables."""
     session = with_defaults(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     return session
 
 
@@ -42,13 +44,11 @@ def test_a_report_on_raw_tables_does_not_shuffle_columns_it_leaves_unused(spark,
     assert "max(description" not in plan
 
 
-def test_a_lookup_splits_a_patient_who_has_a_third_of_the_events(no_broadcasts):
-    no_broadcasts.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    no_broadcasts.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    events = no_broadcasts.range(60_000).selectExpr(
+def test_a_lookup_splits_a_patient_who_has_a_third_of_the_events(at_scale):
+    events = at_scale.range(60_000).selectExpr(
         "string(if(id % 3 = 0, 0, id % 1000)) AS patient_id", "current_date() AS date", "uuid()"
     )
-    versions = no_broadcasts.range(1000).selectExpr(
+    versions = at_scale.range(1000).selectExpr(
         "id AS dim_patient_key",
         "string(id) AS patient_id",
         "DATE '2022-01-01' AS start_date",
@@ -60,6 +60,13 @@ def test_a_lookup_splits_a_patient_who_has_a_third_of_the_events(no_broadcasts):
     assert "SortMergeJoin(skew=true)" in plan_of(per_patient)
 
 
+def test_a_hot_key_is_also_split_when_it_is_joined_to_its_own_summary(at_scale):
+    rows = at_scale.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id))")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_a_few_long_rows_do_not_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 500000) AS text"))

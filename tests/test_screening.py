@@ -34,7 +34,7 @@ def test_each_key_is_accepted_once_on_its_first_day_without_a_conflict(screening
 
 @pytest.mark.parametrize("limit", [1_000_000, 10], ids=["broadcast", "too_large_to_broadcast"])
 def test_every_other_distinct_row_is_rejected_with_a_reason(screening, monkeypatch, limit):
-    monkeypatch.setattr("wardhouse.operators.frames.BROADCAST_LIMIT_BYTES", limit)
+    monkeypatch.setattr("wardhouse.operators.joins.BROADCAST_LIMIT_BYTES", limit)
     with screening.split() as split:
         assert_same_rows(split.accepted, screening.accepted())
         assert rows_of(split.rejected) == [

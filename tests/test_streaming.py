@@ -23,6 +23,8 @@ from wardhouse.hospital import (
     PAYERS,
     PROCEDURES,
 )
+from wardhouse.plans.reloads import withdraw_export
+from wardhouse.plans.repairs import rebuild_dimensions
 from wardhouse.plans.upserts import CurrentEncounters
 from wardhouse.sources.tables import KeyedTable
 from wardhouse.streaming import encounters, procedures
@@ -189,3 +191,15 @@ def test_streams_build_the_same_gold_as_a_batch_load(feed_of, warehouse, loaded_
     land(feeds[0], [encounter("another", 5)])
     assert follow_events(warehouse, feeds)[FACT_ENCOUNTER.table] == [jan(5)]
     assert before < files_in(warehouse.fact_table(FACT_ENCOUNTER).location.path)
+
+
+def test_streamed_exports_can_be_rebuilt_from_and_withdrawn(feed_of, warehouse, loaded_clinic):
+    feed = feed_of(PATIENTS)
+    land(feed, CLINIC["patients"])
+    follow_exports(warehouse, DIM_PATIENT, feed)
+    rebuild_dimensions(warehouse, [DIM_PATIENT])
+    assert_same_rows(warehouse.dimension(DIM_PATIENT), loaded_clinic.dimension(DIM_PATIENT))
+
+    withdraw_export(warehouse, DIM_PATIENT, jan(1))
+    versions = rows_of(warehouse.dimension(DIM_PATIENT), "patient_id", "start_date")
+    assert versions == [("p1", jan(3)), ("p2", jan(3))]

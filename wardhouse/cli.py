@@ -39,6 +39,7 @@ _ARGUMENTS = {
     "--since": {"type": datetime.fromisoformat, "help": "skip rows received before this time"},
     "--landing": {"required": True, "help": "a folder with a subfolder of Parquet per entity"},
     "--output": {"help": "a new folder for the whole result, instead of showing its first rows"},
+    "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "a Spark setting; repeatable"},
 }
 _FROM_SOURCE = ("--source", "--format")
 
@@ -186,7 +187,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("folder", help="the warehouse folder")
-        for argument in arguments:
+        for argument in (*arguments, "--conf"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -196,8 +197,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardhouse").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in args.conf or [])
     try:
-        args.action(Warehouse(build_session(), args.folder), args)
+        args.action(Warehouse(build_session(settings=settings), args.folder), args)
     except WarehouseError as error:
         print(f"wardhouse: {error}", file=sys.stderr)
         return 1

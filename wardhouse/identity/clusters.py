@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.text import comparable
 from wardhouse.hospital import PATIENTS
 from wardhouse.operators.graph import connected_components, star_edges
+from wardhouse.operators.joins import join_summary
 from wardhouse.scratch import checkpoint
 from wardhouse.sources.raw import read_raw
 
@@ -37,14 +38,14 @@ def cluster_ids(patients: DataFrame) -> DataFrame:
     components = connected_components(star_edges(memberships.dropna(), "id", "link"))
     components = components.toDF("id", "cluster_id")
     others_in_cluster = components.groupBy("cluster_id").count()
-    return (
+    members = (
         memberships.select("id")
         .distinct()
         .join(components, "id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "id"))
-        .join(others_in_cluster, "cluster_id", "left")
-        .selectExpr("id", "cluster_id", "coalesce(count, 0) + 1 AS cluster_size")
     )
+    sized = join_summary(members, others_in_cluster, ["cluster_id"], "left")
+    return sized.selectExpr("id", "cluster_id", "coalesce(count, 0) + 1 AS cluster_size")
 
 
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import PATIENTS
+from wardhouse.operators.joins import join_summary
 from wardhouse.scratch import checkpoint
 from wardhouse.sources.raw import read_raw
 
@@ -77,7 +78,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("id", "record")).alias("anchor"), F.max("id").alias("last_id"))
         .where("anchor.id < last_id")
     )
-    pairs = members.join(anchors, "key").where("id > anchor.id")
+    pairs = join_summary(members, anchors, ["key"]).where("id > anchor.id")
     pairs = pairs.selectExpr("anchor.record AS record_a", "record AS record_b").distinct()
 
     contents = records.select("record", F.struct("id", *AGREEMENT))

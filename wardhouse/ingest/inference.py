@@ -18,7 +18,6 @@ from wardhouse.ingest.lines import (
     read_lines,
     records,
 )
-from wardhouse.scratch import scratch_table
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     }
     narrowest = F.coalesce(*(F.when(F.bool_and(fit), kind) for kind, fit in fits.items()))
 
-    file_headers = scratch_table(headers(lines))
+    file_headers = headers(lines)
     evidence = (
         records(lines, file_headers)
         .selectExpr(*FILE, "posexplode_outer(fields) AS (place, value)")

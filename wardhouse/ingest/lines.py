@@ -9,6 +9,7 @@ from wardhouse.functions.records import split_record
 from wardhouse.hospital import LONG, TEXT, schema_of
 from wardhouse.operators.frames import stack
 from wardhouse.operators.ordered import in_order
+from wardhouse.scratch import scratch_table
 from wardhouse.session import with_defaults
 
 ENCOUNTER_LINES = "encounter_lines"
@@ -53,8 +54,12 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header`` as an array of names, null if its first line is malformed."""
-    return first_lines(lines).withColumn("header", split_record("first_line")).drop("first_line")
+    """Each file's ``header`` as an array of names, null if its first line is malformed.
+
+    They are written out, so that Spark knows when they are few enough to leave the lines in place.
+    """
+    named = first_lines(lines).withColumn("header", split_record("first_line"))
+    return scratch_table(named.drop("first_line"))
 
 
 def records(lines: DataFrame, file_headers: DataFrame) -> DataFrame:

@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions import ColumnOrName, as_column
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-_BYTES_PER_FIELD = 16
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimiser drop the joins and unions that use them."""
@@ -68,17 +65,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` take at most ``BROADCAST_LIMIT_BYTES``.
-
-    Adaptive execution would find out too, but only after shuffling the large side of the join.
-    Measuring computes ``rows``, so they should be cached or cheap.
-    """
-    values = ", ".join(f"cast(`{column}` AS string)" for column in rows.columns)
-    row_bytes = f"octet_length(concat_ws('', {values})) + {_BYTES_PER_FIELD * len(rows.columns)}"
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
-
-
 def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     """Generate one row per day from ``first`` to ``last``; none if they are null or reversed."""
     first, last = as_column(first), as_column(last)

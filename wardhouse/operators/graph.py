@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.frames import stack
+from wardhouse.operators.joins import join_summary
 from wardhouse.scratch import scratch_table
 
 
@@ -19,7 +20,7 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
         .where("parent < _last")
     )
     return (
-        members.join(hubs, group)
+        join_summary(members, hubs, [group])
         .select(F.col(node).alias("node"), "parent")
         .where("node != parent")
         .distinct()
@@ -51,7 +52,7 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").selectExpr(
+    return join_summary(edges, grandparents, ["parent"], "left").selectExpr(
         "node", "coalesce(least, parent) AS parent"
     )
 
@@ -59,7 +60,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours over to the least of them."""
     return (
-        edges.join(_least_parents(edges), "node")
+        join_summary(edges, _least_parents(edges), ["node"])
         .selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )

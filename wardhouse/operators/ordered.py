@@ -43,9 +43,13 @@ def greatest_of(value: ColumnOrName) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by ``in_order``. Each method adds columns and keeps the slices."""
+    """Rows cut into slices by ``in_order``. Each method adds columns and keeps the slices.
+
+    ``gathered`` has the rows of ``sliced``, partitioned so that each slice has a task of its own.
+    """
 
     sliced: DataFrame
+    gathered: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -69,21 +73,23 @@ class OrderedGroups:
         }
         continues = (F.col("_slice") == F.col("_into")) & (F.struct(*self.group) == F.col("_group"))
         # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
-        joined = self.sliced.join(F.broadcast(self._carried(columns)), continues, "left")
-        sliced = joined.withColumns(combined).drop("_into", "_group", "_carried")
-        return replace(self, sliced=sliced)
+        joined = self.gathered.join(F.broadcast(self._carried(columns)), continues, "left")
+        return self._with_rows(joined.withColumns(combined).drop("_into", "_group", "_carried"))
 
     def with_previous(self, name: str, column: str) -> "OrderedGroups":
         """Add the value that ``column`` has in the group's previous row, as ``lag`` would."""
         latest = greatest_of(F.struct(*self.order, F.col(column).alias("_value")))
         sliced = self.with_preceding(**{name: latest}).sliced
-        return replace(self, sliced=sliced.withColumn(name, F.col(f"{name}._value")))
+        return self._with_rows(sliced.withColumn(name, F.col(f"{name}._value")))
 
     def with_run_number(self, name: str, opens_run: Column) -> "OrderedGroups":
         """Number a group's runs of rows from 1; ``opens_run`` is true for the first row of each."""
         opens = opens_run.cast("bigint")
         sliced = self.with_preceding(**{name: sum_of(opens)}).sliced
-        return replace(self, sliced=sliced.withColumn(name, F.col(name) + opens))
+        return self._with_rows(sliced.withColumn(name, F.col(name) + opens))
+
+    def _with_rows(self, gathered: DataFrame) -> "OrderedGroups":
+        return replace(self, sliced=gathered, gathered=gathered)
 
     def _carried(self, columns: Mapping[str, Running]) -> DataFrame:
         """What each group brings into a slice from its earlier slices, where it has any."""
@@ -109,7 +115,10 @@ def in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Ord
     retried task, then sees the same ones. Results do not depend on where the boundaries fall.
     """
     sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    return OrderedGroups(checkpoint(sliced), tuple(group), tuple(order))
+    sliced = checkpoint(sliced)
+    # Left to the hash of a window's key, several slices would fall to the same task.
+    gathered = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return OrderedGroups(sliced, gathered, tuple(group), tuple(order))
 
 
 def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.hashing import fingerprint
-from wardhouse.operators.frames import cached, fits_broadcast
+from wardhouse.operators.frames import cached
+from wardhouse.operators.joins import fits_broadcast
 from wardhouse.scratch import checkpoint
 
 MISSING_VALUE = "missing_value"

@@ -169,7 +169,7 @@ def broken_timelines(dimension: DataFrame, spec: Versioned) -> DataFrame:
 
 
 def dangling_keys(rows: DataFrame, day: str, dimension: DataFrame, spec: Versioned) -> DataFrame:
-    """Rows whose surrogate key names no version that is valid on their ``day``.
+    """The surrogate keys and days in ``rows`` for which the dimension has no valid version.
 
     An entity's first version also answers for the days before it, since that is where events
     recovered for a late-registered entity point.
@@ -184,4 +184,4 @@ def dangling_keys(rows: DataFrame, day: str, dimension: DataFrame, spec: Version
         f"{spec.surrogate_key} = _key"
         f" AND (_from IS NULL OR _from <= {day}) AND (_until IS NULL OR _until > {day})"
     )
-    return rows.join(versions, valid, "left_anti")
+    return rows.select(spec.surrogate_key, day).distinct().join(versions, valid, "left_anti")

@@ -23,6 +23,7 @@ from wardhouse.hospital import (
 )
 from wardhouse.operators.constraints import require_none
 from wardhouse.operators.frames import distinct_days, stack
+from wardhouse.operators.joins import join_summary
 from wardhouse.operators.versioning import dangling_keys, rewind
 from wardhouse.plans.dimensions import dimension_state
 from wardhouse.plans.facts import due_events
@@ -41,7 +42,7 @@ def affected_dates(warehouse: Warehouse, fact: Fact, changed: DataFrame) -> list
     because a key is kept only on its earliest date without a conflict.
     """
     stored = due_events(warehouse.silver(fact.entity))
-    sharing_a_key = stored.join(changed.select(*fact.key).distinct(), list(fact.key), "left_semi")
+    sharing_a_key = join_summary(stored, changed.select(*fact.key).distinct(), fact.key, "semi")
     return distinct_days(stack([changed.select("date"), sharing_a_key.select("date")]), "date")
 
 
@@ -59,9 +60,9 @@ def reload_events(warehouse: Warehouse, source: Source, days: Days) -> Loaded:
     """
 
     def mark(fact: Fact) -> None:
-        old = warehouse.silver(fact.entity, days)
+        old = warehouse.fact_table(fact).read(days)
         new = silver_of(source.read(fact.entity, days), fact.entity, days)
-        dates = affected_dates(warehouse, fact, due_events(stack([old, new])))
+        dates = affected_dates(warehouse, fact, stack([old, due_events(new)]))
         _outdate_events(warehouse, fact, days, {*dates, *days})
 
     with warehouse.writing():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.hospital import DIM_PATIENT, DIM_PAYER, DIMENSIONS, FACT_ENCOUNTER, Dimension
 from wardhouse.operators.constraints import require_none
 from wardhouse.operators.frames import distinct_days, empty_frame
+from wardhouse.operators.joins import join_summary
 from wardhouse.operators.screening import any_null, screen
 from wardhouse.operators.versioning import broken_timelines, chain_versions, look_up_version
 from wardhouse.plans.dimensions import DimensionState, merge_snapshots
@@ -26,11 +27,11 @@ def rebuild_dimensions(warehouse: Warehouse, dimensions: Sequence[Dimension] = D
     """
 
     def rebuild(dimension: Dimension) -> None:
-        days = list(warehouse.journal(dimension.entity.silver_table).states())
+        journal, snapshots = warehouse.journal(dimension.table), warehouse.silver(dimension.entity)
+        days = {*journal.states(), *distinct_days(snapshots, "load_date")}
         nothing = DimensionState(empty_frame(warehouse.spark, dimension.schema), None, 0)
-        snapshots = warehouse.silver(dimension.entity, days)
         merge_snapshots(warehouse, dimension, nothing, snapshots, days)
-        warehouse.journal(dimension.table).mark(days, FINISHED)
+        journal.mark(days, FINISHED)
 
     with warehouse.writing():
         for_each(warehouse.spark, rebuild, dimensions)
@@ -118,7 +119,7 @@ def _recoverable_encounters(warehouse: Warehouse) -> DataFrame:
         .read()
         .where(F.col("reject_reason") == unknown_reason(DIM_PATIENT))
         .drop("reject_reason", "copies")
-        .join(first_versions, "patient_id")
+        .transform(join_summary, first_versions, ["patient_id"])
         .where("date < patient_start_date")
     )
     linked = look_up_version(early, "date", warehouse.dimension(DIM_PAYER), DIM_PAYER)

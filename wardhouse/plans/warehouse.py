@@ -108,6 +108,7 @@ class Warehouse:
     def drop_export(self, entity: Entity, day: date) -> None:
         """Take one export out of silver. Bronze keeps it, as a record of what was delivered."""
         self.silver_table(entity).clear([day])
+        self.streamed_table(entity).clear([day])
 
     def bronze(self, entity: Entity, days: Days | None = None) -> DataFrame:
         """An entity's unchanged rows."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import DIM_PATIENT, ENCOUNTERS, FACT_ENCOUNTER, FACT_PROCEDURE
+from wardhouse.operators.joins import join_summary
 from wardhouse.operators.versioning import active_versions
 from wardhouse.plans.daily import AMOUNTS, daily_totals
 from wardhouse.plans.layers import open_layers
@@ -54,6 +55,8 @@ def uncounted_procedures(spark: SparkSession, folder: str) -> DataFrame:
     layers = open_layers(spark, folder)
     loaded = layers.facts(FACT_ENCOUNTER).selectExpr("encounter_id", "date AS encounter_date")
     announced = layers.silver(ENCOUNTERS).groupBy("encounter_id")
+    encounters = announced.agg(F.count("stop_time").alias("stops"))
+    encounters = encounters.join(loaded, "encounter_id", "left")
     cause = """
         CASE WHEN encounter_date IS NOT NULL THEN 'other_day'
              WHEN stops IS NULL THEN 'unknown'
@@ -62,10 +65,8 @@ def uncounted_procedures(spark: SparkSession, folder: str) -> DataFrame:
         END AS cause
     """
     return (
-        layers.facts(FACT_PROCEDURE)
-        .join(loaded, "encounter_id", "left")
+        join_summary(layers.facts(FACT_PROCEDURE), encounters, ["encounter_id"], "left")
         .where("encounter_date IS DISTINCT FROM date")
-        .join(announced.agg(F.count("stop_time").alias("stops")), "encounter_id", "left")
         .selectExpr("encounter_id", "code", "date", "base_cost_amount", cause, "encounter_date")
     )
 

@@ -9,7 +9,7 @@ from wardhouse.functions.money import or_zero, total_or_zero
 from wardhouse.hospital import FACT_ENCOUNTER, FACT_PROCEDURE
 from wardhouse.operators.ordered import distribution, exact_quantile, greatest_of, in_order, sum_of
 from wardhouse.plans.layers import Layers, open_layers
-from wardhouse.scratch import checkpoint
+from wardhouse.scratch import checkpoint, scratch_table
 
 BILLING_WINDOW_DAYS = 30
 
@@ -86,7 +86,7 @@ def claim_outliers(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return (
-        claims.join(quartiles, "peers")
+        claims.join(scratch_table(quartiles), "peers")
         .where(f"claim_amount > q3 + {OUTLIER_RANGES} * (q3 - q1)")
         .select(*shown, "peer_count", "q1", "q3")
     )

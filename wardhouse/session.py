@@ -31,7 +31,6 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run compiles several hundred small classes, and the next day needs the same ones.

@@ -50,7 +50,8 @@ class LoadJournal:
     def outdate(self, affected: Callable[[date], bool]) -> None:
         """Mark the affected ones of the finished days stale. Other days are left to their runs."""
         finished = (day for day, state in self.states().items() if state == FINISHED)
-        self.mark(list(filter(affected, finished)), STALE)
+        if days := list(filter(affected, finished)):
+            self.mark(days, STALE)
 
 
 @contextmanager

@@ -97,6 +97,13 @@ class BatchedTable(DatedTable):
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day_column, "batch")
         writer.parquet(self.location.path)
 
+    def clear(self, days: Days) -> None:
+        """Overwrite all batches of ``days`` with no rows."""
+        for day in self.days(days):
+            nothing = empty_frame(self.spark, self.schema).withColumn("batch", F.lit(0))
+            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("batch").parquet(self._folder(day).path)
+
 
 class SnapshotTable:
     """A table that is replaced whole, each time into a new folder ``generation=<number>``.
