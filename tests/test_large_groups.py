@@ -125,7 +125,9 @@ def test_every_node_of_a_deep_forest_reaches_its_root(spark):
     assert rows_of(traced, "id", "root", "depth", "path_weight") == expected
 
 
-def test_a_huge_basket_counts_without_being_expanded(spark):
+@pytest.mark.parametrize("piece", [128, 2], ids=["whole", "in_pieces"])
+def test_a_huge_basket_counts_without_being_expanded(spark, monkeypatch, piece):
+    monkeypatch.setattr("wardhouse.operators.baskets.PIECE_ITEMS", piece)
     random = Random(11)
     baskets = [sorted(random.sample(range(12), random.randint(1, 4))) for _ in range(90)]
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]

@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,11 @@ from wardhouse.streaming.feeds import Feed
 from wardhouse.streaming.gold import follow_events, follow_exports
 
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
-_SOURCES = {"csv": CsvSource, "parquet": ParquetSource}
+_SOURCES = {
+    "csv": CsvSource,
+    "csv-lines": partial(CsvSource, multi_line=False),
+    "parquet": ParquetSource,
+}
 
 _ARGUMENTS = {
     "day": {"type": business_day, "help": "a date, or a run timestamp"},

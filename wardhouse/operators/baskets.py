@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.scratch import scratch_table
 
+# A basket is expanded in pieces of this many items, which may go to different tasks.
+PIECE_ITEMS = 128
+
 
 def frequent_pairs(rows: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_count`` baskets, exactly.
@@ -37,17 +40,28 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_count: int) -> D
         .groupBy("items")
         .agg(F.count("*").alias("baskets"))
     )
-    together = (
-        contents.selectExpr("*", "posexplode(items) AS (place, item_a)")
-        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "baskets")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
-    )
     lift = F.expr(f"double(pair_count) * {sizes.count()} / (double(count_a) * count_b)")
     return (
-        together.join(items.toDF("item_a", "count_a", "largest_a"), "item_a")
+        _pair_counts(contents)
+        .join(items.toDF("item_a", "count_a", "largest_a"), "item_a")
         .join(items.toDF("item_b", "count_b", "largest_b"), "item_b")
         .withColumn("pair_count", F.expr("baskets + size(array_intersect(largest_a, largest_b))"))
         .where(F.col("pair_count") >= min_count)
         .select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
     )
+
+
+def _pair_counts(contents: DataFrame) -> DataFrame:
+    """Total the ``baskets`` of each pair in the sorted arrays ``items``.
+
+    Pairs are added up as they are generated, so only their totals are shuffled.
+    """
+    return (
+        contents.selectExpr("*", f"explode(sequence(1, size(items), {PIECE_ITEMS})) AS start")
+        .selectExpr("slice(items, start, size(items)) AS items", "baskets")
+        .hint("rebalance")
+        .selectExpr("*", f"posexplode(slice(items, 1, {PIECE_ITEMS})) AS (place, item_a)")
+        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "baskets")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
