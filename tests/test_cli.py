@@ -32,6 +32,11 @@ def test_a_run_needs_a_source(warehouse, capsys):
     assert "run needs --source" in capsys.readouterr().err
 
 
+def test_a_mistyped_folder_does_not_pass_the_check(tmp_path, capsys):
+    assert main(["check", str(tmp_path / "nowhere")]) == 1
+    assert "there is no warehouse" in capsys.readouterr().err
+
+
 def test_gold_tables_can_be_queried_with_sql(loaded_clinic, capsys):
     query = """
         SELECT city, sum(claim_amount)

@@ -8,8 +8,9 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.rows import frame, jan, payer
 from wardhouse.errors import ValidationFailed
-from wardhouse.hospital import ENTITIES, PATIENTS, PAYERS, PROCEDURES
+from wardhouse.hospital import ENTITIES, PATIENTS, PAYERS, PROCEDURES, TEXT, schema_of
 from wardhouse.plans.runs import load_days
+from wardhouse.sources.csv_files import read_csv
 from wardhouse.sources.raw import CsvSource, read_raw
 
 PROCEDURE_HEADER = (
@@ -60,6 +61,12 @@ def test_times_may_be_written_with_t_and_z(spark, tmp_path, multi_line):
     ]
 
 
+def test_undeclared_columns_can_have_their_types_inferred(spark, tmp_path):
+    (tmp_path / "places.csv").write_text("zip,beds,latitude,opened\n02134,12,42.3,2022-01-01\n")
+    rows = read_csv(spark, [str(tmp_path)], schema_of(zip=TEXT), infer_types=True)
+    assert rows_of(rows) == [("02134", 12, 42.3, jan(1))]
+
+
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "procedures.csv").write_text(PROCEDURE_HEADER + "soon,,p,e,1,,12.5,,\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):

@@ -1,9 +1,12 @@
 """Business days and ranges of them."""
 
+from datetime import date
+
 import pytest
 
+from tests.comparing import rows_of
 from tests.rows import at, jan
-from wardhouse.days import business_day, day_range, describe
+from wardhouse.days import among, business_day, day_range, describe
 
 
 @pytest.mark.parametrize(
@@ -21,3 +24,10 @@ def test_a_range_includes_both_ends_and_must_not_be_reversed():
 
 def test_days_are_described_as_spans():
     assert describe(map(jan, (5, 1, 2, 3))) == "2022-01-01 to 2022-01-03, 2022-01-05"
+
+
+def test_placeholder_dates_can_be_selected_like_any_other(spark):
+    days = [date.min, date(1582, 10, 10), jan(1), jan(2), date.max]
+    rows = spark.createDataFrame([(day,) for day in days], "day date")
+    for wanted in ([], days[:1], days[2:4], days[:2] + days[4:]):
+        assert rows_of(rows.where(among("day", wanted))) == [(day,) for day in wanted]

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.rows import at, encounter, files_in, jan
 from tests.small_clinic import CLINIC, assert_same_gold, assert_same_warehouse, clinic_source
-from wardhouse.errors import ValidationFailed
+from wardhouse.errors import ValidationFailed, WarehouseError
 from wardhouse.hospital import DIM_PATIENT, FACT_ENCOUNTER, FACT_PROCEDURE
 from wardhouse.plans import reloads, repairs
-from wardhouse.plans.runs import backfill, load_table, refresh
+from wardhouse.plans.lean import LeanWarehouse
+from wardhouse.plans.runs import backfill, load_days, load_table, refresh
 from wardhouse.quality.integrity import audit
 from wardhouse.sources.tables import DatedTable
 
@@ -85,6 +86,15 @@ def test_rebuilding_the_dimensions_gives_the_same_versions_and_keys(clinic, load
     assert_same_gold(clinic, loaded_clinic)
 
 
+def test_a_lean_warehouse_is_not_rebuilt_from_silver_that_it_never_stored(spark, warehouse):
+    source = clinic_source(spark)
+    lean = LeanWarehouse(spark, warehouse.location.path, source)
+    load_days(lean, source, [jan(1)], [DIM_PATIENT.table])
+    with pytest.raises(WarehouseError, match="silver_patients is not stored"):
+        repairs.rebuild_dimensions(warehouse, [DIM_PATIENT])
+    assert warehouse.dimension(DIM_PATIENT).count() == 1
+
+
 def test_versions_left_active_are_closed(clinic, loaded_clinic):
     table = clinic.dimension_table(DIM_PATIENT)
     table.replace(table.read().withColumns({"end_date": F.lit(None), "is_active": F.lit(True)}))

@@ -182,6 +182,7 @@ _COMMANDS: dict[Callable[[Warehouse, Namespace], None], tuple[str, ...]] = {
     report: ("name", "--output"),
     sql: ("query", "--output"),
 }
+_NEED_NO_WAREHOUSE = (run, backfill, load_table, follow, report)
 
 
 def _parser() -> ArgumentParser:
@@ -204,7 +205,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardhouse").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf or [])
     try:
-        args.action(Warehouse(build_session(settings=settings), args.folder), args)
+        warehouse = Warehouse(build_session(settings=settings), args.folder)
+        if args.action not in _NEED_NO_WAREHOUSE and not warehouse.exists():
+            raise WarehouseError(f"there is no warehouse in {args.folder}")
+        args.action(warehouse, args)
     except WarehouseError as error:
         print(f"wardhouse: {error}", file=sys.stderr)
         return 1

@@ -45,6 +45,13 @@ def describe(days: Iterable[date]) -> str:
 
 
 def among(column: str, days: Days) -> Column:
-    """Whether a date column holds one of ``days``; a range test if they are consecutive."""
-    runs = spans(days)
-    return F.col(column).between(*runs[0]) if len(runs) == 1 else F.col(column).isin(*days)
+    """Whether a date column holds one of ``days``; a range test if they are consecutive.
+
+    The days are written as SQL, because ``lit`` mangles placeholder dates such as 0001-01-01.
+    """
+    if not days:
+        return F.lit(False)
+    if len(spans(days)) == 1:
+        return F.expr(f"`{column}` BETWEEN DATE '{min(days)}' AND DATE '{max(days)}'")
+    listing = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listing})")

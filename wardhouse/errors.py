@@ -23,5 +23,8 @@ class RunFailed(WarehouseError):
     def __init__(self, failures: dict[str, BaseException], blocked: list[str]):
         self.failures = failures
         self.blocked = blocked
-        causes = "; ".join(f"{table} failed: {error}" for table, error in failures.items())
+        causes = "; ".join(
+            f"{table} failed with {type(error).__name__}: {error}"
+            for table, error in failures.items()
+        )
         super().__init__(f"{causes} (not started: {', '.join(blocked) or 'none'})")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.hashing import exact_digest, row_hash
 from wardhouse.operators.frames import stack
+from wardhouse.operators.joins import fits_broadcast
 from wardhouse.operators.numbering import number_rows
 
 
@@ -96,10 +97,17 @@ def versions_from_history(
 
 
 def close_superseded(dimension: DataFrame, opened: DataFrame, spec: Versioned) -> DataFrame:
-    """``dimension``, with each active version ended where its first successor starts."""
-    successors = opened.groupBy(spec.natural_key).agg(F.min("start_date").alias("_superseded"))
+    """``dimension``, with each active version ended where its first successor starts.
+
+    ``opened`` is measured first. A usual day changes few entities, and the dimension then passes
+    through without a shuffle.
+    """
+    starts = opened.select(spec.natural_key, "start_date")
+    successors = starts.groupBy(spec.natural_key).agg(F.min("start_date").alias("_superseded"))
+    if fits_broadcast(starts):
+        successors = F.broadcast(successors)
     versions = dimension.join(successors, spec.natural_key, "left")
-    return _ending(versions, F.coalesce("end_date", "_superseded")).select(*dimension.columns)
+    return _ending(versions, F.coalesce("end_date", "_superseded")).selectExpr(*dimension.columns)
 
 
 def with_keys(opened: DataFrame, spec: Versioned, last_key: int) -> DataFrame:

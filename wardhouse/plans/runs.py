@@ -165,9 +165,13 @@ def load_table(
 
 
 def _load(run: Run, step: Step, days: list[date]) -> None:
-    if days and run.warehouse.stores(step.table):
+    if not days:
+        return
+    if run.warehouse.stores(step.table):
         step.load(run, days)
         log.info("%s: loaded %s", step.table, describe(days))
+    else:
+        run.warehouse.note_view(step.table)
     run.warehouse.journal(step.table).mark(days, FINISHED)
 
 

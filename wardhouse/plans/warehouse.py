@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardhouse.days import Days
+from wardhouse.errors import WarehouseError
 from wardhouse.hospital import (
     DAILY_SCHEMA,
     DAILY_TABLE,
@@ -46,6 +47,12 @@ class Warehouse:
         """Whether a load has to write ``table``. A full warehouse stores them all."""
         return True
 
+    def note_view(self, table: str) -> None:
+        """Record that ``table`` was not written, so that no reader takes it for empty."""
+        marker = self._view_marker(table)
+        if not marker.exists():
+            marker.create_marker()
+
     def bronze_table(self, entity: Entity) -> DatedTable:
         """The unchanged source rows of each day."""
         return self._dated(entity.bronze_table, entity.bronze_schema, "load_date")
@@ -112,10 +119,12 @@ class Warehouse:
 
     def bronze(self, entity: Entity, days: Days | None = None) -> DataFrame:
         """An entity's unchanged rows."""
+        self._require_stored(entity.bronze_table)
         return self.bronze_table(entity).read(days)
 
     def silver(self, entity: Entity, days: Days | None = None) -> DataFrame:
         """An entity's cleaned rows, whether daily runs or a stream brought them."""
+        self._require_stored(entity.silver_table)
         rows = self.silver_table(entity).read(days)
         streamed = self.streamed_table(entity)
         return rows.unionByName(streamed.read(days)) if streamed.location.exists() else rows
@@ -158,5 +167,12 @@ class Warehouse:
             *stored[after_keys:],
         )
 
+    def _view_marker(self, table: str) -> Location:
+        return self.location / "_views" / table
+
+    def _require_stored(self, table: str) -> None:
+        if self._view_marker(table).exists():
+            raise WarehouseError(f"{table} is not stored here; open the folder as a LeanWarehouse")
+
     def _dated(self, name: str, schema: StructType, day_column: str, *sort_by: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.location.path}/{name}", schema, day_column, sort_by)

@@ -25,19 +25,27 @@ from wardhouse.plans.contents import dimension_guard_states
 from wardhouse.plans.dimensions import screen_snapshots
 from wardhouse.plans.facts import IS_DUE, due_events, screen_events
 from wardhouse.plans.layers import open_layers
+from wardhouse.plans.trials import trial_warehouse
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import checkpoint
 from wardhouse.session import for_each
 
 
 def dimension_replay_guard(spark: SparkSession, folder: str) -> DataFrame:
-    """Each dimension's high-water mark after every day, and whether that day may be repeated."""
-    layers = open_layers(spark, folder)
+    """Each dimension's high-water mark after every day, and whether that day may be repeated.
+
+    The guard looks at stored versions, so raw tables are first loaded into a scratch warehouse.
+    Where ``refused`` is true, ``load_dimension`` raises ``ReplayRefused`` and writes nothing.
+    """
+    warehouse = Warehouse(spark, folder)
+    if not warehouse.exists():
+        warehouse = trial_warehouse(spark, folder, *(dimension.table for dimension in DIMENSIONS))
 
     def states(dimension: Dimension) -> DataFrame:
-        calendar = calendar_of(layers.silver(dimension.entity), "load_date")
-        return dimension_guard_states(dimension.name, layers.dimension(dimension), calendar)
+        calendar = calendar_of(warehouse.silver(dimension.entity), "load_date")
+        return dimension_guard_states(dimension.name, warehouse.dimension(dimension), calendar)
 
-    return stack(for_each(spark, states, DIMENSIONS))
+    return stack(map(states, DIMENSIONS))
 
 
 def required_value_check(spark: SparkSession, folder: str) -> DataFrame:

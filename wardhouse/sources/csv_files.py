@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardhouse.errors import ValidationFailed
 from wardhouse.operators.frames import empty_frame
@@ -38,15 +38,18 @@ def read_csv(
     *,
     aliases: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
+    infer_types: bool = False,
     multi_line: bool = True,
     file_column: str | None = None,
 ) -> DataFrame:
     """Read files that share one header, binding ``schema`` to it by name and ignoring case.
 
-    Undeclared columns are kept as text, and ``optional`` ones may be absent. A value that does
-    not fit its type, or a file with another header, fails the job. Spark cannot split a file
-    whose fields may hold line breaks: deliver large tables as many files, or pass
-    ``multi_line=False`` if no field does. ``file_column`` adds the path of each row's file.
+    Undeclared columns are kept as text, or with ``infer_types`` as the type that an extra pass over
+    the files finds. ``optional`` columns may be absent. A value that does not fit its type, or a
+    file with another header, fails the job. ``file_column`` adds the path of each row's file.
+
+    Spark cannot split a file whose fields may hold line breaks: deliver large tables as many
+    files, or pass ``multi_line=False`` if no field does.
     """
     reader = spark.read.options(
         **_DIALECT,
@@ -56,7 +59,8 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
     )
-    header = reader.csv(list(paths)).columns
+    found = reader.csv(list(paths), inferSchema=infer_types).schema
+    header = found.names
     if not header:
         nothing = empty_frame(spark, schema)
         return nothing.withColumn(file_column, F.lit("")) if file_column else nothing
@@ -69,7 +73,7 @@ def read_csv(
     if missing := [name for name in absent if name not in optional]:
         raise ValidationFailed(f"the header in {paths[0]} lacks {', '.join(missing)}")
 
-    header_types = [types.get(name, StringType()) for name in names]
+    header_types = [types.get(name, field.dataType) for name, field in zip(names, found)]
     rows = reader.schema(StructType(list(map(StructField, header, header_types)))).csv(list(paths))
     added = {name: F.lit(None).cast(types[name]) for name in absent}
     if file_column:

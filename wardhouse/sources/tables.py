@@ -1,7 +1,6 @@
 """Parquet tables that readers never see half written.
 
-They are plain folders that any Parquet reader can open. A table that has not been written yet
-reads as empty, and its first write creates it.
+A table that has not been written yet reads as empty, and its first write creates it.
 """
 
 from collections.abc import Iterator, Sequence
