@@ -13,6 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._made_marker = False
 
     def __truediv__(self, name: str) -> "Location":
         child = Location(self.spark, f"{self.path}/{name}")
@@ -51,11 +52,14 @@ class Location:
             if self.exists():
                 return False
             raise
+        self._made_marker = True
         return True
 
     def remove_marker(self) -> None:
-        """Remove the file that this object's ``create_marker`` made."""
-        self._file_system.delete(self._hadoop_path, False)
+        """Remove the file, but only if this object's own ``create_marker`` made it."""
+        if self._made_marker:
+            self._file_system.delete(self._hadoop_path, False)
+            self._made_marker = False
 
     def touch(self) -> None:
         """Write this marker anew, which updates its time even on an object store."""
