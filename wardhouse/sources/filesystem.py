@@ -65,6 +65,14 @@ class Location:
         """Write this marker anew, which updates its time even on an object store."""
         self._file_system.create(self._hadoop_path, True).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file that must be new."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def is_older_than(self, seconds: float) -> bool:
         """Whether there is a file here that has not been written for that long."""
         try:
