@@ -1,14 +1,13 @@
 """Byte-pair encoding and decoding of text columns, for byte-level ``tokenizer.json`` files.
 
-The ``tokenizers`` library only normalises text and cuts it into words, as the file declares, so
-that both use the same Unicode tables. Words are encoded by ``BacktrackingEncoder``, and ids are
-decoded through a table of offsets into the vocabulary's bytes. Neither step shuffles.
+Words are encoded by ``BacktrackingEncoder``, and ids are decoded through a table of offsets into
+the vocabulary's bytes. Neither step shuffles, and each worker builds its tables once.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wardhouse.llm.backtracking import BacktrackingEncoder
+from wardhouse.llm.frames import with_fields
+from wardhouse.llm.pretokenising import WordSplitter, byte_symbols
 from wardhouse.workers import prepare_workers
 
-MAX_REMEMBERED_WORDS = 1 << 18
-MAX_REMEMBERED_LENGTH = 64
+MAX_REMEMBERED_CHUNKS = 1 << 18
+MAX_REMEMBERED_BYTES = 32
 
 
 def encode_texts(
@@ -38,8 +38,8 @@ def encode_texts(
     definition = _shared_definition(documents, tokenizer_file)
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_encoder(definition.value).encode_all, batches)
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoder(definition.value).encode_all(texts)
 
     return documents.withColumn(into, encode(F.col(text).cast("binary")))
 
@@ -55,33 +55,39 @@ def decode_tokens(
     definition = _shared_definition(documents, tokenizer_file)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_decoder(definition.value).decode_all, batches)
+    def decode(lists: pa.Array) -> pa.Array:
+        return _decoder(definition.value).decode_all(lists)
 
     return documents.withColumn(into, decode(ids))
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, with one Python worker per task instead of two."""
+    definition = _shared_definition(documents, tokenizer_file)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition.value).encode_all(texts)
+        decoded = _decoder(definition.value).decode_all(ids)
+        return pa.StructArray.from_arrays([ids, decoded], names=["token_ids", "decoded"])
+
+    return with_fields(documents, both(F.col(text).cast("binary")))
+
+
 class TextEncoder:
-    """Encodes whole texts, remembering the ids of a bounded number of short words."""
+    """Encodes whole texts, remembering the ids of a bounded number of short chunks."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
         merges = [one.split(" ") if isinstance(one, str) else one for one in model["merges"]]
-        encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix"))
-        without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        preparation = Tokenizer.from_str(json.dumps(definition | without_model))
-        self._normalise = preparation.normalizer.normalize_str if preparation.normalizer else str
-        self._words_of = preparation.pre_tokenizer.pre_tokenize_str
+        self._encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix"))
+        self._splitter = WordSplitter(definition)
         self._special = {
-            token["content"].encode(): _packed([token["id"]])
+            token["content"].encode(): array("i", [token["id"]]).tobytes()
             for token in definition["added_tokens"]
         }
-        longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
-        self._around_special = re.compile(b"(%s)" % b"|".join(longest_first or [b"(?!)"])).split
-        # A chunk holds whole words. Unless white space is dropped, it belongs to the next word.
-        drops_space = not self._words_of(self._normalise(" \t\n\v\f\r"))
-        self._chunks_of = bytes.split if drops_space else re.compile(rb"(?= [!-~])").split
-        self._word_ids = _Remembered(lambda word: _packed(encoder.encode(word)))
+        spellings = [re.escape(one) for one in sorted(self._special, key=len, reverse=True)]
+        self._around_special = re.compile(b"(%s)" % b"|".join(spellings or [b"(?!)"])).split
         self._chunk_ids = _Remembered(self._encode_chunk)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
@@ -92,16 +98,17 @@ class TextEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def _encode(self, text: bytes) -> bytes:
-        return b"".join(
-            self._special[part]
-            if number % 2
-            else b"".join(map(self._chunk_ids.__getitem__, self._chunks_of(part)))
-            for number, part in enumerate(self._around_special(text))
-        )
+        parts = self._around_special(text)
+        ids_of, chunks = self._chunk_ids.__getitem__, self._splitter.chunks
+        parts[::2] = [b"".join(map(ids_of, chunks(ordinary))) for ordinary in parts[::2]]
+        parts[1::2] = [self._special[spelled] for spelled in parts[1::2]]
+        return b"".join(parts)
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        found = self._words_of(self._normalise(chunk.decode(errors="replace")))
-        return b"".join([self._word_ids[word] for word, _ in found])
+        ids = array("i")
+        for word in self._splitter.words(chunk):
+            ids.fromlist(self._encoder.encode(word))
+        return ids.tobytes()
 
 
 class TokenDecoder:
@@ -132,14 +139,14 @@ class TokenDecoder:
 class _Remembered(dict):
     """Computes missing values. When full, it sets its entries aside and forgets older ones."""
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         self._compute = compute
-        self._older: dict = {}
+        self._older: dict[bytes, bytes] = {}
 
-    def __missing__(self, key: str | bytes) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
         value = self._older.get(key) or self._compute(key)
-        if len(key) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= MAX_REMEMBERED_WORDS:
+        if len(key) <= MAX_REMEMBERED_BYTES:
+            if len(self) >= MAX_REMEMBERED_CHUNKS:
                 self._older = dict(self)
                 self.clear()
             self[key] = value
@@ -168,29 +175,16 @@ def _require_supported(definition: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(content: str) -> TextEncoder:
     return TextEncoder(json.loads(content))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _decoder(content: str) -> TokenDecoder:
     return TokenDecoder(json.loads(content))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
-
-
-@lru_cache(maxsize=1)
-def _byte_of_symbol() -> dict[str, int]:
-    """Visible Latin-1 characters stand for themselves, and U+0100 onwards for the other bytes."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    others = [byte for byte in range(256) if byte not in visible]
-    stand_ins = {chr(256 + number): byte for number, byte in enumerate(others)}
-    return {chr(byte): byte for byte in visible} | stand_ins
-
-
 def _bytes_behind(name: str) -> bytes:
-    byte_of = _byte_of_symbol()
-    return bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode()
+    places = [byte_symbols().find(symbol) for symbol in name]
+    return name.encode() if -1 in places else bytes(places)

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm.bpe import decode_tokens, encode_texts
+from wardhouse.llm.bpe import encode_and_decode
 from wardhouse.llm.chat import ChatTemplate, format_conversations
 from wardhouse.llm.expressions import or_empty
 from wardhouse.llm.html_text import extract_main_text
@@ -86,7 +86,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(documents: DataFrame, tokenizer: str, *keep: str) -> DataFrame:
     """Encode and decode every text, and report digests of both, then the columns to ``keep``."""
-    coded = decode_tokens(encode_texts(documents, tokenizer), tokenizer)
+    coded = encode_and_decode(documents, tokenizer)
     written_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
