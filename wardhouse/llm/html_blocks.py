@@ -36,6 +36,8 @@ FURNITURE_NAMES = frozenset(
 CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "a": ("a",)}
 CLOSES |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -76,8 +78,7 @@ class TextBlock:
 def text_blocks(html: str) -> list[TextBlock]:
     """The visible blocks of a page in order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     return reader.finish()
 
 
@@ -94,6 +95,9 @@ class _BlockReader(HTMLParser):
         self._after_break = self._found_content = False
 
     def finish(self) -> list[TextBlock]:
+        # As in a browser, a tag or comment that the page breaks off in is not text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
         for element in self._elements:
             element.region = max(element.region, element.parent.region)
@@ -130,6 +134,10 @@ class _BlockReader(HTMLParser):
             if self._open[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` like a browser; the base class fails on keywords it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open[-1]
         in_content = bool(self._open_tags["article"] or self._open_tags["main"])

@@ -69,7 +69,7 @@ class LanguageModel:
     embeddings: np.ndarray
     classifier: np.ndarray
     temperature: float = 1.0
-    min_confidence: float = 0.5
+    min_confidence: float = 2 / 3
 
     def identify(self, text: str) -> tuple[str, float]:
         """The most probable language of a whole text, and its calibrated probability."""
