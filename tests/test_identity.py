@@ -1,6 +1,7 @@
 """Probable matches between patient ids. All people here are made up for the test."""
 
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
@@ -67,6 +68,22 @@ def test_a_record_under_very_many_ids_gives_one_pair_for_each(spark):
     assert rows_of(pairs, "id_a", "id_b") == [("copy000", row["id"]) for row in copies[1:]]
 
 
+@pytest.mark.parametrize("tile", [256, 2], ids=["one_tile", "many_tiles"])
+def test_strangers_in_a_block_do_not_hide_a_true_pair(spark, monkeypatch, tile):
+    monkeypatch.setattr("wardhouse.identity.matching.TILE_RECORDS", tile)
+    random = Random(19)
+    person, moved = stranger(random, "x"), stranger(random, "y")
+    block = {key: person[key] for key in ("first_name", "birthdate", "birthplace")}
+    rows = [person, moved | block | {"gender": person["gender"]}]
+    rows += [stranger(random, f"a{number}") | block for number in range(7)]
+    others = [stranger(random, f"other{number}") for number in range(400)]
+    found = match_patients(frame(spark, PATIENTS, rows + others), min_probability=0)
+    pairs = {(row.id_a, row.id_b): row for row in found.collect()}
+    assert set(pairs) == set(combinations(sorted(row["id"] for row in rows), 2))
+    assert pairs["x", "y"].match_probability > 0.9
+    assert {row.group_id for row in pairs.values()} == {"a0"}
+
+
 def test_nearly_all_ids_with_an_exact_link_have_a_probable_match(spark, samples):
     folder = str(samples / "sf0.1")
     clusters = run_sql(folder, definition("patient_identity_clusters")).to_pylist()

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import PATIENTS
+from wardhouse.operators.graph import connected_components
 from wardhouse.operators.joins import join_summary
-from wardhouse.scratch import checkpoint
+from wardhouse.scratch import checkpoint, scratch_table
 from wardhouse.sources.raw import read_raw
 
 # The fields compared, and how often two registrations of one person are taken to agree in each.
@@ -42,6 +43,9 @@ CANDIDATE_RULES = (
     ("first_name", "last_name", "address"),
 )
 
+# The different records that share a key are compared in tiles of about this many on each side.
+TILE_RECORDS = 256
+
 _ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ", "aaaaaaceeeeiiiinoooooouuuuyy"
 
 
@@ -60,8 +64,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     """Pairs of records, as structs ``a`` and ``b``, that meet one of ``CANDIDATE_RULES``.
 
     Two texts one edit apart become equal when at most one character is left out of each, so a
-    rule is an equality join. Each record is paired with the least id that shares its key, not with
-    all of them: a key held by very many records still yields one pair each, and none is left out.
+    rule is an equality join. A record that several ids hold is represented by the least of them,
+    which is paired with each of the others. All pairs of different records that share a key are
+    formed, spread over tasks in tiles.
     """
 
     def keys(number: int, loose: str, *exact: str) -> str:
@@ -71,22 +76,48 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         return f"if({known}, transform(sequence(0, length({loose})), place -> {key}), array())"
 
     all_keys = ", ".join(keys(number, *rule) for number, rule in enumerate(CANDIDATE_RULES))
-    records = records.select(F.xxhash64(F.to_json(F.struct("*"))).alias("record"), "*")
-    members = records.selectExpr("id", "record", f"explode(concat({all_keys})) AS key")
-    anchors = (
-        members.groupBy("key")
-        .agg(F.min(F.struct("id", "record")).alias("anchor"), F.max("id").alias("last_id"))
-        .where("anchor.id < last_id")
+    held = records.select(F.struct(*AGREEMENT).alias("values"), "id")
+    held = held.where(F.greatest(*(_knows("values", rule) for rule in CANDIDATE_RULES)))
+    least = held.groupBy("values").agg(F.min("id").alias("least"))
+    different = scratch_table(least.withColumn("number", F.monotonically_increasing_id()))
+    copies = (
+        held.join(different, "values")
+        .where("id > least")
+        .selectExpr("struct(least AS id, values.*) AS one", "struct(id, values.*) AS other")
     )
-    pairs = join_summary(members, anchors, ["key"]).where("id > anchor.id")
-    pairs = pairs.selectExpr("anchor.record AS record_a", "record AS record_b").distinct()
 
-    contents = records.select("record", F.struct("id", *AGREEMENT))
-    return (
-        pairs.join(contents.toDF("record_a", "a"), "record_a")
-        .join(contents.toDF("record_b", "b"), "record_b")
-        .select("a", "b")
+    members = different.select("number", "values.*").selectExpr(
+        "number", f"explode(array_distinct(concat({all_keys}))) AS key"
+    )
+    contents = different.selectExpr("number", "struct(least AS id, values.*)")
+    alike = (
+        _sharing_a_key(members)
+        .join(contents.toDF("lower", "one"), "lower")
+        .join(contents.toDF("higher", "other"), "higher")
+        .where("one.id != other.id")
     )
+    pairs = alike.select("one", "other").union(copies)
+    return pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+
+
+def _knows(values: str, fields: tuple[str, ...]) -> Column:
+    return F.least(*(F.col(values)[field].isNotNull() for field in fields))
+
+
+def _sharing_a_key(members: DataFrame) -> DataFrame:
+    """All pairs of numbers, ``lower`` and ``higher``, that have a key in common."""
+    sizes = members.groupBy("key").count().where("count > 1")
+    tiles = F.ceil(F.col("count") / TILE_RECORDS)
+    placed = scratch_table(
+        join_summary(members, sizes, ["key"]).select(
+            "key", F.pmod(F.xxhash64("number"), tiles).alias("own"), tiles.alias("tiles"), "number"
+        )
+    )
+    copied = placed.selectExpr("key", "own", "explode(sequence(0, tiles - 1))", "number")
+    rows = copied.toDF("key", "row", "column", "lower")
+    columns = copied.toDF("key", "column", "row", "higher")
+    met = rows.join(columns, ["key", "row", "column"]).where("lower < higher")
+    return met.select("lower", "higher").distinct()
 
 
 def chance_agreement(records: DataFrame) -> dict[str, float]:
@@ -131,11 +162,17 @@ def score_pairs(pairs: DataFrame, chance: dict[str, float], id_count: int) -> Da
 
 
 def match_patients(patients: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Pairs ``id_a < id_b`` that are probably one person, with how each field compares."""
+    """Pairs ``id_a < id_b`` that are probably one person, with how each field compares.
+
+    ``group_id`` is the least id that such pairs lead to. Ids with an identical record are listed
+    against the least of them, so the result stays linear in their number.
+    """
     records = checkpoint(distinct_records(patients))
     id_count = records.select("id").distinct().count()
     scored = score_pairs(candidate_pairs(records), chance_agreement(records), id_count)
-    return scored.where(F.col("match_probability") >= min_probability)
+    likely = scratch_table(scored.where(F.col("match_probability") >= min_probability))
+    groups = connected_components(likely.select("id_a", "id_b")).toDF("id_b", "group_id")
+    return likely.join(groups, "id_b").select(*likely.columns, "group_id")
 
 
 def probable_patient_matches(spark: SparkSession, folder: str) -> DataFrame:
