@@ -3,6 +3,8 @@
 Windows here run over one row per patient and export, so none is longer than the calendar.
 """
 
+from math import log
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,6 @@ from wardhouse.operators.versioning import active_versions, rewind
 from wardhouse.plans.dimensions import screen_snapshots
 from wardhouse.plans.layers import Layers, accepted_snapshots, open_layers
 
-# An export is suspect if an attribute changes for this many patients and this many times its
-# usual share of them.
-SUSPECT_MIN_PATIENTS = 10
-SUSPECT_FACTOR = 5
-
 
 def patient_change_set(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the newest export does to each patient, worked out without merging it.
@@ -83,12 +80,22 @@ def patient_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_change_rates(spark: SparkSession, folder: str) -> DataFrame:
+def export_change_rates(
+    spark: SparkSession,
+    folder: str,
+    factor: float = 2.0,
+    correction_rate: float = 0.001,
+    significance: float = 0.005,
+) -> DataFrame:
     """Per export and attribute, how many patients it changes: the way to spot a faulty export.
 
     ``daily_rate`` is changes per patient and day since the patient's previous export, and
     ``usual_rate`` its median over all exports. A fault shows as ``suspect`` twice, when it
     appears and when it is undone; the first of the two is the export to withdraw.
+
+    A healthy export may change an attribute at ``factor`` times the usual rate, or times
+    ``correction_rate`` where that is more. An export is suspect if, at that rate, a Poisson count
+    as high as its own has a probability below ``significance``, by the Chernoff bound.
     """
     changes = (
         F.expr(f"count_if(old.{name} IS DISTINCT FROM new.{name}) AS {name}")
@@ -107,11 +114,12 @@ def export_change_rates(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("daily_rate", F.col("changed_count") / F.col("patient_days"))
         .withColumn("usual_rate", F.median("daily_rate").over(Window.partitionBy("attribute")))
     )
-    many = F.col("changed_count") >= SUSPECT_MIN_PATIENTS
-    unusual = F.col("daily_rate") > F.col("usual_rate") * SUSPECT_FACTOR
-    return rates.select(
-        "load_date", "attribute", "compared_count", "changed_count", "daily_rate", "usual_rate"
-    ).withColumn("suspect", many & unusual)
+    tolerated = factor * F.greatest("usual_rate", F.lit(correction_rate)) * F.col("patient_days")
+    changed = F.greatest("changed_count", tolerated)
+    surprise = changed * F.log(changed / tolerated) - changed + tolerated
+    counts = ["load_date", "attribute", "compared_count", "changed_count"]
+    suspect = (surprise > -log(significance)).alias("suspect")
+    return rates.select(*counts, "daily_rate", "usual_rate", suspect)
 
 
 def patients_missing_from_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,9 +49,15 @@ def cost_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters, patients and money by month, class and payer; a null stands for all of them."""
     facts = open_layers(spark, folder).facts(FACT_ENCOUNTER)
     return (
-        facts.withColumn("month", month_start("date"))
+        # The cube repeats each of its input rows eight times, so those are totals already.
+        facts.groupBy(month_start("date").alias("month"), "encounter_class", "payer_id", "patient_id")
+        .agg(F.count("*").alias("encounters"), *totals(*AMOUNTS))
         .cube("month", "encounter_class", "payer_id")
-        .agg(*_volume(), *totals(*AMOUNTS))
+        .agg(
+            F.sum("encounters").alias("encounter_count"),
+            F.count_distinct("patient_id").alias("patient_count"),
+            *totals(*AMOUNTS),
+        )
     )
 
 
