@@ -18,6 +18,7 @@ from wardhouse.operators.asof import as_of_join
 from wardhouse.operators.baskets import frequent_pairs
 from wardhouse.operators.graph import connected_components, star_edges, trace_to_roots
 from wardhouse.operators.numbering import number_rows
+from wardhouse.scratch import scratch_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -139,3 +140,24 @@ def test_a_huge_basket_counts_without_being_expanded(spark, monkeypatch, piece):
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 5)
     pairs = frequent_pairs(rows, "basket", "item", 5)
     assert rows_of(pairs, "item_a", "item_b", "pair_count") == expected
+
+
+def test_ten_large_baskets_are_counted_exactly_in_pieces(spark, monkeypatch, many_partitions):
+    widest = []
+
+    def measuring(rows):
+        stored = scratch_table(rows)
+        if "items" in stored.columns:
+            widest.append(stored.selectExpr("max(size(items))").first()[0])
+        return stored
+
+    monkeypatch.setattr("wardhouse.operators.baskets.PIECE_ITEMS", 16)
+    monkeypatch.setattr("wardhouse.operators.baskets.scratch_table", measuring)
+    random = Random(12)
+    baskets = [sorted(random.sample(range(260), 200)) for _ in range(10)]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    pairs = frequent_pairs(spark.createDataFrame(rows, "basket long, item long"), "basket", "item", 5)
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= 5)
+    assert rows_of(pairs, "item_a", "item_b", "pair_count") == expected
+    assert max(widest) < 40

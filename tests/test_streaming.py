@@ -203,3 +203,13 @@ def test_streamed_exports_can_be_rebuilt_from_and_withdrawn(feed_of, warehouse,
     withdraw_export(warehouse, DIM_PATIENT, jan(1))
     versions = rows_of(warehouse.dimension(DIM_PATIENT), "patient_id", "start_date")
     assert versions == [("p1", jan(3)), ("p2", jan(3))]
+
+
+def test_the_procedures_of_one_encounter_and_day_are_matched_by_several_tasks(feed_of, tmp_path):
+    stays, starts = feed_of(ENCOUNTERS), feed_of(PROCEDURES)
+    land(stays, [encounter("hot", 1)])
+    land(starts, [procedure("hot", str(code), 1) for code in range(900)])
+    matched = procedures.match_procedures(stays, starts, str(tmp_path / "out"))
+    assert sorted(int(row.code) for row in matched.collect()) == list(range(900))
+    per_task = [pq.read_metadata(file).num_rows for file in files_in(str(tmp_path / "out"))]
+    assert max(per_task) < 450

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.scratch import scratch_table
 
-# A basket is expanded in pieces of this many items, which may go to different tasks.
+# A basket is gathered in pieces of about this many items, and no row holds more than two pieces.
 PIECE_ITEMS = 128
 
 
@@ -20,6 +20,8 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_count: int) -> D
     pair that is frequent must occur outside any ``min_count - 1`` baskets, so the largest ones,
     such as a placeholder that collects much of the table, are never expanded: they only add to
     the counts of pairs found in the others.
+
+    Any other large basket is dealt into pieces, and its pairs of pieces go to different tasks.
     """
     sizes = scratch_table(rows.groupBy(basket).count())
     largest = [row[0] for row in sizes.orderBy(F.desc("count"), basket).take(min_count - 1)]
@@ -31,14 +33,17 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_count: int) -> D
     )
     items = scratch_table(items.where(F.col("count") >= min_count))
 
-    contents = (
+    pieces = F.ceil(F.col("count") / PIECE_ITEMS).alias("pieces")
+    large = scratch_table(sizes.select(basket, pieces).where("pieces > 1"))
+    contents = scratch_table(
         rows.where(~in_largest)
         .join(items, item, "left_semi")
-        .groupBy(basket)
+        .join(large, basket, "left")
+        .fillna(1, ["pieces"])
+        .groupBy(
+            F.col(basket).alias("basket"), "pieces", F.pmod(F.xxhash64(item), "pieces").alias("piece")
+        )
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .where("size(items) > 1")
-        .groupBy("items")
-        .agg(F.count("*").alias("baskets"))
     )
     lift = F.expr(f"double(pair_count) * {sizes.count()} / (double(count_a) * count_b)")
     return (
@@ -52,16 +57,27 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_count: int) -> D
 
 
 def _pair_counts(contents: DataFrame) -> DataFrame:
-    """Total the ``baskets`` of each pair in the sorted arrays ``items``.
+    """Total the ``baskets`` of each pair, within one piece and across two pieces of a basket.
 
     Pairs are added up as they are generated, so only their totals are shuffled.
     """
-    return (
-        contents.selectExpr("*", f"explode(sequence(1, size(items), {PIECE_ITEMS})) AS start")
-        .selectExpr("slice(items, start, size(items)) AS items", "baskets")
-        .hint("rebalance")
-        .selectExpr("*", f"posexplode(slice(items, 1, {PIECE_ITEMS})) AS (place, item_a)")
+    within = (
+        contents.where("size(items) > 1")
+        .groupBy("items")
+        .agg(F.count("*").alias("baskets"))
+        .selectExpr("*", "posexplode(items) AS (place, item_a)")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "baskets")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
     )
+    earlier = contents.where("piece < pieces - 1").selectExpr(
+        "basket", "piece AS low", "explode(sequence(piece + 1, pieces - 1)) AS high", "items"
+    )
+    later = contents.where("piece > 0").selectExpr(
+        "basket", "explode(sequence(0, piece - 1)) AS low", "piece AS high", "items AS others"
+    )
+    across = (
+        earlier.join(later.hint("merge"), ["basket", "low", "high"])
+        .selectExpr("explode(items) AS one", "others")
+        .selectExpr("one", "explode(others) AS other")
+        .selectExpr("least(one, other)", "greatest(one, other)", "1L")
+    )
+    return within.union(across).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

@@ -1,6 +1,6 @@
 """Live views of the encounter feed. Each job keeps its table under ``target`` and returns it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.temporal import hour_start
@@ -36,25 +36,29 @@ def track_open_encounters(feed: Feed, target: str) -> DataFrame:
     """The encounters that have begun but have no stop time, and so are missing from the facts.
 
     A row with a stop time closes its id for good, even if an admission notice arrives after it.
+    Such rows leave nothing in the stream's state but that flag.
     """
+
+    def of_notices(column: str) -> Column:
+        return F.when(F.col("stop_ts").isNull(), F.col(column))
+
     table = KeyedTable(feed.spark, f"{target}/table", OPEN_SCHEMA, ["id"])
     states = (
         feed.read()
         .where("id IS NOT NULL")
         .groupBy("id")
         .agg(
-            F.min("patient").alias("patient"),
-            F.min("start_ts").alias("start_ts"),
-            F.count("*").alias("notice_count"),
-            F.max("received_at").alias("last_received_at"),
-            F.count("stop_ts").alias("stops"),
+            F.min(of_notices("patient")).alias("patient"),
+            F.min(of_notices("start_ts")).alias("start_ts"),
+            F.count(of_notices("id")).alias("notice_count"),
+            F.max(of_notices("received_at")).alias("last_received_at"),
+            F.bool_or(F.col("stop_ts").isNotNull()).alias("closed"),
         )
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
         # An id whose rows all have a stop time was never listed, and most ids are like that.
-        ever_open = changed.where("stops < notice_count")
-        table.apply(ever_open, batch_id, delete=F.col("stops") > 0)
+        table.apply(changed.where("notice_count > 0"), batch_id, delete=F.col("closed"))
 
     for_each_update(states, update, f"{target}/_progress")
     return table.read()

@@ -8,8 +8,10 @@ from wardhouse.functions.temporal import seconds_between
 from wardhouse.hospital import PROCEDURES, without
 from wardhouse.streaming.feeds import Feed, append_to_table, without_nearby_copies
 
-# The most pieces into which one encounter is cut for the join with its procedures.
+# For the join with its procedures, an encounter is cut into at most this many days, and the
+# procedures of one day are dealt into this many shares.
 JOIN_CELLS = 64
+JOIN_SALTS = 8
 
 
 def deduplicate_procedures(feed: Feed, target: str) -> DataFrame:
@@ -30,8 +32,9 @@ def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFra
     """Pair procedures with the encounter they started in, giving the wait since admission.
 
     Either side may arrive first. Spark cannot split a hot key of a stream join, so the key is
-    refined by a cell: the day on a wheel of ``JOIN_CELLS`` days. A procedure lies in one cell and
-    an encounter in each that it touches, so every pair meets exactly once.
+    refined by a cell, the day on a wheel of ``JOIN_CELLS`` days, and by a salt. A procedure has one
+    cell and one salt; an encounter is repeated for each cell that it touches and for every salt,
+    so every pair meets exactly once.
     """
     first_day, last_day = "unix_date(date(encounter_start))", "unix_date(date(encounter_stop))"
     one_turn_at_most = f"sequence({first_day}, least({last_day}, {first_day} + {JOIN_CELLS - 1}))"
@@ -43,6 +46,7 @@ def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFra
         .dropDuplicates()
         .withColumn("cell", F.explode(F.expr(one_turn_at_most)))
         .withColumn("cell", F.pmod("cell", JOIN_CELLS))
+        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
     )
     starts = (
         procedures.read()
@@ -51,11 +55,12 @@ def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFra
         .transform(without_nearby_copies)
         .dropDuplicates()
         .withColumn("cell", F.pmod(F.unix_date(F.to_date("procedure_start")), JOIN_CELLS))
+        .withColumn("salt", F.pmod(F.hash("code", "procedure_start"), JOIN_SALTS))
     )
     pairs = (
-        stays.join(starts, ["id", "cell"])
+        stays.join(starts, ["id", "cell", "salt"])
         .where("procedure_start BETWEEN encounter_start AND encounter_stop")
-        .drop("cell")
+        .drop("cell", "salt")
     )
     wait = F.floor(seconds_between("encounter_start", "procedure_start")).cast("bigint")
     return append_to_table(pairs.withColumn("wait_seconds", wait), target)
