@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardhouse.hospital import ENTITIES, Entity
-from wardhouse.ingest.lines import ENCOUNTER_LINES, LINES_SCHEMA, PATIENT_LINES
+from wardhouse.ingest.lines import (
+    ENCOUNTER_LINES,
+    LINES_SCHEMA,
+    PARTNER_ENCOUNTER_LINES,
+    PARTNER_PATIENT_LINES,
+    PATIENT_LINES,
+)
 
 SCHEMAS = {entity.name: entity.raw_schema for entity in ENTITIES}
 SCHEMAS |= {ENCOUNTER_LINES: LINES_SCHEMA, PATIENT_LINES: LINES_SCHEMA}
+SCHEMAS |= {PARTNER_ENCOUNTER_LINES: LINES_SCHEMA, PARTNER_PATIENT_LINES: LINES_SCHEMA}
 
 
 def jan(day: int) -> date:

@@ -45,3 +45,14 @@ def test_gold_tables_can_be_queried_with_sql(loaded_clinic, capsys):
     """
     assert main(["sql", loaded_clinic.location.path, query]) == 0
     assert "|Brook|900.00|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_semicolon_and_day_first_export_is_loaded_without_settings(tmp_path, warehouse, capsys):
+    # A made-up person.
+    (tmp_path / "patients.csv").write_text("Id;First;Last;Birthdate;Ward\np;ada;quill;30/04/1980;7\n")
+    source = ["--source", str(tmp_path), "--format", "csv-auto"]
+    folder = warehouse.location.path
+    assert main(["load-table", folder, "bronze_patients", "2022-01-01", *source]) == 0
+    query = "SELECT first_name, birthdate, extra_fields FROM bronze_patients"
+    assert main(["sql", folder, query]) == 0
+    assert "|ada|1980-04-30|[ward=7]|" in capsys.readouterr().out.replace(" ", "")

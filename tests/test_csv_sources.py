@@ -1,7 +1,11 @@
 """CSV exports: exact values, other header layouts, and files that must fail."""
 
+import csv
+import gzip
+import random
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +14,7 @@ from tests.rows import frame, jan, payer
 from wardhouse.errors import ValidationFailed
 from wardhouse.hospital import ENTITIES, PATIENTS, PAYERS, PROCEDURES, TEXT, schema_of
 from wardhouse.plans.runs import load_days
+from wardhouse.sources import csv_records
 from wardhouse.sources.csv_files import read_csv
 from wardhouse.sources.raw import CsvSource, read_raw
 
@@ -46,7 +51,7 @@ def test_a_single_undated_file_with_other_headers_is_each_days_export(spark, tmp
     assert rows_of(warehouse.silver(PATIENTS), *columns) == [
         (day, "ab-c", "AdaQuill", date(1980, 5, 6), "02134") for day in (jan(1), jan(2))
     ]
-    stored = spark.read.parquet(warehouse.bronze_table(PATIENTS).location.path)
+    stored = warehouse.bronze_table(PATIENTS).read(all_columns=True)
     assert rows_of(stored, "MAIDEN", "`Geo.Lat`") == [("Reed", "42.3")] * 2
 
 
@@ -83,6 +88,70 @@ def test_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
     export = tmp_path / "payers" / "export_date=2022-01-01"
     export.mkdir(parents=True)
     (export / "a.csv").write_text("id,name,address,city,zip\n1,a,b,c,d\n")
-    (export / "b.csv").write_text("name,id,address,city,zip\na,1,b,c,d\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        CsvSource(spark, str(tmp_path)).read(PAYERS).collect()
+    (export / "b [2].csv").write_text("name,id,address,city,zip,note,Note\ne,2,f,g,h,i,j\n")
+    (export / "c.csv.gz").write_bytes(gzip.compress(b"zip,city,address,name,id\nn,m,l,k,3\n"))
+    (export / "empty.csv").touch()
+    for multi_line in (True, False):
+        rows = CsvSource(spark, str(tmp_path), multi_line=multi_line).read(PAYERS)
+        assert rows_of(rows, "id", "payer_name", "zip", "note", "Note_7") == [
+            ("1", "a", "d", None, None),
+            ("2", "e", "h", "i", "j"),
+            ("3", "k", "n", None, None),
+        ]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["small", "large"])
+def test_line_ends_inside_quotes_stay_as_they_are(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", whole_file_bytes)
+    content = b'a,b\r\n"x\r\ny","z\r"\r\n\r\n"\n\n",""\r\n"say ""hi""\r\n",\r\nlast,one'
+    (tmp_path / "notes.csv").write_bytes(content)
+    assert rows_of(read_csv(spark, [str(tmp_path)], schema_of(a=TEXT, b=TEXT))) == [
+        ("\n\n", ""),
+        ("last", "one"),
+        ('say "hi"\r\n', None),
+        ("x\r\ny", "z\r"),
+    ]
+
+
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    chance, pieces = random.Random(0), ["\n", "\r\n", '"', ",", "a,b", "é"]
+    rows = [(str(n), "x" + "".join(chance.choices(pieces, k=n % 9))) for n in range(3000)]
+    rows[1500] = ("longer than several blocks", "line\n" * 3000)
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 4000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    read = read_csv(session, [str(tmp_path)], schema_of(a=TEXT, b=TEXT))
+    found = rows_of(read.selectExpr("*", "spark_partition_id()"))
+    assert [row[:2] for row in found] == sorted(rows)
+    assert len({row[2] for row in found}) > 10
+
+
+def test_a_night_opens_only_files_that_are_new_or_hold_its_day(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def deliver(name: str, *days: int) -> None:
+        records = (f"{jan(day)} 10:00:00,,p,e,{name},,1,,\n" for day in days)
+        (tmp_path / "procedures" / name).write_text(PROCEDURE_HEADER + "".join(records))
+
+    def night(day: int) -> tuple[set[str], list[tuple]]:
+        opened.clear()
+        load_days(warehouse, CsvSource(spark, str(tmp_path)), [jan(day)], [PROCEDURES.bronze_table])
+        return opened, rows_of(warehouse.bronze(PROCEDURES, [jan(day)]), "code")
+
+    def watched(source, entity, paths, *more):
+        opened.update(Path(path).name for path in paths)
+        return read_files(source, entity, paths, *more)
+
+    opened, read_files = set(), CsvSource.read_files
+    monkeypatch.setattr(CsvSource, "read_files", watched)
+    (tmp_path / "procedures").mkdir()
+    deliver("a", 1, 3)
+    deliver("b", 2)
+    deliver("c")
+    assert night(1) == ({"a", "b", "c"}, [("a",)])
+    assert night(2) == ({"b"}, [("b",)])
+    deliver("b", 2, 3)
+    assert night(3) == ({"a", "b"}, [("a",), ("b",)])
+    assert night(4) == (set(), [])

@@ -1,15 +1,26 @@
 """Raw CSV files: what is stored, and reading without settings. The records are made up."""
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, run_sql
-from tests.rows import csv_file, jan
+from tests.rows import csv_file, files_in, jan
 from wardhouse.definitions import definition
 from wardhouse.errors import ValidationFailed
-from wardhouse.ingest.dialects import csv_auto_read, detect_dialects, read_detected
+from wardhouse.hospital import ENCOUNTERS
+from wardhouse.ingest.detected import load_detected
+from wardhouse.ingest.dialects import (
+    csv_auto_read,
+    detect_dialects,
+    read_detected,
+    records_of_files,
+)
 from wardhouse.ingest.lines import LINES_SCHEMA, lines_of_files
 from wardhouse.ingest.typed import conform_patients, ingest_encounters
+from wardhouse.plans.runs import load_table
 
 # The same two records in four dialects; the first file also has a repeated header and a bad line.
 DIALECTS = [
@@ -41,7 +52,7 @@ def stored(spark, folder):
 
 def test_each_files_dialect_is_detected(spark):
     detected = detect_dialects(lines_of(spark, *DIALECTS, ["only,a,header"], ['"broken']))
-    assert rows_of(detected.drop("source_table", "column_names")) == [
+    assert rows_of(detected.drop("source_table", "column_names", "column_formats")) == [
         (0, ",", '"', "minimal", True, 3, "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", 3, 2),
         (1, ";", '"', "all", True, 3, "dd.MM.yyyy", "yyyy-MM-dd'T'HH:mm:ss'Z'", 2, 2),
         (2, "|", "'", "minimal", True, 3, "dd/MM/yyyy", "dd/MM/yyyy HH:mm:ss", 2, 2),
@@ -99,3 +110,62 @@ def test_valid_patients_are_stored_unless_a_strict_load_meets_a_violation(spark,
     conform_patients(lines, str(tmp_path))
     patients = stored(spark, tmp_path / "patients")
     assert rows_of(patients, "id", "birthdate", "zip") == [("a", jan(1), "02134")]
+
+
+def test_each_column_has_its_own_format_and_a_header_may_repeat_a_name(spark):
+    lines = ["born,seen,code,Code", "30/12/2020,12/30/2020,a,b", "03/04/2021,03/04/2021,c,d"]
+    records = read_detected(lines_of(spark, lines)).orderBy("line_no").collect()
+    assert [record.fields for record in records] == [
+        {"born": "2020-12-30", "seen": "2020-12-30", "code": "a", "code_4": "b"},
+        {"born": "2021-04-03", "seen": "2021-03-04", "code": "c", "code_4": "d"},
+    ]
+
+
+def test_the_sample_files_of_partners_are_cut_into_the_records_they_were_made_of(
+    spark, samples, tmp_path
+):
+    expected = {}
+    for table in ("partner_encounter_lines", "partner_patient_lines"):
+        lines = pq.read_table(samples / "sf0.1" / f"{table}.parquet").sort_by("line_no")
+        for line in lines.to_pylist():
+            expected.setdefault(f"{table}{line['file_id']}", []).append(line["raw_text"])
+    for name, records in expected.items():
+        (tmp_path / name).write_bytes("".join(f"{record}\r\n" for record in records).encode())
+        # A last record that breaks off inside a quote stays in its separate lines.
+        if records[-1].endswith(('"cut of', "'cut of")):
+            records[-1:] = records[-1].splitlines()
+    found = {}
+    for row in records_of_files(spark, [str(tmp_path)]).orderBy("line_no").collect():
+        found.setdefault(row.source_table.rpartition("/")[2], []).append(row.raw_text)
+    assert found == expected
+
+
+def test_files_of_unknown_dialect_are_loaded_into_bronze(spark, tmp_path, warehouse):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(
+        b"Ward.No;ID;Start_ts;description;total_claim_cost;id\r\n"
+        b"07;a;13/01/2022;' it''s;\r\nso ';1.50;ignored\r\n"
+        b";b;02/01/2022;;;\r\n;c;02/01/2022;;88,10;\r\n;d;2022-01-02;;;\r\ntoo;few\r\n"
+    )
+    (folder / "b.csv").write_text("e|2022-01-02 10:00:00|2022-01-03 11:00:00|p\n")
+    stored = load_detected(warehouse, ENCOUNTERS, str(folder))
+    assert rows_of(stored, "id", "load_date", "start_ts", "description", "extra_fields") == [
+        ("a", jan(13), datetime(2022, 1, 13), " it's;\r\nso ", ["ward.no=07"]),
+        ("b", jan(2), datetime(2022, 1, 2), None, []),
+        ("e", jan(2), datetime(2022, 1, 2, 10), None, []),
+        ("e", jan(3), datetime(2022, 1, 2, 10), None, []),
+    ]
+    load_table(warehouse, ENCOUNTERS.silver_table, jan(3))
+    assert rows_of(warehouse.silver(ENCOUNTERS), "encounter_id", "patient_id") == [("e", "p")]
+
+    other_day = f"{warehouse.bronze_table(ENCOUNTERS).location.path}/load_date=2022-01-02"
+    before = files_in(other_day)
+    (folder / "b.csv").write_text("")
+    assert load_detected(warehouse, ENCOUNTERS, str(folder), [jan(3)]).isEmpty()
+    assert files_in(other_day) == before
+    assert rows_of(warehouse.unreadable_table(ENCOUNTERS).read(), "raw_text", "reject_reason") == [
+        (";c;02/01/2022;;88,10;", "bad_value"),
+        (";d;2022-01-02;;;", "bad_value"),
+        ("too;few", "malformed"),
+    ]

@@ -2,17 +2,20 @@
 
 import pytest
 
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 from tests.rows import jan
 from wardhouse.errors import WarehouseError
 from wardhouse.hospital import DIM_PATIENT, ENCOUNTERS, FACT_ENCOUNTER, PATIENTS
-from wardhouse.operators.joins import fits_broadcast, join_summary
+from wardhouse.operators.joins import fits_broadcast, join_summary, rows_possibly_among
 from wardhouse.operators.versioning import look_up_version
+from wardhouse.plans.facts import due_events, rival_keys
 from wardhouse.plans.layers import open_layers
 from wardhouse.plans.silver import silver_of
+from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import shared_folder
 from wardhouse.session import with_defaults
 from wardhouse.sources.raw import read_raw
+from wardhouse.sources.tables import KeyedTable
 
 
 @pytest.fixture
@@ -67,6 +70,35 @@ def test_a_hot_key_is_also_split_when_it_is_joined_to_its_own_summary(at_scale):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_stored_keys_are_cut_to_the_days_own_before_any_shuffle(at_scale, loaded_clinic):
+    warehouse = Warehouse(at_scale, loaded_clinic.location.path)
+    due = due_events(warehouse.silver(ENCOUNTERS, [jan(3)]))
+    rivals = rival_keys(warehouse.fact_table(FACT_ENCOUNTER), FACT_ENCOUNTER, due, [jan(3)])
+    above_the_scan, _ = plan_of(rivals).split("FileScan", 1)
+    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+    assert rows_of(rivals) == [("redated", jan(1))]
+
+
+def test_a_crowded_key_filter_loses_no_key_and_still_stops_most_others(spark, monkeypatch):
+    monkeypatch.setattr("wardhouse.operators.joins.FILTER_WORDS", 1 << 10)
+    passed = rows_possibly_among(spark.range(100_000), spark.range(5000), ["id"])
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.count() < 5000 + 1000
+
+
+def test_a_small_batch_reads_whole_rows_only_from_the_files_that_hold_its_keys(
+    spark, tmp_path, many_partitions
+):
+    rows = spark.range(8000).selectExpr("string(id) AS key", "id AS arrival")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"], cluster_by=["arrival"])
+    table.apply(rows)
+    table.apply(spark.createDataFrame([("7999", -1), ("3", -1)], rows.schema))
+    found = table.rows_for(spark.createDataFrame([("7998",), ("7999",), ("new",)], "key string"))
+    assert rows_of(found) == [("7998", 7998), ("7999", -1)]
+    assert sum("base=" in file for file in found.inputFiles()) == 1
+    assert sum("base=" in file for file in table.read().inputFiles()) == 8
+
+
 def test_a_few_long_rows_do_not_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 500000) AS text"))

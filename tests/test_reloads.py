@@ -145,3 +145,14 @@ def test_the_audit_finds_facts_that_were_tampered_with(clinic):
         ("gold_fact_encounter", "unique_key"),
         ("gold_fact_encounter", "valid_patient_version"),
     ]
+
+
+def test_recovered_encounters_survive_a_reload_and_alone_may_predate_a_version(spark, clinic):
+    repairs.recover_late_patients(clinic)
+    reloads.reload_events(clinic, clinic_source(spark), [jan(2)])
+    assert rows_of(clinic.facts(FACT_ENCOUNTER, [jan(2)]), "encounter_id") == [("early",)]
+    assert broken_rules(clinic) == []
+
+    table = clinic.fact_table(FACT_ENCOUNTER)
+    table.replace(table.read([jan(2)]).withColumn("encounter_id", F.lit("unlisted")), [jan(2)])
+    assert broken_rules(clinic) == [("gold_fact_encounter", "valid_patient_version")]

@@ -1,10 +1,12 @@
 """Daily runs, backfills, restarts, replay guards and strict loads."""
 
+import shutil
+
 import pytest
 
 from tests.comparing import rows_of
 from tests.rows import encounter, files_in, jan, patient
-from tests.small_clinic import DAYS, assert_same_gold, assert_same_warehouse, clinic_source
+from tests.small_clinic import CLINIC, DAYS, assert_same_gold, assert_same_warehouse, clinic_source
 from wardhouse.errors import ReplayRefused, RunFailed, ValidationFailed, WarehouseBusy
 from wardhouse.hospital import (
     DAILY_TABLE,
@@ -16,10 +18,11 @@ from wardhouse.hospital import (
     FACT_PROCEDURE,
 )
 from wardhouse.plans.contents import fact_guard_states
-from wardhouse.plans.runs import STEPS, backfill, load_days, load_table, run_day
+from wardhouse.plans.runs import STEPS, backfill, load_days, load_table, refresh, run_day
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.progress import LoadJournal
 from wardhouse.sources.raw import CsvSource
+from wardhouse.sources.tables import DatedTable
 
 
 def test_a_stay_is_sliced_on_its_first_and_last_day_and_loaded_on_the_last(loaded_clinic):
@@ -145,3 +148,78 @@ def test_only_one_run_at_a_time(spark, warehouse):
     rival = Warehouse(spark, warehouse.location.path)
     with rival.writing(), pytest.raises(WarehouseBusy):
         run_day(warehouse, clinic_source(spark), jan(1))
+
+
+def test_a_day_run_before_its_export_arrived_is_loaded_by_the_next_run(
+    spark, warehouse, loaded_clinic
+):
+    run_day(warehouse, clinic_source(spark, patients=[]), jan(1))
+    assert warehouse.fact_table(FACT_ENCOUNTER).read().isEmpty()
+    backfill(warehouse, clinic_source(spark), jan(1), jan(3))
+    assert_same_warehouse(warehouse, loaded_clinic)
+
+
+@pytest.mark.parametrize(
+    "withheld",
+    [{"patients": CLINIC["patients"][2:]}, {"encounters": [encounter("redated", 3, claim=50)]}],
+    ids=["export", "events"],
+)
+def test_late_rows_replace_gold_only_if_that_is_allowed(spark, warehouse, tmp_path, withheld):
+    complete = {"encounters": CLINIC["encounters"][-2:]}
+    backfill(warehouse, clinic_source(spark, **complete | withheld), jan(1), jan(3))
+    source, before = clinic_source(spark, **complete), files_in(warehouse.location.path)
+    with pytest.raises(ReplayRefused, match="already holds 2022-01-03.*allow replacement"):
+        run_day(warehouse, source, jan(1))
+    assert refresh(warehouse) == dict.fromkeys(STEPS, [])
+    assert files_in(warehouse.location.path) == before
+
+    run_day(warehouse, source, jan(1), replace=True)
+    undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"))
+    backfill(undisturbed, source, jan(1), jan(3))
+    assert_same_warehouse(warehouse, undisturbed)
+    assert run_day(warehouse, source, jan(1), replace=True) == dict.fromkeys(STEPS, [])
+
+
+def test_a_gap_that_is_filled_later_takes_its_keys_from_the_days_after_it(spark, warehouse):
+    twice = [encounter("redated", 2), encounter("redated", 3)]
+    source = clinic_source(spark, patients=[patient("p1", 1)], encounters=twice)
+    load_days(warehouse, source, [jan(1), jan(3)])
+    assert run_day(warehouse, source, jan(2))[DAILY_TABLE] == [jan(2), jan(3)]
+    assert rows_of(warehouse.facts(FACT_ENCOUNTER), "date") == [(jan(2),)]
+    assert rows_of(warehouse.daily_totals(), "date") == [(jan(2),)]
+    rejected = warehouse.quarantine_table(FACT_ENCOUNTER).read()
+    assert rows_of(rejected, "date", "reject_reason") == [(jan(3), "already_loaded")]
+
+
+def test_rows_that_no_run_is_known_to_have_written_are_not_replaced(spark, clinic, tmp_path):
+    lost = shutil.ignore_patterns("_journal")
+    restored = Warehouse(spark, shutil.copytree(clinic.location.path, tmp_path / "copy", ignore=lost))
+    with pytest.raises(RunFailed, match="gold_fact_encounter already holds 2022-01-03"):
+        run_day(restored, clinic_source(spark, encounters=[]), jan(3))
+    assert restored.fact_table(FACT_ENCOUNTER).days_with_rows() == [jan(1), jan(3)]
+
+
+def test_replacing_a_bronze_day_makes_all_that_was_built_on_it_stale(spark, clinic):
+    corrected = clinic_source(spark, patients=[patient("p1", 1), patient("p2", 1)])
+    load_table(clinic, "bronze_patients", jan(1), corrected)
+    assert clinic.journal(DAILY_TABLE).stale() == DAYS
+    refresh(clinic)
+    assert rows_of(clinic.facts(FACT_ENCOUNTER, [jan(2)]), "encounter_id") == [("early",)]
+
+
+def test_a_failed_quarantine_stores_no_facts_and_can_be_retried(spark, warehouse, monkeypatch):
+    source = clinic_source(spark, encounters=[encounter("good", 1), encounter(None, 1)])
+    load_days(warehouse, source, [jan(1)], STEPS[FACT_ENCOUNTER.table].needs)
+    quarantine, replace = warehouse.quarantine_table(FACT_ENCOUNTER), DatedTable.replace
+
+    def fail_on_quarantine(table, rows, days):
+        if table.location.path == quarantine.location.path:
+            raise OSError("disk full")
+        replace(table, rows, days)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(DatedTable, "replace", fail_on_quarantine)
+        load_table(warehouse, FACT_ENCOUNTER.table, jan(1))
+    assert warehouse.facts(FACT_ENCOUNTER).isEmpty()
+    load_table(warehouse, FACT_ENCOUNTER.table, jan(1))
+    assert (warehouse.facts(FACT_ENCOUNTER).count(), quarantine.read().count()) == (1, 1)

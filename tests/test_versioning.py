@@ -1,6 +1,7 @@
 """Versioned dimensions as operators, on a table that has nothing to do with hospitals."""
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from hypothesis import given, settings
@@ -63,9 +64,10 @@ def test_rewinding_reopens_what_was_closed_and_may_be_repeated(shops):
 
 def test_keys_that_point_outside_their_version_are_dangling(spark, shops):
     uses = [(2, jan(4)), (2, jan(5)), (3, jan(4)), (9, jan(4)), (None, jan(4))]
-    uses = spark.createDataFrame(uses, "key long, day date")
-    dangling = versioning.dangling_keys(uses, "day", shops, SHOPS)
-    assert rows_of(dangling) == [(None, jan(4)), (2, jan(5)), (3, jan(4)), (9, jan(4))]
+    uses.append((1, date(1999, 1, 1)))
+    rows = spark.createDataFrame(uses, "key long, day date")
+    dangling = versioning.dangling_keys(rows, "day", shops, SHOPS)
+    assert set(rows_of(dangling)) == set(uses) - {(2, jan(4))}
 
 
 @pytest.mark.parametrize(("exact", "versions"), [(False, 1), (True, 2)])

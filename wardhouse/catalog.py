@@ -78,6 +78,7 @@ ON_RAW_TABLES = _by_name(
     raw_tables.text_cleaning_audit,
     dialects.csv_auto_read,
     dialects.csv_dialect_detection,
+    dialects.partner_csv_dialects,
     inference.csv_schema_inference,
     typed.csv_encounter_ingest,
     typed.csv_patient_conform,
@@ -104,6 +105,8 @@ ON_RAW_TABLES = _by_name(
     trials.export_withdrawal,
     trials.fact_replay_guard,
     trials.late_patient_recovery,
+    trials.patient_erasure,
+    trials.patient_merge,
     trials.warehouse_backfill,
     trials.warehouse_integrity,
 )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from wardhouse.catalog import JOBS
 from wardhouse.days import business_day, day_range, describe
 from wardhouse.errors import ValidationFailed, WarehouseError
-from wardhouse.hospital import DIMENSIONS, FACTS
-from wardhouse.plans import reloads, repairs, runs
+from wardhouse.hospital import DIMENSIONS, ENTITIES, FACTS
+from wardhouse.ingest.detected import DetectedCsvSource
+from wardhouse.plans import erasure, merges, reloads, repairs, runs
 from wardhouse.plans.contents import table_totals
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality.integrity import audit
@@ -27,6 +28,7 @@ _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 _SOURCES = {
     "csv": CsvSource,
     "csv-lines": partial(CsvSource, multi_line=False),
+    "csv-auto": DetectedCsvSource,
     "parquet": ParquetSource,
 }
 
@@ -38,9 +40,12 @@ _ARGUMENTS = {
     "dimension": {"choices": _DIMENSIONS},
     "name": {"choices": JOBS, "metavar": "name", "help": "one of: %(choices)s"},
     "query": {"help": "a Spark SQL statement"},
+    "patients": {"help": "a Parquet table with cleaned ids in its column patient_id"},
+    "persons": {"help": "a Parquet table with the columns patient_id and person"},
     "--source": {"help": "the folder of raw files"},
     "--format": {"choices": _SOURCES, "default": "csv", "help": "of the raw files (default: csv)"},
     "--strict": {"action": "store_true", "help": "fail on any rejected or repeated row"},
+    "--replace": {"action": "store_true", "help": "let a late export replace stored gold rows"},
     "--since": {"type": datetime.fromisoformat, "help": "skip rows received before this time"},
     "--landing": {"required": True, "help": "a folder with a subfolder of Parquet per entity"},
     "--output": {"help": "a new folder for the whole result, instead of showing its first rows"},
@@ -63,13 +68,15 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def run(warehouse: Warehouse, args: Namespace) -> None:
-    """Load one day into all tables, or resume that day's run."""
-    runs.run_day(warehouse, _source(warehouse, args), args.day, strict=args.strict)
+    """Load one day into all tables, resume that day's run, or take in its late export."""
+    source = _source(warehouse, args)
+    runs.run_day(warehouse, source, args.day, strict=args.strict, replace=args.replace)
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Load a range of days with one job per table."""
-    runs.backfill(warehouse, _source(warehouse, args), args.first, args.last, strict=args.strict)
+    source, span = _source(warehouse, args), (args.first, args.last)
+    runs.backfill(warehouse, source, *span, strict=args.strict, replace=args.replace)
 
 
 def load_table(warehouse: Warehouse, args: Namespace) -> None:
@@ -134,6 +141,16 @@ def recover(warehouse: Warehouse, args: Namespace) -> None:
     print(f"recovered {repairs.recover_late_patients(warehouse).count()} encounters")
 
 
+def merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the ids of each person into one patient, and restate the aggregate."""
+    merges.merge_patients(warehouse, warehouse.spark.read.parquet(args.persons))
+
+
+def erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase patients from every table for good, and keep later loads from bringing them back."""
+    erasure.erase_patients(warehouse, warehouse.spark.read.parquet(args.patients))
+
+
 def status(warehouse: Warehouse, args: Namespace) -> None:
     """Show each table's rows and money for a range of days, and any stale days."""
     days = day_range(args.first, args.last)
@@ -159,14 +176,14 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a SQL query on the gold tables."""
-    warehouse.create_views()
+    """Run a SQL query on the gold and bronze tables."""
+    warehouse.create_views(one for one in ENTITIES if one.bronze_table in args.query.lower())
     _deliver(warehouse.spark.sql(args.query), args)
 
 
 _COMMANDS: dict[Callable[[Warehouse, Namespace], None], tuple[str, ...]] = {
-    run: ("day", *_FROM_SOURCE, "--strict"),
-    backfill: ("first", "last", *_FROM_SOURCE, "--strict"),
+    run: ("day", *_FROM_SOURCE, "--strict", "--replace"),
+    backfill: ("first", "last", *_FROM_SOURCE, "--strict", "--replace"),
     load_table: ("table", "day", *_FROM_SOURCE, "--strict"),
     follow: ("--landing",),
     reload: ("first", "last", *_FROM_SOURCE),
@@ -177,6 +194,8 @@ _COMMANDS: dict[Callable[[Warehouse, Namespace], None], tuple[str, ...]] = {
     refresh: _FROM_SOURCE,
     close_versions: ("dimension",),
     recover: (),
+    merge: ("persons",),
+    erase: ("patients",),
     status: ("first", "last"),
     check: (),
     report: ("name", "--output"),

@@ -323,6 +323,9 @@ FACTS = (FACT_ENCOUNTER, FACT_PROCEDURE)
 RAW_AMOUNT = {ENCOUNTERS: "total_claim_cost", PROCEDURES: "base_cost"}
 CLEAN_AMOUNT = {ENCOUNTERS: "claim_amount", PROCEDURES: "base_cost_amount"}
 
+# The raw column from which ``patient_id`` is cleaned.
+RAW_PATIENT_ID = {PATIENTS: "id", ENCOUNTERS: "patient", PROCEDURES: "patient"}
+
 # Encounter classes with a meaning in reports, as they are written from silver on.
 INPATIENT = "INPATIENT"
 EMERGENCY = "EMERGENCY"

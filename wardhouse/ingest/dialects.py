@@ -4,20 +4,34 @@ All records of a file vote, so a few broken ones do not mislead, and nothing res
 """
 
 import re
+from collections.abc import Sequence
 from itertools import product, starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.records import is_exactly, raw_fields, split_record
-from wardhouse.ingest.lines import ENCOUNTER_LINES, FILE, PATIENT_LINES, first_lines, read_lines
+from wardhouse.ingest.lines import (
+    ENCOUNTER_LINES,
+    FILE,
+    PARTNER_ENCOUNTER_LINES,
+    PARTNER_PATIENT_LINES,
+    PATIENT_LINES,
+    first_lines,
+    lines_of_files,
+    read_lines,
+)
+from wardhouse.operators.frames import stack
+from wardhouse.operators.joins import join_summary
+from wardhouse.operators.ordered import in_order, sum_of
 from wardhouse.scratch import scratch_table
+from wardhouse.sources.csv_records import has_odd_quotes
 
 # The candidates, each in order of preference. A date such as 01/02/2022 fits two formats; the
-# file's other dates decide.
+# column's other dates decide, and if they cannot, the file's other columns do.
 DELIMITERS = (",", ";", "\t", "|")
 QUOTES = ('"', "'")
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "dd-MM-yyyy")
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy", "dd-MM-yyyy")
 TIMESTAMP_FORMATS = (
     *(f"{day} HH:mm:ss" for day in DATE_FORMATS),
     "yyyy-MM-dd'T'HH:mm:ss",
@@ -25,6 +39,9 @@ TIMESTAMP_FORMATS = (
     "yyyy-MM-dd HH:mm:ss.SSSSSS",
 )
 
+# Quotes further apart than this are strays, and the lines between them are records of their own.
+MAX_RECORD_LINES = 10_000
+
 _SYNTAXES = tuple(product(DELIMITERS, QUOTES))
 _IS_HEADER = "has_header AND raw_text = first_line"
 _STARTS_LIKE_A_DATE = r"\A[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2}"
@@ -34,9 +51,10 @@ _NUMBER_OR_MOMENT = r"-?[0-9][-0-9.,/: TZ]*"
 def detect_dialects(lines: DataFrame) -> DataFrame:
     """One row per file, with the settings to read it by and how well they fit.
 
-    ``quoting`` is ``all``, ``minimal`` or ``none``. A format is null if the file has no such
-    values. ``readable_count`` of the ``record_count`` records have the usual ``field_count``;
-    repeats of the header are not records.
+    ``quoting`` is ``all``, ``minimal`` or ``none``. ``column_formats`` has each column's own date
+    or time format, or null; ``date_format`` and ``timestamp_format`` are the file's commonest.
+    ``readable_count`` of the ``record_count`` records have the usual ``field_count``; repeats of
+    the header are not records.
     """
     settings = _settings(lines)
     counts = (
@@ -52,6 +70,7 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
         "has_header",
         "field_count",
         "column_names",
+        "column_formats",
         "date_format",
         "timestamp_format",
         "lines - header_lines AS record_count",
@@ -59,35 +78,96 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_detected(lines: DataFrame) -> DataFrame:
+    """Every data record with its file's settings and the ``texts`` of its fields.
+
+    Empty fields are null, and a record that does not have the file's fields has no ``texts``.
+    """
+    texts = F.transform("texts", lambda text: F.when(text != "", text))
+    return (
+        lines.join(_settings(lines), FILE)
+        .where(f"NOT ({_IS_HEADER})")
+        .withColumn("texts", _split("raw_text"))
+        .withColumn("texts", F.when(F.array_size("texts") == F.col("field_count"), texts))
+    )
+
+
 def read_detected(lines: DataFrame) -> DataFrame:
     """Every record as a map of ``fields``, read with its file's detected dialect.
 
-    Names are in lower case, dates and times are rewritten in ISO form, and empty fields are null,
-    so records of differently written files compare equal. An unreadable record has no map.
+    Names are in lower case, and a repeated one gets its position as a suffix. Dates and times are
+    rewritten in ISO form, and empty fields are null, so records of differently written files
+    compare equal. An unreadable record has no map.
     """
 
-    def standard(text: Column) -> Column:
-        day = _parse(text, F.col("date_format")).cast("date").cast("string")
-        moment = _parse(text, F.col("timestamp_format")).cast("string")
-        iso = F.when(text.rlike(_STARTS_LIKE_A_DATE), F.coalesce(day, moment))
-        return F.coalesce(iso, F.when(text != "", text))
+    def standard(text: Column, pattern: Column) -> Column:
+        moment = parse_moment(text, pattern)
+        day = F.when(pattern.isin(*DATE_FORMATS), moment.cast("date").cast("string"))
+        return F.coalesce(day, moment.cast("string"), text)
+
+    def distinct(name: Column, place: Column) -> Column:
+        is_repeat = F.array_position("names", name) <= place
+        return F.concat_ws("_", name, F.when(is_repeat, (place + 1).cast("string")))
 
-    names = F.transform("column_names", lambda name: F.lower(name))
-    fields = F.map_from_arrays(names, F.transform("texts", standard))
+    values = F.zip_with("texts", "column_formats", standard)
     return (
-        lines.join(_settings(lines), FILE)
-        .where(f"NOT ({_IS_HEADER})")
-        .withColumn("texts", _split("raw_text"))
-        .withColumn("fields", F.when(F.array_size("texts") == F.col("field_count"), fields))
+        split_detected(lines)
+        .withColumn("names", F.transform("column_names", lambda name: F.lower(name)))
+        .withColumn("fields", F.map_from_arrays(F.transform("names", distinct), values))
         .select(*FILE, "line_no", "fields")
     )
 
 
+def records_of_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of CSV files in any dialect, each under the number of its first line.
+
+    Lines with an odd number of the file's quotes pair up, and each pair encloses one record. A
+    quote that is never closed encloses nothing.
+    """
+    lines = scratch_table(lines_of_files(spark, paths))
+    odd = has_odd_quotes(F.col("raw_text"), F.col("quote_char"))
+    quoted = lines.join(scratch_table(_quotes_of_lines(lines)), FILE).withColumn("odd", odd)
+    counted = in_order(quoted, FILE, ["line_no"]).with_preceding(before=sum_of("odd")).rows
+    spanning = F.expr("if(odd = 1 OR before % 2 = 1, before div 2, NULL)")
+    placed = scratch_table(counted.withColumn("span", spanning))
+
+    span = [*FILE, "span"]
+    pieces = placed.where("span IS NOT NULL")
+    sound = (F.sum("odd") == 2) & (F.count("*") <= MAX_RECORD_LINES)
+    pieces = join_summary(pieces, pieces.groupBy(*span).agg(sound.alias("sound")), span)
+    text = "listagg(if(odd = 1 AND before % 2 = 1, raw_text, raw_text || line_end))"
+    joined = (
+        pieces.where("sound")
+        .groupBy(*span)
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.expr(f"{text} WITHIN GROUP (ORDER BY line_no)").alias("raw_text"),
+        )
+    )
+    records = stack([placed.where("span IS NULL"), pieces.where("NOT sound"), joined])
+    return scratch_table(records.select(*FILE, "line_no", "raw_text"))
+
+
+def parse_moment(text: Column, pattern: Column) -> Column:
+    """The zone-free moment that ``text`` spells in ``pattern``, else null.
+
+    Spark's lenient parser yields instants, so the text is read as UTC and turned back.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +00")), F.concat(pattern, F.lit(" X")))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def csv_dialect_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The delimiter, quoting, header and date formats of every raw encounter and patient file."""
     return detect_dialects(read_lines(spark, folder, ENCOUNTER_LINES, PATIENT_LINES))
 
 
+def partner_csv_dialects(spark: SparkSession, folder: str) -> DataFrame:
+    """The dialect of every file from a partner hospital, to review before it is loaded."""
+    return detect_dialects(read_lines(spark, folder, PARTNER_ENCOUNTER_LINES, PARTNER_PATIENT_LINES))
+
+
 def csv_auto_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every raw file, read without settings; an unreadable record has no column."""
     records = read_detected(read_lines(spark, folder, ENCOUNTER_LINES, PATIENT_LINES))
@@ -96,7 +176,32 @@ def csv_auto_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def _settings(lines: DataFrame) -> DataFrame:
     syntaxes = scratch_table(_best_syntaxes(lines).join(first_lines(lines), FILE))
-    return scratch_table(_with_header(syntaxes).join(_best_formats(lines, syntaxes), FILE, "left"))
+    settings = _with_header(syntaxes).join(_best_formats(lines, syntaxes), FILE, "left")
+    by_column = F.expr("transform(column_names, (name, place) -> try_element_at(formats, place))")
+    return scratch_table(settings.withColumn("column_formats", by_column).drop("formats"))
+
+
+def _quotes_of_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``quote_char``, told from lines that may be only parts of records.
+
+    Fields that it encloses speak for a quote, as do lines that open and close a field in turn. A
+    line that it breaks speaks against it, unless the line could lie inside a field.
+    """
+
+    def evidence(delimiter: str, quote: str) -> Column:
+        def mended_by(before: str, after: str) -> Column:
+            mended = raw_fields(F.concat(F.lit(before), "raw_text", F.lit(after)), delimiter, quote)
+            return F.count_if(fields.isNull() & mended.isNotNull())
+
+        fields = raw_fields("raw_text", delimiter, quote)
+        enclosed = F.array_size(F.filter(fields, lambda field: field.startswith(quote)))
+        spanning = F.least(mended_by("", quote), mended_by(quote, ""))
+        score = F.sum(F.coalesce(enclosed, F.lit(-1))) + mended_by(quote, quote) + 3 * spanning
+        preference = F.lit(-QUOTES.index(quote)).alias("preference")
+        return F.struct(score.alias("score"), preference, F.lit(quote).alias("quote"))
+
+    best = F.greatest(*starmap(evidence, _SYNTAXES))
+    return lines.groupBy(*FILE).agg(best["quote"].alias("quote_char"))
 
 
 def _split(record: str) -> Column:
@@ -134,21 +239,19 @@ def _best_syntaxes(lines: DataFrame) -> DataFrame:
         # An unusual quote that encloses nothing would win merely by overlooking broken quotes.
         .where((F.col("quote_char") == QUOTES[0]) | (F.col("quoted") > 0))
         .withColumn("quoting", F.expr(quoting))
+        .withColumn("support", F.expr("fitting_lines + least(zeroifnull(quoted), fitting_lines)"))
     )
     best = F.max_by(
         F.struct(*candidate, "quoting", "fitting_lines"),
-        F.expr("struct(field_count > 1, fitting_lines, quoted, field_count, -syntax)"),
+        F.expr("struct(field_count > 1, support, quoted, field_count, -syntax)"),
     )
     return votes.groupBy(*FILE).agg(best.alias("best")).select(*FILE, "best.*")
 
 
 def _with_header(syntaxes: DataFrame) -> DataFrame:
-    """A first line is a header if it is distinct names, none of which looks like data."""
-    names = F.array_distinct(F.transform("titles", lambda title: F.lower(title)))
-    has_header = (
-        F.array_size("titles").eqNullSafe(F.col("field_count"))
-        & (F.array_size(names) == F.col("field_count"))
-        & F.forall("titles", lambda title: ~is_exactly(title, _NUMBER_OR_MOMENT))
+    """A first line is a header if it has the file's fields and none of them looks like data."""
+    has_header = F.array_size("titles").eqNullSafe(F.col("field_count")) & F.forall(
+        "titles", lambda title: ~is_exactly(title, _NUMBER_OR_MOMENT)
     )
     numbered = "transform(array_repeat('column_', field_count), (name, at) -> name || (at + 1))"
     return (
@@ -158,33 +261,19 @@ def _with_header(syntaxes: DataFrame) -> DataFrame:
     )
 
 
-def _parse(text: Column, pattern: Column) -> Column:
-    """The zone-free moment that ``text`` spells in ``pattern``, else null.
-
-    Spark's lenient parser yields instants, so the text is read as UTC and turned back.
-    """
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" +00")), F.concat(pattern, F.lit(" X")))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def _best_formats(lines: DataFrame, syntaxes: DataFrame) -> DataFrame:
-    """Per file, the date format and the timestamp format that most of its values fit.
-
-    Each column votes for the one format that suits it best, so a stray date among a column's
-    timestamps does not give the file a date format.
-    """
+    """Per file, the ``formats`` that suit its columns best, by place, and the commonest of them."""
     formats = (*DATE_FORMATS, *TIMESTAMP_FORMATS)
 
     def if_it_fits(rank: int, pattern: str) -> Column:
         shape = re.sub("[yMdHmsS]", "[0-9]", re.escape(pattern.replace("'", "")))
-        parsed = F.when(is_exactly("value", shape), _parse(F.col("value"), F.lit(pattern)))
+        parsed = F.when(is_exactly("value", shape), parse_moment(F.col("value"), F.lit(pattern)))
         return F.when(parsed.isNotNull(), rank)
 
     def winner(candidates: str) -> Column:
-        rank = F.expr(f"max_by(rank, if({candidates}, struct(votes, -rank), NULL))")
-        return F.get(F.lit(list(formats)), rank)
+        return F.expr(f"max_by(format, if({candidates}, struct(in_file, -rank), NULL))")
 
+    best = F.max_by(F.struct("rank", "in_file"), F.expr("struct(count, in_file, -rank)"))
     return (
         lines.join(syntaxes, FILE)
         .select(*FILE, F.posexplode(_split("raw_text")).alias("place", "value"))
@@ -193,12 +282,13 @@ def _best_formats(lines: DataFrame, syntaxes: DataFrame) -> DataFrame:
         .where("rank IS NOT NULL")
         .groupBy(*FILE, "place", "rank")
         .count()
+        .withColumn("in_file", F.sum("count").over(Window.partitionBy(*FILE, "rank")))
         .groupBy(*FILE, "place")
-        .agg(F.expr("max_by(rank, struct(count, -rank)) AS rank"), F.max("count").alias("votes"))
-        .groupBy(*FILE, "rank")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(best.alias("best"))
+        .select(*FILE, "place", "best.*", F.get(F.lit(list(formats)), "best.rank").alias("format"))
         .groupBy(*FILE)
         .agg(
+            F.map_from_entries(F.collect_list(F.struct("place", "format"))).alias("formats"),
             winner(f"rank < {len(DATE_FORMATS)}").alias("date_format"),
             winner(f"rank >= {len(DATE_FORMATS)}").alias("timestamp_format"),
         )

@@ -14,6 +14,8 @@ from wardhouse.session import with_defaults
 
 ENCOUNTER_LINES = "encounter_lines"
 PATIENT_LINES = "patient_lines"
+PARTNER_ENCOUNTER_LINES = "partner_encounter_lines"
+PARTNER_PATIENT_LINES = "partner_patient_lines"
 
 LINES_SCHEMA = schema_of(file_id=LONG, line_no=LONG, raw_text=TEXT)
 
@@ -30,20 +32,22 @@ def read_lines(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
     )
 
 
-def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files in ``path`` as records, with the file's path as ``source_table``.
+def lines_of_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The numbered lines of text files, with the file's URL as ``source_table``.
 
-    Large files are split among tasks, so a field must not hold a line break.
+    Large files are split among tasks. ``line_end`` is a line feed, or a carriage return and one.
     """
-    texts = spark.read.text(path).selectExpr(
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    texts = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS source_table",
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
-        "value AS raw_text",
+        r"regexp_replace(value, '\\r\\z', '') AS raw_text",
+        r"if(endswith(value, '\r'), '\r\n', '\n') AS line_end",
     )
     numbered = in_order(texts, FILE, ["block", "position"]).with_run_number("line_no", F.lit(True))
-    return numbered.rows.select(*LINES_SCHEMA.names, "source_table")
+    return numbered.rows.select(*LINES_SCHEMA.names, "source_table", "line_end")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

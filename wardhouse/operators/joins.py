@@ -1,11 +1,17 @@
 """Helping Spark choose a join that holds up when one side is small, or one key is very large."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# The most 64-bit words that the Bloom filter of ``rows_possibly_among`` has, and the bits per key.
+FILTER_WORDS = 1 << 21
+FILTER_BITS = 4
+
 _BYTES_PER_FIELD = 16
 
 
@@ -29,3 +35,25 @@ def join_summary(
     is partitioned by the key already and would skip that shuffle, so it is spread out first.
     """
     return rows.join(summary.hint("rebalance"), list(key), how)
+
+
+def rows_possibly_among(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``batch``, and a few others, without shuffling ``rows``.
+
+    The batch's keys go into a blocked Bloom filter. It has at most ``FILTER_WORDS`` rows, so it
+    can be broadcast whatever the batch's size; ten million keys let about 1 % of the others pass.
+    """
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(FILTER_BITS))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(Column.bitwiseOR, bits)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def rows_among(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A semi join of a long history with a batch, which shuffles little more than its result."""
+    keys = batch.select(*key).distinct()
+    return join_summary(rows_possibly_among(rows, keys, key), keys, key, "left_semi")

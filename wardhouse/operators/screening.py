@@ -60,7 +60,10 @@ class Screening:
         return replace(self, day=day)
 
     def not_among(self, stored_keys: DataFrame) -> "Screening":
-        """Also reject the keys that a table already holds; ``stored_keys`` lists each once."""
+        """Also reject the keys that a table already holds; ``stored_keys`` lists each once.
+
+        If it has the column of ``on_earliest``, a key is taken only for the days after that one.
+        """
         return replace(self, stored_keys=stored_keys)
 
     def accepted(self) -> DataFrame:
@@ -104,9 +107,11 @@ class Screening:
         verdicts = rows.where("reject_reason IS NULL").groupBy(*self._group).agg(verdict, *values)
         is_taken = F.lit(False)
         if self.stored_keys is not None:
-            stored = self.stored_keys.withColumn("_stored", F.lit(True))
+            dated = self.day in self.stored_keys.columns
+            since = F.col(self.day) if dated else F.lit(True)
+            stored = self.stored_keys.select(*self.key, since.alias("_stored"))
             verdicts = verdicts.join(stored, list(self.key), "left")
-            is_taken = F.col("_stored")
+            is_taken = F.col("_stored") < F.col(self.day) if dated else F.col("_stored")
         if self.day:
             clean_day = F.expr(f"if(_verdict IS NULL, {self.day}, NULL)")
             is_taken |= F.col(self.day) > F.min(clean_day).over(Window.partitionBy(*self.key))

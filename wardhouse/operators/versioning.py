@@ -176,20 +176,19 @@ def broken_timelines(dimension: DataFrame, spec: Versioned) -> DataFrame:
     )
 
 
-def dangling_keys(rows: DataFrame, day: str, dimension: DataFrame, spec: Versioned) -> DataFrame:
-    """The surrogate keys and days in ``rows`` for which the dimension has no valid version.
+def backdated(dimension: DataFrame, spec: Versioned) -> DataFrame:
+    """The dimension with each entity's first version also valid for all days before it."""
+    is_first = F.row_number().over(spec.timeline()) == 1
+    since = F.when(is_first, F.expr(f"DATE '{date.min}'")).otherwise(F.col("start_date"))
+    return dimension.withColumn("start_date", since)
 
-    An entity's first version also answers for the days before it, since that is where events
-    recovered for a late-registered entity point.
-    """
-    is_later_version = F.row_number().over(spec.timeline()) > 1
-    versions = dimension.select(
-        F.col(spec.surrogate_key).alias("_key"),
-        F.when(is_later_version, F.col("start_date")).alias("_from"),
-        F.col("end_date").alias("_until"),
+
+def dangling_keys(rows: DataFrame, day: str, dimension: DataFrame, spec: Versioned) -> DataFrame:
+    """The surrogate keys and days in ``rows`` for which the dimension has no valid version."""
+    versions = dimension.selectExpr(
+        f"{spec.surrogate_key} AS _key", "start_date AS _from", "end_date AS _until"
     )
     valid = F.expr(
-        f"{spec.surrogate_key} = _key"
-        f" AND (_from IS NULL OR _from <= {day}) AND (_until IS NULL OR _until > {day})"
+        f"{spec.surrogate_key} = _key AND _from <= {day} AND (_until IS NULL OR _until > {day})"
     )
     return rows.select(spec.surrogate_key, day).distinct().join(versions, valid, "left_anti")

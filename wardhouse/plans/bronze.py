@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from wardhouse.days import Days, among
 from wardhouse.functions.temporal import within_days
-from wardhouse.hospital import Entity
+from wardhouse.functions.text import clean_text
+from wardhouse.hospital import RAW_PATIENT_ID, Entity
 from wardhouse.operators.frames import distinct_days, stack
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.raw import Source
+from wardhouse.sources.raw import CsvSource, Source
 
 
 def day_slices(raw: DataFrame, entity: Entity, days: Days | None = None) -> DataFrame:
@@ -37,7 +38,22 @@ def source_days(source: Source, entities: Iterable[Entity]) -> list[date]:
     return distinct_days(stack(slices), "load_date")
 
 
+def admitted(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
+    """The raw rows that the warehouse may store: all but those of erased patients."""
+    if entity not in RAW_PATIENT_ID:
+        return raw
+    return warehouse.without_erased(raw, clean_text(RAW_PATIENT_ID[entity]))
+
+
+def delivered_rows(
+    warehouse: Warehouse, source: Source, entity: Entity, days: Days | None
+) -> DataFrame:
+    """The bronze rows that ``source`` has for ``days`` now."""
+    if isinstance(source, CsvSource) and warehouse.stores(entity.bronze_table):
+        source = source.kept_by(warehouse)
+    return admitted(warehouse, day_slices(source.read(entity, days), entity, days), entity)
+
+
 def load_bronze(warehouse: Warehouse, source: Source, entity: Entity, days: Days) -> None:
-    """Replace the bronze folders of ``days``, in one scan of the source."""
-    rows = day_slices(source.read(entity, days), entity, days)
-    warehouse.bronze_table(entity).replace(rows, days)
+    """Replace the bronze folders of ``days`` with what the source has for them."""
+    warehouse.bronze_table(entity).replace(delivered_rows(warehouse, source, entity, days), days)

@@ -15,6 +15,7 @@ from wardhouse.operators.screening import MISSING_VALUE, Screening, any_null, sc
 from wardhouse.operators.versioning import (
     add_versions,
     high_water_mark,
+    rewind,
     versions_from_history,
     versions_from_snapshot,
     with_keys,
@@ -46,6 +47,15 @@ def dimension_state(warehouse: Warehouse, dimension: Dimension) -> DimensionStat
     return DimensionState(versions, high_water, last_key or 0)
 
 
+def roll_back(warehouse: Warehouse, dimension: Dimension, day: date) -> None:
+    """Drop the versions from ``day`` on, having marked all that rests on them as stale."""
+    warehouse.outdate_facts(facts_using(dimension), lambda loaded: loaded >= day)
+    warehouse.journal(dimension.table).outdate(lambda loaded: loaded >= day)
+    state = dimension_state(warehouse, dimension)
+    if state.refuses(day):
+        warehouse.dimension_table(dimension).replace(rewind(state.versions, day))
+
+
 def screen_snapshots(snapshots: DataFrame, dimension: Dimension) -> Screening:
     """Accept, on each day, the ids that have exactly one distinct row with all required values."""
     checks = {MISSING_VALUE: any_null(dimension.entity.required)}
@@ -71,7 +81,7 @@ def load_dimension(
         if not (resume and warehouse.journal(dimension.table).unfinished([state.high_water])):
             raise ReplayRefused(
                 f"{dimension.table} already has versions from {state.high_water}; "
-                f"rewind it before loading {describe(days)}"
+                f"rewind it, or allow replacement, to load {describe(days)}"
             )
         days = [day for day in days if not state.refuses(day)]
     if days:

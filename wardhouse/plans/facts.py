@@ -1,18 +1,20 @@
 """Gold facts: finished events, each tied to the dimension versions valid on the day it stopped."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from wardhouse.days import Days, among, describe
 from wardhouse.errors import ReplayRefused
-from wardhouse.hospital import Dimension, Fact
+from wardhouse.hospital import DIM_PATIENT, FACT_ENCOUNTER, Dimension, Fact
 from wardhouse.operators.constraints import require_no_faults
-from wardhouse.operators.frames import conform
+from wardhouse.operators.frames import conform, distinct_days, stack
+from wardhouse.operators.joins import rows_among, rows_possibly_among
 from wardhouse.operators.screening import MISSING_VALUE, Screening, any_null, screen
 from wardhouse.operators.versioning import look_up_version
+from wardhouse.plans.relinking import moved_to_survivors, with_recovered_keys
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.session import side_by_side
 from wardhouse.sources.tables import DatedTable
 
 IS_DUE = "to_date(stop_time) <=> load_date"
@@ -29,16 +31,41 @@ def due_events(silver: DataFrame) -> DataFrame:
 
 
 def screen_events(
-    events: DataFrame, fact: Fact, versions: Mapping[Dimension, DataFrame]
+    events: DataFrame,
+    fact: Fact,
+    versions: Mapping[Dimension, DataFrame],
+    recovered: DataFrame | None = None,
 ) -> Screening:
-    """Look up the dimensions of due events, and accept each key once, on its first clean day."""
+    """Look up the dimensions of due events, and accept each key once, on its first clean day.
+
+    The ``recovered`` encounters pass although they are older than their patient's first version.
+    """
     checks = {MISSING_VALUE: any_null(fact.entity.required)}
     for dimension in fact.dimensions:
         events = look_up_version(events, "date", versions[dimension], dimension)
         checks[unknown_reason(dimension)] = any_null([dimension.surrogate_key])
+    if recovered is not None:
+        events = with_recovered_keys(events, recovered, versions[DIM_PATIENT])
     return screen(events, fact.key, checks).on_earliest("date")
 
 
+def affected_dates(warehouse: Warehouse, fact: Fact, changed: DataFrame) -> list[date]:
+    """The fact dates that can change when the due events ``changed`` are added or removed.
+
+    Those are the events' own dates and every other date on which one of their keys occurs,
+    because a key is kept only on its earliest date without a conflict. Of silver, only keys and
+    stop times are read, and they are not shuffled.
+    """
+    sharing_a_key = rows_among(due_events(warehouse.silver(fact.entity)), changed, fact.key)
+    return distinct_days(stack([changed.select("date"), sharing_a_key.select("date")]), "date")
+
+
+def rival_keys(table: DatedTable, fact: Fact, due: DataFrame, days: Days) -> DataFrame:
+    """The key and ``date`` of stored facts of other days that may share a key with ``due``."""
+    other_days = table.read().where(~among("date", days)).select(*fact.key, "date")
+    return rows_possibly_among(other_days, due, fact.key)
+
+
 def as_facts(accepted: DataFrame, fact: Fact) -> DataFrame:
     """Accepted events as they are stored: with their measures and without natural ids."""
     return accepted.withColumns(fact.measures()).selectExpr(*fact.schema.names)
@@ -55,26 +82,29 @@ def load_facts(
 ) -> None:
     """Store the events that finished on ``days``, each day all or nothing.
 
-    A day that holds rows is refused unless ``replace`` is set. Keys are checked against all other
-    stored days. Rejected rows are quarantined; with ``strict``, any rejected or repeated row
-    fails the load.
+    A day that holds rows is refused unless ``replace`` is set. A key that an earlier day holds is
+    rejected; a later day that holds one of the new keys is marked stale, and loses it when it is
+    loaded again. Rejected rows are quarantined before any fact is written. With ``strict``, any
+    rejected or repeated row fails the load.
     """
     table, quarantine = warehouse.fact_table(fact), warehouse.quarantine_table(fact)
     if not replace:
         refuse_loaded_days(table, fact.table, days)
 
-    silver = conform(warehouse.silver(fact.entity, days), fact.entity.silver_schema)
+    due = due_events(conform(warehouse.silver(fact.entity, days), fact.entity.silver_schema))
     versions = {dimension: warehouse.dimension(dimension) for dimension in fact.dimensions}
-    screening = screen_events(due_events(silver), fact, versions)
-    if set(table.days()).difference(days):
-        other_days = table.read().where(~among("date", days))
-        screening = screening.not_among(other_days.select(*fact.key))
+    recovered = None
+    if fact is FACT_ENCOUNTER and warehouse.recovered_table().generation():
+        recovered = warehouse.recovered_table().read().where(among("date", days))
+    screening = screen_events(due, fact, versions, recovered)
+    if other_days := set(table.days()).difference(days):
+        screening = screening.not_among(rival_keys(table, fact, due, days))
 
     with screening.split() as split:
         if strict:
             require_no_faults(split.faults, f"{fact.table} cannot take {describe(days)}")
-        side_by_side(
-            warehouse.spark,
-            lambda: quarantine.replace(split.rejected.selectExpr(*quarantine.schema.names), days),
-            lambda: table.replace(as_facts(split.accepted, fact), days),
-        )
+        if other_days and max(other_days) > min(days):
+            overtaken = screening.stored_keys.join(split.accepted, list(fact.key), "left_semi")
+            warehouse.outdate_facts([fact], distinct_days(overtaken, "date").__contains__)
+        quarantine.replace(split.rejected.selectExpr(*quarantine.schema.names), days)
+        table.replace(moved_to_survivors(as_facts(split.accepted, fact), warehouse), days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.days import Days, among
 from wardhouse.hospital import ENTITIES, Entity
-from wardhouse.plans.bronze import day_slices
+from wardhouse.plans.bronze import delivered_rows
 from wardhouse.plans.silver import clean
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.sources.filesystem import Location
@@ -17,7 +17,8 @@ class LeanWarehouse(Warehouse):
     """Stores gold, and silver if ``store_silver``; the layers below are views of ``source``.
 
     This suits raw tables that are columnar and only ever grow: it saves writing all the data once
-    or twice more. Runs, reloads and repairs work as they do on a full warehouse.
+    or twice more. Runs, reloads and repairs work as they do on a full warehouse, except that a
+    run cannot tell that a finished day has got its export since; rewind the dimension for that.
     """
 
     def __init__(
@@ -34,8 +35,8 @@ class LeanWarehouse(Warehouse):
         return table not in self._views
 
     def bronze(self, entity: Entity, days: Days | None = None) -> DataFrame:
-        """The source's rows for ``days``, less any withdrawn exports."""
-        rows = day_slices(self.source.read(entity, days), entity, days)
+        """The source's rows for ``days``, less any withdrawn exports and erased patients."""
+        rows = delivered_rows(self, self.source, entity, days)
         withdrawn = [date.fromisoformat(name) for name in self._withdrawn(entity).names()]
         return rows.where(~among("load_date", withdrawn)) if withdrawn else rows
 

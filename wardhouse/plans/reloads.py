@@ -23,10 +23,9 @@ from wardhouse.hospital import (
 )
 from wardhouse.operators.constraints import require_none
 from wardhouse.operators.frames import distinct_days, stack
-from wardhouse.operators.joins import join_summary
-from wardhouse.operators.versioning import dangling_keys, rewind
-from wardhouse.plans.dimensions import dimension_state
-from wardhouse.plans.facts import due_events
+from wardhouse.plans.dimensions import roll_back
+from wardhouse.plans.facts import affected_dates, due_events
+from wardhouse.plans.relinking import invalid_links
 from wardhouse.plans.runs import Loaded, refresh
 from wardhouse.plans.silver import silver_of
 from wardhouse.plans.warehouse import Warehouse
@@ -35,17 +34,6 @@ from wardhouse.session import for_each
 from wardhouse.sources.raw import Source
 
 
-def affected_dates(warehouse: Warehouse, fact: Fact, changed: DataFrame) -> list[date]:
-    """The fact dates that can change when the due events ``changed`` are added or removed.
-
-    Those are the events' own dates and every other date on which one of their keys occurs,
-    because a key is kept only on its earliest date without a conflict.
-    """
-    stored = due_events(warehouse.silver(fact.entity))
-    sharing_a_key = join_summary(stored, changed.select(*fact.key).distinct(), fact.key, "semi")
-    return distinct_days(stack([changed.select("date"), sharing_a_key.select("date")]), "date")
-
-
 def _outdate_events(warehouse: Warehouse, fact: Fact, slices: Days, dates: Days) -> None:
     """Mark the ``dates`` of a fact stale, and the day ``slices`` of its bronze and silver."""
     warehouse.outdate_facts([fact], lambda day: day in dates)
@@ -120,21 +108,12 @@ def rewind_dimension(warehouse: Warehouse, dimension: Dimension, day: str | date
     """Roll a stored dimension back to before ``day``, all or nothing.
 
     Facts from that day on may point to versions that are gone, so their days become stale along
-    with the dimension's: runs for those days, or one ``refresh``, load them again.
+    with the dimension's: the next run, or a ``refresh``, loads them again.
     """
     with warehouse.writing():
         roll_back(warehouse, dimension, business_day(day))
 
 
-def roll_back(warehouse: Warehouse, dimension: Dimension, day: date) -> None:
-    """``rewind_dimension`` as a part of a larger job, which holds the writer's lease."""
-    warehouse.outdate_facts(facts_using(dimension), lambda loaded: loaded >= day)
-    warehouse.journal(dimension.table).outdate(lambda loaded: loaded >= day)
-    state = dimension_state(warehouse, dimension)
-    if state.refuses(day):
-        warehouse.dimension_table(dimension).replace(rewind(state.versions, day))
-
-
 def withdraw_export(warehouse: Warehouse, dimension: Dimension, day: str | date) -> Loaded:
     """Make the warehouse what it would be had the export of ``day`` never come.
 
@@ -146,11 +125,8 @@ def withdraw_export(warehouse: Warehouse, dimension: Dimension, day: str | date)
             rewind_dimension(warehouse, dimension, day)
             warehouse.drop_export(dimension.entity, day)
         loaded = refresh(warehouse)
-        keys = stack(
-            warehouse.fact_table(fact).read().select(dimension.surrogate_key, "date")
-            for fact in facts_using(dimension)
-        )
-        dangling = dangling_keys(keys, "date", warehouse.dimension(dimension), dimension)
+        facts = facts_using(dimension)
+        dangling = stack(invalid_links(warehouse, fact, dimension) for fact in facts)
         require_none(dangling, f"facts point to no valid version in {dimension.table}")
     return loaded
 

@@ -72,13 +72,14 @@ def recover_late_patients(warehouse: Warehouse) -> DataFrame:
     """Load the quarantined encounters of patients who reached the exports only afterwards.
 
     Each is linked to its patient's first version, added to the facts of its own date and taken
-    out of the quarantine; days of the aggregate that are loaded follow suit. Returns what this
-    call took out, with ``days_early``, the days from the encounter to that first version.
+    out of the quarantine; days of the aggregate that are loaded follow suit. They are listed, so
+    that a reload of their date admits them again. Returns what this call took out, with
+    ``days_early``, the days from the encounter to that first version.
     """
     facts = warehouse.fact_table(FACT_ENCOUNTER)
     quarantine = warehouse.quarantine_table(FACT_ENCOUNTER)
     with warehouse.writing():
-        # A recovery that was cut off has left its dates stale; this puts them back as they were.
+        # A recovery that was cut off has left its dates stale; this makes them whole again.
         refresh(warehouse)
         recovered = checkpoint(_recoverable_encounters(warehouse))
         if dates := distinct_days(recovered, "date"):
@@ -91,6 +92,8 @@ def recover_late_patients(warehouse: Warehouse) -> DataFrame:
                 lambda: facts.replace(more_facts, dates),
                 lambda: quarantine.replace(still_rejected, dates),
             )
+            listed = warehouse.recovered_table()
+            listed.replace(listed.read().union(recovered.select(listed.schema.names)).distinct())
             warehouse.journal(FACT_ENCOUNTER.table).mark(dates, FINISHED)
             refresh(warehouse)
     return recovered.select(

@@ -1,7 +1,8 @@
 """Runs: loading the thirteen tables for a day or a range, each after those it depends on.
 
-A run loads only what the journal does not show as finished. Starting a failed or killed run again
-therefore resumes it, and repeating a finished one does nothing.
+A run loads what the journal does not show as finished, and whatever is marked stale. Starting a
+failed or killed run again therefore resumes it. Repeating a finished one does nothing, unless a
+source that had no rows for the day has some now.
 """
 
 import logging
@@ -15,14 +16,16 @@ from pyspark import inheritable_thread_target
 from wardhouse.days import Days, business_day, day_range, describe
 from wardhouse.errors import RunFailed, WarehouseError
 from wardhouse.hospital import DAILY_TABLE, DIMENSIONS, ENTITIES, FACTS, Dimension, Entity, Fact
+from wardhouse.plans.arrivals import gold_built_on, mark_stale, reopen_arrived_days
 from wardhouse.plans.bronze import load_bronze
 from wardhouse.plans.daily import load_daily_totals
-from wardhouse.plans.dimensions import load_dimension
-from wardhouse.plans.facts import load_facts
-from wardhouse.plans.silver import load_silver
+from wardhouse.plans.dimensions import load_dimension, roll_back
+from wardhouse.plans.facts import load_facts, refuse_loaded_days
+from wardhouse.plans.silver import clean, load_silver
 from wardhouse.plans.warehouse import Warehouse
-from wardhouse.sources.progress import FINISHED, LoadJournal
+from wardhouse.sources.progress import FINISHED
 from wardhouse.sources.raw import Source
+from wardhouse.sources.tables import DatedTable
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +35,17 @@ Loaded = dict[str, list[date]]
 
 @dataclass(frozen=True)
 class Run:
-    """What all loads of one run share. ``resume`` lets them redo a day that is not finished."""
+    """What all loads of one run share.
+
+    ``resume`` lets them redo a day that is stale or that a run left unfinished. ``replace`` lets
+    them replace any other gold rows that stand in the way.
+    """
 
     warehouse: Warehouse
     source: Source | None
     strict: bool
     resume: bool
+    replace: bool = False
 
 
 @dataclass(frozen=True)
@@ -67,14 +75,27 @@ def _silver_step(entity: Entity) -> Step:
 
 def _dimension_step(dimension: Dimension) -> Step:
     def load(run: Run, days: Days) -> None:
+        redone = days if run.replace else run.warehouse.journal(dimension.table).stale()
+        if run.resume and redone:
+            roll_back(run.warehouse, dimension, min(redone))
         load_dimension(run.warehouse, dimension, days, strict=run.strict, resume=run.resume)
 
     return Step(dimension.table, (dimension.entity.silver_table,), load)
 
 
+def _claim(run: Run, table: DatedTable, name: str, days: Days) -> None:
+    """Refuse the days whose rows this run may not replace, and note that it starts the new ones."""
+    journal = run.warehouse.journal(name)
+    new = set(days).difference(journal.states())
+    if not run.replace:
+        refuse_loaded_days(table, name, new if run.resume else days)
+    journal.begin(new)
+
+
 def _fact_step(fact: Fact) -> Step:
     def load(run: Run, days: Days) -> None:
-        load_facts(run.warehouse, fact, days, strict=run.strict, replace=run.resume)
+        _claim(run, run.warehouse.fact_table(fact), fact.table, days)
+        load_facts(run.warehouse, fact, days, strict=run.strict, replace=True)
 
     dimensions = (dimension.table for dimension in fact.dimensions)
     return Step(fact.table, (fact.entity.silver_table, *dimensions), load)
@@ -82,7 +103,8 @@ def _fact_step(fact: Fact) -> Step:
 
 def _daily_step() -> Step:
     def load(run: Run, days: Days) -> None:
-        load_daily_totals(run.warehouse, days, replace=run.resume)
+        _claim(run, run.warehouse.daily_table(), DAILY_TABLE, days)
+        load_daily_totals(run.warehouse, days, replace=True)
 
     return Step(DAILY_TABLE, tuple(fact.table for fact in FACTS), load)
 
@@ -110,10 +132,19 @@ def upstream_of(tables: Iterable[str]) -> list[str]:
 
 
 def run_day(
-    warehouse: Warehouse, source: Source, run_time: str | date, *, strict: bool = False
+    warehouse: Warehouse,
+    source: Source,
+    run_time: str | date,
+    *,
+    strict: bool = False,
+    replace: bool = False,
 ) -> Loaded:
-    """The nightly run: load the day of ``run_time`` into all thirteen tables."""
-    return load_days(warehouse, source, [business_day(run_time)], strict=strict)
+    """The nightly run: load the day of ``run_time`` into all thirteen tables.
+
+    Run it again once a missing export has arrived. If that means replacing gold rows, of this day
+    or of later ones, it raises ``ReplayRefused`` and changes nothing unless ``replace`` is set.
+    """
+    return load_days(warehouse, source, [business_day(run_time)], strict=strict, replace=replace)
 
 
 def backfill(
@@ -123,9 +154,10 @@ def backfill(
     last: str | date,
     *,
     strict: bool = False,
+    replace: bool = False,
 ) -> Loaded:
     """Load a range of days with one job per table, to the same result as a run for each day."""
-    return load_days(warehouse, source, day_range(first, last), strict=strict)
+    return load_days(warehouse, source, day_range(first, last), strict=strict, replace=replace)
 
 
 def load_days(
@@ -135,16 +167,21 @@ def load_days(
     tables: Iterable[str] = tuple(STEPS),
     *,
     strict: bool = False,
+    replace: bool = False,
 ) -> Loaded:
     """Load the unfinished ones of ``days`` into ``tables`` and all that they are built from."""
-    run = Run(warehouse, source, strict, resume=True)
-    return _load_in_order(run, upstream_of(tables), lambda journal: journal.unfinished(days))
+    needed = upstream_of(tables)
+    stored = set(filter(warehouse.stores, needed))
+    with warehouse.writing():
+        if source is not None:
+            entities = [entity for entity in ENTITIES if entity.bronze_table in stored]
+            reopen_arrived_days(warehouse, source, entities, days, replace=replace)
+        return _load_in_order(Run(warehouse, source, strict, True, replace), needed, days)
 
 
 def refresh(warehouse: Warehouse, source: Source | None = None, *, strict: bool = False) -> Loaded:
     """Load again every day that is marked stale. Only stale bronze days need a ``source``."""
-    run = Run(warehouse, source, strict, resume=True)
-    return _load_in_order(run, list(STEPS), LoadJournal.stale)
+    return load_days(warehouse, source, [], strict=strict)
 
 
 def load_table(
@@ -155,13 +192,36 @@ def load_table(
     *,
     strict: bool = False,
 ) -> None:
-    """Load one day into one table, for an outside scheduler that runs each table as a task.
+    """Load one day into one table, for an outside scheduler that runs each table as a task."""
+    load_table_days(warehouse, table, [business_day(run_time)], source, strict=strict)
 
-    Bronze and silver replace the day. Gold tables raise ``ReplayRefused`` if they hold it.
+
+def load_table_days(
+    warehouse: Warehouse,
+    table: str,
+    days: Days,
+    source: Source | None = None,
+    *,
+    strict: bool = False,
+) -> None:
+    """Load ``days`` into one table, whatever its journal says.
+
+    Bronze and silver replace the days, and mark what was built on them as stale. Gold tables
+    raise ``ReplayRefused`` if they hold one. Later dates that lose a key to these are restated.
     """
-    run = Run(warehouse, source, strict, resume=False)
+    journal = warehouse.journal(table)
     with warehouse.writing():
-        _load(run, STEPS[table], [business_day(run_time)])
+        already_stale = journal.stale()
+        _load(Run(warehouse, source, strict, resume=False), STEPS[table], sorted(days))
+        if overtaken := set(journal.stale()).difference(already_stale):
+            for restated in (table, DAILY_TABLE):
+                stale = overtaken.intersection(warehouse.journal(restated).stale())
+                _load(Run(warehouse, source, strict, resume=True), STEPS[restated], sorted(stale))
+        for entity in ENTITIES:
+            if days and table in (entity.bronze_table, entity.silver_table):
+                silver = clean(warehouse.bronze(entity, days), entity)
+                above = {entity.silver_table: set(days)} if table == entity.bronze_table else {}
+                mark_stale(warehouse, gold_built_on(warehouse, entity, days, silver) | above)
 
 
 def _load(run: Run, step: Step, days: list[date]) -> None:
@@ -179,20 +239,21 @@ class _Blocked(Exception):
     """A table was not started, because one that it needs did not finish."""
 
 
-def _load_in_order(
-    run: Run, tables: list[str], pending: Callable[[LoadJournal], list[date]]
-) -> Loaded:
+def _load_in_order(run: Run, tables: list[str], days: Days) -> Loaded:
     """Start each table as soon as those it needs are done, so that branches share the cluster."""
     loads: dict[str, Future] = {}
 
     def load_when_ready(step: Step) -> list[date]:
         if any(loads[needed].exception() for needed in step.needs):
             raise _Blocked
-        days = pending(run.warehouse.journal(step.table))
-        _load(run, step, days)
-        return days
-
-    with run.warehouse.writing(), ThreadPoolExecutor(len(STEPS)) as pool:
+        journal, loaded = run.warehouse.journal(step.table), set()
+        # Loading a day can make later days of the same table stale.
+        while pending := sorted({*journal.unfinished(days), *journal.stale()}):
+            _load(run, step, pending)
+            loaded.update(pending)
+        return sorted(loaded)
+
+    with ThreadPoolExecutor(len(STEPS)) as pool:
         for table in tables:
             in_this_session = inheritable_thread_target(run.warehouse.spark)(load_when_ready)
             loads[table] = pool.submit(in_this_session, STEPS[table])

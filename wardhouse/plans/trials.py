@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.days import day_range
 from wardhouse.functions.hashing import row_hash
+from wardhouse.functions.text import clean_text
 from wardhouse.hospital import (
     DAILY_TABLE,
     DIM_PATIENT,
@@ -26,15 +27,19 @@ from wardhouse.hospital import (
     PAYERS,
     PROCEDURES,
 )
+from wardhouse.identity.clusters import patient_identity_clusters
 from wardhouse.operators.frames import calendar_of, stack
 from wardhouse.plans.bronze import source_days
 from wardhouse.plans.contents import fact_guard_states, table_totals
+from wardhouse.plans.erasure import erase_and_report
 from wardhouse.plans.lean import LeanWarehouse
+from wardhouse.plans.merges import merge_patients
 from wardhouse.plans.reloads import rewind_dimension, withdraw_patient_export
 from wardhouse.plans.repairs import rebuild_dimensions, recover_late_patients
 from wardhouse.plans.runs import STEPS, backfill, load_days, load_table, upstream_of
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.quality.integrity import audit
+from wardhouse.quality.registry import patients_missing_from_export
 from wardhouse.scratch import scratch_folder
 from wardhouse.sources.raw import ParquetSource, Source, read_raw
 
@@ -198,6 +203,23 @@ def late_patient_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return recover_late_patients(trial_warehouse(spark, folder, FACT_ENCOUNTER.table))
 
 
+def patient_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """What each table loses on each day if the patients who left the registry are erased."""
+    warehouse, source = scratch_warehouse(spark), ParquetSource(spark, folder)
+    load_days(warehouse, source, days_feeding(source, STEPS))
+    gone = patients_missing_from_export(spark, folder).where("returned_on IS NULL")
+    return erase_and_report(warehouse, gone)
+
+
+def patient_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily aggregate once the ids of each identity cluster are merged into one patient."""
+    warehouse = trial_warehouse(spark, folder, DAILY_TABLE)
+    clusters = patient_identity_clusters(spark, folder)
+    persons = clusters.select(clean_text("id"), "cluster_id").toDF("patient_id", "person")
+    merge_patients(warehouse, persons)
+    return warehouse.daily_totals(version_starts=[DIM_PATIENT])
+
+
 def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the stored gold tables keep their keys, lookups and totals after a full load."""
     return audit(trial_warehouse(spark, folder, DAILY_TABLE))

@@ -24,6 +24,7 @@ class CurrentEncounters:
             f"{folder}/current_encounters",
             schema_of(*ENCOUNTERS.raw_schema, first_received_at=TIME),
             ["id"],
+            cluster_by=["first_received_at"],
         )
         self.quarantine = KeyedTable(
             spark,
@@ -40,7 +41,7 @@ class CurrentEncounters:
 
     def stored_for(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the ids in ``batch``."""
-        return self.table.read().join(batch.select("id").distinct(), "id", "left_semi")
+        return self.table.rows_for(batch)
 
 
 def winners(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from wardhouse.days import Days
 from wardhouse.errors import WarehouseError
+from wardhouse.functions.text import clean_text
 from wardhouse.hospital import (
     DAILY_SCHEMA,
     DAILY_TABLE,
@@ -30,6 +31,9 @@ from wardhouse.sources.filesystem import Location
 from wardhouse.sources.progress import LoadJournal, writer_lease
 from wardhouse.sources.tables import BatchedTable, DatedTable, SnapshotTable
 
+# What can stand on either side of a value in a CSV record of any dialect.
+_FIELD_BORDER = "[,;|\t\"'\r\n]"
+
 
 class Warehouse:
     """Handles on the tables under ``folder``. All state is in storage; none is kept here."""
@@ -68,8 +72,7 @@ class Warehouse:
 
     def dimension_table(self, dimension: Dimension) -> SnapshotTable:
         """All versions of a dimension."""
-        path = f"{self.location.path}/{dimension.table}"
-        return SnapshotTable(self.spark, path, dimension.schema)
+        return self._snapshot(dimension.table, dimension.schema)
 
     def fact_table(self, fact: Fact) -> DatedTable:
         """The events that finished on each day."""
@@ -90,14 +93,66 @@ class Warehouse:
         )
         return self._dated(f"quarantine/{gold.table}", schema, day)
 
+    def unreadable_table(self, entity: Entity) -> SnapshotTable:
+        """The records of files in a detected dialect that could not be read, as raw text."""
+        schema = schema_of(source_file=TEXT, line_no=LONG, raw_text=TEXT, reject_reason=TEXT)
+        return self._snapshot(f"quarantine/{entity.bronze_table}", schema)
+
+    def file_days_table(self, entity: Entity) -> SnapshotTable:
+        """The days on which the events of each source file start or stop."""
+        schema = schema_of(
+            file_path=TEXT, file_size=LONG, file_modification_time=TimestampType(), day=DATE
+        )
+        return self._snapshot(f"_source_files/{entity.name}", schema)
+
+    def recovered_table(self) -> SnapshotTable:
+        """The encounters that were admitted although their patient was registered only later."""
+        schema = schema_of(encounter_id=TEXT, date=DATE, patient_id=TEXT, payer_id=TEXT)
+        return self._snapshot("recovered_encounters", schema)
+
+    def merged_table(self) -> SnapshotTable:
+        """Each patient id that was merged into another."""
+        return self._snapshot("merged_patients", schema_of(patient_id=TEXT, survivor_id=TEXT))
+
+    def erased_table(self) -> SnapshotTable:
+        """The patient ids whose rows no load may store."""
+        return self._snapshot("erased_patients", schema_of(patient_id=TEXT))
+
+    def without_erased(self, rows: DataFrame, patient_id: Column) -> DataFrame:
+        """The rows whose cleaned ``patient_id`` has not been erased."""
+        if self.erased_table().generation() is None:
+            return rows
+        erased = self.erased_table().read().toDF("_erased")
+        return rows.join(erased, patient_id == F.col("_erased"), "left_anti")
+
+    def naming_erased(self, records: DataFrame) -> DataFrame:
+        """The ``raw_text`` of the unreadable records in which any field is an erased id."""
+        field = F.explode(F.split("raw_text", _FIELD_BORDER)).alias("field")
+        is_erased = clean_text("field") == F.col("patient_id")
+        fields = records.select("raw_text", field)
+        return fields.join(self.erased_table().read(), is_erased, "left_semi").drop("field")
+
+    def note_unreadable(self, entity: Entity, records: DataFrame) -> None:
+        """Quarantine the rejected ones of all ``records`` of some files, in place of older ones."""
+        table = self.unreadable_table(entity)
+        files = records.select("source_file").distinct()
+        rejected = records.where("reject_reason IS NOT NULL").select(table.schema.names)
+        rejected = rejected.join(self.naming_erased(rejected), "raw_text", "left_anti")
+        table.replace(table.read().join(files, "source_file", "left_anti").unionByName(rejected))
+
     def journal(self, table: str) -> LoadJournal:
         """Which days of a table are finished or stale."""
         return LoadJournal(self.location / "_journal" / table)
 
+    def outdate_totals(self, affected: Callable[[date], bool]) -> None:
+        """Mark the affected days of the aggregate as stale."""
+        self.journal(DAILY_TABLE).outdate(affected)
+
     def outdate_facts(self, facts: Iterable[Fact], affected: Callable[[date], bool]) -> None:
         """Mark the affected days of ``facts``, and of the aggregate built on them, as stale."""
-        for table in (DAILY_TABLE, *(fact.table for fact in facts)):
-            self.journal(table).outdate(affected)
+        self.outdate_totals(affected)
+        for fact in facts:
+            self.journal(fact.table).outdate(affected)
 
     @contextmanager
     def writing(self) -> Iterator[None]:
@@ -137,13 +192,21 @@ class Warehouse:
         """Stored facts, with the natural id and start date of each version they point to."""
         return self._with_natural_ids(self.fact_table(fact).read(days), fact.dimensions)
 
-    def daily_totals(self, days: Days | None = None) -> DataFrame:
-        """The stored aggregate, with the natural ids of its patients and payers."""
+    def daily_totals(
+        self, days: Days | None = None, *, version_starts: Sequence[Dimension] = ()
+    ) -> DataFrame:
+        """The stored aggregate, with natural ids, and start dates for ``version_starts``."""
         totals = self._with_natural_ids(self.daily_table().read(days), DIMENSIONS)
-        return totals.drop(*(dimension.version_start for dimension in DIMENSIONS))
+        return totals.drop(*(one.version_start for one in DIMENSIONS if one not in version_starts))
 
-    def create_views(self) -> None:
-        """Let ``spark.sql`` query the gold tables, as they are now, under their names."""
+    def create_views(self, bronze: Iterable[Entity] = ()) -> None:
+        """Let ``spark.sql`` query the gold tables, as they are now, under their names.
+
+        The entities in ``bronze`` get a view as well, with every column that their source had.
+        """
+        for entity in bronze:
+            rows = self.bronze_table(entity).read(all_columns=True)
+            rows.createOrReplaceTempView(entity.bronze_table)
         for dimension in DIMENSIONS:
             self.dimension(dimension).createOrReplaceTempView(dimension.table)
         for fact in FACTS:
@@ -176,3 +239,6 @@ class Warehouse:
 
     def _dated(self, name: str, schema: StructType, day_column: str, *sort_by: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.location.path}/{name}", schema, day_column, sort_by)
+
+    def _snapshot(self, name: str, schema: StructType) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.location.path}/{name}", schema)

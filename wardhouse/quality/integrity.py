@@ -19,8 +19,9 @@ from wardhouse.hospital import (
 from wardhouse.operators.constraints import primary_key_violations
 from wardhouse.operators.frames import stack
 from wardhouse.operators.screening import any_null
-from wardhouse.operators.versioning import broken_timelines, dangling_keys
+from wardhouse.operators.versioning import broken_timelines
 from wardhouse.plans.daily import daily_totals
+from wardhouse.plans.relinking import invalid_links
 from wardhouse.plans.warehouse import Warehouse
 
 
@@ -49,7 +50,7 @@ def violations(warehouse: Warehouse) -> Iterator[tuple[str, str, DataFrame]]:
         yield fact.table, "unique_key", primary_key_violations(rows, fact.key)
         yield fact.table, "required_values", rows.where(any_null(required))
         for dimension in fact.dimensions:
-            dangling = dangling_keys(rows, "date", versions[dimension], dimension)
+            dangling = invalid_links(warehouse, fact, dimension)
             yield fact.table, f"valid_{dimension.name}_version", dangling
 
     stored = warehouse.daily_table().read()

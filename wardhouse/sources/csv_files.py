@@ -1,20 +1,25 @@
 """CSV files with a header, read and written so that every value survives unchanged."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardhouse.errors import ValidationFailed
-from wardhouse.operators.frames import empty_frame
+from wardhouse.operators.frames import empty_frame, stack
+from wardhouse.session import for_each
+from wardhouse.sources.csv_records import data_records
+from wardhouse.sources.filesystem import Location
 
 # Quotes inside a quoted field are doubled (RFC 4180), and outer spaces belong to the value.
 _DIALECT = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
 _WRITTEN_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -23,12 +28,18 @@ _ACCEPTED_TIMES = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]['Z']"
 # An unquoted empty field is always null. Naming a null text that no file holds stops Spark from
 # also reading a quoted empty field as null.
 _UNUSED_NULL_TEXT = "\0no value\0"
+_READING = {
+    **_DIALECT,
+    "timestampNTZFormat": _ACCEPTED_TIMES,
+    "nullValue": _UNUSED_NULL_TEXT,
+    "mode": "FAILFAST",
+}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to a folder of CSV files. Null is an empty field and empty text is ``""``."""
     writer = rows.write.mode("append").options(**_DIALECT, timestampNTZFormat=_WRITTEN_TIME)
-    writer.partitionBy(*partition_by).csv(path)
+    writer.partitionBy(*partition_by).csv(path, header=True)
 
 
 def read_csv(
@@ -42,40 +53,60 @@ def read_csv(
     multi_line: bool = True,
     file_column: str | None = None,
 ) -> DataFrame:
-    """Read files that share one header, binding ``schema`` to it by name and ignoring case.
+    """Read files, binding ``schema`` to each one's own header by name and ignoring case.
 
     Undeclared columns are kept as text, or with ``infer_types`` as the type that an extra pass over
-    the files finds. ``optional`` columns may be absent. A value that does not fit its type, or a
-    file with another header, fails the job. ``file_column`` adds the path of each row's file.
+    the files finds. A repeated name gets its position as a suffix. ``optional`` columns may be
+    absent, and a value that does not fit its type fails the job. ``file_column`` adds the URL of
+    each row's file.
 
-    Spark cannot split a file whose fields may hold line breaks: deliver large tables as many
-    files, or pass ``multi_line=False`` if no field does.
+    Large files are split among tasks. If no field holds a line break, ``multi_line=False`` saves
+    the pass that finds where their records begin.
     """
-    reader = spark.read.options(
-        **_DIALECT,
-        multiLine=multi_line,
-        timestampNTZFormat=_ACCEPTED_TIMES,
-        nullValue=_UNUSED_NULL_TEXT,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    found = reader.csv(list(paths), inferSchema=infer_types).schema
-    header = found.names
-    if not header:
-        nothing = empty_frame(spark, schema)
-        return nothing.withColumn(file_column, F.lit("")) if file_column else nothing
+    urls = spark.read.text(list(paths), recursiveFileLookup=True).inputFiles() if paths else []
+    files = [Location.of_url(spark, url) for url in sorted(urls)]
+    by_header = defaultdict(list)
+    for file, header in zip(files, for_each(spark, _header_of, files)):
+        if header:
+            by_header[header].append(file)
 
     types = {field.name: field.dataType for field in schema}
     known = {alias: name for alias, name in (aliases or {}).items() if name in types}
     known |= {name.lower(): name for name in types}
-    names = [known.get(title.lower(), title) for title in header]
-    absent = [name for name in types if name not in names]
-    if missing := [name for name in absent if name not in optional]:
-        raise ValidationFailed(f"the header in {paths[0]} lacks {', '.join(missing)}")
-
-    header_types = [types.get(name, field.dataType) for name, field in zip(names, found)]
-    rows = reader.schema(StructType(list(map(StructField, header, header_types)))).csv(list(paths))
-    added = {name: F.lit(None).cast(types[name]) for name in absent}
-    if file_column:
-        added[file_column] = F.col("_metadata.file_path")
-    return rows.withColumns(added).toDF(*names, *added)
+
+    def read(header: tuple[str, ...], alike: list[Location]) -> DataFrame:
+        names = _distinct([known.get(title.lower(), title) for title in header])
+        if missing := [name for name in types if name not in names and name not in optional]:
+            raise ValidationFailed(f"the header in {alike[0].path} lacks {', '.join(missing)}")
+        reader = spark.read.options(**_READING, header=True, recursiveFileLookup=True)
+        patterns, found = [file.pattern for file in alike], [StringType()] * len(names)
+        if infer_types:
+            inferred = reader.csv(patterns, inferSchema=True, multiLine=multi_line).schema
+            found = [field.dataType for field in inferred]
+        typed = StructType(list(map(StructField, names, map(types.get, names, found))))
+        if multi_line:
+            fields = F.from_csv("record", typed.toDDL(), _READING)
+            rows = data_records(spark, alike).select("file", fields.alias("row"))
+        else:
+            rows = reader.schema(typed).csv(patterns)
+            rows = rows.selectExpr("_metadata.file_path AS file", "struct(*) AS row")
+        origin = [F.col("file").alias(file_column)] if file_column else []
+        # A generator keeps later filters from parsing a record once for each column they test.
+        return rows.select(F.inline(F.array("row")), *origin)
+
+    nothing = empty_frame(spark, schema).withColumns({file_column: F.lit("")} if file_column else {})
+    return stack([nothing, *(read(*group) for group in by_header.items())])
+
+
+def _header_of(file: Location) -> tuple[str, ...]:
+    with closing(file.lines()) as lines:
+        records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+        return tuple(next(filter(None, records), ()))
+
+
+def _distinct(names: Sequence[str]) -> list[str]:
+    lowered = [name.lower() for name in names]
+    return [
+        name if name and lowered.index(name.lower()) == place else f"{name}_{place + 1}"
+        for place, name in enumerate(names)
+    ]

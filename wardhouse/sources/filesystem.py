@@ -1,7 +1,10 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 import time
+from collections.abc import Iterator
 from functools import cached_property
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -15,6 +18,11 @@ class Location:
         self.path = str(path).rstrip("/")
         self._made_marker = False
 
+    @classmethod
+    def of_url(cls, spark: SparkSession, url: str) -> "Location":
+        """The file that Spark's metadata names by this URL."""
+        return cls(spark, unquote(url))
+
     def __truediv__(self, name: str) -> "Location":
         child = Location(self.spark, f"{self.path}/{name}")
         child._file_system = self._file_system
@@ -28,6 +36,37 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _codec(self):
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._hadoop_path)
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers take it, with no character left to act as a wildcard."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
+    @cached_property
+    def size(self) -> int:
+        """The file's length in bytes."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
+    @property
+    def is_compressed(self) -> bool:
+        """Whether the file's name says that it is compressed."""
+        return self._codec is not None
+
+    def lines(self) -> Iterator[str]:
+        """The file's lines, fetched one by one. Meant for the first few."""
+        stream, java_io = self._file_system.open(self._hadoop_path), self.spark._jvm.java.io
+        try:
+            if self.is_compressed:
+                stream = self._codec.createInputStream(stream)
+            reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
+            yield from iter(reader.readLine, None)
+        finally:
+            stream.close()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._hadoop_path)

@@ -9,6 +9,7 @@ from wardhouse.days import Days, day_range, spans
 from wardhouse.errors import WarehouseBusy
 from wardhouse.sources.filesystem import Location
 
+STARTED = "started"
 FINISHED = "finished"
 STALE = "stale"
 
@@ -18,15 +19,15 @@ LEASE_SECONDS = 120.0
 class LoadJournal:
     """The days that one table has finished, even with no rows, and those due to be loaded again.
 
-    An entry is an empty file named ``<number>_<finished|stale>_<first day>_<last day>``, so it
-    cannot be half written. The latest entry that covers a day decides.
+    An entry is an empty file named ``<number>_<state>_<first day>_<last day>``, so it cannot be
+    half written. The latest entry that covers a day decides.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
 
     def states(self) -> dict[date, str]:
-        """``FINISHED`` or ``STALE`` for every day that has an entry."""
+        """``STARTED``, ``FINISHED`` or ``STALE`` for every day that has an entry."""
         states: dict[date, str] = {}
         for entry in self.folder.names():
             _, state, first, last = entry.split("_")
@@ -38,21 +39,31 @@ class LoadJournal:
         states = self.states()
         return sorted(day for day in days if states.get(day) != FINISHED)
 
+    def finished(self) -> list[date]:
+        """The days that are loaded and up to date, in order."""
+        return sorted(day for day, state in self.states().items() if state == FINISHED)
+
     def stale(self) -> list[date]:
         """The days whose input has changed since they were loaded, in order."""
         return sorted(day for day, state in self.states().items() if state == STALE)
 
+    def begin(self, days: Days) -> None:
+        """Note that a load of new ``days`` starts, so that what it leaves is known to be its own."""
+        self._add(days, STARTED)
+
     def mark(self, days: Days, state: str) -> None:
         """Add entries that give ``days`` the state ``FINISHED`` or ``STALE``."""
-        for number, (first, last) in enumerate(spans(days), start=len(self.folder.names())):
-            (self.folder / f"{number:08}_{state}_{first}_{last}").create_marker()
+        self._add(days, state)
 
     def outdate(self, affected: Callable[[date], bool]) -> None:
         """Mark the affected ones of the finished days stale. Other days are left to their runs."""
-        finished = (day for day, state in self.states().items() if state == FINISHED)
-        if days := list(filter(affected, finished)):
+        if days := list(filter(affected, self.finished())):
             self.mark(days, STALE)
 
+    def _add(self, days: Days, state: str) -> None:
+        for number, (first, last) in enumerate(spans(days), start=len(self.folder.names())):
+            (self.folder / f"{number:08}_{state}_{first}_{last}").create_marker()
+
 
 @contextmanager
 def writer_lease(folder: Location, seconds: float = LEASE_SECONDS) -> Iterator[None]:

@@ -1,19 +1,21 @@
 """Where raw records come from: Parquet tables, CSV exports, or DataFrames read by the caller."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import date
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.days import Days
+from wardhouse.days import Days, among
 from wardhouse.errors import WarehouseError
 from wardhouse.hospital import Entity, without
-from wardhouse.operators.frames import conform, empty_frame
+from wardhouse.operators.frames import conform, empty_frame, stack
 from wardhouse.session import with_defaults
 from wardhouse.sources.csv_files import read_csv, write_csv
 from wardhouse.sources.filesystem import Location
+from wardhouse.sources.tables import SnapshotTable
 
 # Header names that some exports use, and the columns they stand for.
 HEADER_ALIASES = {
@@ -35,6 +37,16 @@ class Source(Protocol):
         """The raw rows. ``days`` lets a source skip files; it may return other days as well."""
 
 
+class Keeper(Protocol):
+    """Where a source leaves what it found out about its files. A ``Warehouse`` is one."""
+
+    def file_days_table(self, entity: Entity) -> SnapshotTable:
+        """The days on which the events of each source file start or stop."""
+
+    def note_unreadable(self, entity: Entity, records: DataFrame) -> None:
+        """Quarantine the rejected ones of all ``records`` of some files."""
+
+
 class ParquetSource:
     """A folder with one Parquet table per entity, named ``<entity>.parquet``."""
 
@@ -65,30 +77,41 @@ class CsvSource:
     Events lie in ``<entity>/`` or in one file ``<entity>.csv``. A registry lies in
     ``<entity>/export_date=yyyy-MM-dd/``, or in one file ``<entity>.csv``, which then counts as
     the export of every day that is loaded from it.
+
+    With a ``keeper``, the days of each event file are noted once. After that, a load opens only
+    the files that are new, have changed, or hold one of its days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, multi_line: bool = True):
         self.spark = spark
         self.location = Location(spark, folder)
         self.multi_line = multi_line
+        self.keeper: Keeper | None = None
+
+    def kept_by(self, keeper: Keeper) -> Self:
+        """This source, with its notes kept by ``keeper``."""
+        source = copy(self)
+        source.keeper = keeper
+        return source
 
     def read(self, entity: Entity, days: Days | None = None) -> DataFrame:
         """All events, or the registry's exports of ``days``."""
-        folder = self.location / entity.name
+        folder, nothing = self.location / entity.name, empty_frame(self.spark, entity.raw_schema)
         if not folder.exists():
-            rows = self._read(entity, [f"{folder.path}.csv"])
+            rows = self.read_files(entity, [f"{folder.path}.csv"])
             return self._as_exports_of(rows, entity, days) if entity.is_snapshot else rows
         if not entity.is_snapshot:
-            return self._read(entity, [folder.path])
+            paths = self._paths_covering(entity, folder, days)
+            return self.read_files(entity, paths) if paths else nothing
         exports = [
             f"{folder.path}/export_date={day}"
             for day in folder.partition_values("export_date")
             if days is None or date.fromisoformat(day) in days
         ]
         if not exports:
-            return empty_frame(self.spark, entity.raw_schema)
+            return nothing
         export_date = F.regexp_extract("_file", r".*/export_date=([^/]+)/", 1).cast("date")
-        rows = self._read(entity, exports, file_column="_file")
+        rows = self.read_files(entity, exports, file_column="_file")
         return rows.withColumn("export_date", export_date).drop("_file")
 
     def write(self, entity: Entity, rows: DataFrame) -> None:
@@ -96,7 +119,10 @@ class CsvSource:
         by_export = ["export_date"] if entity.is_snapshot else []
         write_csv(rows, (self.location / entity.name).path, partition_by=by_export)
 
-    def _read(self, entity: Entity, paths: list[str], file_column: str | None = None) -> DataFrame:
+    def read_files(
+        self, entity: Entity, paths: Sequence[str], file_column: str | None = None
+    ) -> DataFrame:
+        """The rows of the files in ``paths``; ``file_column`` adds the URL of each row's file."""
         return read_csv(
             self.spark,
             paths,
@@ -107,6 +133,28 @@ class CsvSource:
             file_column=file_column,
         )
 
+    def _paths_covering(self, entity: Entity, folder: Location, days: Days | None) -> list[str]:
+        if self.keeper is None or days is None:
+            return [folder.path]
+        listing = self.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
+        if len(listing.inputFiles()) < 2:
+            return [folder.path]
+
+        def paths_in(files: DataFrame) -> list[str]:
+            urls = files.select("file_path").distinct().collect()
+            return [Location.of_url(self.spark, url).pattern for (url,) in urls]
+
+        table = self.keeper.file_days_table(entity)
+        identity = ["file_path", "file_size", "file_modification_time"]
+        present = listing.select(*(f"_metadata.{column}" for column in identity))
+        new = present.join(table.read(), identity, "left_anti")
+        if unseen := paths_in(new):
+            ends = "explode(array(to_date(start_ts), to_date(stop_ts))) AS day"
+            found = self.read_files(entity, unseen, "_file").selectExpr("_file AS file_path", ends)
+            unchanged = table.read().join(present, identity, "left_semi")
+            table.replace(stack([unchanged, new.join(found.distinct(), "file_path", "left")]))
+        return paths_in(present.join(table.read().where(among("day", days)), identity, "left_semi"))
+
     @staticmethod
     def _as_exports_of(rows: DataFrame, entity: Entity, days: Days | None) -> DataFrame:
         if days is None:

@@ -3,7 +3,7 @@
 A table that has not been written yet reads as empty, and its first write creates it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from itertools import takewhile
 
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from wardhouse.days import Days
+from wardhouse.days import Days, among
 from wardhouse.operators.frames import conform, distinct_days, empty_frame, stack
+from wardhouse.operators.joins import rows_among
 from wardhouse.sources.filesystem import Location
 
+_STAGING = ".spark-staging-"
+
 
 class DatedTable:
     """A table with one folder per day, ``<day_column>=yyyy-MM-dd``, written in whole days.
@@ -48,15 +51,21 @@ class DatedTable:
         stored = self.days(wanted)
         return distinct_days(self.read(stored), self.day_column) if stored else []
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows of ``days``, or of all days. Files of other days are not even listed."""
+    def read(self, days: Days | None = None, *, all_columns: bool = False) -> DataFrame:
+        """The rows of ``days``, or of all days. Files of other days are not even listed.
+
+        ``all_columns`` adds the undeclared columns of those files, after the declared ones.
+        """
         if days is None:
             folders = [self.location.path] if self.location.exists() else []
         else:
             folders = [self._folder(day).path for day in self.days(days)]
-        if not folders:
+        if not folders or (all_columns and not self.days(days)):
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.options(basePath=self.location.path, pathGlobFilter="*.parquet")
+        if all_columns:
+            stored = reader.parquet(*folders, mergeSchema=True)
+            return conform(stored, self.schema, keep_others=True)
         return reader.schema(self.schema).parquet(*folders).selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, days: Days | None, *, grouped_by_day: bool = False) -> None:
@@ -82,6 +91,35 @@ class DatedTable:
             nothing = empty_frame(self.spark, self.schema).drop(self.day_column)
             nothing.write.mode("overwrite").parquet(self._folder(day).path)
 
+    def keep_only(self, choose: Callable[[DataFrame], DataFrame], days: Days) -> None:
+        """Rewrite ``days`` with the rows that ``choose`` picks, and leave no copy of the others.
+
+        Replacing a folder takes two steps, and these rows may exist nowhere else. They are
+        therefore set aside first, for ``finish_removal`` to restore a day lost between the two.
+        """
+        if days:
+            _write_folder(choose(self.read(days, all_columns=True)), self._set_aside)
+            self._put_back(self.spark.read.parquet(self._set_aside.path), days)
+        self.finish_removal()
+
+    def finish_removal(self) -> None:
+        """Restore any day that ``keep_only`` lost, then empty what interrupted writes have left."""
+        leftovers = [self.location / name for name in self.location.names() if _STAGING in name]
+        if (self._set_aside / "_SUCCESS").exists():
+            kept = self.spark.read.parquet(self._set_aside.path)
+            days = distinct_days(kept, self.day_column)
+            if lost := set(days).difference(self.days_with_rows(days)):
+                self._put_back(kept.where(among(self.day_column, lost)), lost)
+        for folder in filter(Location.exists, [self._set_aside, *leftovers]):
+            _write_folder(empty_frame(self.spark, self.schema), folder)
+
+    @property
+    def _set_aside(self) -> Location:
+        return self.location / "_removal" / "kept"
+
+    def _put_back(self, rows: DataFrame, days: Days) -> None:
+        self.replace(rows, days)
+
     def _folder(self, day: date) -> Location:
         return self.location / f"{self.day_column}={day}"
 
@@ -98,9 +136,13 @@ class BatchedTable(DatedTable):
 
     def clear(self, days: Days) -> None:
         """Overwrite all batches of ``days`` with no rows."""
-        for day in self.days(days):
-            nothing = empty_frame(self.spark, self.schema).withColumn("batch", F.lit(0))
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        nothing = empty_frame(self.spark, self.schema).withColumn("batch", F.lit(0))
+        self._put_back(nothing, self.days(days))
+
+    def _put_back(self, rows: DataFrame, days: Days) -> None:
+        for day in days:
+            of_day = rows.where(among(self.day_column, [day])).drop(self.day_column)
+            writer = of_day.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("batch").parquet(self._folder(day).path)
 
 
@@ -132,13 +174,23 @@ class SnapshotTable:
         number = max(map(int, self.location.partition_values("generation")), default=0) + 1
         _write_folder(conform(rows, self.schema), self.location / f"generation={number}")
 
+    def empty_other_generations(self) -> None:
+        """Overwrite superseded and unfinished generations with no rows."""
+        current = self.generation()
+        for number in map(int, self.location.partition_values("generation")):
+            folder = self.location / f"generation={number}"
+            if number != current and not (folder / "_emptied").exists():
+                _write_folder(empty_frame(self.spark, self.schema), folder, complete=False)
+                (folder / "_emptied").create_marker()
+
 
 class KeyedTable:
     """A table of one row per key that takes numbered sets of changes, each all or nothing.
 
     A small set of changes should not cost a rewrite of a large table. Sets are therefore stored
     as ``changes=<number>`` beside the last full copy, ``base=<number>``, and applied on reading;
-    once ``fold_after`` of them have gathered, the next write makes a new full copy.
+    once ``fold_after`` of them have gathered, the next write makes a new full copy. Its files
+    are ranges of ``cluster_by``, which should keep the rows that change together close.
     """
 
     def __init__(
@@ -148,17 +200,36 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         fold_after: int = 16,
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.key = list(key)
         self.fold_after = fold_after
+        self.cluster_by = cluster_by
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not affect the returned frame."""
         base, pending = self._folders()
-        return self._overlay(base, list(map(self._read_changes, pending)))
+        return self._overlay(self._read_base(base), list(map(self._read_changes, pending)))
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``batch``.
+
+        The key columns alone tell which files hold one, and whole rows are read only from those.
+        """
+        base, pending = self._folders()
+        rows = empty_frame(self.spark, self.schema)
+        if base >= 0:
+            placed = self._read_base(base).select(*self.key, "_metadata.file_path")
+            if urls := rows_among(placed, batch, self.key).select("file_path").distinct().collect():
+                files = (Location.of_url(self.spark, url).pattern for (url,) in urls)
+                rows = self.spark.read.schema(self.schema).parquet(*files)
+        rows, *sets = (
+            rows_among(part, batch, self.key) for part in (rows, *map(self._read_changes, pending))
+        )
+        return self._overlay(rows, sets)
 
     def apply(
         self, changes: DataFrame, number: int | None = None, *, delete: Column | None = None
@@ -177,7 +248,10 @@ class KeyedTable:
         if base >= 0 and len(pending) < self.fold_after:
             _write_folder(changes, self.location / f"changes={number}")
         else:
-            folded = self._overlay(base, [*map(self._read_changes, pending), changes])
+            sets = [*map(self._read_changes, pending), changes]
+            folded = self._overlay(self._read_base(base), sets)
+            if self.cluster_by:
+                folded = folded.repartitionByRange(*self.cluster_by, *self.key)
             _write_folder(folded, self.location / f"base={number}")
 
     def _folders(self) -> tuple[int, list[int]]:
@@ -192,11 +266,12 @@ class KeyedTable:
     def _read_changes(self, number: int) -> DataFrame:
         return _read_folder(self.location / f"changes={number}", self._changes_schema())
 
-    def _overlay(self, base: int, sets: list[DataFrame]) -> DataFrame:
-        if base < 0:
-            rows = empty_frame(self.spark, self.schema)
-        else:
-            rows = _read_folder(self.location / f"base={base}", self.schema)
+    def _read_base(self, number: int) -> DataFrame:
+        if number < 0:
+            return empty_frame(self.spark, self.schema)
+        return _read_folder(self.location / f"base={number}", self.schema)
+
+    def _overlay(self, rows: DataFrame, sets: list[DataFrame]) -> DataFrame:
         if not sets:
             return rows
         changes = stack(frame.withColumn("_set", F.lit(place)) for place, frame in enumerate(sets))
@@ -218,6 +293,6 @@ def _read_folder(folder: Location, schema: StructType) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(folder.path)
 
 
-def _write_folder(rows: DataFrame, folder: Location) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def _write_folder(rows: DataFrame, folder: Location, *, complete: bool = True) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
     writer.mode("overwrite").parquet(folder.path)

@@ -1,14 +1,14 @@
 """Keeping a warehouse's gold tables current from landing folders instead of nightly runs."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from wardhouse.hospital import DAILY_TABLE, FACTS, Dimension
 from wardhouse.operators.frames import distinct_days
-from wardhouse.plans.dimensions import load_dimension
-from wardhouse.plans.facts import due_events
-from wardhouse.plans.reloads import affected_dates, roll_back
+from wardhouse.plans.bronze import admitted
+from wardhouse.plans.dimensions import load_dimension, roll_back
+from wardhouse.plans.facts import affected_dates, due_events
 from wardhouse.plans.runs import Loaded, refresh
 from wardhouse.plans.silver import silver_of
 from wardhouse.plans.warehouse import Warehouse
@@ -36,7 +36,7 @@ def follow_exports(warehouse: Warehouse, dimension: Dimension, feed: Feed) -> No
             journal.mark(pending, FINISHED)
 
     with warehouse.writing():
-        for_each_batch(silver_of(feed.read(), feed.entity), merge, _progress(warehouse, feed))
+        _for_each_silver_batch(warehouse, feed, merge)
 
 
 def follow_events(warehouse: Warehouse, feeds: Iterable[Feed]) -> Loaded:
@@ -56,12 +56,15 @@ def follow_events(warehouse: Warehouse, feeds: Iterable[Feed]) -> Loaded:
             for table in (DAILY_TABLE, fact.table):
                 warehouse.journal(table).mark(dates, STALE)
 
-        for_each_batch(silver_of(feed.read(), feed.entity), store, _progress(warehouse, feed))
+        _for_each_silver_batch(warehouse, feed, store)
 
     with warehouse.writing():
         for_each(warehouse.spark, land, feeds)
         return refresh(warehouse)
 
 
-def _progress(warehouse: Warehouse, feed: Feed) -> str:
-    return f"{warehouse.location.path}/_progress/{feed.entity.name}"
+def _for_each_silver_batch(
+    warehouse: Warehouse, feed: Feed, handle: Callable[[DataFrame, int], None]
+) -> None:
+    silver = silver_of(admitted(warehouse, feed.read(), feed.entity), feed.entity)
+    for_each_batch(silver, handle, f"{warehouse.location.path}/_progress/{feed.entity.name}")
