@@ -15,6 +15,8 @@ from wardhouse.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from wardhouse.llm.expressions import let, quotient
 from wardhouse.llm.frames import with_fields
 
+PART_POSITIONS = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -128,7 +130,7 @@ def format_conversations(
     *,
     conversation: str = "conv_id",
     position: str = "turn",
-    part_positions: int = 256,
+    part_positions: int = PART_POSITIONS,
 ) -> DataFrame:
     """Format conversations whose records lie in several rows, ordered by an integer ``position``.
 
@@ -139,19 +141,27 @@ def format_conversations(
     Every row counts, a repeated one too. Rows of equal position go by role and text, rows without
     one come last, and rows without a conversation id form one conversation.
     """
-    last = F.lit((1 << 63) - 1)
     placed = records.select(
         F.col(conversation).alias("conversation"),
-        F.coalesce(F.col(position).cast("bigint"), last).alias("position"),
+        _or_last(F.col(position)).alias("position"),
         as_column(record).alias("record"),
     )
     known = F.when(F.col("turns").isNotNull(), F.struct("position", "turns"))
     parts = (
         canonical_turns(placed, "record", layouts)
-        .groupBy("conversation", quotient(F.col("position"), part_positions).alias("part"))
+        .groupBy("conversation", part_of(F.col("position"), part_positions).alias("part"))
         .agg(
             F.flatten(F.sort_array(F.collect_list(known))["turns"]).alias("turns"),
             F.count_if(F.col("turns").isNull()).alias("n_unknown"),
         )
     )
     return with_fields(parts, template.render(F.col("turns"))).drop("turns")
+
+
+def part_of(position: Column, part_positions: int = PART_POSITIONS) -> Column:
+    """The part of its conversation in which ``format_conversations`` puts a position."""
+    return quotient(_or_last(position), part_positions)
+
+
+def _or_last(position: Column) -> Column:
+    return F.coalesce(position.cast("bigint"), F.lit((1 << 63) - 1))

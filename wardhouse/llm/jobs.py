@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.bpe import encode_and_decode
-from wardhouse.llm.chat import ChatTemplate, format_conversations
+from wardhouse.llm.chat import ChatTemplate, format_conversations, part_of
 from wardhouse.llm.expressions import or_empty
+from wardhouse.llm.frames import broadcast_if_small
 from wardhouse.llm.html_text import extract_main_text
 from wardhouse.llm.language import identify_languages, train_language_model
 from wardhouse.llm.line_dedup import remove_boilerplate_lines
@@ -21,7 +22,7 @@ from wardhouse.llm.near_duplicates import near_duplicate_classes
 from wardhouse.llm.quality import assess_quality
 from wardhouse.llm.search import quantised, top_k
 from wardhouse.llm.sharding import shard_records, write_shards
-from wardhouse.scratch import scratch_folder
+from wardhouse.scratch import scratch_folder, scratch_table
 from wardhouse.session import with_defaults
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -45,22 +46,29 @@ def chat_digests(turn_rows: DataFrame, template: ChatTemplate = ChatTemplate())
 
     ``turns_sha256`` covers each parsed turn's role and text, each followed by a line feed.
     ``loss_sha256`` covers the unescaped text under the loss mask. SHA-256 cannot be computed in
-    pieces, so this report, unlike the formatting, puts a conversation's parts together.
+    pieces, so this report, unlike the formatting, puts the parts of a long conversation together.
     """
-    parts = format_conversations(turn_rows, F.struct("role", "text"), template)
     formatted = F.col("formatted")
     read_back = F.struct(
         "part",
         template.parse(formatted).alias("turns"),
         F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
     )
-    whole = parts.groupBy(F.col("conversation").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+    parts = format_conversations(turn_rows, F.struct("role", "text"), template)
+    part = part_of(F.col("turn"))
+    spans = turn_rows.groupBy("conv_id").agg((F.min(part) < F.max(part)).alias("is_long"))
+    long = broadcast_if_small(scratch_table(spans.where("is_long")))
+    alone, several = (
+        parts.join(long, F.col("conversation").eqNullSafe(F.col("conv_id")), how)
+        for how in ("left_anti", "left_semi")
+    )
+    gathered = several.groupBy("conversation").agg(
+        F.sort_array(F.collect_list(read_back)), F.sum(F.length(formatted))
     )
+    whole = gathered.union(alone.select("conversation", F.array(read_back), F.length(formatted)))
     turns, trained = F.flatten("parts.turns"), F.array_join("parts.trained", "")
     lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
-    return whole.select(
+    return whole.toDF("conv_id", "parts", "formatted_chars").select(
         "conv_id",
         F.size(turns).cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
