@@ -26,6 +26,11 @@ PAGES = {
     f"<div class='post has-comments'>{BODY}</div><div class='comment_list'><p>{OTHER}</div>",
     "no names": f"<div>{MENU}</div><div>Hello!</div><div>{BODY}</div><div>{MENU}</div>"
     f"<div><h3>2 comments</h3><p>{OTHER}<p>{OTHER}</div><div>© Someone. {OTHER}</div>",
+    "long comments without a heading": f"<div><div>{BODY}</div><div>"
+    + f"<div><div><a href='/u'>someone</a> wrote</div><p>{OTHER} {OTHER}</div>" * 6,
+    "headline apart from the text": f"<div>{OTHER}</div>{MENU}<div class='post-header'>{BODY[:14]}"
+    f"By someone</div><div>{BODY[14:]}<div>Advertisement</div></div>{MENU}<div><p>{OTHER}</div>",
+    "divisions as paragraphs": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>Contact us</div>",
     "table layout": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Contact us</table>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "wrapper named like furniture": f"<div class='sidebar-layout'><main>{BODY}</main>Ends</div>",

@@ -32,6 +32,8 @@ FURNITURE_NAMES = frozenset(
     " replies reply share sharing side sidebar signup social sponsor sponsored subscribe topbar"
     " widget".split()
 )
+# With one of these beside it, "header" names the article's own.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 # The open elements that a start tag closes, if their end tags were left out.
 CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "a": ("a",)}
 CLOSES |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
@@ -182,14 +184,16 @@ def _declared_region(tag: str, attributes: dict[str, str | None], in_content: bo
     if tag == "main" or role == "main":
         return Region.MAIN
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    named = FURNITURE_NAMES.intersection(
+    words = {
         word.lower()
         for name in names
         if tag not in ("html", "body") and not _STATE_CLASS.search(name)
         for word in _NAME_WORD.findall(name)
-    )
-    if in_content and (named == {"header"} or (tag == "header" and not named)):
-        return Region.ARTICLE_HEADER
+    }
+    named = words & FURNITURE_NAMES
+    if named == {"header"} or (tag == "header" and not named):
+        if in_content or words & ARTICLE_NAMES:
+            return Region.ARTICLE_HEADER
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return Region.FURNITURE
     if named:

@@ -7,16 +7,18 @@ content from web corpora" (2011); markup that declares a menu or an article is b
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.html_blocks import HEADINGS, Element, Region, TextBlock, text_blocks
+from wardhouse.llm.html_article import declared_article, inferred_article, without_furniture
+from wardhouse.llm.html_blocks import TextBlock, text_blocks
 from wardhouse.workers import prepare_workers
 
 # The most frequent function words of English, German, French and Spanish.
@@ -30,12 +32,7 @@ STOP_WORDS = frozenset(
 )
 
 _NOTICE = re.compile(r"©|\b(?:all rights reserved|uses? cookies|accept cookies)\b", re.IGNORECASE)
-_COMMENTS_HEADING = re.compile(
-    r"\W*\d*\W*(?:(?:reader )?comments?|responses|leave a (?:reply|comment)"
-    r"|kommentare|commentaires|comentarios)\W*\d*\W*",
-    re.IGNORECASE,
-)
-_PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "ul", "ol", "dd", "dt", "dl"}
+_ADVERT = re.compile(r"\W*(?:advertisement|sponsored|anzeige|publicité|publicidad)\s*(?::|$)", re.I)
 
 
 class Label(Enum):
@@ -69,7 +66,7 @@ class BlockRules:
         link_limit = self.max_article_link_density if in_article else self.max_link_density
         if block.link_chars > link_limit * length:
             return Label.BAD
-        if not in_article and _NOTICE.search(block.text):
+        if _ADVERT.match(block.text) or (not in_article and _NOTICE.search(block.text)):
             return Label.BAD
         if length < self.short_length:
             return Label.SHORT
@@ -100,13 +97,14 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks in page order, one per line, with character references decoded."""
-    blocks = _before_comments([block for block in text_blocks(html) if not _is_furniture(block)])
-    inside, declared = _article(blocks, rules)
-    if declared:
-        blocks = [block for block, within in zip(blocks, inside) if within]
-        inside = [True] * len(blocks)
+    blocks = without_furniture(text_blocks(html))
+    if declared := declared_article(blocks):
+        blocks, inside = declared, [True] * len(declared)
+    else:
+        inside = inferred_article(blocks, [_prose_weight(block, rules) for block in blocks])
     labels = [rules.label(block, within) for block, within in zip(blocks, inside)]
-    return "\n".join(block.text for block, good in zip(blocks, settle(labels, inside)) if good)
+    content = _adjoining_article(list(settle(labels, inside)), inside)
+    return "\n".join(block.text for block, good in zip(blocks, content) if good)
 
 
 def settle(labels: Sequence[Label], in_article: Sequence[bool]) -> Iterator[bool]:
@@ -139,67 +137,15 @@ def _nearest_decided(labels: Iterable[Label], in_article: Iterable[bool]) -> Ite
         was_within = within
 
 
-def _is_furniture(block: TextBlock) -> bool:
-    """Of an article's own header, only the headline is content."""
-    region = block.element.region
-    if region is Region.ARTICLE_HEADER:
-        return block.element.tag not in HEADINGS
-    return region >= Region.NAMED_FURNITURE
-
-
-def _before_comments(blocks: list[TextBlock]) -> list[TextBlock]:
-    """Leave out an element that opens with a heading such as "3 comments"."""
-    sections, seen = set(), set()
-    for block in blocks:
-        parent = block.element.parent
-        if block.element.tag in HEADINGS - {"h1"} and parent not in seen and seen:
-            if len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
-                sections.add(parent)
-        while parent is not None and parent not in seen:
-            seen.add(parent)
-            parent = parent.parent
-    return [block for block, within in zip(blocks, _within(blocks, sections)) if not within]
+def _prose_weight(block: TextBlock, rules: BlockRules) -> int:
+    label = rules.label(block, in_article=not _NOTICE.search(block.text))
+    if label is Label.BAD or (label is Label.SHORT and block.element.tag != "p"):
+        return 0
+    return len(block.text) * (3 if label is Label.GOOD else 1)
 
 
-def _article(blocks: list[TextBlock], rules: BlockRules) -> tuple[list[bool], bool]:
-    """Which blocks lie in the article, and whether the markup says so.
-
-    An ``article`` or ``main`` element is believed if it has the headline or a quarter of the text
-    outside links. Otherwise the article is the element whose own paragraphs hold the most prose.
-    """
-    plain_chars = [len(block.text) - block.link_chars for block in blocks]
-    for least in (Region.ARTICLE, Region.MAIN):
-        inside = [block.element.region >= least for block in blocks]
-        own = [at for at, within in enumerate(inside) if within]
-        has_body = any(blocks[at].element.region is least for at in own)
-        has_headline = any(blocks[at].element.tag == "h1" for at in own)
-        if has_body and (has_headline or 4 * sum(plain_chars[at] for at in own) > sum(plain_chars)):
-            return inside, True
-
-    prose: Counter[Element] = Counter()
-    for block, chars in zip(blocks, plain_chars):
-        label = rules.label(block, in_article=not _NOTICE.search(block.text))
-        container = block.element
-        is_paragraph = container.tag in _PARAGRAPH_TAGS
-        while container.tag in _PARAGRAPH_TAGS:
-            container = container.parent
-        if label is not Label.BAD and (is_paragraph or label is not Label.SHORT):
-            weight = 3 * chars if label is Label.GOOD else chars
-            weight += 3 * rules.long_length * (block.element.tag == "h1")
-            prose[container] += weight
-            # Text that stands directly in a division may be one paragraph among sibling divisions.
-            if container.parent and container.parent.tag not in ("", "html", "body"):
-                prose[container.parent] += weight * (0.5 if is_paragraph else 0.99)
-    return _within(blocks, {element for element, _ in prose.most_common(1)}), False
-
-
-def _within(blocks: list[TextBlock], containers: set[Element]) -> list[bool]:
-    """Whether each block lies in one of the containers. No element is visited twice."""
-    known: dict[Element | None, bool] = dict.fromkeys(containers, True) | {None: False}
-    for block in blocks if containers else ():
-        path, element = [], block.element
-        while element not in known:
-            path.append(element)
-            element = element.parent
-        known |= dict.fromkeys(path, known[element])
-    return [known.get(block.element, False) for block in blocks]
+def _adjoining_article(content: list[bool], in_article: list[bool]) -> Iterator[bool]:
+    """Prose that boilerplate cuts off from the article is someone else's, such as a comment."""
+    for good, run in groupby(zip(content, in_article), key=itemgetter(0)):
+        places = [within for _, within in run]
+        yield from [good and any(places)] * len(places)
