@@ -14,7 +14,7 @@ DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "id", "key", "size", "count", "fields", "site", "host", "plan", "part", "part_number",
+    "id", "key", "size", "count", "field_0", "site", "host", "plan", "part", "part_number",
     "document", "record", "band", "first", "weight", "row", "vector", "odd.name",
 )
 

@@ -21,12 +21,12 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 
-    The struct comes out of a generator, which keeps a later filter from computing it again.
+    The fields come out of a generator, which keeps a later filter from computing them again.
     """
-    packed = unused_name(rows, "fields")
-    rows = rows.select("*", F.explode(F.array(fields)).alias(packed))
-    names = rows.schema[packed].dataType.names
-    return rows.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)
+    names = rows.select(fields).schema[0].dataType.names
+    working = [unused_name(rows, f"field_{number}") for number in range(len(names))]
+    generated = rows.select("*", F.inline(F.array(fields)).alias(*working))
+    return generated.withColumns(dict(zip(names, map(F.col, working)))).drop(*working)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.expressions import let, or_empty, trimmed, words
-from wardhouse.llm.frames import with_fields
+from wardhouse.llm.frames import unused_name, with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_MARK = r"[.!?…。！？؟।]"
@@ -95,21 +95,28 @@ def assess_quality(
     removed. Rows are judged alone, so repeated rows get equal verdicts. A text of any length is
     read whole, in O(n log n) time.
     """
-    whole = or_empty(F.col(text))
-    measures = F.struct(
-        let(words(whole), _word_measures).alias("words"),
-        let(F.split(whole, "\n"), lambda lines: _line_measures(lines, rules)).alias("lines"),
-    )
-    return with_fields(documents, let(measures, lambda found: _verdict(whole, found, rules)))
+    return with_fields(documents, _assessment(or_empty(F.col(text)), rules))
 
 
 def keep_good_documents(
     documents: DataFrame, rules: QualityRules = QualityRules(), *, text: str = "text"
 ) -> DataFrame:
     """The documents that ``assess_quality`` keeps, with their own columns and the cleaned text."""
-    packed = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
-    cleaned = F.col("document").withField(text, F.col("clean_text"))
-    return assess_quality(packed, rules).where("kept").select(F.inline(F.array(cleaned)))
+    kept = unused_name(documents, "kept")
+
+    def outcome(found: Column) -> Column:
+        return F.struct(found["clean_text"].alias(text), found["kept"].alias(kept))
+
+    assessment = _assessment(or_empty(F.col(text)), rules)
+    return with_fields(documents, let(assessment, outcome)).where(F.col(kept)).drop(kept)
+
+
+def _assessment(text: Column, rules: QualityRules) -> Column:
+    measures = F.struct(
+        let(words(text), _word_measures).alias("words"),
+        let(F.split(text, "\n"), lambda lines: _line_measures(lines, rules)).alias("lines"),
+    )
+    return let(measures, lambda found: _verdict(text, found, rules))
 
 
 def _verdict(text: Column, found: Column, rules: QualityRules) -> Column:
