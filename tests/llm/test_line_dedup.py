@@ -49,6 +49,13 @@ def test_odd_pages(spark):
     assert remove_boilerplate_lines(documents(spark, []), "source").isEmpty()
 
 
+def test_a_site_with_very_many_boilerplate_lines(spark):
+    shared = "\n".join(f"line {number}" for number in range(150_000))
+    pages = documents(spark, [(number, f"{shared}\nown {number}") for number in range(3)])
+    cleaned = remove_boilerplate_lines(pages, "source")
+    assert rows_of(cleaned, "text") == [("own 0",), ("own 1",), ("own 2",)]
+
+
 def test_hosts_come_from_urls(spark):
     urls = ["https://A.example/1", "http://a.example:80/2", "https://a.example", "not a url", None]
     pages = documents(spark, [(number, "menu", url) for number, url in enumerate(urls)])

@@ -45,3 +45,17 @@ def uniform(*columns: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact over the whole range of 64-bit integers."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def sorted_contains(ordered: Column, value: Column) -> Column:
+    """Whether an ascending array holds the value, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, bit: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(at)
+
+        bits = F.sequence(F.log2(F.size(ordered) + 1).cast("int"), F.lit(0), F.lit(-1))
+        return F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(wanted)
+
+    return let(value, search)

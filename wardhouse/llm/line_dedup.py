@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions import ColumnOrName, as_column
-from wardhouse.llm.expressions import let, trimmed
+from wardhouse.llm.expressions import let, sorted_contains, trimmed
 from wardhouse.llm.frames import broadcast_if_small, unused_name, with_fields
 from wardhouse.scratch import scratch_table
 
@@ -73,7 +73,7 @@ def remove_boilerplate_lines(
     lists = scratch_table(
         boilerplate_lines(pages, host, text=text, ratio=ratio, min_pages=min_pages)
         .groupBy("host")
-        .agg(F.collect_list("line_hash").alias("hashes"))
+        .agg(F.sort_array(F.collect_list("line_hash")).alias("hashes"))
         .select(F.struct("host", "hashes").alias(site))
     )
     same_host = as_column(host).eqNullSafe(F.col(site)["host"])
@@ -85,7 +85,7 @@ def remove_boilerplate_lines(
         return F.struct(F.array_join(kept, "\n").alias(text), *counts)
 
     def clean(lines: Column) -> Column:
-        kept = F.filter(lines, lambda line: ~F.array_contains(boilerplate, _line_hash(line)))
+        kept = F.filter(lines, lambda line: ~sorted_contains(boilerplate, _line_hash(line)))
         return let(kept, lambda some: outcome(lines, some))
 
     joined = pages.join(broadcast_if_small(lists), same_host, "left")
