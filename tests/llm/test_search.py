@@ -32,7 +32,7 @@ def test_blocks_give_what_brute_force_gives(spark, metric, kind):
     matrix[::3] = matrix[0]
     table = vectors(spark, list(enumerate(matrix.tolist())), kind)
     queries = table.where("vec_id % 20 = 0")
-    found = top_k(queries, table, 7, metric=metric, query_block=8, candidate_block=300)
+    found = top_k(queries, table, 7, metric=metric, query_block=256, candidate_block=9600)
     expected = []
     for query in range(0, 600, 20):
         distances = ((matrix - matrix[query]) ** 2).sum(axis=1)

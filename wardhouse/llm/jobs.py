@@ -85,7 +85,7 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth embedding, the five others of greatest inner product, in steps of 1/256."""
+    """For every fiftieth embedding, the five others of greatest inner product once quantised."""
     embeddings = read_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", quantised("embedding", 256).alias("embedding"))
     found = top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)

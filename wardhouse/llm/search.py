@@ -25,6 +25,7 @@ from wardhouse.workers import prepare_workers
 
 SEGMENT_LENGTHS = (32, 8, 2)
 
+_LEAST_WIDTH = 32
 _CANDIDATES_AT_ONCE = 512
 _COMPONENTS_AT_ONCE = 1 << 18
 _ROUNDING_ALLOWANCE = 1e-9
@@ -54,8 +55,8 @@ def top_k(
     metric: Metric = Metric.INNER_PRODUCT,
     skip_own_id: bool = True,
     segment_lengths: Sequence[int] = SEGMENT_LENGTHS,
-    query_block: int = 8192,
-    candidate_block: int = 32768,
+    query_block: int = 1 << 19,
+    candidate_block: int = 1 << 21,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank``, ``candidate_id`` and ``score``.
 
@@ -63,6 +64,8 @@ def top_k(
     scored in exact 64-bit arithmetic, others as doubles. Shorter vectors count as padded with
     zeros. A row takes no part if its id or vector is null, or a component is null or not finite.
     Repeated rows count once; of different vectors under one id, the best score counts.
+
+    The block sizes count components, so they bound a task's memory at any vector length.
     """
     spark = candidates.sparkSession
     prepare_workers(spark)
@@ -75,9 +78,9 @@ def top_k(
         ).where(F.col("id").isNotNull() & _is_finite(F.col("vector")))
         for side in (queries, candidates)
     )
-    rows = max(math.ceil(queries.count() / query_block), 1)
+    rows = _blocks_for(asked, query_block)
     to_fill_cluster = math.ceil(spark.sparkContext.defaultParallelism / rows)
-    columns = max(math.ceil(candidates.count() / candidate_block), to_fill_cluster)
+    columns = max(_blocks_for(offered, candidate_block), to_fill_cluster)
     search = BlockSearch(k, metric, skip_own_id, tuple(segment_lengths))
 
     def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
@@ -213,6 +216,11 @@ def _growing_ranges(total: int) -> Iterator[np.ndarray]:
         start = end
 
 
+def _blocks_for(side: DataFrame, components: int) -> int:
+    total = side.agg(F.sum(F.greatest(F.size("vector"), F.lit(_LEAST_WIDTH)))).first()[0]
+    return math.ceil((total or 1) / components)
+
+
 def _dealt(side: DataFrame, own: str, blocks: int, other: str, copies: int) -> GroupedData:
     """Deal rows into ``blocks`` by id, and copy each block for every block of the other side."""
     return (
