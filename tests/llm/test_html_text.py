@@ -12,7 +12,7 @@ from wardhouse.llm.html_text import BlockRules, Label, extract_main_text, main_t
 from wardhouse.llm.jobs import page_texts, read_table
 
 LONG = ("The river rose in the night and the people of the town were on the roofs. " * 4).strip()
-OTHER = ("It is not true that we have to say this, but they will be with you in a day. " * 4).strip()
+OTHER = ("It is not true that we have to say this, but they will be with us in a day. " * 4).strip()
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
 BODY = f"<h1>Flood</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p><p>The end.</p>"
 EXPECTED = f"Flood\n{LONG}\nShort.\n{LONG}\nThe end."
@@ -30,7 +30,7 @@ PAGES = {
     + f"<div><div><a href='/u'>someone</a> wrote</div><p>{OTHER} {OTHER}</div>" * 6,
     "headline apart from the text": f"<div>{OTHER}</div>{MENU}<div class='post-header'>{BODY[:14]}"
     f"By someone</div><div>{BODY[14:]}<div>Advertisement</div></div>{MENU}<div><p>{OTHER}</div>",
-    "divisions as paragraphs": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>Contact us</div>",
+    "text in divisions": f"{MENU}<div>{BODY.replace('p>', 'div>')}</div><div>Contact us</div>",
     "table layout": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Contact us</table>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "wrapper named like furniture": f"<div class='sidebar-layout'><main>{BODY}</main>Ends</div>",

@@ -45,7 +45,8 @@ def test_blocks_are_full_and_every_stretch_of_slots_is_in_proportion(spark, noth
         dealt[block[0].source] += 1
         assert all(abs(dealt[name] - (slot + 1) * share) < 4 for name, share in weights.items())
         for piece in block:
-            uses.update((piece.source, piece.id, piece.first_word + n) for n in range(piece.n_words))
+            words = range(piece.first_word, piece.first_word + piece.n_words)
+            uses.update((piece.source, piece.id, word) for word in words)
     passes = Counter((source, count) for (source, _, _), count in uses.items())
     assert passes == {("a", 1): 5000, ("b", 1): 1000, ("b", 2): 1000, ("c", 1): 1000, ("c", 2): 500}
 

@@ -49,7 +49,7 @@ def test_a_huge_range_leaves_no_shard_empty():
 
 
 def test_odd_rows_reach_the_files(spark, tmp_path):
-    rows = [(1, None), (2, ""), (None, "x"), (None, "x"), (3, "long " * 400_000), (4, "y"), (4, "z")]
+    rows = [(1, None), (2, ""), *[(None, "x")] * 2, (3, "long " * 400_000), (4, "y"), (4, "z")]
     given = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS shard")
     stored = write_shards(shard_records(given, 40, size=F.length("text")), str(tmp_path / "some"))
     assert rows_of(stored, "doc_id", "text") == rows_of(given, "doc_id", "text")
@@ -62,7 +62,8 @@ def test_odd_rows_reach_the_files(spark, tmp_path):
 def test_job_lists_every_document_in_forty_even_shards(spark, samples):
     folder = str(samples / "sf0.01")
     rows = document_shards(spark, folder).collect()
-    texts = {row.doc_id: row.text.encode() for row in read_table(spark, folder, "documents").collect()}
+    given = read_table(spark, folder, "documents").collect()
+    texts = {row.doc_id: row.text.encode() for row in given}
     assert sorted(row[:3] for row in rows) == sorted(
         (doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()
     )

@@ -90,8 +90,9 @@ def shard_records(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write the result of ``shard_records`` to a new folder, one subfolder per shard; read it back."""
-    sharded.write.partitionBy("shard").parquet(folder, compression="zstd")
+    """Write sharded records to a new folder, with a subfolder per shard, and read them back."""
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
