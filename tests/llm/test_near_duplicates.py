@@ -52,7 +52,7 @@ def by_all_pairs(texts: list[str | None]) -> list[tuple]:
 
 
 def family_of_edits() -> list[str]:
-    """Texts edited from one another, many of them near the threshold, and some sharing a passage."""
+    """Texts edited from one another, many near the threshold, and some sharing a passage."""
     chance, texts = random.Random(3), [prose(0, 130)]
     for number in range(150):
         words = chance.choice(texts[: 1 + number // 3]).split()

@@ -74,7 +74,11 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, minhash: MinHash = MinHash(), *, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    minhash: MinHash = MinHash(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One document of each class, with all its columns. Of rows with one id, one stays."""
     key = unused_name(documents, "key")
@@ -217,6 +221,8 @@ class _Comparisons:
         minhash = self.minhash
 
         def link(tile: pa.Table) -> pa.Table:
+            # Which links span a class depends on the order, and a retry must give the same ones.
+            tile = tile.sort_by([("id", "ascending"), ("text_hash", "ascending")])
             sets = [minhash.shingles(text) for text in tile["text"].to_pylist()]
             signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
             links = minhash.spanning_links(
@@ -229,8 +235,8 @@ class _Comparisons:
             return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
 
         return (
-            tiled.join(self.suspects, "id")
-            .select("leader", "tile", "class", "probe", "target", "signature", "text")
+            tiled.select("leader", "tile", "id", "class", "probe", "target")
+            .join(self.suspects, "id")
             .groupBy("leader", "tile")
             .applyInArrow(link, "one bigint, other bigint")
         )
