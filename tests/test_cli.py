@@ -49,7 +49,8 @@ def test_gold_tables_can_be_queried_with_sql(loaded_clinic, capsys):
 
 def test_a_semicolon_and_day_first_export_is_loaded_without_settings(tmp_path, warehouse, capsys):
     # A made-up person.
-    (tmp_path / "patients.csv").write_text("Id;First;Last;Birthdate;Ward\np;ada;quill;30/04/1980;7\n")
+    export = "Id;First;Last;Birthdate;Ward\np;ada;quill;30/04/1980;7\n"
+    (tmp_path / "patients.csv").write_text(export)
     source = ["--source", str(tmp_path), "--format", "csv-auto"]
     folder = warehouse.location.path
     assert main(["load-table", folder, "bronze_patients", "2022-01-01", *source]) == 0

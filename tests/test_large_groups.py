@@ -156,7 +156,8 @@ def test_ten_large_baskets_are_counted_exactly_in_pieces(spark, monkeypatch, man
     random = Random(12)
     baskets = [sorted(random.sample(range(260), 200)) for _ in range(10)]
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]
-    pairs = frequent_pairs(spark.createDataFrame(rows, "basket long, item long"), "basket", "item", 5)
+    rows = spark.createDataFrame(rows, "basket long, item long")
+    pairs = frequent_pairs(rows, "basket", "item", 5)
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 5)
     assert rows_of(pairs, "item_a", "item_b", "pair_count") == expected

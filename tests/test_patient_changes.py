@@ -46,7 +46,8 @@ def source(spark):
 
 
 def files_naming(folder: str, text: str) -> list[Path]:
-    return [file for file in files_in(folder) if text in str(pq.ParquetFile(file).read().to_pylist())]
+    contents = {file: str(pq.ParquetFile(file).read().to_pylist()) for file in files_in(folder)}
+    return [file for file, content in contents.items() if text in content]
 
 
 def test_an_erased_patient_is_in_no_file_and_stays_out(spark, warehouse, source, tmp_path):

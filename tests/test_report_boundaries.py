@@ -85,7 +85,8 @@ def test_an_outlier_lies_strictly_above_the_fence_of_its_group(report):
         for code, some in claims.items()
         for claim in some
     ]
-    assert report(billing.claim_outliers, rows) == [("None_101", "AMBULATORY", None, 101, 5, 20, 40)]
+    outliers = report(billing.claim_outliers, rows)
+    assert outliers == [("None_101", "AMBULATORY", None, 101, 5, 20, 40)]
 
 
 def test_stay_percentiles_round_their_positions_up(report):
@@ -133,7 +134,10 @@ def test_a_gap_counts_missed_exports_and_not_days(spark, tmp_path):
     listed = {"always": (1, 2, 9, 20), "back": (1, 20), "gone": (2,)}
     patients = [patient(key, day) for key, days in listed.items() for day in days]
     found = registry.patients_missing_from_export(spark, write_tables(tmp_path, patients=patients))
-    assert rows_of(found) == [("back", jan(2), 2, jan(1), jan(20)), ("gone", jan(9), 2, jan(2), None)]
+    assert rows_of(found) == [
+        ("back", jan(2), 2, jan(1), jan(20)),
+        ("gone", jan(9), 2, jan(2), None),
+    ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])

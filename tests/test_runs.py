@@ -193,7 +193,8 @@ def test_a_gap_that_is_filled_later_takes_its_keys_from_the_days_after_it(spark,
 
 def test_rows_that_no_run_is_known_to_have_written_are_not_replaced(spark, clinic, tmp_path):
     lost = shutil.ignore_patterns("_journal")
-    restored = Warehouse(spark, shutil.copytree(clinic.location.path, tmp_path / "copy", ignore=lost))
+    copy = shutil.copytree(clinic.location.path, tmp_path / "copy", ignore=lost)
+    restored = Warehouse(spark, copy)
     with pytest.raises(RunFailed, match="gold_fact_encounter already holds 2022-01-03"):
         run_day(restored, clinic_source(spark, encounters=[]), jan(3))
     assert restored.fact_table(FACT_ENCOUNTER).days_with_rows() == [jan(1), jan(3)]

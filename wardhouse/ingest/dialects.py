@@ -165,7 +165,8 @@ def csv_dialect_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def partner_csv_dialects(spark: SparkSession, folder: str) -> DataFrame:
     """The dialect of every file from a partner hospital, to review before it is loaded."""
-    return detect_dialects(read_lines(spark, folder, PARTNER_ENCOUNTER_LINES, PARTNER_PATIENT_LINES))
+    lines = read_lines(spark, folder, PARTNER_ENCOUNTER_LINES, PARTNER_PATIENT_LINES)
+    return detect_dialects(lines)
 
 
 def csv_auto_read(spark: SparkSession, folder: str) -> DataFrame:

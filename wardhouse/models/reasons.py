@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.days import business_day
+from wardhouse.errors import ValidationFailed
 from wardhouse.hospital import FACT_ENCOUNTER, FACT_PROCEDURE
 from wardhouse.plans.layers import Layers, open_layers
 from wardhouse.scratch import checkpoint, scratch_folder
@@ -14,6 +15,9 @@ from wardhouse.scratch import checkpoint, scratch_folder
 FEATURES = 4096
 SMOOTHING = 0.05
 
+# The model holds ``FEATURES`` numbers for each reason, which makes 256 MB for this many.
+MAX_REASONS = 8192
+
 # Procedure codes are folded into this many terms before they are gathered, which bounds the size
 # of an encounter's row however many procedures it has.
 PROCEDURE_TERMS = 65_536
@@ -42,6 +46,8 @@ def _features(encounters: DataFrame) -> DataFrame:
 
 def fit_reasons(examples: DataFrame, path: str) -> None:
     """Learn from ``encounter_terms`` rows that have a reason, and store the model at ``path``."""
+    if examples.select("reason_code").distinct().count() > MAX_REASONS:
+        raise ValidationFailed(f"a model of over {MAX_REASONS} reasons would not fit in memory")
     reasons = StringIndexer(inputCol="reason_code", outputCol="label")
     Pipeline(stages=[reasons, NaiveBayes(smoothing=SMOOTHING)]).fit(_features(examples)).save(path)
 

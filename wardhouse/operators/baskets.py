@@ -40,9 +40,8 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_count: int) -> D
         .join(items, item, "left_semi")
         .join(large, basket, "left")
         .fillna(1, ["pieces"])
-        .groupBy(
-            F.col(basket).alias("basket"), "pieces", F.pmod(F.xxhash64(item), "pieces").alias("piece")
-        )
+        .withColumn("piece", F.pmod(F.xxhash64(item), "pieces"))
+        .groupBy(F.col(basket).alias("basket"), "pieces", "piece")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )
     lift = F.expr(f"double(pair_count) * {sizes.count()} / (double(count_a) * count_b)")

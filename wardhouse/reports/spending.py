@@ -50,7 +50,8 @@ def cost_cube(spark: SparkSession, folder: str) -> DataFrame:
     facts = open_layers(spark, folder).facts(FACT_ENCOUNTER)
     return (
         # The cube repeats each of its input rows eight times, so those are totals already.
-        facts.groupBy(month_start("date").alias("month"), "encounter_class", "payer_id", "patient_id")
+        facts.withColumn("month", month_start("date"))
+        .groupBy("month", "encounter_class", "payer_id", "patient_id")
         .agg(F.count("*").alias("encounters"), *totals(*AMOUNTS))
         .cube("month", "encounter_class", "payer_id")
         .agg(

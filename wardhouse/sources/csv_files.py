@@ -94,7 +94,9 @@ def read_csv(
         # A generator keeps later filters from parsing a record once for each column they test.
         return rows.select(F.inline(F.array("row")), *origin)
 
-    nothing = empty_frame(spark, schema).withColumns({file_column: F.lit("")} if file_column else {})
+    nothing = empty_frame(spark, schema)
+    if file_column:
+        nothing = nothing.withColumn(file_column, F.lit(""))
     return stack([nothing, *(read(*group) for group in by_header.items())])
 
 

@@ -21,7 +21,9 @@ from wardhouse.workers import prepare_workers
 WHOLE_FILE_BYTES = 24 * 1024 * 1024
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
-_JOINED = pa.schema({"file": pa.string(), "block": pa.int64(), "piece": pa.int64(), "text": pa.binary()})
+_JOINED = pa.schema(
+    {"file": pa.string(), "block": pa.int64(), "piece": pa.int64(), "text": pa.binary()}
+)
 _RECORDS_PER_BATCH = 4096
 
 
@@ -41,7 +43,8 @@ def has_odd_quotes(line: Column, quote: Column) -> Column:
 def _of_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("at", "record")
     texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    return texts.select(F.col("_metadata.file_path").alias("file"), records).where("at > 0").drop("at")
+    numbered = texts.select(F.col("_metadata.file_path").alias("file"), records)
+    return numbered.where("at > 0").drop("at")
 
 
 def _of_split_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -48,7 +48,7 @@ class LoadJournal:
         return sorted(day for day, state in self.states().items() if state == STALE)
 
     def begin(self, days: Days) -> None:
-        """Note that a load of new ``days`` starts, so that what it leaves is known to be its own."""
+        """Note that a load of new ``days`` starts, so that a later run may replace its rows."""
         self._add(days, STARTED)
 
     def mark(self, days: Days, state: str) -> None:
