@@ -23,7 +23,7 @@ RUNTIME_DEFAULTS = {
     # Listing a quarter's day folders directly takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Python workers get long texts in batches of bounded size, not just of bounded row count.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # The feeds promise no bound on lateness, so stream state is kept on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
