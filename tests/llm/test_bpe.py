@@ -5,6 +5,7 @@ import json
 import os
 import random
 import sys
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from wardhouse.llm.jobs import document_tokens, read_table, tokenizer_file
 
 # Made-up fragments that are hard on a tokenizer.
 FRAGMENTS = [
-    *" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ​\x00\x7f\xad",
-    *["It's", "'LL", "İ", "ΟΔΟΣ", "é", "́", "ß", "Ⱥ", "½", "1234", "😀", "漢字", "a"],
+    *" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u2003\u200b\x00\x7f\xad",
+    *["It's", "'LL", "İ", "ΟΔΟΣ", "e\u0301", "\u0301", "ß", "Ⱥ", "½", "1234", "😀", "漢字", "a"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "</w>", "!!!", "  ", "the"],
 ]
 
@@ -33,7 +34,7 @@ def vocabulary_file(name: str) -> str:
 def merged_by_rank(word: str, merges: list[tuple[str, str]]) -> list[str]:
     tokens = list(word)
     while possible := [
-        (merges.index(pair), at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges
+        (merges.index(pair), at) for at, pair in enumerate(pairwise(tokens)) if pair in merges
     ]:
         _, at = min(possible)
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
@@ -57,12 +58,13 @@ def test_backtracking_equals_merging_by_rank_for_random_vocabularies():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_hard_texts_equal_the_library(name, monkeypatch):
-    monkeypatch.setattr(bpe, "MAX_REMEMBERED_CHUNKS", 100)
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED_WORDS", 100)
     monkeypatch.setattr(backtracking, "MAX_REMEMBERED_PAIRS", 100)
     chance = random.Random(1)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(3000)]
     texts += [f"A{chr(code)}b {chr(code) * 2}1" for code in range(0x400)]
     texts += [" ".join(f"a{chr(code)}" for code in range(0xE000, sys.maxunicode, 37))]
+    texts += ["".join(texts[:3000]), "".join(filter(str.isascii, texts[:3000])) * 9]
     texts += ["a" * 50_000, "".join(chance.choices("aeinrst", k=50_000))]
     definition = json.loads(Path(vocabulary_file(name)).read_text(encoding="utf-8"))
     library = Tokenizer.from_file(vocabulary_file(name))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 import ahocorasick
 
 NO_TOKEN = -1
-MAX_REMEMBERED_PAIRS = 1 << 19
+MAX_REMEMBERED_PAIRS = 300_000
 
 # Byte-level symbols lie below this code point. Adding it marks the symbol that ends a word.
 _WORD_END_SHIFT = 0x200

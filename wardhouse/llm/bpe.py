@@ -7,7 +7,7 @@ the vocabulary's bytes. Neither step shuffles, and each worker builds its tables
 import json
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.backtracking import BacktrackingEncoder
 from wardhouse.llm.frames import with_fields
-from wardhouse.llm.pretokenising import WordSplitter, byte_symbols
+from wardhouse.llm.pretokenising import BYTE_SYMBOLS, WordSplitter, from_symbols, to_symbols
 from wardhouse.workers import prepare_workers
 
-MAX_REMEMBERED_CHUNKS = 1 << 18
-MAX_REMEMBERED_BYTES = 32
+MAX_REMEMBERED_WORDS = 150_000
+MAX_REMEMBERED_LENGTH = 32
 
 
 def encode_texts(
@@ -61,7 +61,9 @@ def decode_tokens(
     return documents.withColumn(into, decode(ids))
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
+def encode_and_decode(
+    documents: DataFrame, tokenizer_file: str, *, text: str = "text"
+) -> DataFrame:
     """Add ``token_ids`` and ``decoded``, with one Python worker per task instead of two."""
     definition = _shared_definition(documents, tokenizer_file)
 
@@ -75,40 +77,33 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str, *, text: str =
 
 
 class TextEncoder:
-    """Encodes whole texts, remembering the ids of a bounded number of short chunks."""
+    """Encodes whole texts, remembering the ids of a bounded number of short words."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
         merges = [one.split(" ") if isinstance(one, str) else one for one in model["merges"]]
-        self._encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix"))
+        encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix"))
         self._splitter = WordSplitter(definition)
-        self._special = {
-            token["content"].encode(): array("i", [token["id"]]).tobytes()
-            for token in definition["added_tokens"]
-        }
+        self._special = {one["content"]: _packed([one["id"]]) for one in definition["added_tokens"]}
         spellings = [re.escape(one) for one in sorted(self._special, key=len, reverse=True)]
-        self._around_special = re.compile(b"(%s)" % b"|".join(spellings or [b"(?!)"])).split
-        self._chunk_ids = _Remembered(self._encode_chunk)
+        self._around_special = re.compile(f"({'|'.join(spellings) or '(?!)'})").split
+        self._word_ids = _Remembered(lambda word: _packed(encoder.encode(to_symbols(word))))
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each UTF-8 text."""
-        encoded = [self._encode(text or b"") for text in texts.to_pylist()]
+        whole = ((text or b"").decode(errors="replace") for text in texts.to_pylist())
+        encoded = [b"".join(self._packed_ids(text)) for text in whole]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         offsets = np.cumsum([0, *map(len, encoded)]) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    def _encode(self, text: bytes) -> bytes:
-        parts = self._around_special(text)
-        ids_of, chunks = self._chunk_ids.__getitem__, self._splitter.chunks
-        parts[::2] = [b"".join(map(ids_of, chunks(ordinary))) for ordinary in parts[::2]]
-        parts[1::2] = [self._special[spelled] for spelled in parts[1::2]]
-        return b"".join(parts)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for word in self._splitter.words(chunk):
-            ids.fromlist(self._encoder.encode(word))
-        return ids.tobytes()
+    def _packed_ids(self, text: str) -> Iterator[bytes]:
+        for number, part in enumerate(self._around_special(text)):
+            if number % 2:
+                yield self._special[part]
+            else:
+                for words in self._splitter.words(part):
+                    yield b"".join(map(self._word_ids.__getitem__, words))
 
 
 class TokenDecoder:
@@ -139,14 +134,14 @@ class TokenDecoder:
 class _Remembered(dict):
     """Computes missing values. When full, it sets its entries aside and forgets older ones."""
 
-    def __init__(self, compute: Callable[[bytes], bytes]):
+    def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
-        self._older: dict[bytes, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
-    def __missing__(self, key: bytes) -> bytes:
+    def __missing__(self, key: str) -> bytes:
         value = self._older.get(key) or self._compute(key)
-        if len(key) <= MAX_REMEMBERED_BYTES:
-            if len(self) >= MAX_REMEMBERED_CHUNKS:
+        if len(key) <= MAX_REMEMBERED_LENGTH:
+            if len(self) >= MAX_REMEMBERED_WORDS:
                 self._older = dict(self)
                 self.clear()
             self[key] = value
@@ -185,6 +180,9 @@ def _decoder(content: str) -> TokenDecoder:
     return TokenDecoder(json.loads(content))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _bytes_behind(name: str) -> bytes:
-    places = [byte_symbols().find(symbol) for symbol in name]
-    return name.encode() if -1 in places else bytes(places)
+    return from_symbols(name) if all(symbol in BYTE_SYMBOLS for symbol in name) else name.encode()

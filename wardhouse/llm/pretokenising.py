@@ -6,62 +6,76 @@ Latin blocks is left to the ``tokenizers`` library, whose tables the vocabulary
 
 import json
 import re
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Iterator
 
 import regex
 from tokenizers import Tokenizer
 
-# No combining mark lies below this code point, so these characters are normalised one by one.
-_LATIN_END = 0x250
-_BEYOND_LATIN = re.compile(f"[^\0-{chr(_LATIN_END - 1)}]")
+# The words of a ``ByteLevel`` step that does its own splitting.
+BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The symbol of each byte: visible Latin-1 stands for itself, and U+0100 onwards for the rest.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+_BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
-@cache
-def byte_symbols() -> str:
-    """The symbol of each byte: visible Latin-1 stands for itself, U+0100 onwards for the rest."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-    return "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
+# No combining mark lies in the Latin blocks, so Unicode normalisation leaves such text alone.
+_BEYOND_LATIN = re.compile("[^\0-\u024f]")
+# A word never reaches back across the space before a visible ASCII character.
+_STRETCH = re.compile(r".{1,2000}.*?(?= [!-~]|\Z)", re.DOTALL)
+
+
+def to_symbols(text: str) -> str:
+    """The text with one symbol for each of its UTF-8 bytes."""
+    return text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
+
+def from_symbols(symbols: str) -> bytes:
+    """The bytes that the symbols stand for."""
+    return symbols.translate(_BYTE_OF_SYMBOL).encode("latin-1")
 
 
 class WordSplitter:
-    """Cuts UTF-8 text into chunks that hold whole words, and a chunk into words of symbols."""
+    """Normalises text and cuts it into words."""
 
     def __init__(self, definition: dict):
         without_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         declared = Tokenizer.from_str(json.dumps(definition | without_model))
         self._normalise = declared.normalizer.normalize_str if declared.normalizer else str
         self._split = declared.pre_tokenizer.pre_tokenize_str
-        self._latin_forms = [self._normalise(chr(code)) for code in range(_LATIN_END)]
-        # Unless white space is dropped, a space belongs to the word after it.
-        drops_space = not self._split(self._normalise(" \t\n\v\f\r"))
-        self._find_words = _word_finder(definition) if drops_space else None
-        self.chunks = bytes.split if drops_space else re.compile(rb"(?= [!-~])").split
-
-    def words(self, chunk: bytes) -> list[str]:
-        """The chunk's normalised words, each with one symbol per byte."""
-        text = chunk.decode(errors="replace")
-        if self._find_words is None or _BEYOND_LATIN.search(text):
-            return [word for word, _ in self._split(self._normalise(text))]
-        text = text.translate(self._latin_forms)
-        words = self._find_words(text)
-        if text.isascii() and text.isprintable() and " " not in text:
-            return words
-        return [word.encode().decode("latin-1").translate(byte_symbols()) for word in words]
-
-
-def _word_finder(definition: dict) -> Callable[[str], list[str]] | None:
-    """The file's pattern for words, if that and a mapping of single characters is all it needs."""
+        self._fold = str.lower if self._normalise("A") == "a" else str
+        pattern = _word_pattern(definition, drops_space=not self._declared_words(" \n\xa0"))
+        self._find_words = regex.compile(pattern).findall if pattern else None
+
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The text's words in order, a stretch at a time."""
+        for stretch in _STRETCH.findall(text) if self._find_words else [text]:
+            if self._find_words and not _BEYOND_LATIN.search(stretch):
+                yield self._find_words(self._fold(stretch))
+            else:
+                yield self._declared_words(stretch)
+
+    def _declared_words(self, text: str) -> list[str]:
+        return [from_symbols(word).decode() for word, _ in self._split(self._normalise(text))]
+
+
+def _word_pattern(definition: dict, drops_space: bool) -> str | None:
+    """The file's pattern for words, if Latin text needs no more than that and lower case."""
     normaliser = definition["normalizer"] or {"normalizers": []}
     for step in normaliser.get("normalizers", [normaliser]):
         match step:
-            case {"type": "NFC" | "Lowercase"} | {"pattern": {"Regex": r"\s+"}, "content": " "}:
+            case {"type": "NFC" | "Lowercase"}:
+                continue
+            case {"pattern": {"Regex": r"\s+"}, "content": " "} if drops_space:
                 continue
         return None
-    match definition["pre_tokenizer"].get("pretokenizers"):
+    splitter = definition["pre_tokenizer"]
+    match splitter.get("pretokenizers", [splitter]):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return BYTE_LEVEL_WORD
         case [
             {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ] if not regex.compile(pattern).groups:
-            return regex.compile(pattern).findall
+        ] if drops_space and not regex.compile(pattern).groups:
+            return pattern
     return None
