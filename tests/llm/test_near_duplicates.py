@@ -106,7 +106,9 @@ def test_minima_agree_about_as_often_as_the_sets_overlap():
     assert min(shares) * STRICT.hashes >= STRICT.min_agreement
 
 
-def test_star_components_of_a_long_path_and_a_large_star(spark):
+@pytest.mark.parametrize("edges_per_file", [1000, 50], ids=["broadcast", "shuffled"])
+def test_star_components_of_a_long_path_and_a_large_star(spark, monkeypatch, edges_per_file):
+    monkeypatch.setattr("wardhouse.llm.components.EDGES_PER_FILE", edges_per_file)
     path = list(range(-20, 60))
     random.Random(4).shuffle(path)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 300)), (5, 5), (999, 100)]

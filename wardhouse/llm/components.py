@@ -5,13 +5,16 @@ A node's least neighbour is found by a partial aggregate and joined back to its
 holds the whole neighbourhood of a large star.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.frames import broadcast_if_small
-from wardhouse.operators.joins import fits_broadcast
 from wardhouse.scratch import scratch_table
 
+# A file holds about this many edges. If one holds them all, a table per node may be broadcast.
+EDGES_PER_FILE = 1_000_000
+
 
 def star_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it reaches, for all nodes but those least ones.
@@ -21,12 +24,12 @@ def star_components(links: DataFrame) -> DataFrame:
     """
     oriented = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     edges = scratch_table(links.where("one != other").select(*oriented).distinct())
-    while True:
-        nodes = scratch_table(_nodes_with_smaller_neighbour(edges))
-        if nodes.where("degree > 1").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        # Neither step adds edges, so whatever is known per node is no larger than they are.
-        edges = scratch_table(_small_star(_large_star(edges, nodes), fits_broadcast(edges)))
+    # Neither step adds edges, so this count bounds every later table.
+    files = max(math.ceil(edges.count() / EDGES_PER_FILE), 1)
+    join_hint = "broadcast" if files == 1 else "rebalance"
+    while not _nodes_with_smaller_neighbour(edges).where("degree > 1").isEmpty():
+        edges = scratch_table(_small_star(_large_star(edges, join_hint), join_hint).coalesce(files))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _nodes_with_smaller_neighbour(edges: DataFrame) -> DataFrame:
@@ -36,15 +39,16 @@ def _nodes_with_smaller_neighbour(edges: DataFrame) -> DataFrame:
     return per_node.where("least < node")
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join_hint: str) -> DataFrame:
     """Connect every node's larger neighbours to the least of its neighbours and itself."""
-    joined = edges.join(broadcast_if_small(nodes), F.col("low") == F.col("node"), "left")
+    nodes = _nodes_with_smaller_neighbour(edges)
+    joined = edges.join(nodes.hint(join_hint), F.col("low") == F.col("node"), "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
+def _small_star(edges: DataFrame, join_hint: str) -> DataFrame:
     """Connect every node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(F.broadcast(least) if is_small else least.hint("rebalance"), "high")
+    joined = edges.join(least.hint(join_hint), "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
