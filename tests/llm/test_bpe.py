@@ -62,7 +62,7 @@ def test_hard_texts_equal_the_library(name, monkeypatch):
     monkeypatch.setattr(backtracking, "MAX_REMEMBERED_PAIRS", 100)
     chance = random.Random(1)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(3000)]
-    texts += [f"A{chr(code)}b {chr(code) * 2}1" for code in range(0x400)]
+    texts += [f"A{chr(code)}b {chr(code) * 2}1" for code in range(0x3000)]
     texts += [" ".join(f"a{chr(code)}" for code in range(0xE000, sys.maxunicode, 37))]
     texts += ["".join(texts[:3000]), "".join(filter(str.isascii, texts[:3000])) * 9]
     texts += ["a" * 50_000, "".join(chance.choices("aeinrst", k=50_000))]

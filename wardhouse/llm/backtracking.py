@@ -38,14 +38,15 @@ class BacktrackingEncoder:
             self._merge_ranks[ids[left] * size + ids[right]] = rank
 
         spellings = self._reachable({token: self._spelled(name) for name, token in ids.items()})
+        # Matching backwards finds the tokens that start at each position, the longest first.
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_ANY)
         self._length, self._shorter = [0] * size, [NO_TOKEN] * size
-        for token, spelling in spellings.items():
-            self._matcher.add_word(spelling, token)
+        by_spelling = {spelling: token for token, spelling in spellings.items()}
+        for spelling, token in by_spelling.items():
+            self._matcher.add_word(spelling[::-1], token)
             self._length[token] = len(spelling)
-        for token, spelling in spellings.items():
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-            known = (self._matcher.get(prefix) for prefix in prefixes if prefix in self._matcher)
+            known = (by_spelling[prefix] for prefix in prefixes if prefix in by_spelling)
             self._shorter[token] = next(known, NO_TOKEN)
         self._matcher.make_automaton()
 
@@ -54,28 +55,28 @@ class BacktrackingEncoder:
         if word and self._word_end:
             word = _with_end_marked(word)
         length, shorter, table, size = self._length, self._shorter, self._compatible, self._size
-        longest = [NO_TOKEN] * (len(word) + 1)
-        for last, token in self._matcher.iter(word):
-            longest[last + 1 - length[token]] = token
+        # Positions count down to 0, the last symbol.
+        longest_at = dict(reversed([*self._matcher.iter(word[::-1])])).get
+        position = len(word) - 1
+        token = longest_at(position, NO_TOKEN)
 
         tokens: list[int] = []
         dead_ends: set[int] = set()
-        position, token = 0, longest[0]
-        while position < len(word):
+        while position >= 0:
             if token == NO_TOKEN:
                 if not tokens:
                     raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
                 dead_ends.add(position)
-                position -= length[tokens[-1]]
+                position += length[tokens[-1]]
                 token = shorter[tokens.pop()]
                 continue
-            fits = position + length[token] not in dead_ends
+            after = position - length[token]
+            fits = after not in dead_ends
             if fits and tokens and (fits := table.get(tokens[-1] * size + token)) is None:
                 fits = self._learn_pair(tokens[-1], token)
             if fits:
                 tokens.append(token)
-                position += length[token]
-                token = longest[position]
+                position, token = after, longest_at(after, NO_TOKEN)
             else:
                 token = shorter[token]
         return tokens

@@ -23,7 +23,7 @@ from wardhouse.llm.frames import with_fields
 from wardhouse.llm.pretokenising import BYTE_SYMBOLS, WordSplitter, from_symbols, to_symbols
 from wardhouse.workers import prepare_workers
 
-MAX_REMEMBERED_WORDS = 150_000
+MAX_REMEMBERED_WORDS = 170_000
 MAX_REMEMBERED_LENGTH = 32
 
 

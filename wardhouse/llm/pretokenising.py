@@ -20,7 +20,9 @@ BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b
 _BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
 # No combining mark lies in the Latin blocks, so Unicode normalisation leaves such text alone.
-_BEYOND_LATIN = re.compile("[^\0-\u024f]")
+_LATIN_END = 0x250
+_BEYOND_LATIN = re.compile(f"[^\0-{chr(_LATIN_END - 1)}]")
+_CLASS_OR_ESCAPE = re.compile(r"(?P<class>\[(?:\\.|[^]\\])+\]|\\[pP]\{\w+\}|\\[sSwWdD])|\\.")
 # A word never reaches back across the space before a visible ASCII character.
 _STRETCH = re.compile(r".{1,2000}.*?(?= [!-~]|\Z)", re.DOTALL)
 
@@ -45,13 +47,13 @@ class WordSplitter:
         self._split = declared.pre_tokenizer.pre_tokenize_str
         self._fold = str.lower if self._normalise("A") == "a" else str
         pattern = _word_pattern(definition, drops_space=not self._declared_words(" \n\xa0"))
-        self._find_words = regex.compile(pattern).findall if pattern else None
+        self._find_words = _for_latin(pattern).findall if pattern else None
 
     def words(self, text: str) -> Iterator[list[str]]:
         """The text's words in order, a stretch at a time."""
         for stretch in _STRETCH.findall(text) if self._find_words else [text]:
-            if self._find_words and not _BEYOND_LATIN.search(stretch):
-                yield self._find_words(self._fold(stretch))
+            if self._find_words and not _BEYOND_LATIN.search(folded := self._fold(stretch)):
+                yield self._find_words(folded)
             else:
                 yield self._declared_words(stretch)
 
@@ -59,6 +61,19 @@ class WordSplitter:
         return [from_symbols(word).decode() for word, _ in self._split(self._normalise(text))]
 
 
+def _for_latin(pattern: str) -> re.Pattern[str]:
+    """The pattern with each class spelled out as its Latin members, which matches twice as fast."""
+    latin = "".join(map(chr, range(_LATIN_END)))
+
+    def spelled_out(part: re.Match[str]) -> str:
+        if not part["class"]:
+            return part[0]
+        members = "".join(regex.findall(part["class"], latin))
+        return f"[{re.escape(members)}]" if members else "(?!)"
+
+    return re.compile(_CLASS_OR_ESCAPE.sub(spelled_out, pattern))
+
+
 def _word_pattern(definition: dict, drops_space: bool) -> str | None:
     """The file's pattern for words, if Latin text needs no more than that and lower case."""
     normaliser = definition["normalizer"] or {"normalizers": []}
