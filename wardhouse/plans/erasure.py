@@ -1,5 +1,6 @@
 """Erasing patients from every table of a warehouse, for good."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -16,7 +17,9 @@ from wardhouse.plans.runs import refresh
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import checkpoint, scratch_table
 from wardhouse.session import for_each
-from wardhouse.sources.tables import DatedTable, SnapshotTable
+from wardhouse.sources.tables import DatedTable, SnapshotTable, unfinished_writes
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,10 @@ def erase_patients(warehouse: Warehouse, patients: DataFrame) -> None:
     """Remove all rows of the cleaned ids in the column ``patient_id``, and keep them out.
 
     Ids that were merged with one of them go too. Only days that hold such rows are rewritten, and
-    all other rows and keys stay. Superseded copies of the patient dimension are emptied. The ids
-    are recorded first and the versions removed last, so a cut-off erasure can be run again.
+    all other rows and keys stay, in superseded copies of the dimension too. The ids are recorded
+    first and the versions removed last, so a cut-off erasure can be run again.
+
+    What killed writes have left belongs to no table. It is named in a warning and not touched.
     """
     spark = warehouse.spark
     with warehouse.writing():
@@ -61,14 +66,16 @@ def erase_patients(warehouse: Warehouse, patients: DataFrame) -> None:
         for holder in whole:
             if not holder.remains().isEmpty():
                 holder.table.replace(holder.others(holder.table.read()))
-            holder.table.empty_other_generations()
+            holder.table.rewrite_superseded(holder.others)
         _require_gone(whole)
 
         refresh(warehouse)
         totals, versions = warehouse.daily_table(), warehouse.dimension(DIM_PATIENT)
-        totals.finish_removal()
         ownerless = totals.read().join(versions, "dim_patient_key", "left_anti")
         require_none(ownerless, "totals of erased patients remain")
+        for table in (totals, *(holder.table for holder in holders)):
+            for folder in unfinished_writes(table.location):
+                log.warning("%s may hold rows of erased patients; delete it", folder)
 
 
 def erase_and_report(warehouse: Warehouse, patients: DataFrame) -> DataFrame:

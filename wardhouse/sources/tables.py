@@ -14,10 +14,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from wardhouse.days import Days, among
 from wardhouse.operators.frames import conform, distinct_days, empty_frame, stack
 from wardhouse.operators.joins import rows_among
+from wardhouse.scratch import scratch_table
 from wardhouse.sources.filesystem import Location
 
-_STAGING = ".spark-staging-"
-
 
 class DatedTable:
     """A table with one folder per day, ``<day_column>=yyyy-MM-dd``, written in whole days.
@@ -92,7 +91,7 @@ class DatedTable:
             nothing.write.mode("overwrite").parquet(self._folder(day).path)
 
     def keep_only(self, choose: Callable[[DataFrame], DataFrame], days: Days) -> None:
-        """Rewrite ``days`` with the rows that ``choose`` picks, and leave no copy of the others.
+        """Rewrite ``days`` with the rows that ``choose`` picks from them.
 
         Replacing a folder takes two steps, and these rows may exist nowhere else. They are
         therefore set aside first, for ``finish_removal`` to restore a day lost between the two.
@@ -103,15 +102,14 @@ class DatedTable:
         self.finish_removal()
 
     def finish_removal(self) -> None:
-        """Restore any day that ``keep_only`` lost, then empty what interrupted writes have left."""
-        leftovers = [self.location / name for name in self.location.names() if _STAGING in name]
-        if (self._set_aside / "_SUCCESS").exists():
-            kept = self.spark.read.parquet(self._set_aside.path)
-            days = distinct_days(kept, self.day_column)
+        """Restore any day that ``keep_only`` lost, after which nothing needs to be set aside."""
+        if not (self._set_aside / "_SUCCESS").exists():
+            return
+        kept = self.spark.read.parquet(self._set_aside.path)
+        if days := distinct_days(kept, self.day_column):
             if lost := set(days).difference(self.days_with_rows(days)):
                 self._put_back(kept.where(among(self.day_column, lost)), lost)
-        for folder in filter(Location.exists, [self._set_aside, *leftovers]):
-            _write_folder(empty_frame(self.spark, self.schema), folder)
+            _write_folder(empty_frame(self.spark, self.schema), self._set_aside)
 
     @property
     def _set_aside(self) -> Location:
@@ -174,14 +172,13 @@ class SnapshotTable:
         number = max(map(int, self.location.partition_values("generation")), default=0) + 1
         _write_folder(conform(rows, self.schema), self.location / f"generation={number}")
 
-    def empty_other_generations(self) -> None:
-        """Overwrite superseded and unfinished generations with no rows."""
-        current = self.generation()
-        for number in map(int, self.location.partition_values("generation")):
+    def rewrite_superseded(self, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite each older generation from which ``choose`` does not pick all rows."""
+        for number in list(_complete_folders(self.location, "generation"))[1:]:
             folder = self.location / f"generation={number}"
-            if number != current and not (folder / "_emptied").exists():
-                _write_folder(empty_frame(self.spark, self.schema), folder, complete=False)
-                (folder / "_emptied").create_marker()
+            rows = _read_folder(folder, self.schema)
+            if choose(rows).count() < rows.count():
+                _write_folder(scratch_table(conform(choose(rows), self.schema)), folder)
 
 
 class KeyedTable:
@@ -282,6 +279,16 @@ class KeyedTable:
         return stack([untouched, changes.where("NOT _deleted")]).selectExpr(*self.schema.names)
 
 
+def unfinished_writes(table: Location) -> list[str]:
+    """The folders that killed writes have left in a table. No reader sees them."""
+    return [
+        (table / name).path
+        for name in table.names()
+        if name.startswith(".spark-staging-")
+        or (name.startswith("generation=") and not (table / name / "_SUCCESS").exists())
+    ]
+
+
 def _complete_folders(location: Location, label: str) -> Iterator[int]:
     """The numbers of the fully written ``<label>=<number>`` folders, newest first."""
     for number in sorted(map(int, location.partition_values(label)), reverse=True):
@@ -293,6 +300,6 @@ def _read_folder(folder: Location, schema: StructType) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(folder.path)
 
 
-def _write_folder(rows: DataFrame, folder: Location, *, complete: bool = True) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
+def _write_folder(rows: DataFrame, folder: Location) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").parquet(folder.path)
