@@ -1,6 +1,7 @@
 """Main-text extraction. All pages are made up for these tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -35,6 +36,19 @@ PAGES = {
     "wrapped in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "wrapper named like furniture": f"<div class='sidebar-layout'><main>{BODY}</main>Ends</div>",
     "article header": f"<article><header><h1>Flood</h1><p>By someone</p></header>{BODY[14:]}",
+    "comments as nested articles": f"<article>{BODY}<div><article><p>{OTHER}</article></div>",
+    "teasers as articles": f"<article><h2>Also</h2><p>{OTHER}</article><article>{BODY}</article>"
+    f"<article><h2>More</h2><p>{OTHER}</article>",
+    "body in an inner article": f"<article>{BODY[:14]}<article>{BODY[14:]}</article></article>",
+    "headline before the article": f"<main>{BODY[:14]}<article>{BODY[14:]}</article></main>",
+    "comments without an element": f"<article>{BODY}<h2>2 comments</h2><p>{OTHER}<h3>Re</h3>Yes",
+    "headline that is a link": f"<article><h1><a href='/flood'>Flood</a></h1>{BODY[14:]}",
+    "unmarked page in a named wrapper": "<div class='header'><h1>Site</h1></div>"
+    f"<div class='content-sidebar-wrap'><div>{BODY}</div><div class='sidebar'>{OTHER}</div></div>",
+    "comments with a headline": f"<div>{BODY}</div><div id='comments'><h1>Your say</h1>"
+    + f"<p>{OTHER}" * 9,
+    "advert inside a paragraph": "<article>"
+    + BODY.replace("Short.", "Short.<ins class='ad'>Buy a boat.</ins>"),
     "unseen": f"<title>T</title><script>a='</p><p>{OTHER}'</script><style>p{{}}</style><div>{BODY}"
     f"<!-- {OTHER} --><p hidden>{OTHER}<p style='display: none'>{OTHER}</div>",
 }
@@ -45,6 +59,20 @@ def test_only_the_article_is_left(name):
     assert main_text(f"<html><body>{PAGES[name]}</body></html>") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<h2 id='side-effects'>Side effects</h2>", "Side effects"),
+        ("<h2><a href='#after'>Afterwards</a></h2>", "Afterwards"),
+        ("<h2>Comments</h2><p>Use #.</p><h2>Strings</h2>", "Comments\nUse #.\nStrings"),
+        ("<pre>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
+        ("<b><p>Bold</b> and plain</p>", "Bold and plain"),
+    ],
+)
+def test_parts_of_an_article_that_only_look_like_furniture_stay(markup, text):
+    assert main_text(f"<article>{BODY}{markup}<p>{LONG}") == f"{EXPECTED}\n{text}\n{LONG}"
+
+
 def test_first_pass_goes_by_length_links_and_stop_words():
     blocks = text_blocks(
         f"<p>{LONG}<p>{LONG[:100]}<p>Brief<p><a href='/'>{LONG}</a> more<p>{'keyword ' * 40}"
@@ -65,6 +93,19 @@ def test_references_and_white_space():
     assert main_text(page) == "a &amp; bc 😀<p> d\ne"
 
 
+def test_any_soup_of_tags_gives_trimmed_blocks_in_page_order():
+    chance = random.Random(3)
+    tags = "article main div p h1 h2 b span a li td form header script br".split()
+    attributes = ["", "", " class='sidebar'", " class='ad'", " id", " href", " href='#'", " hidden"]
+    markup = [f"<{tag}{attribute}>" for tag in tags for attribute in attributes]
+    markup += [f"</{tag}>" for tag in tags] * 6 + ["<h2>Comments</h2>", f" {LONG} "] * 8
+    for _ in range(2000):
+        text = main_text("".join(f"{chance.choice(markup)} {number} " for number in range(30)))
+        numbers = list(map(int, re.findall(r"\b\d+\b", text)))
+        assert numbers == sorted(set(numbers)) and "<" not in text
+        assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + f"<p>{LONG}" + "</span>" * 20_000
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}&#{'9' * 5000};"), (4, "<![ x><main><a href=")]

@@ -1,5 +1,6 @@
 """Finding which blocks of a page lie in its article, by its markup or else by its shape."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -14,10 +15,11 @@ _COMMENTS_HEADING = re.compile(
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "ul", "ol", "dd", "dt", "dl"}
 _PAGE_TAGS = ("", "html", "body")
 _HEADLINE_WEIGHT = 600
+_LEAST_BODY_CHARS = 100
 
 
 def without_furniture(blocks: list[TextBlock]) -> list[TextBlock]:
-    """Leave out declared furniture, and elements that open with a heading like "3 comments".
+    """Leave out declared furniture, and what stands under a heading like "3 comments".
 
     Of an article's own header, only the headline stays.
     """
@@ -27,16 +29,29 @@ def without_furniture(blocks: list[TextBlock]) -> list[TextBlock]:
         if block.element.region < Region.ARTICLE_HEADER
         or (block.element.region is Region.ARTICLE_HEADER and block.element.tag in HEADINGS)
     ]
-    sections, seen = set(), set()
-    for block in blocks:
-        parent = block.element.parent
-        if block.element.tag in HEADINGS - {"h1"} and parent not in seen and seen:
-            if len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
-                sections.add(parent)
+    starts = _least_around(blocks, _comment_starts(blocks))
+    return [block for at, block in enumerate(blocks) if at < starts[at]]
+
+
+def _comment_starts(blocks: list[TextBlock]) -> dict[Element, int]:
+    """The elements that end in comments, each with the place of the heading above them.
+
+    That heading opens its element or the last section of it. Anywhere else it is the article's.
+    """
+    starts: dict[Element, int] = {}
+    opened_by_heading: dict[Element, int] = {}
+    seen: set[Element] = set()
+    for at, block in enumerate(blocks):
+        tag, parent = block.element.tag, block.element.parent
+        if tag in HEADINGS and at:
+            if tag != "h1" and len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
+                (starts if parent in seen else opened_by_heading).setdefault(parent, at)
+            elif parent in starts and tag <= blocks[starts[parent]].element.tag:
+                del starts[parent]
         while parent is not None and parent not in seen:
             seen.add(parent)
             parent = parent.parent
-    return [block for block, within in zip(blocks, _within(blocks, sections)) if not within]
+    return starts | opened_by_heading
 
 
 def declared_article(blocks: list[TextBlock]) -> list[TextBlock]:
@@ -53,10 +68,33 @@ def declared_article(blocks: list[TextBlock]) -> list[TextBlock]:
         has_body = any(block.element.region is least for block in own)
         has_headline = any(block.element.tag == "h1" for block in own)
         if has_body and (has_headline or 4 * plain_chars(own) > plain_chars(blocks)):
-            return own
+            return _with_headline(_without_other_articles(own), blocks)
     return []
 
 
+def _without_other_articles(blocks: list[TextBlock]) -> list[TextBlock]:
+    """Articles beside the one with the headline are teasers, and those inside it are comments.
+
+    If it has no body of its own, all stay, as the body is then in one of the others.
+    """
+    body: Counter[Element | None] = Counter()
+    for block in blocks:
+        body[block.element.article] += block.body_chars
+    titled = (block.element.article for block in blocks if block.element.tag == "h1")
+    article = max(titled, key=body.__getitem__, default=None)
+    if article is None or body[article] < _LEAST_BODY_CHARS:
+        return blocks
+    return [block for block in blocks if block.element.article in (article, None)]
+
+
+def _with_headline(own: list[TextBlock], blocks: list[TextBlock]) -> list[TextBlock]:
+    """An article that opens without a heading takes the headline that stands right before it."""
+    before = blocks[: blocks.index(own[0])][-1:]
+    if own[0].element.tag in HEADINGS:
+        return own
+    return [block for block in before if block.element.tag == "h1"] + own
+
+
 def inferred_article(blocks: list[TextBlock], weights: Sequence[float]) -> list[bool]:
     """Whether each block is the headline, or lies in the element that has the most prose.
 
@@ -89,12 +127,18 @@ def inferred_article(blocks: list[TextBlock], weights: Sequence[float]) -> list[
 
 
 def _within(blocks: list[TextBlock], containers: set[Element]) -> list[bool]:
-    """Whether each block lies in one of the containers. No element is visited twice."""
-    known: dict[Element | None, bool] = dict.fromkeys(containers, True) | {None: False}
-    for block in blocks if containers else ():
+    """Whether each block lies in one of the containers."""
+    return [mark == 0 for mark in _least_around(blocks, dict.fromkeys(containers, 0))]
+
+
+def _least_around(blocks: list[TextBlock], marks: dict[Element, int]) -> list[float]:
+    """For each block, the least mark of the elements around it. No element is visited twice."""
+    known: dict[Element | None, float] = {None: math.inf}
+    for block in blocks if marks else ():
         path, element = [], block.element
         while element not in known:
             path.append(element)
             element = element.parent
-        known |= dict.fromkeys(path, known[element])
-    return [known.get(block.element, False) for block in blocks]
+        for element in reversed(path):
+            known[element] = min(known[element.parent], marks.get(element, math.inf))
+    return [known.get(block.element, math.inf) for block in blocks]

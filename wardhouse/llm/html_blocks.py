@@ -1,7 +1,7 @@
 """Cutting a web page into text blocks, and noting what its markup says about each."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
@@ -14,6 +14,8 @@ BLOCK_TAGS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section"
     " summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that only style their text. Their end tags never end a block.
+STYLE_TAGS = frozenset("b big code em font i s small strong u".split())
 # Elements without content, elements whose content is not prose, and a page's furniture.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
@@ -24,13 +26,13 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-# Words by which a class or id names furniture.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright disclaimer discussion foot footer gdpr header masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo recommended related"
-    " replies reply share sharing side sidebar signup social sponsor sponsored subscribe topbar"
-    " widget".split()
+# Words by which a class or id names an advert, or any furniture.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer"
+    " discussion foot footer gdpr header masthead menu modal nav navbar navigation newsletter"
+    " notice pagination popup promo recommended related replies reply share sharing side sidebar"
+    " signup social sponsor sponsored subscribe topbar widget".split()
 )
 # With one of these beside it, "header" names the article's own.
 ARTICLE_NAMES = frozenset("article entry post story".split())
@@ -38,6 +40,7 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "a": ("a",)}
 CLOSES |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 
+_LEAST_WRAPPED_CHARS = 200
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -58,11 +61,15 @@ class Region(IntEnum):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element's place in the page. ``holder`` is the nearest block element, maybe itself."""
+    """An element's place in the page.
+
+    ``holder`` is the nearest block element and ``article`` the nearest article, maybe itself.
+    """
 
     tag: str
     parent: "Element | None" = None
     holder: "Element | None" = None
+    article: "Element | None" = None
     region: Region = Region.PLAIN
     unseen: bool = False
     in_link: bool = False
@@ -76,6 +83,11 @@ class TextBlock:
     link_chars: int
     element: Element
 
+    @property
+    def body_chars(self) -> int:
+        """The characters that belong neither to a link nor to a heading."""
+        return 0 if self.element.tag in HEADINGS else len(self.text) - self.link_chars
+
 
 def text_blocks(html: str) -> list[TextBlock]:
     """The visible blocks of a page in order. Unclosed and stray tags are tolerated."""
@@ -90,7 +102,7 @@ class _BlockReader(HTMLParser):
         root = Element("")
         root.holder = root
         self._open, self._elements = [root], []
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, list[Element]] = defaultdict(list)
         self._blocks: list[TextBlock] = []
         self._parts: list[str] = []
         self._link_chars = 0
@@ -101,6 +113,8 @@ class _BlockReader(HTMLParser):
         if not _MARKUP_START.match(self.rawdata):
             self.close()
         self._end_block()
+        if not self._found_content:
+            self._excuse_large_wrappers()
         for element in self._elements:
             element.region = max(element.region, element.parent.region)
         return self._blocks
@@ -121,11 +135,13 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
+        if tag in STYLE_TAGS and self._open_tags[tag][-1].holder is not self._open[-1].holder:
+            return
         while True:
             if self._open[-1].tag in BLOCK_TAGS and not self._open[-1].unseen:
                 self._end_block()
             closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
+            self._open_tags[closed.tag].pop()
             if closed.tag == tag:
                 return
 
@@ -145,13 +161,14 @@ class _BlockReader(HTMLParser):
         in_content = bool(self._open_tags["article"] or self._open_tags["main"])
         element = Element(tag, parent, region=_declared_region(tag, attributes, in_content))
         element.holder = element if tag in BLOCK_TAGS else parent.holder
-        element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        element.article = element if element.region is Region.ARTICLE else parent.article
+        element.in_link = parent.in_link or (tag == "a" and _leads_away(element, attributes))
         element.unseen = parent.unseen or _is_unseen(tag, attributes)
         if tag == "main" or (tag == "h1" and (in_content or self._open_tags["form"])):
             self._excuse_wrappers()
         self._open.append(element)
         self._elements.append(element)
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(element)
 
     def _excuse_wrappers(self) -> None:
         """A form, or an element with a name like ``sidebar-layout``, may wrap the whole page."""
@@ -161,6 +178,24 @@ class _BlockReader(HTMLParser):
                 if wrapper.region is Region.NAMED_FURNITURE or wrapper.tag == "form":
                     wrapper.region = Region.ARTICLE if wrapper.tag == "article" else Region.PLAIN
 
+    def _excuse_large_wrappers(self) -> None:
+        """If furniture holds every headline, a name on one and most of the text is not believed."""
+        chars: Counter[Element] = Counter()
+        for block in self._blocks:
+            chars[block.element] += block.body_chars
+        enough = max(chars.total() / 2, _LEAST_WRAPPED_CHARS)
+        titled = {block.element for block in self._blocks if block.element.tag == "h1"}
+        openly_titled = set(titled)
+        for element in reversed(self._elements):
+            chars[element.parent] += chars[element]
+            if element in titled:
+                titled.add(element.parent)
+            if element in openly_titled and element.region < Region.NAMED_FURNITURE:
+                openly_titled.add(element.parent)
+        for element in () if self._open[0] in openly_titled else titled:
+            if element.region is Region.NAMED_FURNITURE and chars[element] > enough:
+                element.region = Region.PLAIN
+
     def _line_break(self) -> None:
         """One break is a space; a second one in a row ends the block."""
         if self._after_break:
@@ -174,7 +209,27 @@ class _BlockReader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _leads_away(anchor: Element, attributes: dict[str, str | None]) -> bool:
+    """Whether an anchor is a link. A heading's link to its own section or article is not."""
+    heading = anchor.holder.tag
+    if "href" not in attributes or (heading == "h1" and anchor.article):
+        return False
+    return not (heading in HEADINGS and (attributes["href"] or "").startswith("#"))
+
+
+def _name_words(*attribute_values: str | None) -> set[str]:
+    """The words in classes or ids, but for those that tell a state, like ``has-comments``."""
+    return {
+        word.lower()
+        for name in " ".join(filter(None, attribute_values)).split()
+        if not _STATE_CLASS.search(name)
+        for word in _NAME_WORD.findall(name)
+    }
+
+
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
+    if tag in ("ins", "span") and _name_words(attributes.get("class")) & ADVERT_NAMES:
+        return True
     style = attributes.get("style") or ""
     return tag in UNSEEN_TAGS or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(style))
 
@@ -183,13 +238,9 @@ def _declared_region(tag: str, attributes: dict[str, str | None], in_content: bo
     role = attributes.get("role")
     if tag == "main" or role == "main":
         return Region.MAIN
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    words = {
-        word.lower()
-        for name in names
-        if tag not in ("html", "body") and not _STATE_CLASS.search(name)
-        for word in _NAME_WORD.findall(name)
-    }
+    # A heading's id is made from its text, as in "side-effects".
+    own_id = None if tag in HEADINGS else attributes.get("id")
+    words = set() if tag in ("html", "body") else _name_words(attributes.get("class"), own_id)
     named = words & FURNITURE_NAMES
     if named == {"header"} or (tag == "header" and not named):
         if in_content or words & ARTICLE_NAMES:
