@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import assert_clashing_columns_survive, documents, with_clashing_columns
-from wardhouse.llm.chat import ChatTemplate, format_conversations, format_records
+from wardhouse.llm.chat import PIECE_ROWS, ChatTemplate, format_conversations, format_records
 from wardhouse.llm.chat_layouts import LAYOUTS, Layout, Messages, Said, canonical_turns
 from wardhouse.llm.jobs import chat_digests
 
@@ -122,6 +122,19 @@ def test_digests_of_rows_with_nulls_ties_and_repeats(spark):
     assert chat_digests(spark.createDataFrame([], TURN_SCHEMA)).isEmpty()
 
 
+@pytest.mark.parametrize("position", [None, 5])
+def test_very_many_rows_of_one_position_are_formatted_in_pieces(spark, position):
+    texts = ["copy"] * 2500 + [str(number) for number in range(1500)]
+    rows = [(None, position, "assistant", text) for text in texts]
+    given = spark.createDataFrame([*rows, (1, position, "assistant", "apart")], TURN_SCHEMA)
+    pieces = format_conversations(given, F.struct("role", "text"))
+    assert max(len(row.loss_spans) for row in pieces.collect()) == PIECE_ROWS
+    assert rows_of(chat_digests(given), "conv_id", "n_turns", "loss_sha256") == [
+        (None, 4000, digest("".join(sorted(texts)))),
+        (1, 1, digest("apart")),
+    ]
+
+
 def test_a_very_long_conversation_is_formatted_in_parts(spark):
     rows = spark.range(3000).selectExpr(
         "7L AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"

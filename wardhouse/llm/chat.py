@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from wardhouse.functions import ColumnOrName, as_column
 from wardhouse.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from wardhouse.llm.expressions import let, quotient
-from wardhouse.llm.frames import with_fields
+from wardhouse.llm.frames import broadcast_if_small, with_fields
+from wardhouse.operators.numbering import number_rows
+from wardhouse.scratch import scratch_table
 
 PART_POSITIONS = 256
+PIECE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -131,25 +134,28 @@ def format_conversations(
     conversation: str = "conv_id",
     position: str = "turn",
     part_positions: int = PART_POSITIONS,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """Format conversations whose records lie in several rows, ordered by an integer ``position``.
 
-    Returns ``conversation``, ``part``, ``formatted``, ``loss_spans`` and ``n_unknown``, the number
-    of records of no known layout, which give no turns. A part covers ``part_positions`` positions,
-    so a very long conversation spreads over many tasks; its text is that of its parts in order.
+    Returns ``conversation``, ``part``, ``piece``, ``formatted``, ``loss_spans`` and ``n_unknown``,
+    the number of records of no known layout, which give no turns. A part covers ``part_positions``
+    positions, and is cut into pieces if repeated positions give it more than ``piece_rows`` rows.
+    Any conversation thus spreads over many tasks; its text is in the order of part and piece.
 
     Every row counts, a repeated one too. Rows of equal position go by role and text, rows without
     one come last, and rows without a conversation id form one conversation.
     """
     placed = records.select(
         F.col(conversation).alias("conversation"),
+        part_of(F.col(position), part_positions).alias("part"),
         _or_last(F.col(position)).alias("position"),
         as_column(record).alias("record"),
     )
     known = F.when(F.col("turns").isNotNull(), F.struct("position", "turns"))
     parts = (
-        canonical_turns(placed, "record", layouts)
-        .groupBy("conversation", part_of(F.col("position"), part_positions).alias("part"))
+        _turns_in_pieces(placed, layouts, piece_rows)
+        .groupBy("conversation", "part", "piece")
         .agg(
             F.flatten(F.sort_array(F.collect_list(known))["turns"]).alias("turns"),
             F.count_if(F.col("turns").isNull()).alias("n_unknown"),
@@ -163,5 +169,23 @@ def part_of(position: Column, part_positions: int = PART_POSITIONS) -> Column:
     return quotient(_or_last(position), part_positions)
 
 
+def _turns_in_pieces(placed: DataFrame, layouts: Sequence[Layout], piece_rows: int) -> DataFrame:
+    """Each record's turns and ``piece``. Only the rows of crowded parts are sorted to find it."""
+    part = F.struct("conversation", "part")
+    sizes = placed.groupBy(part.alias("crowded")).count()
+    crowded = scratch_table(sizes.where(F.col("count") > piece_rows))
+    order = ["conversation", "part", "position", "turns"]
+    turns = canonical_turns(placed, "record", layouts).selectExpr(*order, "0L AS piece")
+    if crowded.isEmpty():
+        return turns
+    listed = broadcast_if_small(crowded)
+    few, many = (turns.join(listed, part == F.col("crowded"), how) for how in ("anti", "semi"))
+    # A stored number on each row lets the sort spread equal rows, and alike on every retry.
+    told_apart = scratch_table(many.withColumn("copy", F.monotonically_increasing_id()))
+    numbered = number_rows(told_apart, "number", [*order, "copy"])
+    cut = numbered.withColumn("piece", quotient(F.col("number") - 1, piece_rows))
+    return few.union(cut.select(few.columns))
+
+
 def _or_last(position: Column) -> Column:
     return F.coalesce(position.cast("bigint"), F.lit((1 << 63) - 1))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.bpe import encode_and_decode
-from wardhouse.llm.chat import ChatTemplate, format_conversations, part_of
+from wardhouse.llm.chat import PIECE_ROWS, ChatTemplate, format_conversations, part_of
 from wardhouse.llm.expressions import or_empty
 from wardhouse.llm.frames import broadcast_if_small
 from wardhouse.llm.html_text import extract_main_text
@@ -51,12 +51,14 @@ def chat_digests(turn_rows: DataFrame, template: ChatTemplate = ChatTemplate())
     formatted = F.col("formatted")
     read_back = F.struct(
         "part",
+        "piece",
         template.parse(formatted).alias("turns"),
         F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
     )
     parts = format_conversations(turn_rows, F.struct("role", "text"), template)
     part = part_of(F.col("turn"))
-    spans = turn_rows.groupBy("conv_id").agg((F.min(part) < F.max(part)).alias("is_long"))
+    is_long = (F.min(part) < F.max(part)) | (F.count("*") > PIECE_ROWS)
+    spans = turn_rows.groupBy("conv_id").agg(is_long.alias("is_long"))
     long = broadcast_if_small(scratch_table(spans.where("is_long")))
     alone, several = (
         parts.join(long, F.col("conversation").eqNullSafe(F.col("conv_id")), how)
