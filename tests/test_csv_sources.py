@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.rows import frame, jan, payer
 from wardhouse.errors import ValidationFailed
 from wardhouse.hospital import ENTITIES, PATIENTS, PAYERS, PROCEDURES, TEXT, schema_of
@@ -128,6 +128,20 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
     assert len({row[2] for row in found}) > 10
 
 
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (4, False)])
+def test_records_are_dealt_out_only_if_most_cores_would_idle(
+    spark, tmp_path, monkeypatch, files, is_shuffled
+):
+    numbers = list(map(str, range(500)))
+    for name in range(files):
+        (tmp_path / f"{name}.csv").write_text("\n".join(["a", *numbers]))
+    monkeypatch.setattr(csv_records, "LEAST_TASK_BYTES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    read = read_csv(spark, [str(tmp_path)], schema_of(a=TEXT))
+    assert rows_of(read) == [(number,) for number in sorted(numbers * files)]
+    assert ("Exchange" in plan_of(read)) == is_shuffled
+
+
 def test_a_night_opens_only_files_that_are_new_or_hold_its_day(
     spark, tmp_path, warehouse, monkeypatch
 ):

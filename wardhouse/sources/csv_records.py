@@ -19,6 +19,8 @@ from wardhouse.workers import prepare_workers
 
 # A file of up to this size is cut by one task, in one pass and without leaving the JVM.
 WHOLE_FILE_BYTES = 24 * 1024 * 1024
+# Less than this is not worth handing to an idle core.
+LEAST_TASK_BYTES = 2 * 1024 * 1024
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
 _JOINED = pa.schema(
@@ -32,7 +34,7 @@ def data_records(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
     small = [file for file in files if file.size <= WHOLE_FILE_BYTES and not file.is_compressed]
     large = [file for file in files if file.size > WHOLE_FILE_BYTES or file.is_compressed]
     ways = ((_of_whole_files, small), (_of_split_files, large))
-    return stack(read(spark, [file.pattern for file in some]) for read, some in ways if some)
+    return stack(read(spark, some) for read, some in ways if some)
 
 
 def has_odd_quotes(line: Column, quote: Column) -> Column:
@@ -40,15 +42,22 @@ def has_odd_quotes(line: Column, quote: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, quote, F.lit("")))) % 2
 
 
-def _of_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _of_whole_files(spark: SparkSession, files: list[Location]) -> DataFrame:
+    paths = [file.pattern for file in files]
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("at", "record")
     texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     numbered = texts.select(F.col("_metadata.file_path").alias("file"), records)
+    # Parsing takes longer than cutting, so the records of a few files are dealt to idle cores.
+    worthwhile = sum(file.size for file in files) // LEAST_TASK_BYTES
+    tasks = min(worthwhile, spark.sparkContext.defaultParallelism)
+    if tasks > 2 * len(files):
+        numbered = numbered.repartition(tasks, "file", "at")
     return numbered.where("at > 0").drop("at")
 
 
-def _of_split_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _of_split_files(spark: SparkSession, files: list[Location]) -> DataFrame:
     prepare_workers(spark)
+    paths = [file.pattern for file in files]
     # Both passes must see the same blocks, even if the cluster grows between them.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
