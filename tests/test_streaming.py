@@ -213,3 +213,18 @@ def test_the_procedures_of_one_encounter_and_day_are_matched_by_several_tasks(fe
     assert sorted(int(row.code) for row in matched.collect()) == list(range(900))
     per_task = [pq.read_metadata(file).num_rows for file in files_in(str(tmp_path / "out"))]
     assert max(per_task) < 450
+
+
+def test_matching_stores_each_row_once_and_resumes_a_half_written_batch(feed_of, tmp_path):
+    stays, starts, target = feed_of(ENCOUNTERS), feed_of(PROCEDURES), tmp_path / "out"
+    for code in "ab":
+        land(stays, [encounter("visit", 1)] * 2)
+        land(starts, [procedure("visit", "a", 1), procedure("visit", code, 1)])
+    procedures.match_procedures(stays, starts, str(target))
+    assert not (target / "_progress" / "state").exists()
+
+    forget_last_commits(target)
+    (target / "table" / "batch=1" / "_SUCCESS").unlink()
+    matched = procedures.match_procedures(stays, starts, str(target))
+    assert rows_of(matched, "code", "wait_seconds") == [("a", 3600), ("b", 3600)]
+    assert sum(pq.read_metadata(file).num_rows for file in files_in(str(target))) == 1 + 2 + 2

@@ -17,6 +17,9 @@ from wardhouse.operators.joins import rows_among
 from wardhouse.scratch import scratch_table
 from wardhouse.sources.filesystem import Location
 
+# Ids in hexadecimal make up much of every table. Snappy leaves them as they are; this halves them.
+COMPRESSION = "zstd"
+
 
 class DatedTable:
     """A table with one folder per day, ``<day_column>=yyyy-MM-dd``, written in whole days.
@@ -181,6 +184,32 @@ class SnapshotTable:
                 _write_folder(scratch_table(conform(choose(rows), self.schema)), folder)
 
 
+class GrowingTable:
+    """A table that only gains rows, in folders ``batch=<number>`` that are written once each."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.location = Location(spark, path)
+        self.schema = schema
+
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches."""
+        return sorted(_complete_folders(self.location, "batch"))
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of ``batches``, or of all complete ones."""
+        numbers = self.batches() if batches is None else batches
+        if not numbers:
+            return empty_frame(self.spark, self.schema)
+        folders = ((self.location / f"batch={number}").path for number in numbers)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Store a batch, all or nothing. A number that is stored already is skipped."""
+        if number not in self.batches():
+            _write_folder(conform(rows, self.schema), self.location / f"batch={number}")
+
+
 class KeyedTable:
     """A table of one row per key that takes numbered sets of changes, each all or nothing.
 
@@ -302,4 +331,4 @@ def _read_folder(folder: Location, schema: StructType) -> DataFrame:
 
 def _write_folder(rows: DataFrame, folder: Location) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(folder.path)
+    writer.mode("overwrite").parquet(folder.path, compression=COMPRESSION)

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.errors import WarehouseError
 from wardhouse.functions.hashing import exact_digest
 from wardhouse.functions.temporal import seconds_between
 from wardhouse.hospital import PROCEDURES, without
-from wardhouse.streaming.feeds import Feed, append_to_table, without_nearby_copies
+from wardhouse.operators.frames import stack
+from wardhouse.operators.joins import rows_possibly_among
+from wardhouse.session import side_by_side
+from wardhouse.sources.filesystem import Location
+from wardhouse.sources.tables import GrowingTable
+from wardhouse.streaming.feeds import Feed, append_to_table, for_each_batch, without_nearby_copies
 
-# For the join with its procedures, an encounter is cut into at most this many days, and the
-# procedures of one day are dealt into this many shares.
+# For the join with its procedures, an encounter is cut into at most this many days.
 JOIN_CELLS = 64
-JOIN_SALTS = 8
 
 
 def deduplicate_procedures(feed: Feed, target: str) -> DataFrame:
@@ -31,36 +35,73 @@ def deduplicate_procedures(feed: Feed, target: str) -> DataFrame:
 def match_procedures(encounters: Feed, procedures: Feed, target: str) -> DataFrame:
     """Pair procedures with the encounter they started in, giving the wait since admission.
 
-    Either side may arrive first. Spark cannot split a hot key of a stream join, so the key is
-    refined by a cell, the day on a wheel of ``JOIN_CELLS`` days, and by a salt. A procedure has one
-    cell and one salt; an encounter is repeated for each cell that it touches and for every salt,
-    so every pair meets exactly once.
+    Either side may arrive first, by any delay, so nothing can ever be forgotten. The distinct rows
+    of both feeds are therefore kept in Parquet tables, which take a fraction of the room of a
+    stream join's state. Each batch scans them, and shuffles only the part that it may match.
     """
-    first_day, last_day = "unix_date(date(encounter_start))", "unix_date(date(encounter_stop))"
-    one_turn_at_most = f"sequence({first_day}, least({last_day}, {first_day} + {JOIN_CELLS - 1}))"
+    spark = encounters.spark
+    if (Location(spark, target) / "table" / "_spark_metadata").exists():
+        raise WarehouseError(f"{target} was written by a stream join; match into a new folder")
     stays = (
         encounters.read()
         .where("id IS NOT NULL AND start_ts <= stop_ts")
         .selectExpr("id", "start_ts AS encounter_start", "stop_ts AS encounter_stop")
-        .transform(without_nearby_copies)
-        .dropDuplicates()
-        .withColumn("cell", F.explode(F.expr(one_turn_at_most)))
-        .withColumn("cell", F.pmod("cell", JOIN_CELLS))
-        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
     )
     starts = (
         procedures.read()
         .selectExpr("encounter AS id", "code", "start_ts AS procedure_start")
         .dropna()
-        .transform(without_nearby_copies)
-        .dropDuplicates()
-        .withColumn("cell", F.pmod(F.unix_date(F.to_date("procedure_start")), JOIN_CELLS))
-        .withColumn("salt", F.pmod(F.hash("code", "procedure_start"), JOIN_SALTS))
     )
-    pairs = (
-        stays.join(starts, ["id", "cell", "salt"])
-        .where("procedure_start BETWEEN encounter_start AND encounter_stop")
-        .drop("cell", "salt")
+    seen_stays = GrowingTable(spark, f"{target}/encounters", stays.schema)
+    seen_starts = GrowingTable(spark, f"{target}/procedures", starts.schema)
+    pairs = GrowingTable(spark, f"{target}/table", _pairs(stays, starts).schema)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        (old_stays, new_stays), (old_starts, new_starts) = side_by_side(
+            spark,
+            lambda: _remember(seen_stays, batch.where("code IS NULL"), batch_id),
+            lambda: _remember(seen_starts, batch.where("code IS NOT NULL"), batch_id),
+        )
+        old_stays = rows_possibly_among(old_stays, new_starts, ["id"], new_starts.count())
+        old_starts = rows_possibly_among(old_starts, new_stays, ["id"], new_stays.count())
+        of_new_starts = _pairs(stack([old_stays, new_stays]), new_starts)
+        pairs.add(stack([of_new_starts, _pairs(new_stays, old_starts)]), batch_id)
+
+    for_each_batch(stack([stays, starts]), match, f"{target}/_progress")
+    return pairs.read()
+
+
+def _remember(seen: GrowingTable, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the rows that no earlier batch had. Returns the earlier rows and these new ones."""
+    columns = seen.schema.names
+    earlier = [number for number in seen.batches() if number < batch_id]
+    old, rows = seen.read(earlier), batch.select(*columns)
+    again = rows_possibly_among(old, rows, columns, rows.count()) if earlier else old
+    both = stack([rows.withColumn("_new", F.lit(True)), again.withColumn("_new", F.lit(False))])
+    # A busy encounter is dealt over all files, so that many tasks share in matching it.
+    tasks = int(seen.spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = without_nearby_copies(both).repartition(tasks, *columns)
+    seen.add(dealt.groupBy(*columns).agg(F.every("_new").alias("_new")).where("_new"), batch_id)
+    return old, seen.read([batch_id])
+
+
+def _pairs(stays: DataFrame, starts: DataFrame) -> DataFrame:
+    """Join on the id and a cell, the day on a wheel of ``JOIN_CELLS`` days.
+
+    A procedure has one cell and an encounter is repeated for each cell that it touches, so every
+    pair meets exactly once, and an id that is used on many days is not compared across them.
+    """
+    first_day, last_day = "unix_date(date(encounter_start))", "unix_date(date(encounter_stop))"
+    one_turn_at_most = f"sequence({first_day}, least({last_day}, {first_day} + {JOIN_CELLS - 1}))"
+    stays = stays.withColumn("cell", F.explode(F.expr(one_turn_at_most)))
+    starts = starts.withColumn("cell", F.unix_date(F.to_date("procedure_start")))
+    stays, starts = (
+        side.withColumn("cell", F.pmod("cell", JOIN_CELLS)) for side in (stays, starts)
     )
     wait = F.floor(seconds_between("encounter_start", "procedure_start")).cast("bigint")
-    return append_to_table(pairs.withColumn("wait_seconds", wait), target)
+    return (
+        stays.join(starts, ["id", "cell"])
+        .where("procedure_start BETWEEN encounter_start AND encounter_stop")
+        .drop("cell")
+        .withColumn("wait_seconds", wait)
+    )
