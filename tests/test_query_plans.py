@@ -1,15 +1,21 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
+import re
+
 import pytest
 
 from tests.comparing import plan_of, rows_of
-from tests.rows import jan
+from tests.rows import encounter, jan, patient, procedure
+from tests.small_clinic import clinic_source
 from wardhouse.errors import WarehouseError
 from wardhouse.hospital import DIM_PATIENT, ENCOUNTERS, FACT_ENCOUNTER, PATIENTS
 from wardhouse.operators.joins import fits_broadcast, join_summary, rows_possibly_among
 from wardhouse.operators.versioning import look_up_version
+from wardhouse.plans import dimensions as dimension_loads
+from wardhouse.plans import facts as fact_loads
 from wardhouse.plans.facts import due_events, rival_keys
 from wardhouse.plans.layers import open_layers
+from wardhouse.plans.runs import run_day
 from wardhouse.plans.silver import silver_of
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import shared_folder
@@ -117,3 +123,26 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark, monkeypatch)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_a_nightly_run_does_not_gather_a_large_dimension_on_the_driver(spark, clinic, monkeypatch):
+    plans = []
+
+    def watch(module, name):
+        join = getattr(module, name)
+
+        def watched(*arguments):
+            joined = join(*arguments)
+            if "patient_id" in joined.columns and "dim_payer_key" not in joined.columns:
+                plans.append(plan_of(joined))
+            return joined
+
+        monkeypatch.setattr(module, name, watched)
+
+    watch(fact_loads, "look_up_version")
+    watch(dimension_loads, "versions_from_snapshot")
+    monkeypatch.setattr("wardhouse.operators.joins.SMALL_TABLE_BYTES", 0)
+    rows = {"encounters": [encounter("next", 4)], "procedures": [procedure("next", "a", 4)]}
+    run_day(clinic, clinic_source(spark, patients=[patient("p1", 4)], **rows), jan(4))
+    assert [re.search(r"\w+Join", plan)[0] for plan in plans] == ["ShuffledHashJoin"] * 3
+    assert rows_of(clinic.facts(FACT_ENCOUNTER, [jan(4)]), "patient_start_date") == [(jan(4),)]
