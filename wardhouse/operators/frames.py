@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from wardhouse.functions import ColumnOrName, as_column
 from wardhouse.sources.filesystem import Location
 
+# From this size of input on, a few more jobs or files cost less than a shuffle of whole rows.
+BULK_BYTES = 8 * 1024 * 1024
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimiser drop the joins and unions that use them."""
@@ -64,6 +67,11 @@ def reads_more_than(rows: DataFrame, size: int) -> bool:
     return any(total > size for total in accumulate(sizes))
 
 
+def is_bulk(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from more than ``BULK_BYTES`` of files."""
+    return reads_more_than(rows, BULK_BYTES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. What a lost executor held is computed again."""

@@ -31,6 +31,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_if_it_fits(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if ``fits_broadcast`` finds them small enough."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def shuffled_unless_small(table: DataFrame) -> DataFrame:
     """Keep a stored table from being broadcast, unless its files fit ``SMALL_TABLE_BYTES``.
 

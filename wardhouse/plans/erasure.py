@@ -8,15 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.days import Days
 from wardhouse.functions.text import clean_text
 from wardhouse.hospital import DIM_PATIENT, FACTS, RAW_PATIENT_ID, Fact
 from wardhouse.operators.constraints import require_none
 from wardhouse.operators.frames import distinct_days, stack
+from wardhouse.operators.joins import broadcast_if_it_fits
 from wardhouse.plans.contents import stored_totals
 from wardhouse.plans.runs import refresh
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.scratch import checkpoint, scratch_table
 from wardhouse.session import for_each
+from wardhouse.sources.progress import FINISHED, STALE, LoadJournal
 from wardhouse.sources.tables import DatedTable, SnapshotTable, unfinished_writes
 
 log = logging.getLogger(__name__)
@@ -24,11 +27,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Holder:
-    """A table that can hold rows of erased patients. ``join`` matches its rows to those."""
+    """A table that can hold rows of erased patients. ``join`` matches its rows to those.
+
+    A table with a ``journal`` can be loaded again from its ``origin``, to the same rows.
+    """
 
     table: DatedTable | SnapshotTable
     join: Callable[[DataFrame, str], DataFrame]
     fact: Fact | None = None
+    journal: LoadJournal | None = None
+    origin: DatedTable | None = None
 
     def remains(self) -> DataFrame:
         return self.join(self.table.read(), "left_semi")
@@ -36,6 +44,18 @@ class _Holder:
     def others(self, rows: DataFrame) -> DataFrame:
         return self.join(rows, "left_anti")
 
+    def remove_from(self, days: Days) -> None:
+        """Rewrite ``days``. Those that a refresh can restore are not set aside first."""
+        restorable = set()
+        if self.journal:
+            restorable = set(self.journal.finished()).intersection(self.origin.days(days))
+        if restorable:
+            self.journal.mark(restorable, STALE)
+            kept = self.others(self.table.read(restorable, all_columns=True))
+            self.table.replace(kept, restorable)
+            self.journal.mark(restorable, FINISHED)
+        self.table.keep_only(self.others, sorted(set(days) - restorable))
+
 
 def erase_patients(warehouse: Warehouse, patients: DataFrame) -> None:
     """Remove all rows of the cleaned ids in the column ``patient_id``, and keep them out.
@@ -59,7 +79,10 @@ def erase_patients(warehouse: Warehouse, patients: DataFrame) -> None:
         days = dict(zip(dated, for_each(spark, affected_days, dated)))
         for holder in filter(lambda holder: holder.fact, dated):
             warehouse.outdate_totals(days[holder].__contains__)
-        for_each(spark, lambda holder: holder.table.keep_only(holder.others, days[holder]), dated)
+        # An origin has to be whole again before any day relies on it.
+        derived = [holder for holder in dated if holder.origin]
+        for some in ([holder for holder in dated if not holder.origin], derived):
+            for_each(spark, lambda holder: holder.remove_from(days[holder]), some)
         _require_gone(dated)
 
         whole = [holder for holder in holders if holder not in dated]
@@ -102,9 +125,10 @@ def _record(warehouse: Warehouse, patients: DataFrame) -> DataFrame:
 
 
 def _holders(warehouse: Warehouse, erased: DataFrame) -> Iterator[_Holder]:
+    erased = broadcast_if_it_fits(erased)
     ids = erased.toDF("_erased")
     versions = warehouse.dimension(DIM_PATIENT).join(erased, "patient_id", "left_semi")
-    keys = scratch_table(versions.select("dim_patient_key"))
+    keys = broadcast_if_it_fits(scratch_table(versions.select("dim_patient_key")))
 
     def by_id(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(erased, "patient_id", how)
@@ -119,8 +143,9 @@ def _holders(warehouse: Warehouse, erased: DataFrame) -> Iterator[_Holder]:
         return rows.join(warehouse.naming_erased(rows), "raw_text", how)
 
     for entity, column in RAW_PATIENT_ID.items():
-        yield _Holder(warehouse.bronze_table(entity), by_raw_id(column))
-        yield _Holder(warehouse.silver_table(entity), by_id)
+        bronze, journal = warehouse.bronze_table(entity), warehouse.journal(entity.silver_table)
+        yield _Holder(bronze, by_raw_id(column))
+        yield _Holder(warehouse.silver_table(entity), by_id, journal=journal, origin=bronze)
         yield _Holder(warehouse.streamed_table(entity), by_id)
         yield _Holder(warehouse.unreadable_table(entity), by_any_field)
     for fact in FACTS:

@@ -129,7 +129,11 @@ def patients_missing_from_export(spark: SparkSession, folder: str) -> DataFrame:
     exports = export_days.selectExpr("days", "posexplode(days) AS (place, load_date)").selectExpr(
         "load_date", "size(days) - place AS exports_left", "get(days, place + 1) AS next_export"
     )
-    listed = listings.where("patient_id IS NOT NULL").distinct()
+    listed = (
+        listings.where("patient_id IS NOT NULL")
+        .groupBy("patient_id")
+        .agg(F.explode(F.collect_set("load_date")).alias("load_date"))
+    )
     in_order = Window.partitionBy("patient_id").orderBy("load_date")
     missed = F.col("exports_left") - F.lead("exports_left", default=0).over(in_order) - 1
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wardhouse.days import Days, among
-from wardhouse.operators.frames import conform, distinct_days, empty_frame, stack
+from wardhouse.operators.frames import conform, distinct_days, empty_frame, is_bulk, stack
 from wardhouse.operators.joins import rows_among
 from wardhouse.scratch import scratch_table
 from wardhouse.sources.filesystem import Location
@@ -20,6 +20,14 @@ from wardhouse.sources.filesystem import Location
 # Ids in hexadecimal make up much of every table. Snappy leaves them as they are; this halves them.
 COMPRESSION = "zstd"
 
+# The most days over which a task's rows still make files of a useful size.
+DAYS_PER_TASK = 128
+
+
+def fills_day_files(rows: DataFrame, days: Days | None) -> bool:
+    """Whether tasks can write their share of ``rows`` as it is, in a file for each of ``days``."""
+    return days is not None and len(days) <= DAYS_PER_TASK and is_bulk(rows)
+
 
 class DatedTable:
     """A table with one folder per day, ``<day_column>=yyyy-MM-dd``, written in whole days.
@@ -74,17 +82,18 @@ class DatedTable:
         """Make ``rows`` the content of ``days``, or of all days. A day with no rows ends up empty.
 
         Spark stages the files and moves each day's folder into place once all tasks are done.
-        Rows of several days are first gathered by day, a large day over many tasks, so that each
-        task writes few files; ``grouped_by_day`` saves that shuffle if they were read that way.
+        Few rows, or rows of very many days, are first gathered by day so that each task writes few
+        files; ``grouped_by_day`` saves that shuffle if the tasks hold enough of each day already.
         """
         old_files = {day: self._folder(day).names() for day in self.days(days)}
         rows = conform(rows, self.schema, keep_others=True)
-        if (days is None or len(days) > 1) and not grouped_by_day:
+        several_days = days is None or len(days) > 1
+        if several_days and not grouped_by_day and not fills_day_files(rows, days):
             rows = rows.hint("rebalance", self.day_column)
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.day_column, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.day_column).parquet(self.location.path)
+        writer.partitionBy(self.day_column).parquet(self.location.path, compression=COMPRESSION)
         self.clear([day for day, files in old_files.items() if self._folder(day).names() == files])
 
     def clear(self, days: Days) -> None:
