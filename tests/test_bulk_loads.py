@@ -7,6 +7,7 @@ from tests.comparing import assert_matches, rows_of, run_sql
 from tests.rows import files_in, jan
 from wardhouse.definitions import definition
 from wardhouse.hospital import DATE, ENCOUNTERS, LONG, schema_of
+from wardhouse.operators.screening import Screening, any_null, screen
 from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
 from wardhouse.scratch import scratch_table
@@ -63,3 +64,24 @@ def test_an_erasure_writes_silver_once_and_restores_a_lost_day(spark, clinic, mo
 def test_a_bulk_load_and_erasure_of_odd_rows_match_their_definition(spark, odd_tables):
     expected = run_sql(odd_tables, definition("patient_erasure"))
     assert_matches(trials.patient_erasure(spark, odd_tables), expected)
+
+
+def test_only_rows_with_a_recurring_key_are_compared_in_full(spark, monkeypatch):
+    rows = [(str(number), 2, "a") for number in range(500)]
+    rows += [("0", 2, "a"), ("1", 2, "b"), ("2", 3, "a"), (None, 2, "a"), (None, 2, "a")]
+    batch = spark.createDataFrame(rows, "key string, day int, value string")
+    stored = spark.createDataFrame([("3", 1), ("4", 3)], "key string, day int")
+    compared, sizes = Screening._compared, []
+
+    def measured(screening):
+        sizes.append(screening.checked.count())
+        return compared(screening)
+
+    def fates(rows):
+        screening = screen(rows, ["key"], {"missing_value": any_null(["key"])})
+        with screening.on_earliest("day").not_among(stored).split() as split:
+            return rows_of(split.rows)
+
+    monkeypatch.setattr(Screening, "_compared", measured)
+    assert fates(scratch_table(batch)) == fates(batch)
+    assert sizes == [10, 505]
