@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches, rows_of, run_sql
+from tests.comparing import assert_matches, assert_same_rows, rows_of, run_sql
 from tests.rows import files_in, jan
 from wardhouse.definitions import definition
 from wardhouse.hospital import DATE, ENCOUNTERS, LONG, schema_of
 from wardhouse.operators.screening import Screening, any_null, screen
+from wardhouse.operators.versioning import Versioned, versions_from_history, without_most_repeats
 from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
 from wardhouse.scratch import scratch_table
@@ -85,3 +86,15 @@ def test_only_rows_with_a_recurring_key_are_compared_in_full(spark, monkeypatch)
     monkeypatch.setattr(Screening, "_compared", measured)
     assert fates(scratch_table(batch)) == fates(batch)
     assert sizes == [10, 505]
+
+
+def test_unchanged_snapshot_rows_are_dropped_before_whole_rows_are_shuffled(spark):
+    shops = Versioned(surrogate_key="key", natural_key="shop", attributes=("town",))
+    rows = [("s", town, jan(day)) for day, town in enumerate("aaabbbaaa", start=1)]
+    snapshots = spark.createDataFrame(rows, "shop string, town string, day date")
+    stored = versions_from_history(snapshots.where("day(day) = 1"), "day", shops)
+    later = snapshots.where("day(day) > 1")
+    thinned = without_most_repeats(later, "day", shops, stored)
+    assert rows_of(thinned, "day") == [(jan(4),), (jan(7),)]
+    histories = (versions_from_history(rows, "day", shops, stored) for rows in (thinned, later))
+    assert_same_rows(*histories)

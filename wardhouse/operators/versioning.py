@@ -5,6 +5,7 @@ these operators hold at most one row per natural key and day (see ``screening``)
 over a natural key never holds more rows than there are days.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.hashing import exact_digest, row_hash
 from wardhouse.operators.frames import stack
-from wardhouse.operators.joins import fits_broadcast
+from wardhouse.operators.joins import fits_broadcast, rows_possibly_among
 from wardhouse.operators.numbering import number_rows
+from wardhouse.scratch import checkpoint
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,19 +83,39 @@ def versions_from_history(
 
     ``dimension`` is what was stored before the first of those days, if anything.
     """
-    signature = spec.signature().alias("_signature")
-    states = snapshots.select(
-        *spec.tracked, F.col(day).alias("start_date"), signature, F.lit(True).alias("_new")
-    )
+    states = snapshots.withColumn("start_date", F.col(day))
+    return chain_versions(_changed_states(states, spec.tracked, spec, dimension), spec)
+
+
+def without_most_repeats(
+    snapshots: DataFrame, day: str, spec: Versioned, dimension: DataFrame | None = None
+) -> DataFrame:
+    """The rows that open a version and a few others, which give the same history as all rows.
+
+    Only ids, days and signatures are shuffled. ``snapshots`` is read twice.
+    """
+    states = snapshots.withColumn("start_date", F.col(day))
+    changes = _changed_states(states, [spec.natural_key], spec, dimension)
+    key = [spec.natural_key, day]
+    changes = checkpoint(changes.toDF(*key))
+    return rows_possibly_among(snapshots, changes, key, changes.count())
+
+
+def _changed_states(
+    states: DataFrame, columns: Sequence[str], spec: Versioned, dimension: DataFrame | None
+) -> DataFrame:
+    """The ``columns`` and ``start_date`` of the states that differ from the one before."""
+    in_bytes = spec.signature() if spec.exact_changes else F.unhex(spec.signature())
+    signature = in_bytes.alias("_signature")
+    states = states.select(*columns, "start_date", signature, F.lit(True).alias("_new"))
     if dimension is not None:
         current = active_versions(dimension).select(spec.natural_key, "start_date", signature)
         states = stack([states, current])
-    opened = (
+    return (
         states.withColumn("_previous", F.lag("_signature").over(spec.timeline()))
         .where("_new AND _signature IS DISTINCT FROM _previous")
         .drop("_signature", "_previous", "_new")
     )
-    return chain_versions(opened, spec)
 
 
 def close_superseded(dimension: DataFrame, opened: DataFrame, spec: Versioned) -> DataFrame:

@@ -10,7 +10,7 @@ from wardhouse.days import Days, describe
 from wardhouse.errors import ReplayRefused
 from wardhouse.hospital import Dimension, facts_using
 from wardhouse.operators.constraints import require_no_faults
-from wardhouse.operators.frames import conform
+from wardhouse.operators.frames import conform, is_bulk
 from wardhouse.operators.joins import shuffled_unless_small
 from wardhouse.operators.screening import MISSING_VALUE, Screening, any_null, screen
 from wardhouse.operators.versioning import (
@@ -20,6 +20,7 @@ from wardhouse.operators.versioning import (
     versions_from_history,
     versions_from_snapshot,
     with_keys,
+    without_most_repeats,
 )
 from wardhouse.plans.warehouse import Warehouse
 from wardhouse.session import side_by_side
@@ -109,7 +110,10 @@ def merge_snapshots(
     with screen_snapshots(snapshots, dimension).split() as split:
         if strict:
             require_no_faults(split.faults, f"{dimension.table} cannot take {describe(days)}")
-        changes = find_versions(split.accepted, "load_date", dimension, stored)
+        accepted = split.accepted
+        if len(days) > 1 and is_bulk(snapshots):
+            accepted = without_most_repeats(accepted, "load_date", dimension, stored)
+        changes = find_versions(accepted, "load_date", dimension, stored)
         opened, _ = side_by_side(
             warehouse.spark,
             lambda: with_keys(changes, dimension, state.last_key),
