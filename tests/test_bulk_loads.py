@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches, assert_same_rows, rows_of, run_sql
-from tests.rows import files_in, jan
+from tests.rows import as_arrow, encounter, files_in, jan
 from wardhouse.definitions import definition
 from wardhouse.hospital import DATE, ENCOUNTERS, LONG, schema_of
 from wardhouse.operators.screening import Screening, any_null, screen
@@ -13,6 +13,8 @@ from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
 from wardhouse.scratch import scratch_table
 from wardhouse.sources.tables import DatedTable
+from wardhouse.streaming.feeds import Feed
+from wardhouse.streaming.gold import FILE_ROWS, follow_events
 
 SCHEMA = schema_of(day=DATE, id=LONG)
 
@@ -98,3 +100,13 @@ def test_unchanged_snapshot_rows_are_dropped_before_whole_rows_are_shuffled(spar
     assert rows_of(thinned, "day") == [(jan(4),), (jan(7),)]
     histories = (versions_from_history(rows, "day", shops, stored) for rows in (thinned, later))
     assert_same_rows(*histories)
+
+
+def test_landed_files_with_enough_rows_a_day_are_stored_without_a_shuffle(spark, clinic, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name in "ab":
+        rows = [encounter(f"{name}{number}", 5) for number in range(FILE_ROWS)]
+        pq.write_table(as_arrow("encounters", rows), tmp_path / "landing" / f"{name}.parquet")
+    follow_events(clinic, [Feed(spark, ENCOUNTERS, str(tmp_path / "landing"))])
+    assert codecs_in(clinic.streamed_table(ENCOUNTERS).location.path) == ["ZSTD"] * 2
+    assert rows_of(clinic.daily_totals([jan(5)]), "total_encounter_num") == [(2 * FILE_ROWS,)]

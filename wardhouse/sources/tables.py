@@ -137,12 +137,14 @@ class DatedTable:
 class BatchedTable(DatedTable):
     """A dated table that grows by numbered batches, each in a subfolder of the days it touches."""
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int, *, grouped_by_day: bool = False) -> None:
         """Store a batch. If it is delivered again, it takes the place of its first delivery."""
         batch = conform(rows, self.schema).withColumn("batch", F.lit(batch_id))
-        writer = batch.hint("rebalance", self.day_column).write.mode("overwrite")
+        if not grouped_by_day:
+            batch = batch.hint("rebalance", self.day_column)
+        writer = batch.write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day_column, "batch")
-        writer.parquet(self.location.path)
+        writer.parquet(self.location.path, compression=COMPRESSION)
 
     def clear(self, days: Days) -> None:
         """Overwrite all batches of ``days`` with no rows."""
@@ -153,7 +155,7 @@ class BatchedTable(DatedTable):
         for day in days:
             of_day = rows.where(among(self.day_column, [day])).drop(self.day_column)
             writer = of_day.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("batch").parquet(self._folder(day).path)
+            writer.partitionBy("batch").parquet(self._folder(day).path, compression=COMPRESSION)
 
 
 class SnapshotTable:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse.hospital import DAILY_TABLE, FACTS, Dimension
 from wardhouse.operators.frames import distinct_days
@@ -16,6 +17,9 @@ from wardhouse.session import for_each
 from wardhouse.sources.progress import FINISHED, STALE
 from wardhouse.streaming.feeds import Feed, for_each_batch
 
+# A batch is shuffled by day only if its files would otherwise hold fewer rows than this.
+FILE_ROWS = 500
+
 
 def follow_exports(warehouse: Warehouse, dimension: Dimension, feed: Feed) -> None:
     """Merge newly landed registry exports into the stored dimension, batch by batch.
@@ -52,7 +56,8 @@ def follow_events(warehouse: Warehouse, feeds: Iterable[Feed]) -> Loaded:
 
         def store(batch: DataFrame, batch_id: int) -> None:
             dates = affected_dates(warehouse, fact, due_events(batch))
-            warehouse.streamed_table(feed.entity).add(batch, batch_id)
+            streamed = warehouse.streamed_table(feed.entity)
+            streamed.add(batch, batch_id, grouped_by_day=_is_grouped_by_day(batch))
             for table in (DAILY_TABLE, fact.table):
                 warehouse.journal(table).mark(dates, STALE)
 
@@ -63,6 +68,13 @@ def follow_events(warehouse: Warehouse, feeds: Iterable[Feed]) -> Loaded:
         return refresh(warehouse)
 
 
+def _is_grouped_by_day(batch: DataFrame) -> bool:
+    """Whether a file for each task and day would hold ``FILE_ROWS`` rows on average."""
+    files = batch.select(F.spark_partition_id().alias("task"), "load_date")
+    sizes = files.groupBy("task", "load_date").count()
+    return sizes.agg(F.zeroifnull(F.avg("count"))).first()[0] >= FILE_ROWS
+
+
 def _for_each_silver_batch(
     warehouse: Warehouse, feed: Feed, handle: Callable[[DataFrame, int], None]
 ) -> None:
