@@ -6,11 +6,13 @@ import pytest
 from tests.comparing import assert_matches, assert_same_rows, rows_of, run_sql
 from tests.rows import as_arrow, encounter, files_in, jan
 from wardhouse.definitions import definition
-from wardhouse.hospital import DATE, ENCOUNTERS, LONG, schema_of
+from wardhouse.hospital import DATE, ENCOUNTERS, FACT_ENCOUNTER, LONG, schema_of
+from wardhouse.operators.joins import rows_among
 from wardhouse.operators.screening import Screening, any_null, screen
 from wardhouse.operators.versioning import Versioned, versions_from_history, without_most_repeats
 from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
+from wardhouse.plans.facts import affected_dates
 from wardhouse.scratch import scratch_table
 from wardhouse.sources.tables import DatedTable
 from wardhouse.streaming.feeds import Feed
@@ -110,3 +112,16 @@ def test_landed_files_with_enough_rows_a_day_are_stored_without_a_shuffle(spark,
     follow_events(clinic, [Feed(spark, ENCOUNTERS, str(tmp_path / "landing"))])
     assert codecs_in(clinic.streamed_table(ENCOUNTERS).location.path) == ["ZSTD"] * 2
     assert rows_of(clinic.daily_totals([jan(5)]), "total_encounter_num") == [(2 * FILE_ROWS,)]
+
+
+def test_only_keys_that_occur_on_other_dates_are_joined_to_find_those(spark, clinic, monkeypatch):
+    rows = [(key, jan(3)) for key in ("redated", "stay", *map(str, range(200)))]
+    changed, joined = spark.createDataFrame(rows, "encounter_id string, date date"), []
+
+    def watched(history, batch, key):
+        joined.extend(rows_of(batch, *key))
+        return rows_among(history, batch, key)
+
+    monkeypatch.setattr("wardhouse.plans.facts.rows_among", watched)
+    assert affected_dates(clinic, FACT_ENCOUNTER, changed) == [jan(1), jan(3)]
+    assert joined == [("redated",)]

@@ -9,7 +9,7 @@ from wardhouse.days import Days, among, describe
 from wardhouse.errors import ReplayRefused
 from wardhouse.hospital import DIM_PATIENT, FACT_ENCOUNTER, Dimension, Fact
 from wardhouse.operators.constraints import require_no_faults
-from wardhouse.operators.frames import conform, distinct_days, stack
+from wardhouse.operators.frames import cached, conform, distinct_days
 from wardhouse.operators.joins import rows_among, rows_possibly_among, shuffled_unless_small
 from wardhouse.operators.screening import MISSING_VALUE, Screening, any_null, screen
 from wardhouse.operators.versioning import look_up_version
@@ -54,10 +54,16 @@ def affected_dates(warehouse: Warehouse, fact: Fact, changed: DataFrame) -> list
 
     Those are the events' own dates and every other date on which one of their keys occurs,
     because a key is kept only on its earliest date without a conflict. Of silver, only keys and
-    stop times are read, and they are not shuffled.
+    stop times are read. Little more is shuffled than the keys that do occur on another date.
     """
-    sharing_a_key = rows_among(due_events(warehouse.silver(fact.entity)), changed, fact.key)
-    return distinct_days(stack([changed.select("date"), sharing_a_key.select("date")]), "date")
+    own = distinct_days(changed, "date")
+    elsewhere = due_events(warehouse.silver(fact.entity)).where(~among("date", own))
+    candidates = rows_possibly_among(elsewhere.select(*fact.key, "date"), changed, fact.key)
+    with cached(candidates):
+        if not (count := candidates.count()):
+            return own
+        recurring = rows_possibly_among(changed, candidates, fact.key, count)
+        return sorted([*own, *distinct_days(rows_among(candidates, recurring, fact.key), "date")])
 
 
 def rival_keys(table: DatedTable, fact: Fact, due: DataFrame, days: Days) -> DataFrame:
