@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches, assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches, assert_same_rows, plan_of, rows_of, run_sql
 from tests.rows import as_arrow, encounter, files_in, jan
+from tests.small_clinic import assert_same_warehouse, clinic_source
 from wardhouse.definitions import definition
 from wardhouse.hospital import DATE, ENCOUNTERS, FACT_ENCOUNTER, LONG, schema_of
 from wardhouse.operators.joins import rows_among
@@ -12,7 +13,8 @@ from wardhouse.operators.screening import Screening, any_null, screen
 from wardhouse.operators.versioning import Versioned, versions_from_history, without_most_repeats
 from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
-from wardhouse.plans.facts import affected_dates
+from wardhouse.plans.facts import affected_dates, due_events, rival_keys
+from wardhouse.plans.runs import backfill, run_day
 from wardhouse.scratch import scratch_table
 from wardhouse.sources.tables import DatedTable
 from wardhouse.streaming.feeds import Feed
@@ -125,3 +127,13 @@ def test_only_keys_that_occur_on_other_dates_are_joined_to_find_those(spark, cli
     monkeypatch.setattr("wardhouse.plans.facts.rows_among", watched)
     assert affected_dates(clinic, FACT_ENCOUNTER, changed) == [jan(1), jan(3)]
     assert joined == [("redated",)]
+
+
+def test_a_long_backfill_checks_a_short_history_without_a_filter(spark, warehouse, loaded_clinic):
+    source, days = clinic_source(spark), [jan(2), jan(3)]
+    run_day(warehouse, source, jan(1))
+    due = due_events(loaded_clinic.silver(ENCOUNTERS, days))
+    rivals = rival_keys(warehouse.fact_table(FACT_ENCOUNTER), FACT_ENCOUNTER, due, days)
+    assert "Exchange" not in plan_of(rivals)
+    backfill(warehouse, source, *days)
+    assert_same_warehouse(warehouse, loaded_clinic)

@@ -98,6 +98,8 @@ class Screening:
             recurring = keys.groupBy(hashed.alias("_hash")).count().where("count > 1")
             doubtful = KeyFilter.of(recurring, F.col("_hash"))
             doubtful = replace(doubtful, words=checkpoint(doubtful.words))
+            if stored is not None:
+                stored = doubtful.passed(conform(stored, keys.schema, keep_others=True), hashed)
             contested = replace(self, checked=doubtful.passed(rows, hashed), stored_keys=stored)
             single = doubtful.stopped(rows, hashed).withColumn("copies", F.lit(1))
             yield Split(caches.enter_context(contested._compared()).unionByName(single))

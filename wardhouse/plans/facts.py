@@ -9,7 +9,7 @@ from wardhouse.days import Days, among, describe
 from wardhouse.errors import ReplayRefused
 from wardhouse.hospital import DIM_PATIENT, FACT_ENCOUNTER, Dimension, Fact
 from wardhouse.operators.constraints import require_no_faults
-from wardhouse.operators.frames import cached, conform, distinct_days
+from wardhouse.operators.frames import cached, conform, distinct_days, is_bulk
 from wardhouse.operators.joins import rows_among, rows_possibly_among, shuffled_unless_small
 from wardhouse.operators.screening import MISSING_VALUE, Screening, any_null, screen
 from wardhouse.operators.versioning import look_up_version
@@ -69,6 +69,10 @@ def affected_dates(warehouse: Warehouse, fact: Fact, changed: DataFrame) -> list
 def rival_keys(table: DatedTable, fact: Fact, due: DataFrame, days: Days) -> DataFrame:
     """The key and ``date`` of stored facts of other days that may share a key with ``due``."""
     other_days = table.read().where(~among("date", days)).select(*fact.key, "date")
+    history = set(table.days()).difference(days)
+    if len(history) < len(days) and all(day < min(days) for day in history) and is_bulk(due):
+        # A filter of all the keys of a long range would cost more than a short history does.
+        return other_days
     return rows_possibly_among(other_days, due, fact.key)
 
 
