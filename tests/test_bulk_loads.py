@@ -1,5 +1,7 @@
 """Large loads and repairs: they move little data, and store what small ones do."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,10 +12,16 @@ from wardhouse.definitions import definition
 from wardhouse.hospital import DATE, ENCOUNTERS, FACT_ENCOUNTER, LONG, schema_of
 from wardhouse.operators.joins import rows_among
 from wardhouse.operators.screening import Screening, any_null, screen
-from wardhouse.operators.versioning import Versioned, versions_from_history, without_most_repeats
+from wardhouse.operators.versioning import (
+    Versioned,
+    look_up_version,
+    versions_from_history,
+    without_most_repeats,
+)
 from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
 from wardhouse.plans.facts import affected_dates, due_events, rival_keys
+from wardhouse.plans.relinking import moved_to_survivors
 from wardhouse.plans.runs import backfill, run_day
 from wardhouse.scratch import scratch_table
 from wardhouse.sources.tables import DatedTable
@@ -137,3 +145,18 @@ def test_a_long_backfill_checks_a_short_history_without_a_filter(spark, warehous
     assert "Exchange" not in plan_of(rivals)
     backfill(warehouse, source, *days)
     assert_same_warehouse(warehouse, loaded_clinic)
+
+
+def test_only_the_facts_of_merged_patients_are_looked_up_again(spark, clinic, monkeypatch):
+    clinic.merged_table().replace(spark.sql("SELECT 'p2' AS patient_id, 'p1' AS survivor_id"))
+    rows = [(1, jan(1)), (2, jan(3)), (3, jan(3)), (None, jan(3))]
+    facts, joined = spark.createDataFrame(rows, "dim_patient_key long, date date"), []
+
+    def watched(rows, *arguments):
+        joined.append(rows.count())
+        return look_up_version(rows, *arguments)
+
+    monkeypatch.setattr("wardhouse.plans.relinking.look_up_version", watched)
+    moved = rows_of(moved_to_survivors(facts, clinic), "dim_patient_key")
+    assert Counter(key for (key,) in moved) == {None: 1, 1: 1, 2: 2}
+    assert joined == [1]

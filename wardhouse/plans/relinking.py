@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.hospital import DIM_PATIENT, FACT_ENCOUNTER, Dimension, Fact
+from wardhouse.operators.joins import KeyFilter
 from wardhouse.operators.versioning import backdated, dangling_keys, look_up_version
 from wardhouse.plans.warehouse import Warehouse
 
@@ -31,16 +32,24 @@ def merged_versions(warehouse: Warehouse) -> DataFrame:
 
 
 def moved_to_survivors(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Point the facts of merged ids to their survivor's version of the fact's date."""
+    """Point the facts of merged ids to their survivor's version of the fact's date.
+
+    ``facts`` is read twice, so that those of all other patients pass without a shuffle.
+    """
     if warehouse.merged_table().generation() is None:
         return facts
     survivors = warehouse.merged_table().read().selectExpr("survivor_id AS patient_id")
     versions = warehouse.dimension(DIM_PATIENT).join(survivors, "patient_id", "left_semi")
-    named = facts.join(merged_versions(warehouse), _KEY, "left").withColumnsRenamed(
-        {_KEY: "_own", "survivor_id": "patient_id"}
+    merged, hashed = merged_versions(warehouse), F.xxhash64(_KEY)
+    moving = KeyFilter.of(merged, hashed)
+    named = (
+        moving.passed(facts, hashed)
+        .join(merged, _KEY, "left")
+        .withColumnsRenamed({_KEY: "_own", "survivor_id": "patient_id"})
     )
     moved = look_up_version(named, "date", backdated(versions, DIM_PATIENT), DIM_PATIENT)
-    return moved.withColumn(_KEY, F.coalesce(_KEY, "_own")).select(facts.columns)
+    moved = moved.withColumn(_KEY, F.coalesce(_KEY, "_own")).select(facts.columns)
+    return moving.stopped(facts, hashed).unionByName(moved)
 
 
 def invalid_links(warehouse: Warehouse, fact: Fact, dimension: Dimension) -> DataFrame:
