@@ -9,6 +9,7 @@ from tests.rows import encounter, jan, patient, procedure
 from tests.small_clinic import clinic_source
 from wardhouse.errors import WarehouseError
 from wardhouse.hospital import DIM_PATIENT, ENCOUNTERS, FACT_ENCOUNTER, PATIENTS
+from wardhouse.operators.constraints import primary_key_violations
 from wardhouse.operators.joins import fits_broadcast, join_summary, rows_possibly_among
 from wardhouse.operators.versioning import look_up_version
 from wardhouse.plans import dimensions as dimension_loads
@@ -146,3 +147,11 @@ def test_a_nightly_run_does_not_gather_a_large_dimension_on_the_driver(spark, cl
     run_day(clinic, clinic_source(spark, patients=[patient("p1", 4)], **rows), jan(4))
     assert [re.search(r"\w+Join", plan)[0] for plan in plans] == ["ShuffledHashJoin"] * 3
     assert rows_of(clinic.facts(FACT_ENCOUNTER, [jan(4)]), "patient_start_date") == [(jan(4),)]
+
+
+def test_sound_keys_are_dropped_before_an_audit_groups_by_the_key(at_scale):
+    rows = at_scale.range(1001).selectExpr("nullif(string(id % 1000), '7') AS key")
+    broken = primary_key_violations(rows, ["key"])
+    _, below_the_shuffle = plan_of(broken).split("Exchange hashpartitioning(key", 1)
+    assert "BroadcastHashJoin" in below_the_shuffle
+    assert set(rows_of(broken)) == {(None, 1), ("0", 2)}

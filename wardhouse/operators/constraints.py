@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ValidationFailed
+from wardhouse.operators.joins import KeyFilter
 from wardhouse.operators.screening import any_null
 
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that are incomplete or repeated, each with its ``count`` of rows."""
+    """The key values that are incomplete or repeated, each with its ``count`` of rows.
+
+    Only the hashes of most other keys are shuffled. ``rows`` is read twice.
+    """
+    hashed = F.xxhash64(*key)
+    in_doubt = ((F.count("*") > 1) | F.bool_or(any_null(key))).alias("_in_doubt")
+    doubtful = rows.groupBy(hashed.alias("_hash")).agg(in_doubt).where("_in_doubt")
+    rows = KeyFilter.of(doubtful, F.col("_hash")).passed(rows, hashed)
     return rows.groupBy(*key).count().where(any_null(key) | (F.col("count") > 1))
 
 
