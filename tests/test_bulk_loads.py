@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches, assert_same_rows, plan_of, rows_of, run_sql
-from tests.rows import as_arrow, encounter, files_in, jan
+from tests.rows import as_arrow, encounter, files_in, jan, procedure
 from tests.small_clinic import assert_same_warehouse, clinic_source
 from wardhouse.definitions import definition
-from wardhouse.hospital import DATE, ENCOUNTERS, FACT_ENCOUNTER, LONG, schema_of
+from wardhouse.hospital import DATE, ENCOUNTERS, FACT_ENCOUNTER, LONG, PROCEDURES, schema_of
 from wardhouse.operators.joins import rows_among
 from wardhouse.operators.screening import Screening, any_null, screen
 from wardhouse.operators.versioning import (
@@ -21,9 +21,12 @@ from wardhouse.operators.versioning import (
 from wardhouse.plans import trials
 from wardhouse.plans.erasure import erase_patients
 from wardhouse.plans.facts import affected_dates, due_events, rival_keys
+from wardhouse.plans.lean import LeanWarehouse
 from wardhouse.plans.relinking import moved_to_survivors
 from wardhouse.plans.runs import backfill, run_day
+from wardhouse.plans.silver import load_silver
 from wardhouse.scratch import scratch_table
+from wardhouse.sources.raw import ParquetSource
 from wardhouse.sources.tables import DatedTable
 from wardhouse.streaming.feeds import Feed
 from wardhouse.streaming.gold import FILE_ROWS, follow_events
@@ -160,3 +163,15 @@ def test_only_the_facts_of_merged_patients_are_looked_up_again(spark, clinic, mo
     moved = rows_of(moved_to_survivors(facts, clinic), "dim_patient_key")
     assert Counter(key for (key,) in moved) == {None: 1, 1: 1, 2: 2}
     assert joined == [1]
+
+
+def test_silver_is_written_straight_from_a_large_source(spark, tmp_path):
+    rows = as_arrow("procedures", [procedure("visit", "a", day) for day in (1, 2)])
+    (tmp_path / "procedures.parquet").mkdir()
+    for name in "ab":
+        pq.write_table(rows, tmp_path / "procedures.parquet" / f"{name}.parquet")
+    source = ParquetSource(spark, str(tmp_path))
+    lean = LeanWarehouse(spark, str(tmp_path / "lean"), source, store_silver=True)
+    load_silver(lean, PROCEDURES, [jan(1), jan(2)])
+    assert rows_of(lean.silver(PROCEDURES), "load_date") == [(jan(1),)] * 2 + [(jan(2),)] * 2
+    assert len(files_in(lean.location.path)) == 4

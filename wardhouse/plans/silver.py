@@ -93,7 +93,6 @@ def silver_of(raw: DataFrame, entity: Entity, days: Days | None = None) -> DataF
 
 def load_silver(warehouse: Warehouse, entity: Entity, days: Days) -> None:
     """Replace the silver folders of ``days`` with the cleaned rows of their bronze folders."""
-    bronze = warehouse.bronze(entity, days)
-    if len(days) > 1 and not warehouse.stores(entity.bronze_table):
-        bronze = bronze.hint("rebalance", "load_date")
-    warehouse.silver_table(entity).replace(clean(bronze, entity), days, grouped_by_day=True)
+    rows = clean(warehouse.bronze(entity, days), entity)
+    in_day_files = warehouse.stores(entity.bronze_table)
+    warehouse.silver_table(entity).replace(rows, days, grouped_by_day=in_day_files)
